@@ -22,7 +22,7 @@ from mapweave.operators.balance import lookup_join
 from mapweave.operators.grid import may_reach
 from mapweave.operators.spatial_join import spatial_join
 from mapweave.operators.summaries import extent_of
-from mapweave.settings import BROADCAST_BYTES, DIRECT_FILTER_BYTES
+from mapweave.settings import DIRECT_FILTER_BYTES
 from mapweave.storage import materialize
 
 # The filter that keeps no row, for where a derived box is missing. ``None`` would keep them all.
@@ -81,11 +81,11 @@ def spatial_filter(features: DataFrame, area: AreaLike) -> DataFrame:
     return Area.of(features.sparkSession, area).select(features)
 
 
-def geometry_values(table: DataFrame) -> list[bytes]:
-    """The geometries of a small table as values. Refuses a table larger than the broadcast limit."""
+def geometry_values(table: DataFrame, max_bytes: int = 64 << 20) -> list[bytes]:
+    """The geometries of a small table as values. The table is measured first, and refused if it is larger."""
     require_geometry(table)
-    if _geometry_bytes(table) > BROADCAST_BYTES.get(table.sparkSession):
-        raise ValueError(f"the geometry exceeds {BROADCAST_BYTES.key}; pass the table itself as the filter")
+    if _geometry_bytes(table) > max_bytes:
+        raise ValueError(f"the geometry exceeds {max_bytes} bytes; pass the table itself as the filter")
     return _fetch(table)
 
 

@@ -96,7 +96,7 @@ ENCODE_FIX_POINTS_SQL = """
     SELECT DISTINCT fix_id, device_id, ST_AsWKB(format('POINT ({} {})', lon, lat)::GEOMETRY) AS geometry,
            lon AS xmin, lat AS ymin, lon AS xmax, lat AS ymax
     FROM user_fix
-    WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+    WHERE isfinite(lon + lat) AND abs(lon) <= 180 AND abs(lat) <= 90
 """
 
 
