@@ -18,6 +18,10 @@ LOW_LIMITS = {
 }
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that jobs are tested on")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
@@ -41,8 +45,8 @@ def jts(spark):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_folder(request):
+    return Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("tables")
 
 
 @pytest.fixture
