@@ -2,9 +2,9 @@
 
 import sys
 from collections.abc import Callable
-from functools import partial, update_wrapper
+from functools import lru_cache, partial, update_wrapper
 
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +20,17 @@ class BatchFunction:
         update_wrapper(self, function)
 
     def __call__(self, *columns: Column | str) -> Column:
-        return F.arrow_udf(self.function, self.return_type)(*columns)
+        return _udf(self, SparkSession.active().sparkContext)(*columns)
 
     def register(self, spark: SparkSession, name: str) -> None:
         """Make the function callable from SQL."""
-        spark.udf.register(name, F.arrow_udf(self.function, self.return_type))
+        spark.udf.register(name, _udf(self, spark.sparkContext))
+
+
+@lru_cache
+def _udf(function: BatchFunction, context: SparkContext):
+    """A UDF object serialises its code once, but is good only for the context it is first used in."""
+    return F.arrow_udf(function.function, function.return_type)
 
 
 def batch_function(return_type: str) -> Callable[[Callable], BatchFunction]:

@@ -1,6 +1,6 @@
 """Covering boxes as ``struct<xmin, xmax, ymin, ymax>`` columns. All of these stay inside the JVM."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapweave.box import BOUNDS, Box
@@ -24,15 +24,19 @@ def is_complete(box: str = "bbox") -> Column:
     return F.expr(" AND ".join(f"{field} IS NOT NULL" for field in bounds(box)))
 
 
-def overlaps(area: Box, box: str = "bbox", field_type: str = "double") -> Column:
-    """Whether a box column overlaps ``area``, edges included.
+def overlaps(table: DataFrame, area: Box, box: str = "bbox") -> Column:
+    """Whether a box column of ``table`` overlaps ``area``, edges included.
 
     The bounds are cast to the fields' type, never the reverse, so the test reaches the Parquet reader.
     """
+    field_type = table.schema[box].dataType["xmin"].dataType.simpleString()
     xmin, ymin, xmax, ymax = (f"CAST(double('{float(getattr(area, b))!r}') AS {field_type})" for b in BOUNDS)
-    return F.expr(
-        f"{box}.xmax >= {xmin} AND {box}.xmin <= {xmax} AND {box}.ymax >= {ymin} AND {box}.ymin <= {ymax}"
-    )
+    return F.expr(f"{box}.xmax >= {xmin} AND {box}.xmin <= {xmax} AND {box}.ymax >= {ymin} AND {box}.ymin <= {ymax}")
+
+
+def may_reach(features: DataFrame, area: Box) -> DataFrame:
+    """Let the Parquet reader skip the rows whose stored box proves that they lie outside ``area``."""
+    return features.where(overlaps(features, area) | ~is_complete()) if "bbox" in features.columns else features
 
 
 def centre(box: str = "bbox") -> tuple[Column, Column]:

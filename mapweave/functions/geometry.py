@@ -81,8 +81,8 @@ def _shells_minus_holes(shapes: Shapes, path: np.ndarray, area_under_edge: np.nd
 
 
 def digest(values: Column | str) -> Column:
-    """A short key that is equal exactly for equal bytes."""
-    return F.unhex(F.sha2(values, 256))
+    """A 128-bit key by which equal bytes can be recognised."""
+    return F.unhex(F.substring(F.sha2(values, 256), 1, 32))
 
 
 @batch_function("string")

@@ -37,16 +37,23 @@ def touching(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a[0] <= b[2]) & (b[0] <= a[2]) & (a[1] <= b[3]) & (b[1] <= a[3])
 
 
-def overlapping(group_a, a, group_b, b) -> tuple[np.ndarray, np.ndarray]:
+def overlapping(group_a, a, group_b, b) -> np.ndarray:
     """Positions ``(i, j)`` of the boxes of ``a`` and ``b`` that touch and share a group, by a sweep in x."""
+    return _gathered(overlapping_in_slices(group_a, a, group_b, b))
+
+
+def overlapping_in_slices(group_a, a, group_b, b) -> Iterator[np.ndarray]:
+    """The pairs of :func:`overlapping`, a bounded number at a time."""
+    if not len(group_a) or not len(group_b):
+        return
     start, end = _sweep_keys(np.concatenate([group_a, group_b]), np.hstack([a[::2], b[::2]]))
     (start_a, start_b), (end_a, end_b) = np.split(start, [len(group_a)]), np.split(end, [len(group_a)])
     order_a, order_b = np.argsort(start_a), np.argsort(start_b)
     start_a, end_a, start_b, end_b = start_a[order_a], end_a[order_a], start_b[order_b], end_b[order_b]
     later_b = start_b.searchsorted(start_a, "left"), start_b.searchsorted(end_a, "right")
     later_a = start_a.searchsorted(start_b, "right"), start_a.searchsorted(end_b, "right")
-    found = [_confirm(a, order_a, b, order_b, *later_b), _confirm(b, order_b, a, order_a, *later_a)[::-1]]
-    return tuple(np.hstack(found))
+    yield from _confirm(a, order_a, b, order_b, *later_b)
+    yield from (pairs[::-1] for pairs in _confirm(b, order_b, a, order_a, *later_a))
 
 
 def overlapping_within(group, boxes) -> tuple[np.ndarray, np.ndarray]:
@@ -54,26 +61,28 @@ def overlapping_within(group, boxes) -> tuple[np.ndarray, np.ndarray]:
     start, end = _sweep_keys(group, boxes[::2])
     order = np.argsort(start)
     last = start[order].searchsorted(end[order], "right")
-    i, j = _confirm(boxes, order, boxes, order, np.arange(1, len(order) + 1), last)
+    i, j = _gathered(_confirm(boxes, order, boxes, order, np.arange(1, len(order) + 1), last))
     return np.minimum(i, j), np.maximum(i, j)
 
 
+def _gathered(pairs: Iterator[np.ndarray]) -> np.ndarray:
+    return np.hstack([np.empty((2, 0), dtype=np.int64), *pairs])
+
+
 def _sweep_keys(group, x_ranges):
     """Lay the groups side by side on one axis. Rounding can add candidates but never lose one."""
     scale = np.abs(x_ranges).max(initial=1.0)
     return 4.0 * group + x_ranges / scale
 
 
-def _confirm(a, order_a, b, order_b, first, last) -> np.ndarray:
-    found = [np.empty((2, 0), dtype=np.int64)]
+def _confirm(a, order_a, b, order_b, first, last) -> Iterator[np.ndarray]:
     for part in slices(last - first):
         owner, position = ranges(first[part], last[part] - first[part])
         i, j = order_a[part][owner], order_b[position]
         for low, high in ((1, 3), (0, 2)):
             keep = (a[low][i] <= b[high][j]) & (b[low][j] <= a[high][i])
             i, j = i[keep], j[keep]
-        found.append(np.stack([i, j]))
-    return np.hstack(found)
+        yield np.stack([i, j])
 
 
 def lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from fractions import Fraction
 import numpy as np
 
 from mapweave.kernels.arrays import overlapping, overlapping_within, ranges, run_starts, slices, touching
-from mapweave.kernels.shapes import POINT, POLYGON, Shapes
+from mapweave.kernels.shapes import LINESTRING, POINT, POLYGON, Shapes
 
 
 def side(edge: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -71,25 +71,33 @@ def holds(shapes: Shapes, rows: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.
 
 
 def intersects(a: Shapes, rows_a: np.ndarray, b: Shapes, rows_b: np.ndarray) -> np.ndarray:
-    """Whether ``rows_a[k]`` and ``rows_b[k]`` share a point. The more detailed shapes belong in ``b``.
+    """Whether ``rows_a[k]`` and ``rows_b[k]`` share a point."""
+    hit = touching(a.extent.take(rows_a, axis=1), b.extent.take(rows_b, axis=1))
+    a_is_simpler = np.diff(a.row_vertices)[rows_a] <= np.diff(b.row_vertices)[rows_b]
+    forward, backward = hit & a_is_simpler, hit & ~a_is_simpler
+    hit[forward] = _meet(a, rows_a[forward], b, rows_b[forward])
+    hit[backward] = _meet(b, rows_b[backward], a, rows_a[backward])
+    return hit
+
+
+def _meet(a: Shapes, rows_a: np.ndarray, b: Shapes, rows_b: np.ndarray) -> np.ndarray:
+    """Unless edges meet, every path lies wholly inside or outside the other shape, so its first vertex decides.
 
-    Unless edges meet, every path lies wholly inside or outside the other shape, so its first vertex decides.
+    The edges of ``a`` are walked once per pair, those of ``b`` once per batch.
     """
     hit = np.zeros(len(rows_a), dtype=bool)
-    pairs = np.flatnonzero(touching(a.extent.take(rows_a, axis=1), b.extent.take(rows_b, axis=1)))
-
-    k, path = a.paths_of(rows_a[pairs])
+    k, path = a.paths_of(rows_a)
     first = a.path_start[path]
-    hit[pairs[k[holds(b, rows_b[pairs[k]], a.x[first], a.y[first])]]] = True
+    hit[k[holds(b, rows_b[k], a.x[first], a.y[first])]] = True
+
+    pairs = np.flatnonzero(~hit & (a.kind[rows_a] != POINT))
+    k, _, edges = a.edges_of(rows_a[pairs])
+    hit[pairs[k[_meetings(edges, b, rows_b[pairs[k]])[0]]]] = True
 
-    pairs = pairs[~hit[pairs] & (a.kind[rows_a[pairs]] != POINT)]
+    pairs = pairs[~hit[pairs] & (a.kind[rows_a[pairs]] != LINESTRING)]
     x, y = b.x[b.path_start], b.y[b.path_start]
     k, path = overlapping(rows_b[pairs], a.extent.take(rows_a[pairs], axis=1), b.path_row, np.stack([x, y] * 2))
     hit[pairs[k[holds(a, rows_a[pairs[k]], x[path], y[path])]]] = True
-
-    pairs = pairs[~hit[pairs] & (b.kind[rows_b[pairs]] != POINT)]
-    k, _, edges = a.edges_of(rows_a[pairs])
-    hit[pairs[k[_meetings(edges, b, rows_b[pairs[k]])[0]]]] = True
     return hit
 
 

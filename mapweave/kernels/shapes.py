@@ -123,19 +123,24 @@ class Shapes:
     def trimmed(self, rows: np.ndarray, windows: np.ndarray) -> "Shapes":
         """For each row and window, a smaller geometry that holds the same points inside the window.
 
-        A vertex is dropped when it and both its neighbours lie beyond the same side of the window. No
-        coordinate is computed, so exact tests on the result agree with exact tests on the original.
+        A vertex is dropped when it and its neighbours lie beyond the same side of the window; only a ring keeps
+        its ends. No coordinate is computed, so exact tests on the result agree with those on the original.
         """
         row, path = self.paths_of(rows)
         near = touching(self._boxes(self.path_start)[:, path], windows[:, row])
-        cut = self.take(path[near], row[near], np.full(len(rows), COLLECTION))
-        owner, x, y = np.repeat(np.arange(len(cut.path_row)), cut.path_size), cut.x, cut.y
+        row, path = row[near], path[near]
+        owner, vertex = ranges(self.path_start[path], self.path_size[path])
+        is_ring = self.path_kind[path] == POLYGON
         for side, beyond in enumerate((np.less, np.less, np.greater, np.greater)):
-            out = beyond(y if side % 2 else x, windows[side][cut.path_row][owner])
-            keep = np.ones(len(owner), dtype=bool)
-            keep[1:-1] = ~(out[:-2] & out[1:-1] & out[2:] & (owner[:-2] == owner[2:]))
-            owner, x, y = owner[keep], x[keep], y[keep]
-        sizes = np.bincount(owner, minlength=len(cut.path_row))
-        cut = Shapes(cut.kind, cut.path_row, cut.path_unit, cut.path_member, cut.path_kind, sizes, x, y)
-        path = np.flatnonzero(touching(cut._boxes(cut.path_start), windows[:, cut.path_row]))
-        return cut.take(path, cut.path_row[path], cut.kind)
+            out = beyond((self.y if side % 2 else self.x)[vertex], windows[side][row][owner])
+            first, is_open = run_starts(owner), ~is_ring[owner]
+            out &= np.where(first, is_open, np.roll(out, 1)) & np.where(np.roll(first, -1), is_open, np.roll(out, -1))
+            owner, vertex = owner[~out], vertex[~out]
+        sizes, members = np.bincount(owner, minlength=len(path)), self.path_member[path]
+        cut = Shapes(self.kind[rows], row, members, members, self.path_kind[path], sizes, self.x[vertex], self.y[vertex])
+        path = np.flatnonzero(sizes >= np.where(is_ring, 4, 1))
+        # A piece of one path takes the plain kind, which is the fastest to decode.
+        kind = np.full(len(rows), COLLECTION)
+        alone = path[np.bincount(row[path])[row[path]] == 1]
+        kind[row[alone]] = cut.path_kind[alone]
+        return cut.take(path, row[path], kind)

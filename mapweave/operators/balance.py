@@ -1,49 +1,65 @@
-"""Spreads work evenly over tasks when one key holds a large share of the rows."""
+"""Measures tables, and spreads work evenly over tasks when one key holds a large share of the rows."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapweave.layers import quoted
+from mapweave.session import concurrently
 from mapweave.settings import ROWS_PER_TASK
 
 # A frequent-items sketch of this size finds every key that holds more than about a thousandth of the rows.
 _KEYS_REPORTED, _KEYS_TRACKED = 1024, 4096
 
-# Inputs estimated between these sizes are worth spreading: enough work, but too few Parquet row groups.
-_SPREAD_FROM_BYTES, _ROW_GROUP_BYTES = 1 << 20, 32 << 20
+# Shares are hashed to tasks, so they are made smaller than a task to even out collisions.
+_SHARES_PER_TASK = 4
 
+# Input whose files take less than this for each row that a task may have is not worth searching.
+_SMALL_BYTES_PER_ROW = 128
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. Good enough to tune parallelism; never used to justify a broadcast."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a table, which Spark knows without a job."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a modest input before costly per-row work. Large inputs are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    modest = _SPREAD_FROM_BYTES < _estimated_bytes(rows) < cores * _ROW_GROUP_BYTES
-    return rows.repartition(cores) if modest else rows
+
+def row_bytes(rows: DataFrame, columns: Sequence[str]) -> str:
+    """SQL for a generous count of the bytes that some columns take in one row, to check a broadcast by."""
+
+    def width(column: str, kind: str) -> str:
+        if kind in ("string", "binary"):
+            return f"16L + coalesce(octet_length({column}), 0)"
+        if any(variable in kind for variable in ("string", "binary", "char", "array", "map", "variant")):
+            return f"64 + 16L * coalesce(octet_length(string({column})), 0)"
+        return f"{16 * (1 + kind.count(','))}L"
+
+    return " + ".join(width(quoted(name), kind) for name, kind in rows.dtypes if name in columns)
+
+
+def most_shares(spark: SparkSession) -> int:
+    """The number of shares beyond which splitting a key cannot balance a shuffle any better."""
+    return _SHARES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys with too many rows for one task, each with the number of tasks it needs."""
+    """The hashes of the keys with too many rows for one task, each with the number of shares to split it into."""
     spark = rows.sparkSession
     limit = ROWS_PER_TASK.get(spark)
-    if _estimated_bytes(rows) < 8 * limit:
+    if _stored_bytes(rows) < _SMALL_BYTES_PER_ROW * limit:
         return {}
     sketch = f"approx_top_k(xxhash64({', '.join(map(quoted, keys))}), {_KEYS_REPORTED}, {_KEYS_TRACKED})"
-    most_tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    frequent = rows.selectExpr(sketch).first()[0]
-    return {key: min(math.ceil(count / limit), most_tasks) for key, count in frequent if count > limit}
+    frequent, most = rows.selectExpr(sketch).first()[0], most_shares(spark)
+    return {key: min(math.ceil(_SHARES_PER_TASK * count / limit), most) for key, count in frequent if count > limit}
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
     The rows of a hot key are dealt over several tasks, and the table's rows for that key are copied to each.
+    Finding those keys takes an extra scan of the key columns, so ``rows`` should be cheap to read twice.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -56,7 +72,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
 def pair_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner join in which a key may be hot on either side or on both."""
     keys = [on] if isinstance(on, str) else list(on)
-    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
+    hot_left, hot_right = concurrently(left.sparkSession, lambda side: hot_keys(side, keys), (left, right))
     left, right, left_salt = _salted(left, right, keys, hot_left, "_left_salt")
     right, left, right_salt = _salted(right, left, keys, hot_right, "_right_salt")
     return left.join(right, keys + left_salt + right_salt).drop(*left_salt, *right_salt)
@@ -66,13 +82,13 @@ def _salted(dealt: DataFrame, copied: DataFrame, keys: list[str], hot: dict[int,
     """Add a salt column to both sides. It derives from the row's values, so a retried task repeats it."""
     if not hot:
         return dealt, copied, []
-    tasks = _tasks_per_key(hot, {key: kind for key, kind in dealt.dtypes if key in keys}, keys)
+    shares = _shares_per_key(hot, {key: kind for key, kind in dealt.dtypes if key in keys}, keys)
     hashable = [quoted(name) for name, kind in dealt.dtypes if "map<" not in kind]
-    dealt = dealt.withColumn(salt, F.pmod(F.hash(*hashable), tasks))
-    return dealt, copied.withColumn(salt, F.explode(F.sequence(F.lit(0), tasks - 1))), [salt]
+    dealt = dealt.withColumn(salt, F.pmod(F.hash(*hashable), shares))
+    return dealt, copied.withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1))), [salt]
 
 
-def _tasks_per_key(hot: dict[int, int], types: dict[str, str], keys: list[str]) -> Column:
+def _shares_per_key(hot: dict[int, int], types: dict[str, str], keys: list[str]) -> Column:
     digest = f"xxhash64({', '.join(f'CAST({quoted(key)} AS {types[key]})' for key in keys)})"
-    entries = ", ".join(f"{key}L, {tasks}" for key, tasks in hot.items())
+    entries = ", ".join(f"{key}L, {shares}" for key, shares in hot.items())
     return F.expr(f"coalesce(try_element_at(map({entries}), {digest}), 1)")

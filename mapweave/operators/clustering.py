@@ -1,8 +1,8 @@
 """Density-based clustering (DBSCAN) of points on the sphere, with work linear in the number of points.
 
 Points are bucketed in cubes so small that all points of one cube are neighbours (Gan and Tao, "DBSCAN
-Revisited", 2015). A *crowded* cube is therefore all core and acts as a single node; its points are never
-paired with each other. Any point has only a bounded number of neighbours outside crowded cubes.
+Revisited", 2015), so clusters are made of whole cubes. A *crowded* cube is all core, and its points are never
+paired with those of any crowded cube. A point has only a bounded number of other neighbours.
 """
 
 import math
@@ -19,7 +19,7 @@ from mapweave.operators.summaries import stack
 from mapweave.storage import materialize
 
 # Distinct positions from which a cube counts as crowded.
-_CROWD = 12
+_CROWD = 32
 # Pairs of positions below which two parts of crowded cubes are compared directly.
 _FEW_PAIRS = 1024
 _MOST_SPLITS = 16
@@ -32,36 +32,51 @@ def density_clusters(points: DataFrame, key: str, metres: float, min_points: int
     form a cluster, named by their smallest key. A border point joins the smallest cluster it neighbours.
     """
     side = (chord(metres) - CHORD_TOLERANCE) / math.sqrt(3)
-    spots = materialize(_spots(points, key, side, max(_CROWD, min_points)), "spots")
-    crowded = spots.where("crowded")
-
-    sparse = spots.where("NOT crowded").selectExpr("node AS a", "position AS origin")
-    pairs = distance_join(spots.selectExpr("node AS b", "position", "points"), "position", sparse, "origin", metres)
-    neighbours = materialize(pairs.groupBy("a", "b").agg(F.sum("points").alias("points")), "neighbours")
-    totals = stack(neighbours, crowded.selectExpr("node AS a", "points")).groupBy("a").agg(F.sum("points").alias("n"))
-    core = totals.where(F.col("n") >= min_points).select("a")
-
-    links = lookup_join(neighbours.where("a != b"), core.toDF("b"), "b", "left_semi").join(core, "a", "left_semi")
-    links = stack(links, *_crowd_links(crowded, metres, side))
-    clusters = label_groups(core.selectExpr("a AS b", "a AS node"), "b", links)
-
-    near_core = lookup_join(stack(neighbours, crowded.selectExpr("node AS a", "node AS b").distinct()), clusters, "b")
-    labels = near_core.groupBy(F.col("a").alias("node")).agg(
-        F.expr("IF(bool_or(a = b), 'core', 'border') AS role"), F.min("group_id").alias("cluster_id")
-    )
-    labelled = lookup_join(spots.select("position", "node"), labels, "node")
-    result = lookup_join(points.select(key, "position"), labelled, "position", "left")
-    return result.select(key, F.coalesce("role", F.lit("noise")).alias("role"), "cluster_id")
-
-
-def _spots(points: DataFrame, key: str, side: float, crowd: int) -> DataFrame:
-    """Distinct positions. Their ``node`` is the smallest key there or, if ``crowded``, in the whole cube."""
-    spots = points.groupBy("position").agg(F.min(key).alias("own"), F.count("*").alias("points"))
-    spots = spots.withColumn("vector", unit_vector("position")).withColumn("cube", cube("vector", side))
-    cubes = spots.groupBy("cube").agg(F.min("own").alias("shared"), F.count("*").alias("spots"))
-    return lookup_join(spots, cubes.where(F.col("spots") >= crowd), "cube", "left").selectExpr(
-        "position", "vector", "points", "coalesce(shared, own) AS node", "shared IS NOT NULL AS crowded"
+    spots, links = _spots(points, key, side), []
+    crowds = spots.groupBy("node").count().where(F.col("count") >= max(_CROWD, min_points))
+    if crowds.isEmpty():
+        spots = spots.withColumn("crowded", F.lit(False))
+    else:
+        spots = lookup_join(spots, crowds.selectExpr("node", "true AS crowded"), "node", "left")
+        spots = materialize(spots.fillna(False, "crowded"), "spots")
+        links = _crowd_links(spots.where("crowded"), metres, side)
+
+    spots = materialize(_with_core_flag(spots, metres, min_points), "spots")
+    contacts = materialize(_contacts(spots, metres), "contacts")
+    cubes = spots.where("core").groupBy("node").agg(F.min("first").alias("first")).withColumn("b", F.col("node"))
+    clusters = label_groups(cubes, "first", stack(contacts.where("border IS NULL"), *links))
+
+    placed = stack(
+        spots.where("core").selectExpr("position", "node AS b", "'core' AS role"),
+        contacts.where("border IS NOT NULL").selectExpr("border AS position", "b", "'border' AS role"),
     )
+    labels = lookup_join(placed, clusters, "b").groupBy("position", "role").agg(F.min("group_id").alias("cluster_id"))
+    labelled = lookup_join(points.select(key, "position"), labels, "position", "left")
+    return labelled.select(key, F.coalesce("role", F.lit("noise")).alias("role"), "cluster_id")
+
+
+def _spots(points: DataFrame, key: str, side: float) -> DataFrame:
+    """Distinct positions, each with its number of ``points``, its ``first`` key, and its cube as ``node``."""
+    spots = points.groupBy("position").agg(F.min(key).alias("first"), F.count("*").alias("points"))
+    spots = spots.withColumn("vector", unit_vector("position")).withColumn("node", cube("vector", side))
+    # A cube's three numbers fit in one, unless neighbours must be within about ten metres.
+    node = "shiftleft(node.x, 42) + shiftleft(node.y, 21) + node.z" if side > 2**-20 else "string(node)"
+    return materialize(spots.withColumn("node", F.expr(node)), "spots")
+
+
+def _with_core_flag(spots: DataFrame, metres: float, min_points: int) -> DataFrame:
+    sparse = spots.where("NOT crowded").select("position")
+    near = distance_join(sparse, "position", spots.selectExpr("position AS other", "points"), "other", metres)
+    counted = near.groupBy("position").agg((F.sum("points") >= min_points).alias("core"))
+    return spots.drop("vector", "points").join(counted, "position", "left").fillna(True, "core")
+
+
+def _contacts(spots: DataFrame, metres: float) -> DataFrame:
+    """Cubes ``b`` with a core point that neighbours a core point of cube ``a``, or else a ``border`` position."""
+    sparse = spots.where("NOT crowded").selectExpr("node AS a", "IF(core, NULL, position) AS border", "position")
+    core = spots.where("core").selectExpr("node AS b", "position AS other", "crowded")
+    near = distance_join(sparse, "position", core, "other", metres)
+    return near.where("border IS NOT NULL OR a < b OR crowded").select("a", "b", "border").distinct()
 
 
 def _crowd_links(crowded: DataFrame, metres: float, side: float) -> list[DataFrame]:
@@ -70,8 +85,6 @@ def _crowd_links(crowded: DataFrame, metres: float, side: float) -> list[DataFra
     Most pairs of cubes are settled by their outlines or by one point of each. The rest are split into ever
     smaller parts, keeping only the parts in reach, until few enough points remain to compare directly.
     """
-    if crowded.isEmpty():
-        return []
     reach = chord(metres) + CHORD_TOLERANCE
     close = distance_m("a_position", "b_position") <= metres
     ends = [_parts(crowded, end, side, side) for end in "ab"]

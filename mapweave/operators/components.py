@@ -36,18 +36,15 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def label_groups(members: DataFrame, key: str, links: DataFrame) -> DataFrame:
-    """Give each member the ``group_id`` (smallest key) and ``group_size`` of the members connected to it.
+    """Replace each member's ``node`` with the ``group_id`` (smallest key) and ``group_size`` of its group.
 
-    Members stand on the graph at their ``node``. One without a node is a group of its own.
+    A group is all members whose nodes are connected. A member whose node is in no link stands alone.
     """
-    placed = lookup_join(members, connected_components(links), "node", "left")
-    placed = materialize(placed.select(key, F.coalesce("component", "node").alias("component")), "members")
-    figures = F.min(key).alias("group_id"), F.count("*").alias("group_size")
-    return lookup_join(placed, placed.groupBy("component").agg(*figures), "component", "left").select(
-        key,
-        F.coalesce("group_id", key).alias("group_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-    )
+    placed = materialize(lookup_join(members, connected_components(links), "node", "left").drop("node"), "members")
+    linked, alone = placed.where("component IS NOT NULL"), placed.where("component IS NULL")
+    groups = linked.groupBy("component").agg(F.min(key).alias("group_id"), F.count("*").alias("group_size"))
+    alone = alone.withColumns({"group_id": F.col(key), "group_size": F.lit(1)})
+    return lookup_join(linked, groups, "component").unionByName(alone).drop("component")
 
 
 def _merge_locally(links: DataFrame, limit: int, seed: int) -> DataFrame:

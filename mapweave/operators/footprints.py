@@ -1,15 +1,10 @@
-"""Relations among the shapes of one layer.
-
-Exact copies of a geometry are reduced to one before shapes are paired, so a pile of copies costs no more
-than a single shape.
-"""
+"""Relations among the shapes of one layer."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapweave.functions import geometry
 from mapweave.functions.batch import once
-from mapweave.operators.balance import pair_join, spread
 from mapweave.operators.components import label_groups
 from mapweave.operators.grid import self_shape_pairs
 from mapweave.operators.spatial_join import spatial_self_join
@@ -18,41 +13,38 @@ from mapweave.storage import materialize
 
 
 def touching_groups(features: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, the ``group_id`` and ``group_size`` of the features that chains of contact join it to."""
-    named = with_bbox(features.select(key, "geometry"))
-    named = named.withColumn("node", F.when(F.col("bbox").isNotNull(), geometry.digest("geometry")))
-    shapes = materialize(named.where("node IS NOT NULL").drop(key).distinct(), "shapes")
-    links = spatial_self_join(shapes, "node").selectExpr("left_node AS a", "right_node AS b")
-    return label_groups(named.select(key, "node"), key, links)
+    """Per ``key``, the ``group_id`` and ``group_size`` of the features that chains of contact join it to.
+
+    Exact copies of a geometry are one node of the graph, so a pile of them is never paired up.
+    """
+    node = geometry.digest("geometry").alias("node")
+    distinct = with_bbox(features.groupBy("geometry").count()).where("bbox IS NOT NULL")
+    shapes = materialize(distinct.select(node, "*"), "shapes")
+    contacts = spatial_self_join(shapes.drop("count"), "node").toDF("a", "b")
+    piles = shapes.where("count > 1").selectExpr("node AS a", "node AS b")
+    return label_groups(features.select(key, node), key, stack(contacts, piles))
 
 
 def near_duplicates(features: DataFrame, key: str, least_overlap: float) -> DataFrame:
     """Pairs ``a < b`` of valid shapes whose planar ``overlap``, intersection over union, reaches a positive limit."""
-    named = features.select(key, "geometry", geometry.digest("geometry").alias("digest"))
     facts = F.struct(
         geometry.validity("geometry")["status"].alias("status"),
         geometry.planar_area("geometry").alias("area"),
         geometry.extent("geometry").alias("bbox"),
     )
-    shapes = spread(named.drop(key).distinct()).withColumn("facts", once(facts))
-    shapes = shapes.where("facts.status = 'valid' AND facts.area > 0")
-    shapes = materialize(shapes.select("digest", "geometry", "facts.area", "facts.bbox"), "shapes")
+    shapes = features.select(key, "geometry", F.inline(F.array(facts))).where("status = 'valid' AND area > 0")
+    shapes = materialize(shapes.drop("status"), "shapes")
 
     # Shapes share no more than their boxes do, which rules most neighbours out before any geometry is read.
     sides = (f"(least(left_box.{v}max, right_box.{v}max) - greatest(left_box.{v}min, right_box.{v}min))" for v in "xy")
     most_shared = F.least(F.expr(" * ".join(sides)), "left_area", "right_area")
     total = F.col("left_area") + F.col("right_area")
-    similar = (
-        self_shape_pairs(shapes.withColumn("box", F.col("bbox")), "digest")
+    keys = f"left_{key}", f"right_{key}"
+    return (
+        self_shape_pairs(shapes.withColumn("box", F.col("bbox")), key)
         .where(most_shared * 1.000001 >= total * least_overlap / (1 + least_overlap))
         .withColumn("shared", once(geometry.common_area("left_shape", "right_shape")))
         .withColumn("overlap", F.least(F.col("shared") / (total - F.col("shared")), F.lit(1.0)))
         .where(F.col("overlap") >= least_overlap)
-        .select("left_digest", "right_digest", "overlap")
-    )
-    pairs = stack(similar, shapes.selectExpr("digest AS left_digest", "digest AS right_digest", "1D AS overlap"))
-    for side in ("left", "right"):
-        pairs = pair_join(pairs, named.select(key, "digest").toDF(f"{side}_key", f"{side}_digest"), f"{side}_digest")
-    return pairs.where("left_digest != right_digest OR left_key < right_key").selectExpr(
-        "least(left_key, right_key) AS a", "greatest(left_key, right_key) AS b", "overlap"
+        .select(F.least(*keys).alias("a"), F.greatest(*keys).alias("b"), "overlap")
     )

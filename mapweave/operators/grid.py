@@ -2,8 +2,8 @@
 
 Two rows meet on the level of the larger one, the *host*, which the smaller one *visits* (Koudas and Sevcik,
 "Size Separation Spatial Join", 1997). Cells are thus never much larger than their hosts, so a dense city
-does not become one bucket of all pairs, and no row spans more than four cells of a level. A *lane* is one
-level with one side as its host. Each lane is broadcast or shuffled according to its measured size.
+does not become one bucket of all pairs, and a row spans only a few cells of a level. A *lane* is one level
+with one side as its host. Each lane is broadcast or shuffled according to its measured size.
 
 Every pair comes exactly once without a ``distinct``: it is kept only in the cell where, along each axis,
 at least one of the two boxes begins.
@@ -12,7 +12,8 @@ Both inputs are read more than once, so they must give the same rows each time.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -20,23 +21,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapweave.box import BOUNDS, Box
-from mapweave.functions.boxes import is_complete, overlaps
+from mapweave.functions.boxes import may_reach
+from mapweave.functions.geometry import BOX_TYPE
 from mapweave.layers import quoted
-from mapweave.operators.balance import pair_join, spread
-from mapweave.operators.pieces import COARSEST_LEVEL, FINEST_LEVEL, box_parts, shape_parts
-from mapweave.settings import BROADCAST_BYTES
+from mapweave.operators.balance import pair_join, row_bytes
+from mapweave.operators.pieces import COARSEST_LEVEL, FINEST_LEVEL, box_parts, plain_parts, shape_parts
+from mapweave.settings import broadcast_budget
+
+# What a row of the join carries besides its shape and the caller's columns: cell, box, mask, hash table.
+_ENTRY_OVERHEAD_BYTES = 80
 
-# What a row of the join carries besides its shape and the caller's columns: cell, box, flags, hash table.
-_ENTRY_OVERHEAD_BYTES = 112
-_ENTRY_FIELDS = (*BOUNDS, "finest", "coarsest", "continued")
 _MATCH = """
-    _left_xmin <= _right_xmax AND _right_xmin <= _left_xmax
+    _left_mask & _right_mask = 0
+    AND _left_xmin <= _right_xmax AND _right_xmin <= _left_xmax
     AND _left_ymin <= _right_ymax AND _right_ymin <= _left_ymax
-    AND _left_continued & _right_continued = 0
-    AND _left_finest <= _right_coarsest AND _right_finest <= _left_coarsest
 """
 
 
+def shape_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs of rows whose geometries may intersect: a superset of those that do, each pair once.
+
+    The result has the left columns, the right ones except ``geometry`` and ``bbox``, and ``left_shape`` and
+    ``right_shape``. These two have the same points in common as the geometries, but one may be a piece.
+    """
+    return _pairs(left, right, _Side.of_shapes)
+
+
+def box_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs of rows whose ``bbox`` columns overlap, edges included. The right ``bbox`` is dropped."""
+    return _pairs(left, right, _Side.of_boxes).drop("left_shape", "right_shape")
+
+
+def self_shape_pairs(features: DataFrame, key: str) -> DataFrame:
+    """Like :func:`shape_pairs` within one table: each pair of different rows once, in either order.
+
+    Columns other than ``geometry`` and ``bbox`` come twice, prefixed ``left_`` and ``right_``.
+    """
+    both = _Side.of_shapes("both", features, _attributes(features)).measured()
+    left, right = both.renamed("left"), both.renamed("right")
+    lanes = [lane for lane in _lanes(left, right) if lane.host == "right"]
+    # Rows of equal level visit each other, so their keys decide which of the two meetings counts.
+    once = f"_left_mask < {_bit('_at')} OR {quoted('left_' + key)} < {quoted('right_' + key)}"
+    return _join(left, right, lanes, f"{_MATCH} AND ({once})")
+
+
 class _Lane(NamedTuple):
     host: str
     level: int
@@ -46,116 +74,104 @@ class _Lane(NamedTuple):
         """Rows of equal level meet only where the right side hosts."""
         return self.level - (self.host == "left")
 
+    @property
+    def number(self) -> int:
+        return self.level + self.coarsest_visitor
+
+
+class _Load(NamedTuple):
+    """Bytes that one level of a side brings: as host, as visitor of its own level, and of any coarser one."""
+
+    host: float
+    peer: float
+    visitor: float
+
 
-@dataclass
+_UNBOUNDED = dict.fromkeys(range(FINEST_LEVEL, COARSEST_LEVEL + 1), _Load(math.inf, math.inf, math.inf))
+
+
+@dataclass(frozen=True)
 class _Side:
-    """One input: its parts, and by level the bytes of its whole rows and of all its parts."""
+    """One input as parts. Until it is measured, it may have any amount of rows on every level.
+
+    ``plain`` gives the same parts more cheaply if measuring shows that none of them came from Python.
+    """
 
     name: str
-    parts: DataFrame
     carried: list[str]
-    whole_bytes: dict[int, float]
-    part_bytes: dict[int, float]
+    parts: DataFrame
+    plain: Callable[[], DataFrame]
+    loads: dict[int, _Load] = field(default_factory=_UNBOUNDED.copy)
     extent: Box | None = None
 
     @classmethod
-    def unmeasured(cls, name: str, parts: DataFrame, carried: list[str]) -> "_Side":
-        """A side assumed to have any amount of rows on every level."""
-        unbounded = dict.fromkeys(range(FINEST_LEVEL, COARSEST_LEVEL + 1), math.inf)
-        return cls(name, parts, carried, unbounded, unbounded)
+    def of_shapes(cls, name: str, rows: DataFrame, carried: list[str]) -> "_Side":
+        if "bbox" not in rows.columns:
+            rows = rows.withColumn("bbox", F.lit(None).cast(BOX_TYPE))
+        return cls(name, carried, shape_parts(rows, carried), lambda: plain_parts(rows, carried))
 
     @classmethod
-    def measured(cls, name: str, parts: DataFrame, carried: list[str]) -> "_Side":
-        """Scan a side once; the result has one row per level."""
-        widths = [_width(column, kind) for column, kind in parts.dtypes if column in (*carried, "_shape")]
-        spans = (f"(floor(_{v}max / pow(4, _level)) - floor(_{v}min / pow(4, _level)) + 1)" for v in "xy")
-        size = f"({_ENTRY_OVERHEAD_BYTES}L + {' + '.join(widths)}) * IF(_cell_x IS NULL, {' * '.join(spans)}, 1)"
-        figures = [f"sum({size}) AS parts", f"sum({size}) FILTER (WHERE _cell_x IS NULL) AS whole"]
-        figures += [f"{bound[1:]}(_{bound}) AS {bound}" for bound in BOUNDS]
-        levels = parts.groupBy("_level").agg(*map(F.expr, figures)).collect()
-        whole_bytes = {row["_level"]: row.whole for row in levels if row.whole}
-        side = cls(name, parts, carried, whole_bytes, {row["_level"]: row.parts for row in levels})
-        if levels:
-            outermost = zip(BOUNDS, (min, min, max, max))
-            side.extent = Box(**{bound: pick(row[bound] for row in levels) for bound, pick in outermost})
-        return side
+    def of_boxes(cls, name: str, rows: DataFrame, carried: list[str]) -> "_Side":
+        parts = box_parts(rows, carried)
+        return cls(name, carried, parts, lambda: parts)
+
+    def measured(self) -> "_Side":
+        """Scan the side once, for one row of figures per level."""
+        size = f"{_ENTRY_OVERHEAD_BYTES} + {row_bytes(self.parts, [*self.carried, '_shape'])}"
+        sized = self.parts.selectExpr("*", f"{size} AS _bytes")
+        figures = [
+            f"sum(_bytes * IF(_cell_x IS NULL, {_cells_spanned('_level')}, 1)) AS host",
+            f"sum(_bytes * IF(_cell_x IS NULL, {_cells_spanned('_level')}, 0)) AS peer",
+            f"sum(_bytes * IF(_cell_x IS NULL, {_cells_spanned('_level + 1')}, 0)) AS visitor",
+            "bool_or(_decoded) AS decoded",
+            *(f"{bound[1:]}(_{bound}) AS {bound}" for bound in BOUNDS),
+        ]
+        levels = sized.groupBy("_level").agg(*map(F.expr, figures)).collect()
+        loads = {row["_level"]: _Load(row.host, row.peer, row.visitor) for row in levels}
+        outermost = zip(BOUNDS, (min, min, max, max))
+        extent = Box(**{bound: pick(row[bound] for row in levels) for bound, pick in outermost}) if levels else None
+        decoded = any(row.decoded for row in levels)
+        return replace(self, parts=self.parts if decoded else self.plain(), loads=loads, extent=extent)
+
+    def renamed(self, name: str) -> "_Side":
+        names = {column: f"{name}_{column}" for column in self.carried}
+        return replace(self, name=name, carried=list(names.values()), parts=self.parts.withColumnsRenamed(names))
 
     def bytes_in(self, lane: _Lane) -> float:
         """An upper bound on what this side contributes to a lane."""
         if lane.host == self.name:
-            return self.part_bytes.get(lane.level, 0)
-        return sum(size for level, size in self.whole_bytes.items() if level <= lane.coarsest_visitor)
-
-
-def _width(column: str, kind: str) -> str:
-    if kind in ("string", "binary"):
-        return f"16 + coalesce(octet_length({quoted(column)}), 0)"
-    # An element of a nested value takes at most eight bytes for each character of its text form.
-    return f"32 + 8L * coalesce(octet_length(string({quoted(column)})), 0)" if "<" in kind else "16"
-
-
-def shape_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs of rows whose geometries may intersect: a superset of those that do, each pair once.
+            return self.loads[lane.level].host
+        visiting = {level: load for level, load in self.loads.items() if level <= lane.coarsest_visitor}
+        return sum(load.peer if level == lane.level else load.visitor for level, load in visiting.items())
 
-    The result has the left columns, the right ones except ``geometry`` and ``bbox``, and ``left_shape`` and
-    ``right_shape``. These two have the same points in common as the geometries, but one may be a piece.
-    """
-    return _pairs(left, right, shape_parts)
 
+def _attributes(features: DataFrame) -> list[str]:
+    return [name for name in features.columns if name not in ("geometry", "bbox")]
 
-def box_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs of rows whose ``bbox`` columns overlap, edges included. The right ``bbox`` is dropped."""
-    return _pairs(left, right, box_parts).drop("left_shape", "right_shape")
 
+def _cells_spanned(level: str) -> str:
+    width = f"(shiftleft(1L, 2 * ({level} - {FINEST_LEVEL})) * {4.0**FINEST_LEVEL}D)"
+    return " * ".join(f"(floor(_{axis}max / {width}) - floor(_{axis}min / {width}) + 1)" for axis in "xy")
 
-def self_shape_pairs(features: DataFrame, key: str) -> DataFrame:
-    """Like :func:`shape_pairs` within one table: each pair of different rows once, in either order.
 
-    Columns other than ``geometry`` and ``bbox`` come twice, prefixed ``left_`` and ``right_``.
-    """
-    names = [name for name in features.columns if name not in ("geometry", "bbox")]
-    both = _Side.measured("", shape_parts(features, names), names)
-    parts = shape_parts(spread(features), names)
-
-    def side(name: str) -> _Side:
-        renamed = {column: f"{name}_{column}" for column in names}
-        carried = list(renamed.values())
-        return _Side(name, parts.withColumnsRenamed(renamed), carried, both.whole_bytes, both.part_bytes)
-
-    left, right = side("left"), side("right")
-    lanes = [lane for lane in _lanes(left, right) if lane.host == "right"]
-    # Rows of equal level visit each other, so their keys decide which of the two meetings counts.
-    once = f"_left_coarsest < _level OR {quoted('left_' + key)} < {quoted('right_' + key)}"
-    return _join(left, right, lanes, f"{_MATCH} AND ({once})")
-
-
-def _pairs(left_rows: DataFrame, right_rows: DataFrame, parts_of) -> DataFrame:
-    left_names = left_rows.columns
-    right_names = [name for name in right_rows.columns if name not in ("geometry", "bbox")]
+def _pairs(left_rows: DataFrame, right_rows: DataFrame, side_of: Callable[..., _Side]) -> DataFrame:
+    left_names, right_names = left_rows.columns, _attributes(right_rows)
     if shared := sorted(set(left_names) & set(right_names)):
         raise ValueError(f"rename the columns that both sides have: {shared}")
-    right = _Side.measured("right", parts_of(right_rows, right_names), right_names)
-    if right.extent and "bbox" in left_names:
-        left_rows = left_rows.where(may_reach(left_rows, right.extent))
-    left = _Side.unmeasured("left", parts_of(spread(left_rows), left_names), left_names)
+    right = side_of("right", right_rows, right_names).measured()
+    left = side_of("left", may_reach(left_rows, right.extent) if right.extent else left_rows, left_names)
     # A small right side can afford to visit every level, which spares a scan of the left side.
-    if sum(map(right.bytes_in, _lanes(left, right))) > BROADCAST_BYTES.get(left_rows.sparkSession) / 2:
-        left = _Side.measured("left", left.parts, left_names)
+    if sum(map(right.bytes_in, _lanes(left, right))) > broadcast_budget(left_rows.sparkSession) / 2:
+        left = left.measured()
     return _join(left, right, _lanes(left, right), _MATCH)
 
 
-def may_reach(features: DataFrame, extent: Box):
-    """A test for the Parquet reader that passes every row whose geometry could lie in ``extent``."""
-    field_type = features.schema["bbox"].dataType["xmin"].dataType.simpleString()
-    return overlaps(extent, field_type=field_type) | ~is_complete()
-
-
 def _lanes(left: _Side, right: _Side) -> list[_Lane]:
-    hosted = [_Lane(side.name, level) for side in (right, left) for level in sorted(side.part_bytes)]
+    hosted = [_Lane(side.name, level) for side in (right, left) for level in sorted(side.loads)]
     return [lane for lane in hosted if left.bytes_in(lane) and right.bytes_in(lane)]
 
 
-def _lightest(side: _Side, lanes: list[_Lane], budget: int) -> list[_Lane]:
+def _lightest(side: _Side, lanes: list[_Lane], budget: float) -> list[_Lane]:
     """As many lanes as fit in one broadcast of ``side``."""
     chosen = []
     for lane in sorted(lanes, key=side.bytes_in):
@@ -166,63 +182,61 @@ def _lightest(side: _Side, lanes: list[_Lane], budget: int) -> list[_Lane]:
 
 
 def _join(left: _Side, right: _Side, lanes: list[_Lane], condition: str) -> DataFrame:
-    budget = BROADCAST_BYTES.get(left.parts.sparkSession)
-    send_right = _lightest(right, lanes, budget)
-    rest = [lane for lane in lanes if lane not in send_right]
-    if rest and sum(map(left.bytes_in, lanes)) <= budget:
-        send_right, rest = [], lanes
-    send_left = _lightest(left, rest, budget)
-    shuffled = [lane for lane in rest if lane not in send_left]
-
-    def sides(chosen: list[_Lane]) -> tuple[DataFrame, DataFrame]:
-        return _entries(left, right, chosen), _entries(right, left, chosen).drop("_level")
-
-    joins = []
-    if send_right or not lanes:
-        streamed, sent = sides(send_right)
-        joins.append(streamed.join(F.broadcast(sent), "_cell"))
-    if send_left:
-        sent, streamed = sides(send_left)
-        joins.append(F.broadcast(sent).join(streamed, "_cell"))
+    budget = broadcast_budget(left.parts.sparkSession)
+    small, large = sorted((right, left), key=lambda side: sum(map(side.bytes_in, lanes)))
+    send_small = _lightest(small, lanes, budget)
+    send_large = _lightest(large, [lane for lane in lanes if lane not in send_small], budget)
+    shuffled = [lane for lane in lanes if lane not in send_small + send_large]
+    few, many = _entries(small, large, lanes), _entries(large, small, lanes).drop("_at")
+
+    def on(chosen: list[_Lane], entries: DataFrame) -> DataFrame:
+        return entries.where(F.col("_lane").isin([lane.number for lane in chosen])).drop("_lane")
+
+    joins = [on(send_small, many).join(F.broadcast(on(send_small, few)), "_cell")]
+    if send_large:
+        joins.append(on(send_large, few).join(F.broadcast(on(send_large, many)), "_cell"))
     if shuffled:
         # The hint keeps Spark from broadcasting on a file-size estimate that ignores the copies per cell.
-        joins.append(pair_join(*(side.hint("merge") for side in sides(shuffled)), "_cell"))
-    internal = [f"_{side.name}_{field}" for side in (left, right) for field in _ENTRY_FIELDS]
-    return reduce(DataFrame.unionByName, joins).where(condition).drop("_cell", "_level", *internal)
+        joins.append(pair_join(on(shuffled, many).hint("merge"), on(shuffled, few), "_cell"))
+    columns = *map(quoted, left.carried + right.carried), "left_shape", "right_shape"
+    return reduce(DataFrame.unionByName, joins).where(condition).select(*columns)
+
+
+def _bit(level: str | int) -> str:
+    """SQL for the bit of a level in a mask. The two lowest bits belong to the axes."""
+    return f"shiftleft(4, {level} - {FINEST_LEVEL})"
 
 
 def _entries(side: _Side, other: _Side, lanes: list[_Lane]) -> DataFrame:
-    """One row for each part, lane and cell.
+    """One row for each part, lane and cell. Two rows of a cell are a pair if their masks share no bit.
 
-    ``finest`` and ``coarsest`` bound the levels of the visitors that a host serves: a part that was cut
-    further serves one level and leaves finer ones to its pieces. ``continued`` has one bit per axis, set
-    where the box began in an earlier cell. Pieces set both, so only a visitor's first cell meets them.
+    A visitor sets the bit of its level, and a host those of the levels it does not serve: a part that was cut
+    further serves one level and leaves finer ones to its pieces. Each also sets the bit of an axis along
+    which it began in an earlier cell. Pieces set both, so that only a visitor's first cell meets them.
     """
     choices = [
-        f"struct({lane.host == side.name} AS _hosts, {lane.level} AS _at, {4.0**-lane.level}D AS _scale,"
-        f" {lane.coarsest_visitor} AS _serves)"
-        for lane in lanes or [_Lane(other.name, FINEST_LEVEL - 1)]
+        f"struct({lane.number} AS _lane, {lane.host == side.name} AS _hosts, {lane.level} AS _at,"
+        f" {4.0**-lane.level}D AS _scale, {lane.coarsest_visitor} AS _serves)"
+        for lane in lanes or [_Lane("right", 0)]
     ]
-    visitors = sorted(other.whole_bytes) or [COARSEST_LEVEL]
-    is_visited = f"IF(_leaf, _coarsest >= {visitors[0]}, _finest IN ({', '.join(map(str, visitors))}))"
-    entries = (
-        side.parts.selectExpr("*", f"inline(array({', '.join(choices)}))")
-        .where("IF(_hosts, _level = _at, _cell_x IS NULL AND _level <= _serves)")
-        .selectExpr(
-            "*",
-            f"IF(_hosts AND _leaf, {FINEST_LEVEL}, IF(_cell_x IS NULL, _level, _level - 1)) AS _finest",
-            "IF(_hosts, IF(_cell_x IS NULL, _serves, _level - 1), _level) AS _coarsest",
-        )
-        .where(f"{bool(lanes)} AND (NOT _hosts OR _finest <= _coarsest AND {is_visited})")
-    )
-    for v in "xy":
-        first, last = (f"coalesce(_cell_{v}, floor(_{v}{bound} * _scale))" for bound in ("min", "max"))
-        entries = entries.selectExpr("*", f"posexplode(sequence({first}, {last})) AS (_step_{v}, _{v})")
+    served = f"""CASE
+        WHEN _leaf THEN {_bit("IF(_cell_x IS NULL, _serves + 1, _level)")} - 4
+        WHEN _cell_x IS NOT NULL THEN {_bit("_level - 1")}
+        ELSE IF(_serves = _level, {_bit("_level")}, 0)
+    END"""
+    visitors = " + ".join(["0", *(_bit(level) for level, load in other.loads.items() if load.peer)])
+    takes_part = f"IF(_hosts, _level = _at AND {served} & ({visitors}) != 0, _cell_x IS NULL AND _level <= _serves)"
+    entries = side.parts.selectExpr("*", f"inline(array({', '.join(choices)}))").where(takes_part)
+    for axis in "xy":
+        first, last = (f"coalesce(_cell_{axis}, floor(_{axis}{end} * _scale))" for end in ("min", "max"))
+        entries = entries.selectExpr("*", f"posexplode(sequence({first}, {last})) AS (_step_{axis}, _{axis})")
+    began_earlier = "IF(_cell_x IS NULL, least(_step_x, 1) + 2 * least(_step_y, 1), 3)"
     return entries.selectExpr(
-        "xxhash64(_at, _serves, _x, _y) AS _cell",
-        "_at AS _level",
-        *map(quoted, side.carried),
+        "_lane",
+        "_at",
+        "xxhash64(_lane, _x, _y) AS _cell",
+        f"IF(_hosts, ~({served} | 3), {_bit('_level')}) | {began_earlier} AS _{side.name}_mask",
+        *(f"_{bound} AS _{side.name}_{bound}" for bound in BOUNDS),
         f"_shape AS {side.name}_shape",
-        *(f"_{field} AS _{side.name}_{field}" for field in (*BOUNDS, "finest", "coarsest")),
-        f"IF(_cell_x IS NULL, least(_step_x, 1) + 2 * least(_step_y, 1), 3) AS _{side.name}_continued",
+        *map(quoted, side.carried),
     )

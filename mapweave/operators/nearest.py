@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mapweave.functions.boxes import z_order
 from mapweave.functions.sphere import AXES, CHORD_TOLERANCE, distance_m, least_chord, unit_vector, vector_bounds
 from mapweave.operators.balance import lookup_join
-from mapweave.settings import BROADCAST_BYTES
+from mapweave.settings import broadcast_budget
 from mapweave.storage import materialize
 
 _BITS_PER_LEVEL = 4
@@ -28,11 +28,12 @@ def nearest_join(queries: DataFrame, key: str, targets: DataFrame, target_key: s
     leaves, slots, key_bytes = _numbered(targets, target_key, k)
     height = max(slots.bit_length() - 1, 0) // _BITS_PER_LEVEL
     nodes = materialize(_nodes(leaves, height), "nearest-nodes") if height else None
-    budget = BROADCAST_BYTES.get(queries.sparkSession)
+    spark = queries.sparkSession
+    budget = broadcast_budget(spark)
 
     top_nodes = F.sequence(F.lit(0).cast("long"), F.lit(slots >> _BITS_PER_LEVEL * height))
     frontier = queries.select(key, F.col("position").alias("origin"), unit_vector("position").alias("from"))
-    frontier = frontier.repartition(key).withColumn("bound", F.lit(2.0)).withColumn("link", F.explode(top_nodes))
+    frontier = frontier.repartition(spark.sparkContext.defaultParallelism, key).withColumn("bound", F.lit(2.0)).withColumn("link", F.explode(top_nodes))
     for level in range(height, -1, -1):
         members = nodes.where(F.col("level") == level) if level else leaves
         members = members.withColumn("link", F.shiftright("node", _BITS_PER_LEVEL * (level < height)))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mapweave.operators.balance import hot_keys
+from mapweave.operators.balance import hot_keys, most_shares
 from mapweave.storage import materialize
 
 
@@ -18,11 +18,11 @@ def with_sequence(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
     A window would sort each group in one task. If a group is too large for that, the table is cut into
     ranges, and each range takes over what it needs from a one-row summary of the ranges around it.
     """
-    grouped = rows.withColumn("_group", F.struct(*by))
     if not hot_keys(rows, by):
-        return _windowed(grouped, ["_group"], order, value).drop("_group")
-    ranged = grouped.repartitionByRange("_group", *order).withColumn("_range", F.spark_partition_id())
-    local = _windowed(materialize(ranged, "ranges"), ["_group", "_range"], order, value)
+        return _windowed(rows, by, order, value)
+    ranged = rows.repartitionByRange(most_shares(rows.sparkSession), *by, *order)
+    local = _windowed(ranged.withColumn("_range", F.spark_partition_id()), ["_range", *by], order, value)
+    local = materialize(local, "ranges").withColumn("_group", F.struct(*by))
     continues_run = (F.col("rank") == 1) & (F.col("_carry.previous") == F.col(value))
     corrected = {
         "position": F.col("position") + F.col("_carry.rows"),
@@ -31,11 +31,11 @@ def with_sequence(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
         "running": F.col("running") + F.col("_carry.total"),
         "rank": F.when(continues_run, F.col("_carry.rank")).otherwise(F.col("rank") + F.col("_carry.rows")),
     }
-    joined = local.join(_carries(local, value), ["_group", "_range"])
+    joined = local.join(materialize(_carries(local, value), "carries"), ["_group", "_range"])
     return joined.withColumns(corrected).drop("_group", "_range", "_carry")
 
 
-def _windowed(rows: DataFrame, by: list[str], order: Sequence[Column | str], value: str) -> DataFrame:
+def _windowed(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], value: str) -> DataFrame:
     window = Window.partitionBy(*by).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     figures = {

@@ -8,7 +8,7 @@ refined, however deep the polygons pile up.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapweave.functions import geometry
@@ -20,7 +20,7 @@ from mapweave.kernels.shapes import Shapes
 from mapweave.kernels.wkb import decode, encode
 from mapweave.operators.balance import lookup_join
 from mapweave.operators.spatial_join import spatial_join
-from mapweave.operators.summaries import collection_of, stack, with_bbox
+from mapweave.operators.summaries import collection_of, stack
 from mapweave.settings import TILE_BYTES
 from mapweave.storage import materialize
 
@@ -51,18 +51,19 @@ def covered_share(zones: DataFrame, key: str, cover: DataFrame, kind: str) -> Da
         everything.selectExpr("*", "false AS is_zone", "true AS fills"),
     )
     parts = parts.select(F.struct("zone", "kind").alias("task"), "tile", "is_zone", "fills", "geometry")
-    areas = materialize(_covered_areas(parts).select("task.*", "area"), "areas")
-    whole = areas.where("kind IS NULL AND area > 0").selectExpr("zone", "area AS whole")
+    whole = F.max(F.expr("IF(kind IS NULL, area, NULL)")).over(Window.partitionBy("zone"))
     return (
-        areas.where("kind IS NOT NULL")
-        .join(whole, "zone")
+        _covered_areas(parts)
+        .select("task.*", "area")
+        .withColumn("whole", whole)
+        .where("kind IS NOT NULL AND whole > 0")
         .select(F.col("zone").alias(key), "kind.*", F.expr("least(area / whole, 1D) AS share"))
     )
 
 
 def _polygons(features: DataFrame) -> DataFrame:
-    polygons = features.withColumn("geometry", once(geometry.polygons("geometry")))
-    return with_bbox(polygons.where("geometry IS NOT NULL"))
+    described = features.withColumn("shape", once(geometry.describe(geometry.polygons("geometry")))).drop("geometry")
+    return described.select("*", "shape.geometry", "shape.bbox").drop("shape").where("geometry IS NOT NULL")
 
 
 def _covered_areas(parts: DataFrame) -> DataFrame:

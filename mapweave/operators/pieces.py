@@ -18,24 +18,28 @@ from mapweave.functions.batch import batch_function
 from mapweave.functions.boxes import is_complete
 from mapweave.functions.geometry import BOX_TYPE, box_array, list_array, struct_array
 from mapweave.kernels.arrays import ranges, slices
-from mapweave.kernels.shapes import Shapes
+from mapweave.kernels.shapes import POLYGON, Shapes
 from mapweave.kernels.wkb import decode, encode
 from mapweave.layers import quoted
 
 FINEST_LEVEL, COARSEST_LEVEL = -8, 3
 
 _PIECE_VERTICES = 64
+# The box of a long line is nearly all empty, so from this level up lines are cut into much smaller pieces.
+_LONG_LEVEL, _LONG_LINE_VERTICES = -2, 8
 # Cutting stops once it has multiplied a shape's vertices this many times, as with many long diagonal edges.
 _MOST_GROWTH = 32
 # Sizes are overstated a little, so that rounding never puts a row on too fine a level.
 _SLACK = 1.001
 
 _PART_TYPE = f"struct<level: int, cell_x: bigint, cell_y: bigint, leaf: boolean, box: {BOX_TYPE}, wkb: binary>"
-_STORED_LEVEL = f"""int(least({COARSEST_LEVEL}, ceil(log2(greatest(
-    {_SLACK}D * (bbox.xmax - bbox.xmin), {_SLACK}D * (bbox.ymax - bbox.ymin), {4.0**FINEST_LEVEL / 2}D)) / 2)))"""
+_STORED_SIZE = f"{_SLACK}D * greatest(bbox.xmax - bbox.xmin, bbox.ymax - bbox.ymin, {4.0**FINEST_LEVEL / 2}D)"
+_STORED_LEVEL = f"int(least({COARSEST_LEVEL}, ceil(log2({_STORED_SIZE}) / 2)))"
+_IS_SHORT = f"""length(geometry) <= 16 * IF(
+    {_STORED_SIZE} > {4.0 ** (_LONG_LEVEL - 1)}D, {_LONG_LINE_VERTICES}, {_PIECE_VERTICES})"""
 
 
-def box_parts(rows: DataFrame, carried: list[str]) -> DataFrame:
+def box_parts(rows: DataFrame, carried: list[str], shape: str = "binary(NULL)") -> DataFrame:
     """One uncut part for every row with a complete ``bbox``."""
     return rows.where(is_complete()).selectExpr(
         *map(quoted, carried),
@@ -44,7 +48,8 @@ def box_parts(rows: DataFrame, carried: list[str]) -> DataFrame:
         "bigint(NULL) AS _cell_x",
         "bigint(NULL) AS _cell_y",
         "true AS _leaf",
-        "binary(NULL) AS _shape",
+        "false AS _decoded",
+        f"{shape} AS _shape",
     )
 
 
@@ -52,25 +57,27 @@ def shape_parts(rows: DataFrame, carried: list[str]) -> DataFrame:
     """One part for every whole geometry, and one, with its cell, for every piece of a detailed one.
 
     ``_leaf`` is false for a part that was cut further. Only long values and those without a stored box are
-    sent to Python.
+    ``_decoded`` in Python.
     """
-    if "bbox" not in rows.columns:
-        rows = rows.withColumn("bbox", F.lit(None).cast(BOX_TYPE))
-    needs_decoding = ~is_complete() | (F.length("geometry") > 16 * _PIECE_VERTICES)
-    parts = rows.where("geometry IS NOT NULL").withColumn(
-        "_part", F.explode_outer(_cut(F.when(needs_decoding, F.col("geometry"))))
-    )
-    return parts.where(F.col("_part").isNotNull() | ~needs_decoding).selectExpr(
+    is_plain = is_complete() & F.expr(_IS_SHORT)
+    parts = rows.withColumn("_part", F.explode_outer(_cut(F.when(~is_plain, F.col("geometry")))))
+    return parts.where(F.col("_part").isNotNull() | is_plain).selectExpr(
         *map(quoted, carried),
         *(f"coalesce(_part.box.{bound}, bbox.{bound}) AS _{bound}" for bound in BOUNDS),
         f"coalesce(_part.level, {_STORED_LEVEL}) AS _level",
         "_part.cell_x AS _cell_x",
         "_part.cell_y AS _cell_y",
         "coalesce(_part.leaf, true) AS _leaf",
+        "_part IS NOT NULL AS _decoded",
         "coalesce(_part.wkb, geometry) AS _shape",
     )
 
 
+def plain_parts(rows: DataFrame, carried: list[str]) -> DataFrame:
+    """Those of :func:`shape_parts` that need no decoding, without the detour through Python."""
+    return box_parts(rows.where(_IS_SHORT), carried, "geometry")
+
+
 @batch_function(f"array<{_PART_TYPE}>")
 def _cut(values: pa.Array) -> pa.Array:
     shapes = decode(values)
@@ -78,7 +85,7 @@ def _cut(values: pa.Array) -> pa.Array:
     boxes = shapes.extent[:, rows]
     size = (_SLACK * (boxes[2:] - boxes[:2])).max(axis=0, initial=4.0**FINEST_LEVEL / 2)
     level = np.minimum(np.ceil(np.log2(size) / 2), COARSEST_LEVEL).astype(np.int32)
-    cut = (np.diff(shapes.row_vertices)[rows] > _PIECE_VERTICES) & (level > FINEST_LEVEL)
+    cut = _is_detailed(shapes, rows, level)
     no_cell, no_wkb = pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.binary())
     whole = struct_array(level=level, cell_x=no_cell, cell_y=no_cell, leaf=~cut, box=box_array(boxes), wkb=no_wkb)
 
@@ -89,6 +96,13 @@ def _cut(values: pa.Array) -> pa.Array:
     return list_array(source[order], len(values), parts.take(order))
 
 
+def _is_detailed(shapes: Shapes, rows: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """Whether rows should be cut along the cells of ``level``."""
+    has_area = np.bincount(shapes.path_row[shapes.path_kind == POLYGON], minlength=len(shapes))[rows] > 0
+    limit = np.where(has_area | (level < _LONG_LEVEL), _PIECE_VERTICES, _LONG_LINE_VERTICES)
+    return (np.diff(shapes.row_vertices)[rows] > limit) & (level > FINEST_LEVEL)
+
+
 def _pieces(shapes: Shapes, rows, source, level, cells, growth) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """Trim each row to every cell in its range ``cells``, then cut the pieces that are still detailed."""
     across, up = cells[2:] - cells[:2] + 1
@@ -101,7 +115,7 @@ def _pieces(shapes: Shapes, rows, source, level, cells, growth) -> Iterator[tupl
         pieces = shapes.trimmed(rows[parent], windows)
         kept = np.diff(pieces.row_vertices)
         grown = growth[parent] * np.bincount(parent, kept)[parent] / vertices[parent]
-        cut = (kept > _PIECE_VERTICES) & (level[parent] - 1 > FINEST_LEVEL) & (grown < _MOST_GROWTH)
+        cut = _is_detailed(pieces, np.arange(len(pieces)), level[parent] - 1) & (grown < _MOST_GROWTH)
         box = np.vstack([np.maximum(pieces.extent[:2], windows[:2]), np.minimum(pieces.extent[2:], windows[2:])])
         found = struct_array(
             level=level[parent], cell_x=cell[0], cell_y=cell[1], leaf=~cut, box=box_array(box), wkb=encode(pieces)

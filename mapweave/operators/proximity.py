@@ -92,7 +92,7 @@ def count_within(centres: DataFrame, key: str, points: DataFrame, metres: float,
         .when(least <= F.col("nearest_bound") + CHORD_TOLERANCE, F.lit(["total", "marked"]))
         .otherwise(F.lit(["total"]))
     )
-    requests = reached.select(key, "centre", "cube", F.explode(needed).alias("detail"))
+    requests = materialize(reached.select(key, "centre", "cube", F.explode(needed).alias("detail")), "requests")
     contents = stack(
         spots.selectExpr("cube", "'every' AS detail", "position", "points", "marked", "marked > 0 AS wanted"),
         spots.where("marked > 0").selectExpr("cube", "'marked' AS detail", "position", "true AS wanted"),

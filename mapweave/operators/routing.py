@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapweave.functions import geometry
@@ -45,28 +45,28 @@ def shortest_routes(links: DataFrame, starts: DataFrame, limit: float) -> DataFr
     together. ``starts`` has ``node``.
     """
     links, blocks = _in_blocks(links.where(F.col("cost") <= limit))
-    homes = links.select("block", F.explode(F.array("a", "b")).alias("node")).distinct()
-    homes = materialize(homes, "homes") if blocks > 1 else homes
-    schema = f"node {links.schema['a'].dataType.simpleString()}, cost double"
-
-    def explore(block_links: pa.Table, seeds: pa.Table) -> pa.Table:
-        return _explore(block_links, seeds, limit)
-
-    improved = materialize(starts.select("node").distinct().withColumn("cost", F.lit(0.0)), "starts")
-    found = [improved]
-    while True:
-        seeds = improved.join(homes, "node").select("block", "node", "cost")
-        active = links.join(F.broadcast(seeds.select("block").distinct()), "block", "left_semi")
-        reached = active.groupBy("block").cogroup(seeds.toDF(*seeds.columns).groupBy("block"))
-        reached = _cheapest(reached.applyInArrow(explore, schema))
-        if blocks == 1:
-            return _cheapest(stack(*found, reached))
-        known = _cheapest(stack(*found)).withColumnRenamed("cost", "known")
-        improved = reached.join(known, "node", "left").where("known IS NULL OR cost < known").drop("known")
-        improved = materialize(improved, "routes")
-        if improved.isEmpty():
-            return _cheapest(stack(*found))
-        found.append(improved)
+    starts = materialize(starts.select("node").distinct().withColumn("cost", F.lit(0.0)), "starts")
+    if blocks == 1:
+        return _cheapest(stack(starts, _explored(links, starts.withColumn("block", F.lit(0)), limit)))
+
+    homes = materialize(links.select("block", F.explode(F.array("a", "b")).alias("node")).distinct(), "homes")
+    borders = materialize(homes.join(homes.groupBy("node").count().where("count > 1"), "node", "left_semi"), "borders")
+    seeds, found = starts.join(homes, "node"), []
+    while not (seeds := materialize(seeds, "seeds")).isEmpty():
+        found.append(materialize(_explored(links, seeds, limit), "routes"))
+        known = stack(borders, stack(*found).join(borders, ["block", "node"], "left_semi"))
+        known = known.groupBy("block", "node").agg(F.min("cost").alias("own"))
+        offers = known.withColumn("cost", F.min("own").over(Window.partitionBy("node")))
+        seeds = offers.where("cost < coalesce(own, double('inf'))")
+    return _cheapest(stack(starts, *found))
+
+
+def _explored(links: DataFrame, seeds: DataFrame, limit: float) -> DataFrame:
+    """The cheapest routes from ``seeds`` that stay inside their blocks. Blocks without seeds are not shuffled."""
+    seeds = seeds.select("block", "node", "cost")
+    active = links.join(F.broadcast(seeds.select("block").distinct()), "block", "left_semi")
+    both = active.groupBy("block").cogroup(seeds.groupBy("block"))
+    return both.applyInArrow(lambda own_links, own_seeds: _explore(own_links, own_seeds, limit), seeds.schema)
 
 
 def _cheapest(routes: DataFrame) -> DataFrame:
@@ -102,4 +102,5 @@ def _explore(links: pa.Table, seeds: pa.Table, limit: float) -> pa.Table:
         np.minimum.at(cost, head[better], offered[better])
         frontier = np.unique(head[better])
     reached = np.flatnonzero(np.isfinite(cost))
-    return pa.table({"node": nodes.dictionary.take(reached), "cost": cost[reached]})
+    block = pa.repeat(seeds["block"][0], len(reached))
+    return pa.table({"block": block, "node": nodes.dictionary.take(reached), "cost": cost[reached]})

@@ -2,35 +2,27 @@
 
 import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapweave.box import BOUNDS, Box
+from mapweave.box import Box
 from mapweave.functions import geometry
-from mapweave.functions.boxes import overlaps
-from mapweave.kernels.arrays import overlapping, touching
-from mapweave.kernels.planar import intersects
-from mapweave.kernels.shapes import Shapes
-from mapweave.kernels.wkb import decode
+from mapweave.functions.boxes import may_reach, overlaps
 from mapweave.layers import require_geometry
 from mapweave.operators.balance import lookup_join
-from mapweave.operators.grid import may_reach
-from mapweave.operators.spatial_join import spatial_join
-from mapweave.operators.summaries import extent_of
-from mapweave.settings import DIRECT_FILTER_BYTES
+from mapweave.operators.resident import DETAIL_WEIGHT, ResidentShapes, fits_in_tasks
+from mapweave.operators.spatial_join import shapes_by, spatial_join
+from mapweave.operators.summaries import extent_of, with_bbox
+from mapweave.settings import RESIDENT_BYTES
 from mapweave.storage import materialize
 
 # The filter that keeps no row, for where a derived box is missing. ``None`` would keep them all.
 NOWHERE = ()
 
-# Counted for each geometry value on top of its length, so that many tiny values are not taken for few.
-_VALUE_OVERHEAD_BYTES = 32
-
 
 class Area(ABC):
     """A checked and measured spatial filter, which can be applied to any number of tables."""
@@ -84,7 +76,7 @@ def spatial_filter(features: DataFrame, area: AreaLike) -> DataFrame:
 def geometry_values(table: DataFrame, max_bytes: int = 64 << 20) -> list[bytes]:
     """The geometries of a small table as values. The table is measured first, and refused if it is larger."""
     require_geometry(table)
-    if _geometry_bytes(table) > max_bytes:
+    if table.selectExpr(f"sum(length(geometry) + 32L) > {max_bytes}").first()[0]:
         raise ValueError(f"the geometry exceeds {max_bytes} bytes; pass the table itself as the filter")
     return _fetch(table)
 
@@ -103,11 +95,10 @@ class _BoxArea(Area):
 
     def select(self, features: DataFrame) -> DataFrame:
         if "bbox" in features.columns:
-            field_type = features.schema["bbox"].dataType["xmin"].dataType.simpleString()
-            return features.where(overlaps(self.box, field_type=field_type))
+            return features.where(overlaps(features, self.box))
         require_geometry(features)
         boxed = features.withColumn("_box", geometry.extent("geometry"))
-        return boxed.where(overlaps(self.box, "_box")).drop("_box")
+        return boxed.where(overlaps(boxed, self.box, "_box")).drop("_box")
 
     def fingerprint(self) -> str:
         return repr(self.box)
@@ -123,9 +114,7 @@ class _ExactArea(Area):
         require_geometry(features, *self.origins)
         if self.extent is None:
             return features.where(F.lit(False))
-        if "bbox" in features.columns:
-            features = features.where(may_reach(features, self.extent))
-        return self.intersecting(features)
+        return self.intersecting(may_reach(features, self.extent))
 
     @abstractmethod
     def intersecting(self, features: DataFrame) -> DataFrame:
@@ -137,20 +126,11 @@ class _FewShapes(_ExactArea):
 
     def __init__(self, spark: SparkSession, values: list[bytes], origin: DataFrame | None = None):
         self.values = sorted(set(values))
-        self.shared = spark.sparkContext.broadcast(self.values)
-        around = _extent(decode(pa.array(self.values, pa.binary()))).tolist()
-        super().__init__(Box(**dict(zip(BOUNDS, around))) if around[0] <= around[2] else None, origin)
+        self.shapes = ResidentShapes(spark, _arrow_table(self.values))
+        super().__init__(self.shapes.extent(), origin)
 
     def intersecting(self, features: DataFrame) -> DataFrame:
-        shared = self.shared
-
-        @F.arrow_udf("boolean")
-        def intersects_any(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            shapes = decode(pa.array(shared.value, pa.binary()))
-            for batch in batches:
-                yield pa.array(_meets_any(decode(batch), shapes))
-
-        return features.where(intersects_any("geometry"))
+        return features.where(self.shapes.meets("geometry"))
 
     def fingerprint(self) -> str:
         return hashlib.sha256(b"".join(self.values)).hexdigest()
@@ -163,35 +143,18 @@ class _ManyShapes(_ExactArea):
     """
 
     def __init__(self, table: DataFrame):
-        distinct = table.select("geometry").distinct().withColumn("bbox", geometry.extent("geometry"))
-        self.shapes = materialize(distinct, "filter-shapes")
+        self.shapes = materialize(with_bbox(table.select("geometry").distinct()), "filter-shapes")
         super().__init__(extent_of(self.shapes, stored=True), table)
 
     def intersecting(self, features: DataFrame) -> DataFrame:
         keyed = features.withColumn("_digest", geometry.digest("geometry"))
-        narrow = keyed.select([name for name in ("_digest", "geometry", "bbox") if name in keyed.columns])
-        candidates = materialize(narrow.distinct(), "filter-candidates")
-        matched = spatial_join(candidates, self.shapes).select("_digest").distinct()
+        matched = spatial_join(shapes_by(keyed, "_digest"), self.shapes).select("_digest").distinct()
         return lookup_join(keyed, matched, "_digest", "left_semi").drop("_digest")
 
     def fingerprint(self) -> str:
         return repr(tuple(self.shapes.agg(F.count("*"), F.bit_xor(F.xxhash64("geometry"))).first()))
 
 
-def _extent(shapes: Shapes) -> np.ndarray:
-    lows = [axis.min(initial=np.inf) for axis in (shapes.x, shapes.y)]
-    return np.array(lows + [axis.max(initial=-np.inf) for axis in (shapes.x, shapes.y)])
-
-
-def _meets_any(features: Shapes, shapes: Shapes) -> np.ndarray:
-    rows = np.flatnonzero(touching(features.extent, _extent(shapes)))
-    near = np.flatnonzero(touching(shapes.extent, _extent(features)))
-    i, j = overlapping(0 * rows, features.extent.take(rows, axis=1), 0 * near, shapes.extent.take(near, axis=1))
-    met = np.zeros(len(features), dtype=bool)
-    met[rows[i][intersects(features, rows[i], shapes, near[j])]] = True
-    return met
-
-
 def _geometry_value(value: object) -> bytes:
     """WKB bytes, or an object that offers them as ``wkb``."""
     content = getattr(value, "wkb", value)
@@ -210,22 +173,22 @@ def _named_table(spark: SparkSession, name: str) -> DataFrame:
         raise ValueError(f"a text filter must name a table or view; {name!r} does not") from error
 
 
-def _geometry_bytes(table: DataFrame) -> int:
-    return table.agg(F.sum(F.length("geometry") + _VALUE_OVERHEAD_BYTES)).first()[0] or 0
+def _arrow_table(values: list[bytes]) -> pa.Table:
+    return pa.table({"geometry": pa.array(values, pa.binary())})
 
 
 def _fetch(table: DataFrame) -> list[bytes]:
-    return [bytes(value) for (value,) in table.select("geometry").dropna().collect()]
+    return table.select("geometry").where("length(geometry) > 0").toArrow()["geometry"].to_pylist()
 
 
 def _table_area(table: DataFrame) -> Area:
     require_geometry(table)
-    if _geometry_bytes(table) > DIRECT_FILTER_BYTES.get(table.sparkSession):
-        return _ManyShapes(table)
-    return _FewShapes(table.sparkSession, _fetch(table), table)
+    if fits_in_tasks(table.select("geometry")):
+        return _FewShapes(table.sparkSession, _fetch(table), table)
+    return _ManyShapes(table)
 
 
 def _value_area(spark: SparkSession, values: list[bytes]) -> Area:
-    if sum(len(value) + _VALUE_OVERHEAD_BYTES for value in values) > DIRECT_FILTER_BYTES.get(spark):
-        return _ManyShapes(spark.createDataFrame([(value,) for value in values], "geometry binary"))
-    return _FewShapes(spark, values)
+    if DETAIL_WEIGHT * sum(map(len, values)) <= RESIDENT_BYTES.get(spark):
+        return _FewShapes(spark, values)
+    return _table_area(spark.createDataFrame(_arrow_table(values)))

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapweave.functions import geometry
+from mapweave.functions.batch import once
 from mapweave.functions.boxes import make_box
 from mapweave.layers import require_geometry
 from mapweave.operators.grid import self_shape_pairs, shape_pairs
+from mapweave.operators.resident import ResidentShapes, fits_in_tasks
 
 
 def spatial_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -31,14 +33,35 @@ def _confirmed(candidates: DataFrame) -> DataFrame:
 
 def with_points(rows: DataFrame, lon: Column | str, lat: Column | str) -> DataFrame:
     """Give rows the ``geometry`` and ``bbox`` of a point, so that they can be filtered and joined."""
-    return rows.withColumns({"geometry": geometry.make_point(lon, lat), "bbox": make_box(lon, lat, lon, lat)})
+    return rows.withColumn("geometry", once(geometry.make_point(lon, lat))).withColumn("bbox", make_box(lon, lat, lon, lat))
 
 
-def locate(features: DataFrame, key: str, areas: DataFrame, area_key: str) -> DataFrame:
-    """For each ``key`` that lies in some area, the smallest ``area_key`` among those it intersects."""
+def shapes_by(features: DataFrame, key: str) -> DataFrame:
+    """Only what a join needs of a table: a key, the geometry and, if it has one, the stored box."""
+    return features.select([name for name in (key, "geometry", "bbox") if name in features.columns])
 
-    def narrowed(table: DataFrame, name: str) -> DataFrame:
-        return table.select([column for column in (name, "geometry", "bbox") if column in table.columns])
 
-    pairs = spatial_join(narrowed(features, key), narrowed(areas, area_key))
-    return pairs.groupBy(key).agg(F.min(area_key).alias(area_key))
+class Locator:
+    """Tells features which area they lie in. The areas are measured once, however many tables are located.
+
+    Every attribute of ``areas`` becomes a column of the features. Its value comes from the intersecting area
+    with the smallest ``area_key`` among those where it is not null, and is null if there is none.
+    """
+
+    def __init__(self, areas: DataFrame, area_key: str):
+        require_geometry(areas)
+        self.areas, self.area_key = areas, area_key
+        self.attributes, self.resident = areas.drop("geometry", "bbox").schema, None
+        if fits_in_tasks(areas.drop("bbox")):
+            self.resident = ResidentShapes(areas.sparkSession, areas.drop("bbox").toArrow().sort_by(area_key))
+
+    def locate(self, features: DataFrame, key: str) -> DataFrame:
+        """All of ``features``, whose ``key`` is unique, with the attributes of their areas."""
+        require_geometry(features, self.areas)
+        if self.resident:
+            return features.select("*", F.inline(F.array(self.resident.first_values("geometry", self.attributes))))
+        firsts = [
+            F.min_by(name, F.when(F.col(name).isNotNull(), F.col(self.area_key))).alias(name)
+            for name in self.attributes.names
+        ]
+        return features.join(spatial_join(shapes_by(features, key), self.areas).groupBy(key).agg(*firsts), key, "left")

@@ -138,7 +138,8 @@ def building_part_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buildings that were traced twice: pairs of valid footprints that share at least half of their ground."""
-    return near_duplicates(_buildings(spark, data_dir), "id", 0.5).toDF("building_a", "building_b", "overlap")
+    buildings = inputs.spread_table(spark, data_dir, "map_building")
+    return near_duplicates(buildings, "id", 0.5).toDF("building_a", "building_b", "overlap")
 
 
 def attached_building_groups(spark: SparkSession, data_dir: str) -> DataFrame:

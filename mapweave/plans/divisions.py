@@ -11,7 +11,7 @@ from mapweave.operators.ancestry import resolve_ancestry
 from mapweave.operators.balance import lookup_join
 from mapweave.operators.grid import self_shape_pairs
 from mapweave.operators.overlay import covered_share
-from mapweave.operators.spatial_join import spatial_join, with_points
+from mapweave.operators.spatial_join import Locator, with_points
 from mapweave.plans import inputs
 from mapweave.sources.release import read_features
 
@@ -46,13 +46,12 @@ def county_building_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     A building counts once, for the first county that holds the middle of its stored box.
     """
     counties = inputs.counties(spark, data_dir, "division_id")
-    buildings, divisions = inputs.tables(spark, data_dir, "map_building", "map_division")
+    buildings, divisions = inputs.spread_table(spark, data_dir, "map_building"), inputs.table(spark, data_dir, "map_division")
     footprint = F.when(geometry.vertex_count("geometry") > 0, geometry.area_m2("geometry"))
     measured = buildings.select("id", "height", "bbox", once(footprint).alias("area")).dropna(subset="area")
     stock = (
-        spatial_join(with_points(measured, *centre()), counties.drop("division_id"))
-        .groupBy("id", "height", "area")
-        .agg(F.min("county_id").alias("county_id"))
+        Locator(counties.drop("division_id"), "county_id")
+        .locate(with_points(measured, *centre()), "id")
         .groupBy("county_id")
         .agg(F.count("*").alias("buildings"), F.sum("area").alias("footprint_m2"), F.avg("height").alias("mean_height"))
     )

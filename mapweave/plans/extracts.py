@@ -38,7 +38,7 @@ BUILDING_EXTRACT_HEIGHTS_SQL = """
 
 def county_extract_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the US counties to a new extract, and compare its columns, rows and areas with the source."""
-    (areas,) = inputs.layers(spark, data_dir, "map_division_area")
+    areas = adopt_features(inputs.table(spark, data_dir, "map_division_area"), "division_area")
     source = areas.where("subtype = 'county' AND country = 'US'")
     extract = write_extract(source, scratch_folder(spark, "counties"))
     both = stack(source.withColumn("copied", F.lit(False)), extract.withColumn("copied", F.lit(True)))
@@ -136,8 +136,7 @@ ADOPT_QUERY_AS_FEATURES_SQL = """
 def extracts_per_region(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Cut the buildings into one extract per region in a single pass, and count each from its files."""
     regions = inputs.land_areas(spark, data_dir, "region", "area_id", "region")
-    (buildings,) = inputs.layers(spark, data_dir, "map_building")
-    placed = spatial_join(buildings, regions.drop("region"))
+    placed = spatial_join(inputs.spread_table(spark, data_dir, "map_building"), regions.drop("region"))
     written = write_extracts_by(placed, "area_id", folder or scratch_folder(spark, "regions"), overwrite=True)
     stock = written.groupBy("area_id").agg(F.count("*").alias("buildings"), F.max("height").alias("max_height"))
     return regions.select("area_id", "region").join(stock, "area_id", "left").fillna(0, "buildings")

@@ -8,7 +8,6 @@ from mapweave.functions import geometry
 from mapweave.functions.batch import once
 from mapweave.functions.boxes import bounds, extent_agg, grow, is_complete
 from mapweave.functions.sphere import MILE_M
-from mapweave.operators.balance import spread
 from mapweave.operators.summaries import union_by, with_bbox
 from mapweave.plans import inputs
 
@@ -20,7 +19,7 @@ def decode_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_ewkt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every base feature as EWKT, for tools that cannot read WKB."""
-    base = spread(inputs.table(spark, data_dir, "map_base").select("id", "geometry"))
+    base = inputs.spread_table(spark, data_dir, "map_base")
     described = base.select("id", geometry.describe("geometry").alias("shape"), geometry.to_ewkt("geometry").alias("ewkt"))
     return described.select("id", "shape.kind", "shape.vertices", "ewkt")
 

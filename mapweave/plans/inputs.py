@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapweave.functions.sphere import is_on_earth
-from mapweave.layers import ALL_TYPES, Layer, with_layer
+from mapweave.layers import ALL_TYPES, FOLDER_COLUMNS, Layer, layer_of, with_layer
 from mapweave.operators.proximity import with_position
 from mapweave.operators.summaries import stack
 from mapweave.session import concurrently
 from mapweave.sources.extracts import publish_release
 from mapweave.sources.ingest import usable_shapes
-from mapweave.storage import scratch_folder
+from mapweave.storage import row_group_bytes, scratch_folder
 
 # The tables that make up one release, and the layer that each holds.
 RELEASE_TABLES = {
@@ -29,12 +29,25 @@ RELEASE_TABLES = {
 }
 _LAYERS = RELEASE_TABLES | {"map_place_next": Layer.of("place")}
 
+_TINY_BYTES = 2 << 20
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as it is stored."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table, for a job that does much work per row.
+
+    A row group is read by one task, so a file with only a few would leave most cores idle. Unless it is tiny,
+    such a file is dealt out by its key. Filters and projections still reach the scan.
+    """
+    rows, cores = table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    few_groups = row_group_bytes(spark, f"{data_dir}/{name}.parquet", most=cores // 3)
+    return rows.repartition(cores, rows.columns[0]) if few_groups and sum(few_groups) > _TINY_BYTES else rows
+
+
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, opened side by side."""
     return concurrently(spark, lambda name: table(spark, data_dir, name), names)
@@ -46,8 +59,9 @@ def stacked(spark: SparkSession, data_dir: str, names: list[str], *columns: str)
 
 
 def layers(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Map tables, each marked as its layer."""
-    return [with_layer(rows, _LAYERS[name]) for name, rows in zip(names, tables(spark, data_dir, *names))]
+    """Map tables, each marked as its layer. Where that is one type, the mark stands in for the folder columns."""
+    marked = [with_layer(rows, _LAYERS[name]) for name, rows in zip(names, tables(spark, data_dir, *names))]
+    return [rows if layer_of(rows).is_whole_theme else rows.drop(*FOLDER_COLUMNS) for rows in marked]
 
 
 def release(spark: SparkSession, data_dir: str, *names: str) -> str:
@@ -70,7 +84,7 @@ def counties(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments that are roads."""
-    return table(spark, data_dir, "map_segment").where("subtype = 'road'")
+    return spread_table(spark, data_dir, "map_segment").where("subtype = 'road'")
 
 
 def hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +95,12 @@ def hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_address_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ``address_id`` and ``geometry`` per address. Rows with the same id are copies."""
-    return table(spark, data_dir, "map_address").selectExpr("id AS address_id", "geometry").distinct()
+    return spread_table(spark, data_dir, "map_address").selectExpr("id AS address_id", "geometry").distinct()
 
 
 def usable_uploads(spark: SparkSession, data_dir: str, layer: str | None = None) -> DataFrame:
     """The ``upload_id``, ``layer``, ``geometry`` and ``bbox`` of the user's usable shapes, of one layer or all."""
-    uploads = table(spark, data_dir, "user_shape").select("upload_id", "layer", "wkt")
+    uploads = spread_table(spark, data_dir, "user_shape").select("upload_id", "layer", "wkt")
     return usable_shapes(uploads if layer is None else uploads.where(F.col("layer") == layer), "wkt")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mapweave.functions.sql import register_functions
 from mapweave.operators.balance import lookup_join
 from mapweave.operators.grid import shape_pairs
-from mapweave.operators.spatial_join import spatial_join
+from mapweave.operators.spatial_join import Locator, spatial_join
 from mapweave.plans import inputs
 
 ADMINISTRATIVE_LEVELS = ("country", "region", "county", "locality", "neighborhood")
@@ -14,13 +14,13 @@ ADMINISTRATIVE_LEVELS = ("country", "region", "county", "locality", "neighborhoo
 
 def building_county_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every building with each county that it intersects."""
-    buildings = inputs.table(spark, data_dir, "map_building").selectExpr("id AS building_id", "geometry", "bbox")
+    buildings = inputs.spread_table(spark, data_dir, "map_building").selectExpr("id AS building_id", "geometry", "bbox")
     return spatial_join(buildings, inputs.counties(spark, data_dir, "region")).select("building_id", "county_id", "region")
 
 
 def segment_base_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transport segment with each water, land or infrastructure feature that it meets."""
-    segments, base = inputs.tables(spark, data_dir, "map_segment", "map_base")
+    segments, base = inputs.spread_table(spark, data_dir, "map_segment"), inputs.table(spark, data_dir, "map_base")
     pairs = spatial_join(
         segments.selectExpr("id AS segment_id", "geometry", "bbox"),
         base.selectExpr("id AS base_id", "type AS base_type", "subtype AS base_subtype", "geometry", "bbox"),
@@ -46,20 +46,14 @@ def place_building_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area that holds each place on every administrative level, and whether the place states another region."""
-    places, areas = inputs.tables(spark, data_dir, "map_place", "map_division_area")
-    places = places.withColumnRenamed("id", "place_id")
-    areas = areas.where(F.col("subtype").isin(*ADMINISTRATIVE_LEVELS) & (F.col("class") == "land"))
-    pairs = spatial_join(
-        places.select("place_id", "geometry", "bbox"), areas.select("id", "subtype", "region", "geometry", "bbox")
-    )
-    on_level = {level: F.when(F.col("subtype") == level, F.col("id")) for level in ADMINISTRATIVE_LEVELS}
-    located = pairs.groupBy("place_id").agg(
-        *(F.min(area_id).alias(f"{level}_id") for level, area_id in on_level.items()),
-        F.min_by("region", on_level["region"]).alias("found"),
-    )
-    stated = places.selectExpr("place_id", "try_element_at(addresses.region, 1) AS stated")
-    checked = stated.join(located, "place_id", "left").withColumn("region_mismatch", F.expr("stated != found"))
-    return checked.drop("stated", "found")
+    places, areas = inputs.spread_table(spark, data_dir, "map_place"), inputs.table(spark, data_dir, "map_division_area")
+    levels = {f"{level}_id": F.when(F.col("subtype") == level, F.col("id")) for level in ADMINISTRATIVE_LEVELS}
+    areas = areas.where(F.col("subtype").isin(*ADMINISTRATIVE_LEVELS) & (F.col("class") == "land")).withColumns(levels)
+    # In a struct, the first region's code counts even if it is null.
+    found = "IF(subtype = 'region', struct(region), NULL) AS found"
+    located = Locator(areas.selectExpr("id AS area_id", *levels, found, "geometry", "bbox"), "area_id").locate(places, "id")
+    mismatch = "try_element_at(addresses.region, 1) != found.region AS region_mismatch"
+    return located.selectExpr("id AS place_id", *levels, mismatch)
 
 
 def spatial_sql_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +62,8 @@ def spatial_sql_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     Joining on ``st_intersects`` alone would test all pairs, so the grid's candidates are offered as a view.
     """
     register_functions(spark)
-    base, buildings = inputs.tables(spark, data_dir, "map_base", "map_building")
-    base.where("type = 'land_use'").createOrReplaceTempView("land_use")
-    buildings.createOrReplaceTempView("building")
+    inputs.table(spark, data_dir, "map_base").where("type = 'land_use'").createOrReplaceTempView("land_use")
+    inputs.spread_table(spark, data_dir, "map_building").createOrReplaceTempView("building")
     nearby = shape_pairs(spark.sql("SELECT geometry, bbox FROM building"), spark.sql("SELECT id, geometry, bbox FROM land_use"))
     nearby.createOrReplaceTempView("building_near_land_use")
     return spark.sql("""

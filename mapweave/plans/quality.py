@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapweave.functions import geometry
-from mapweave.operators.balance import lookup_join, spread
+from mapweave.operators.balance import lookup_join
 from mapweave.operators.summaries import stack
 from mapweave.plans import inputs
 
@@ -19,8 +19,8 @@ LINKS = {
 
 def validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each base feature, building and area is missing, unreadable, empty, invalid or valid, and why."""
-    layers = ["map_base", "map_building", "map_division_area"]
-    features = spread(inputs.stacked(spark, data_dir, layers, "type", "id", "geometry"))
+    layers = (inputs.spread_table(spark, data_dir, name) for name in ("map_base", "map_building", "map_division_area"))
+    features = stack(*(layer.select("type", "id", "geometry") for layer in layers))
     return features.withColumn("check", geometry.validity("geometry")).select("type", "id", "check.*")
 
 

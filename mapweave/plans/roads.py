@@ -27,7 +27,7 @@ def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     roads = inputs.roads(spark, data_dir).selectExpr(
         "id AS segment_id", "array_compact(connectors.connector_id) AS stops", "try_element_at(stops, 1) AS node"
     )
-    links = roads.selectExpr("node AS a", "explode(stops) AS b").where("a != b")
+    links = roads.selectExpr("node AS a", "explode(IF(size(stops) > 1, slice(stops, 2, size(stops)), stops)) AS b")
     components = label_groups(roads.drop("stops"), "segment_id", links)
     return components.toDF("segment_id", "component_id", "component_size")
 

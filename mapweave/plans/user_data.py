@@ -20,7 +20,7 @@ from mapweave.storage import materialize
 
 def ingest_user_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the usable uploads as ``user_shapes``, quarantine the rest, and account for every upload."""
-    uploads = inputs.table(spark, data_dir, "user_shape")
+    uploads = inputs.spread_table(spark, data_dir, "user_shape")
     accepted = ingest_features(
         uploads, "user_shapes", column="wkt", overwrite=True, quarantine="rejected_user_shapes", mode="table"
     )
@@ -39,7 +39,7 @@ def reproject_user_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_zone_place_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each usable upload: the places it meets, their categories, the commonest one, and mean confidence."""
     zones = materialize(inputs.usable_uploads(spark, data_dir), "zones")
-    places = inputs.table(spark, data_dir, "map_place")
+    places = inputs.spread_table(spark, data_dir, "map_place")
     places = places.selectExpr("categories.primary AS category", "confidence", "geometry", "bbox")
     summaries = (
         spatial_join(places, zones.drop("layer"))

@@ -18,10 +18,10 @@ class Setting:
 
 
 # Largest measured size of one side of a spatial join that is broadcast instead of shuffled.
-BROADCAST_BYTES = Setting("spark.mapweave.broadcastBytes", 64 << 20)
+BROADCAST_BYTES = Setting("spark.mapweave.broadcastBytes", 128 << 20)
 
-# Largest measured size of a filter's geometry that every task tests directly instead of joining with it.
-DIRECT_FILTER_BYTES = Setting("spark.mapweave.directFilterBytes", 4 << 20)
+# Largest measured size of the shapes that a filter or locator hands to every task instead of joining them.
+RESIDENT_BYTES = Setting("spark.mapweave.residentBytes", 32 << 20)
 
 # Rows of one key that a single task may take. A key with more is split.
 ROWS_PER_TASK = Setting("spark.mapweave.rowsPerTask", 250_000)
@@ -31,3 +31,9 @@ LINKS_PER_TASK = Setting("spark.mapweave.linksPerTask", 500_000)
 
 # Geometry in one overlay tile above which the tile is split.
 TILE_BYTES = Setting("spark.mapweave.tileBytes", 32 << 10)
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """:data:`BROADCAST_BYTES`, but no more than a sixteenth of the heap in which a broadcast is assembled."""
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(BROADCAST_BYTES.get(spark), heap // 16)

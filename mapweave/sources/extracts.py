@@ -35,7 +35,12 @@ def write_extract(
     writer_options, rows = checked_options(options), with_folder_columns(features)
     if not overwrite:
         require_empty(spark, root)
-    written = _replace_layers(rows, layer_of(features), root, writer_options)
+    own = layer_of(features)
+    if _is_one_layer(features) and not storage.exists(spark, own.folder(root)):
+        _write_layer(features, own, root, writer_options)
+        written = [own]
+    else:
+        written = _replace_layers(rows, own, root, writer_options)
     copies = [read_features(spark, root, layer.type, theme=layer.theme) for layer in written]
     return stack(*copies) if copies else rows.limit(0)
 
@@ -57,6 +62,8 @@ def publish_release(tables: Iterable[DataFrame], root: str, *, options: WriteOpt
 
     def publish(table: DataFrame) -> None:
         rows, layer = with_folder_columns(table), layer_of(table)
+        if _is_one_layer(table):
+            return _write_layer(table, layer, root, writer_options)
         _write_partitions(rows, root, writer_options)
         if layer and not storage.glob(spark, layer.folder(root)):
             _write_no_rows(rows, layer, root)
@@ -125,6 +132,15 @@ def with_folder_columns(features: DataFrame) -> DataFrame:
     return features.withColumns(columns)
 
 
+def _is_one_layer(features: DataFrame) -> bool:
+    """Rows without folder columns all go to one folder, and need not be sorted by folder first."""
+    return set(FOLDER_COLUMNS).isdisjoint(features.columns)
+
+
+def _write_layer(rows: DataFrame, layer: Layer, root: str, options: dict[str, object]) -> None:
+    rows.drop(*FOLDER_COLUMNS).write.options(**options).mode("overwrite").parquet(layer.folder(root))
+
+
 def _write_partitions(rows: DataFrame, root: str, options: dict[str, object]) -> None:
     writer = rows.write.options(**options, partitionOverwriteMode="dynamic")
     writer.partitionBy(*FOLDER_COLUMNS).mode("overwrite").parquet(root)
@@ -134,7 +150,7 @@ def _write_no_rows(rows: DataFrame, layer: Layer, root: str) -> None:
     """Leave a file that holds only the schema, so that the layer reopens empty."""
     types = THEMES.get(layer.theme, ()) if layer.is_whole_theme else (layer.type,)
     for name in types:
-        rows.drop(*FOLDER_COLUMNS).limit(0).write.mode("overwrite").parquet(Layer(layer.theme, name).folder(root))
+        _write_layer(rows.limit(0), Layer(layer.theme, name), root, {})
 
 
 def _replace_layers(rows: DataFrame, layer: Layer | None, root: str, options: dict[str, object]) -> list[Layer]:

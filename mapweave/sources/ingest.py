@@ -10,7 +10,6 @@ from mapweave.functions.batch import once
 from mapweave.functions.sphere import is_on_earth
 from mapweave.kernels.wkt import SRID_PREFIX
 from mapweave.layers import LON_LAT, crs_of, named, require_table, with_crs
-from mapweave.operators.balance import spread
 from mapweave.sources.release import Mode, apply_mode
 
 LON_LAT_SRID, WEB_MERCATOR_SRID = 4326, 3857
@@ -47,7 +46,7 @@ def inspect_shapes(uploads: DataFrame, column: str = "geometry") -> DataFrame:
         .when(corners[0] & corners[1], ACCEPTED)
         .otherwise("out_of_range")
     )
-    return spread(uploads).withColumn("_shape", once(described)).withColumn("_status", status)
+    return uploads.withColumn("_shape", once(described)).withColumn("_status", status)
 
 
 def usable_shapes(uploads: DataFrame, column: str = "geometry") -> DataFrame:

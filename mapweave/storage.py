@@ -53,6 +53,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(hadoop_path) or ())
 
 
+def row_group_bytes(spark: SparkSession, path: str, most: int) -> list[int] | None:
+    """The stored sizes of a Parquet file's row groups; ``None`` for a folder or a file with over ``most``."""
+    system, hadoop_path = _locate(spark, path)
+    if system.isDirectory(hadoop_path):
+        return None
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    groups = reader.readFooter(system.getConf(), hadoop_path).getBlocks()
+    return [groups.get(n).getCompressedSize() for n in range(len(groups))] if len(groups) <= most else None
+
+
 def first_entry(spark: SparkSession, folder: str) -> str | None:
     """The name of one entry of ``folder``, without listing the rest; ``None`` if it is empty or missing."""
     system, hadoop_path = _locate(spark, folder)

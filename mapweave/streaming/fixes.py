@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mapweave.functions.sphere import is_on_earth
 from mapweave.functions.time import utc_day_number, utc_hour
 from mapweave.operators.ordering import with_sequence
-from mapweave.operators.spatial_join import locate, spatial_join, with_points
+from mapweave.operators.spatial_join import Locator, shapes_by, spatial_join, with_points
 from mapweave.operators.summaries import stack
 from mapweave.storage import materialize
 from mapweave.streaming.tables import PartitionedTable, StreamedResult, partitions_of
@@ -53,16 +53,13 @@ class HourlyActivity(StreamedResult):
     def __init__(self, folder: str, areas: DataFrame, area_key: str):
         super().__init__(folder)
         spark, area = areas.sparkSession, _column_ddl(areas, area_key)
-        self.areas, self.area_key = areas, area_key
+        self.locator, self.area_key = Locator(shapes_by(areas, area_key), area_key), area_key
         self.ledger = _Ledger(spark, f"{folder}/fixes", area)
         schema = f"{area}, hour_start timestamp, fixes bigint, devices bigint, day int"
         self.counts = PartitionedTable(spark, f"{folder}/counts", schema, "day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def with_area(fixes: DataFrame) -> DataFrame:
-            return fixes.join(locate(fixes, "fix_id", self.areas, self.area_key), "fix_id", "left")
-
-        if days := self.ledger.record(batch, batch_id, with_area):
+        if days := self.ledger.record(batch, batch_id, lambda fixes: self.locator.locate(fixes, "fix_id")):
             hours = self.ledger.read(days).groupBy("day", self.area_key, utc_hour("observed_at").alias("hour_start"))
             self.counts.replace(hours.agg(F.count("*").alias("fixes"), F.count_distinct("device_id").alias("devices")))
 
@@ -80,8 +77,7 @@ class ZoneTransitions(StreamedResult):
     def __init__(self, folder: str, zones: DataFrame, zone_key: str):
         super().__init__(folder)
         spark, zone = zones.sparkSession, _column_ddl(zones, zone_key)
-        self.zones = zones.select([name for name in (zone_key, "geometry", "bbox") if name in zones.columns])
-        self.zone_key = zone_key
+        self.zones, self.zone_key = shapes_by(zones, zone_key), zone_key
         # A fix has one row with a null zone, and one more for each zone that holds it.
         self.ledger = _Ledger(spark, f"{folder}/fixes", zone)
         self.day_ends = PartitionedTable(spark, f"{folder}/day_ends", self.ledger.schema, "day")

@@ -10,7 +10,7 @@ from tests.support.jts import Jts
 # Limits so low that small inputs take the routes meant for large ones.
 LOW_LIMITS = {
     settings.BROADCAST_BYTES.key: 20_000,
-    settings.DIRECT_FILTER_BYTES.key: 0,
+    settings.RESIDENT_BYTES.key: 0,
     settings.ROWS_PER_TASK.key: 20,
     settings.LINKS_PER_TASK.key: 60,
     settings.TILE_BYTES.key: 1500,

@@ -66,7 +66,7 @@ def test_a_long_outline_reaches_each_point_as_a_small_piece(spark):
 
 @pytest.mark.parametrize(("left", "right"), [([], RIGHT), (LEFT, []), (build.UNUSABLE, build.UNUSABLE)])
 def test_nothing_to_join(spark, left, right):
-    assert spatial_join(build.features(spark, left), build.features(spark, right, "other")).isEmpty()
+    assert spatial_join(build.features(spark, left), build.features(spark, right, "other").drop("bbox")).isEmpty()
 
 
 def test_refusals(spark):
