@@ -5,7 +5,7 @@ from mapweave.functions.geometry import shape
 from mapweave.functions.sql import register_functions
 from mapweave.layers import Layer, adopt_features, crs_of, layer_of, with_crs
 from mapweave.operators.spatial_filter import Area, geometry_values, spatial_filter
-from mapweave.operators.spatial_join import spatial_join, spatial_self_join, with_points
+from mapweave.operators.spatial_join import Locator, spatial_join, spatial_self_join, with_points
 from mapweave.operators.summaries import extent_of, stack, union_by, with_bbox
 from mapweave.sources.extracts import (
     cluster_by_location,
@@ -23,6 +23,7 @@ __all__ = [
     "Area",
     "Box",
     "Layer",
+    "Locator",
     "adopt_features",
     "cluster_by_location",
     "crs_of",

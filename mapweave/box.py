@@ -7,6 +7,9 @@ from numbers import Real
 
 BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 
+# The type of a box column, with its fields in the order that releases store them.
+BOX_TYPE = "struct<xmin: double, xmax: double, ymin: double, ymax: double>"
+
 # Bounds typed by a caller are taken to this many decimals.
 _DECIMALS = 10
 

@@ -12,51 +12,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mapweave.box import BOUNDS
+from mapweave.box import BOX_TYPE
 from mapweave.functions.batch import batch_function
 from mapweave.functions.sphere import EARTH_RADIUS_M
 from mapweave.kernels import planar, wkt
-from mapweave.kernels.arrays import offsets, ranges, run_starts
+from mapweave.kernels.arrays import ranges, run_starts
+from mapweave.kernels.arrow import box_array, box_matrix, doubles, list_array, struct_array
 from mapweave.kernels.shapes import COLLECTION, KIND_NAMES, LINESTRING, MULTIPOLYGON, POINT, POLYGON, Shapes
 from mapweave.kernels.validity import faults
 from mapweave.kernels.wkb import decode, decode_distinct, encode, rewrite
 
-BOX_TYPE = "struct<xmin: double, xmax: double, ymin: double, ymax: double>"
-DESCRIBED_TYPE = f"struct<geometry: binary, kind: string, vertices: int, bbox: {BOX_TYPE}>"
+_DESCRIBED_TYPE = f"struct<geometry: binary, kind: string, vertices: int, bbox: {BOX_TYPE}>"
 WEB_MERCATOR_RADIUS_M = 6378137.0
 
 
-def struct_array(missing: np.ndarray | None = None, **fields) -> pa.StructArray:
-    """An Arrow struct array of the given fields, null where ``missing``."""
-    mask = None if missing is None else pa.array(missing)
-    return pa.StructArray.from_arrays(list(fields.values()), names=list(fields), mask=mask)
-
-
-def box_array(boxes: np.ndarray) -> pa.StructArray:
-    """NumPy boxes as Arrow structs; a box of NaNs becomes null."""
-    return struct_array(np.isnan(boxes[0]), xmin=boxes[0], xmax=boxes[2], ymin=boxes[1], ymax=boxes[3])
-
-
-def box_matrix(boxes: pa.StructArray) -> np.ndarray:
-    """Arrow structs as NumPy boxes; nulls become NaN."""
-    return np.stack([_doubles(pc.struct_field(boxes, name)) for name in BOUNDS])
-
-
-def list_array(rows: np.ndarray, length: int, items: pa.Array) -> pa.ListArray:
-    """Gather ``items`` into one list per row; ``rows`` is ascending."""
-    return pa.ListArray.from_arrays(offsets(np.bincount(rows, minlength=length)), items)
-
-
-def _doubles(values: pa.Array) -> np.ndarray:
-    return values.cast(pa.float64()).to_numpy(zero_copy_only=False)
-
-
 def _kind_names(shapes: Shapes) -> pa.Array:
     return pa.array(KIND_NAMES).take(shapes.kind)
 
 
 def _vertex_counts(shapes: Shapes) -> pa.Array:
-    return pa.array(np.diff(shapes.row_vertices), pa.int32(), mask=shapes.kind == 0)
+    return pa.array(shapes.vertex_counts, pa.int32(), mask=shapes.unreadable)
 
 
 def _described(values: pa.Array, shapes: Shapes) -> pa.Array:
@@ -77,7 +52,7 @@ def _sum_by(groups: np.ndarray, values: np.ndarray, missing: np.ndarray) -> pa.A
 def _shells_minus_holes(shapes: Shapes, path: np.ndarray, area_under_edge: np.ndarray) -> pa.Array:
     ring_area = np.abs(np.bincount(path, area_under_edge, len(shapes.path_row)))
     sign = np.where(run_starts(shapes.path_member), 1, -1) * (shapes.path_kind == POLYGON)
-    return _sum_by(shapes.path_row, sign * ring_area, shapes.kind == 0)
+    return _sum_by(shapes.path_row, sign * ring_area, shapes.unreadable)
 
 
 def digest(values: Column | str) -> Column:
@@ -156,7 +131,7 @@ def length_m(values: pa.Array) -> pa.Array:
     """Great-circle metres along all lines and rings."""
     shapes = decode(values)
     row, _, ends = shapes.edges_of(np.arange(len(shapes)))
-    return _sum_by(row, _edge_metres(ends), shapes.kind == 0)
+    return _sum_by(row, _edge_metres(ends), shapes.unreadable)
 
 
 @batch_function("struct<status: string, reason: string>")
@@ -165,7 +140,7 @@ def validity(values: pa.Array) -> pa.Array:
     shapes = decode(values)
     fault = faults(shapes)
     missing = values.is_null().to_numpy(zero_copy_only=False)
-    cases = [missing, shapes.kind == 0, np.isnan(shapes.extent[0]), np.not_equal(fault, None)]
+    cases = [missing, shapes.unreadable, np.isnan(shapes.extent[0]), np.not_equal(fault, None)]
     case = np.select(cases, range(len(cases)), len(cases))
     status = pa.array(["missing", "unreadable", "empty", "invalid", "valid"]).take(case)
     reason = pa.array(["no geometry", "malformed geometry", "no points", None, None]).take(case)
@@ -186,11 +161,11 @@ def length_within(lines: pa.Array, areas: pa.Array) -> pa.Array:
     """
     (line_shapes, line_rows), (area_shapes, area_rows) = decode_distinct(lines), decode_distinct(areas)
     pair, _, ends = line_shapes.edges_of(line_rows)
-    real = (ends[:2] != ends[2:]).any(axis=0)
+    real = planar.has_length(ends)
     pair, ends = pair[real], ends.compress(real, axis=1)
     edge, share, held = planar.stretches(ends, area_shapes, area_rows[pair])
     share = np.bincount(edge[held], share[held], len(pair))
-    missing = (line_shapes.kind[line_rows] == 0) | (area_shapes.kind[area_rows] == 0)
+    missing = line_shapes.unreadable[line_rows] | area_shapes.unreadable[area_rows]
     metres, degrees = share * _edge_metres(ends), share * np.hypot(*(ends[2:] - ends[:2]))
     return struct_array(metres=_sum_by(pair, metres, missing), degrees=_sum_by(pair, degrees, missing))
 
@@ -204,7 +179,7 @@ def common_area(*values: pa.Array) -> pa.Array:
 @batch_function("binary")
 def make_point(x: pa.Array, y: pa.Array) -> pa.Array:
     """A point; null unless both coordinates are finite."""
-    return encode(Shapes.simple(POINT, np.ones(len(x), np.int64), _doubles(x), _doubles(y)).readable())
+    return encode(Shapes.simple(POINT, np.ones(len(x), np.int64), doubles(x), doubles(y)).readable())
 
 
 @batch_function("binary")
@@ -212,7 +187,7 @@ def make_line(xs: pa.Array, ys: pa.Array) -> pa.Array:
     """A line through two equally long arrays of coordinates; null unless there are two finite points."""
     sizes = pc.list_value_length(xs)
     usable = pc.and_(pc.equal(sizes, pc.list_value_length(ys)), pc.greater(sizes, 1)).fill_null(False)
-    x, y = (_doubles(axis.filter(usable).flatten()) for axis in (xs, ys))
+    x, y = (doubles(axis.filter(usable).flatten()) for axis in (xs, ys))
     lines = encode(Shapes.simple(LINESTRING, sizes.filter(usable).to_numpy().astype(np.int64), x, y).readable())
     return pc.replace_with_mask(pa.nulls(len(xs), pa.binary()), usable, lines)
 
@@ -265,14 +240,14 @@ def from_wkt(texts: pa.Array) -> pa.Array:
     return pa.array(map(wkt.to_wkb, texts.to_pylist()), pa.binary())
 
 
-@batch_function(DESCRIBED_TYPE)
+@batch_function(_DESCRIBED_TYPE)
 def describe_wkt(texts: pa.Array) -> pa.Array:
     """:func:`from_wkt` together with kind, vertex count and extent, in one pass."""
     values = pa.array(map(wkt.to_wkb, texts.to_pylist()), pa.binary())
     return _described(values, decode(values))
 
 
-@batch_function(DESCRIBED_TYPE)
+@batch_function(_DESCRIBED_TYPE)
 def describe(values: pa.Array) -> pa.Array:
     """A geometry together with its kind, vertex count and extent, in one pass."""
     return _described(values, decode(values))

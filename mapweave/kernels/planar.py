@@ -40,6 +40,11 @@ def edge_boxes(edges: np.ndarray) -> np.ndarray:
     return np.vstack([np.minimum(edges[:2], edges[2:]), np.maximum(edges[:2], edges[2:])])
 
 
+def has_length(edges: np.ndarray) -> np.ndarray:
+    """Marks the edges whose ends differ."""
+    return (edges[0] != edges[2]) | (edges[1] != edges[3])
+
+
 def _edges_in(boxes, shapes: Shapes, rows):
     """For box k, the edges of ``rows[k]`` that reach into it: (k, path, ends)."""
     used, group = np.unique(rows, return_inverse=True)
@@ -73,7 +78,7 @@ def holds(shapes: Shapes, rows: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.
 def intersects(a: Shapes, rows_a: np.ndarray, b: Shapes, rows_b: np.ndarray) -> np.ndarray:
     """Whether ``rows_a[k]`` and ``rows_b[k]`` share a point."""
     hit = touching(a.extent.take(rows_a, axis=1), b.extent.take(rows_b, axis=1))
-    a_is_simpler = np.diff(a.row_vertices)[rows_a] <= np.diff(b.row_vertices)[rows_b]
+    a_is_simpler = a.vertex_counts[rows_a] <= b.vertex_counts[rows_b]
     forward, backward = hit & a_is_simpler, hit & ~a_is_simpler
     hit[forward] = _meet(a, rows_a[forward], b, rows_b[forward])
     hit[backward] = _meet(b, rows_b[backward], a, rows_a[backward])
@@ -114,6 +119,7 @@ def stretches(edges: np.ndarray, shapes: Shapes, rows: np.ndarray):
     Returns, for each stretch, its edge, its share of that edge, and whether the shape holds it.
     """
     k, others, signs = _meetings(edges, shapes, rows)
+    # Where the other edge's ends fall along this one. A vertex on the edge cuts it at exactly that place.
     own, pick = edges[:, k], np.arange(len(k))
     axis = (np.abs(own[3] - own[1]) > np.abs(own[2] - own[0])).astype(np.int64)
     origin, length = own[axis, pick], own[axis + 2, pick] - own[axis, pick]
@@ -121,6 +127,7 @@ def stretches(edges: np.ndarray, shapes: Shapes, rows: np.ndarray):
     along = (signs[0] == 0) & (signs[1] == 0)
     cut = np.select(signs == 0, [tail, head, 0.0, 1.0], np.nan_to_num(_crossing_share(own, others)))
 
+    # Events are (edge, place along it, +1 or -1 where a stretch along the border begins or ends).
     every = np.arange(len(rows))
     events = [
         (every, 0.0, 0),
@@ -140,10 +147,10 @@ def stretches(edges: np.ndarray, shapes: Shapes, rows: np.ndarray):
 
 
 def common_area(*layers: tuple[Shapes, np.ndarray]) -> np.ndarray:
-    """Area held by the polygons of all ``(shapes, rows)`` layers at once; overlapping members count once.
+    """For each k, the area held by the polygons of ``rows[k]`` in all ``(shapes, rows)`` layers at once.
 
-    Vertical lines through every vertex and crossing cut the plane into slabs. No edges cross inside a slab,
-    so the covered height along its middle, times its width, is exact.
+    Vertical walls through every vertex and crossing cut the plane into slabs. No edges cross inside a slab,
+    so the covered height along its middle, times its width, is exact. Overlapping members count once.
     """
     extents = np.stack([shapes.extent[:, rows] for shapes, rows in layers])
     corner = extents[:, :2].max(axis=0)
@@ -153,29 +160,18 @@ def common_area(*layers: tuple[Shapes, np.ndarray]) -> np.ndarray:
     for number, (shapes, rows) in enumerate(layers):
         k, path, edges = shapes.edges_of(rows[tasks])
         task = tasks[k]
+        # Measuring from the corner of the common box keeps small shapes precise.
         edges = edges - np.tile(corner[:, task], (2, 1))
         span = edge_boxes(edges)[::2].clip(0, width[task])
         used = (shapes.path_kind[path] == POLYGON) & (span[0] < span[1])
         polygon = shapes.path_member[path] * len(layers) + number
         columns.append([column[..., used] for column in (task, polygon, edges, span)])
     task, polygon, edges, span = map(np.hstack, zip(*columns))
-
-    boxes = edge_boxes(edges)
-    near = np.flatnonzero((boxes[3] >= 0) & (boxes[1] <= height[task]))
-    i, j = (near[k] for k in overlapping_within(task[near], boxes[:, near]))
-    crossing = edges[0, i] + _crossing_share(edges[:, i], edges[:, j]) * (edges[2, i] - edges[0, i])
-    real = (crossing > np.maximum(span[0, i], span[0, j])) & (crossing < np.minimum(span[1, i], span[1, j]))
-    wall_task, wall_x = np.concatenate([task, task, task[i[real]]]), np.concatenate([*span, crossing[real]])
-    order = np.lexsort((wall_x, wall_task))
-    distinct = run_starts(wall_task[order]) | run_starts(wall_x[order])
-    wall = np.empty(len(order), dtype=np.int64)
-    wall[order] = np.cumsum(distinct) - 1
-    first, last = wall[: 2 * len(task)].reshape(2, -1)
-    wall_task, wall_x = wall_task[order[distinct]], wall_x[order[distinct]]
+    wall_task, wall_x, (first, last) = _walls(task, edges, span, height[task])
 
     area = np.zeros(len(width))
-    load = np.cumsum(np.bincount(first, minlength=len(wall_x)) - np.bincount(last, minlength=len(wall_x)))
-    for part in slices(load):
+    edges_in_slab = np.cumsum(np.bincount(first, minlength=len(wall_x)) - np.bincount(last, minlength=len(wall_x)))
+    for part in slices(edges_in_slab):
         low, high = first.clip(part.start, part.stop), last.clip(part.start, part.stop)
         edge, slab = ranges(low, high - low)
         x0, y0, x1, y1 = edges.take(edge, axis=1)
@@ -185,6 +181,21 @@ def common_area(*layers: tuple[Shapes, np.ndarray]) -> np.ndarray:
     return area
 
 
+def _walls(task, edges, span, top):
+    """The task and x of all walls, in order, and the walls at which each edge's ``span`` begins and ends."""
+    boxes = edge_boxes(edges)
+    near = np.flatnonzero((boxes[3] >= 0) & (boxes[1] <= top))
+    i, j = (near[k] for k in overlapping_within(task[near], boxes[:, near]))
+    crossing = edges[0, i] + _crossing_share(edges[:, i], edges[:, j]) * (edges[2, i] - edges[0, i])
+    real = (crossing > np.maximum(span[0, i], span[0, j])) & (crossing < np.minimum(span[1, i], span[1, j]))
+    wall_task, wall_x = np.concatenate([task, task, task[i[real]]]), np.concatenate([*span, crossing[real]])
+    order = np.lexsort((wall_x, wall_task))
+    distinct = run_starts(wall_task[order]) | run_starts(wall_x[order])
+    number = np.empty(len(order), dtype=np.int64)
+    number[order] = np.cumsum(distinct) - 1
+    return wall_task[order[distinct]], wall_x[order[distinct]], number[: span.size].reshape(span.shape)
+
+
 def _covered_heights(slab, y, polygon, layers: int):
     """Walk up each slab, entering and leaving each polygon in turn; return the gaps inside every layer."""
     order = np.lexsort((y, slab))

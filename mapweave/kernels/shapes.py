@@ -69,11 +69,16 @@ class Shapes:
         """Offsets of each row's vertices."""
         return offsets(self.path_size)[self.row_paths]
 
+    @cached_property
+    def vertex_counts(self) -> np.ndarray:
+        """Number of vertices of each row."""
+        return np.diff(self.row_vertices)
+
     @cached_property
     def extent(self) -> np.ndarray:
         """Box of each row; NaN for a row without vertices."""
         boxes = np.full((4, len(self)), np.nan)
-        located = np.diff(self.row_vertices) > 0
+        located = self.vertex_counts > 0
         boxes[:, located] = self._boxes(self.row_vertices[:-1][located])
         return boxes
 
@@ -81,6 +86,11 @@ class Shapes:
         bounds = (np.minimum, np.maximum)
         return np.stack([bound.reduceat(axis, starts) for bound in bounds for axis in (self.x, self.y)])
 
+    @property
+    def unreadable(self) -> np.ndarray:
+        """Marks the rows that were null or could not be read."""
+        return self.kind == UNREADABLE
+
     def paths_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The paths of ``rows``, each with its position in ``rows``."""
         return ranges(self.row_paths[rows], np.diff(self.row_paths)[rows])
@@ -137,7 +147,8 @@ class Shapes:
             out &= np.where(first, is_open, np.roll(out, 1)) & np.where(np.roll(first, -1), is_open, np.roll(out, -1))
             owner, vertex = owner[~out], vertex[~out]
         sizes, members = np.bincount(owner, minlength=len(path)), self.path_member[path]
-        cut = Shapes(self.kind[rows], row, members, members, self.path_kind[path], sizes, self.x[vertex], self.y[vertex])
+        x, y = self.x[vertex], self.y[vertex]
+        cut = Shapes(self.kind[rows], row, members, members, self.path_kind[path], sizes, x, y)
         path = np.flatnonzero(sizes >= np.where(is_ring, 4, 1))
         # A piece of one path takes the plain kind, which is the fastest to decode.
         kind = np.full(len(rows), COLLECTION)

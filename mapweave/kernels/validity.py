@@ -3,7 +3,7 @@
 import numpy as np
 
 from mapweave.kernels.arrays import lowest_connected, overlapping_within, run_starts
-from mapweave.kernels.planar import edge_boxes, sides, stretches
+from mapweave.kernels.planar import edge_boxes, has_length, sides, stretches
 from mapweave.kernels.shapes import LINESTRING, POLYGON, Shapes
 
 
@@ -20,7 +20,7 @@ def faults(shapes: Shapes) -> np.ndarray:
 def _edge_faults(shapes: Shapes, rows: np.ndarray):
     """Yield (reason, paths) for the faults that show where two edges meet."""
     _, path, edges = shapes.edges_of(rows)
-    real = (edges[0] != edges[2]) | (edges[1] != edges[3])
+    real = has_length(edges)
     count = np.bincount(path[real], minlength=len(shapes.path_row))
     needed = np.select([shapes.path_kind == LINESTRING, shapes.path_kind == POLYGON], [1, 3])
     yield "too few distinct points", np.flatnonzero(count < needed)
@@ -30,6 +30,7 @@ def _edge_faults(shapes: Shapes, rows: np.ndarray):
     boxes = edge_boxes(edges)
     i, j = overlapping_within(shapes.path_unit[path], boxes)
     signs = sides(edges.take(i, axis=1), edges.take(j, axis=1))
+    # Negative where the edges cross, zero where they only touch, positive where they are apart.
     straddle = np.maximum(signs[0] * signs[1], signs[2] * signs[3])
     yield "edges cross", path[i[straddle < 0]]
 
@@ -66,11 +67,12 @@ def _nesting_faults(shapes: Shapes, rows: np.ndarray):
     rings = shapes.take(path, np.arange(len(path)), np.full(len(path), POLYGON))
     i, j = overlapping_within(shapes.path_unit[path], rings.extent)
     inner, outer = np.concatenate([i, j]), np.concatenate([j, i])
+    # A ring can lie only in one that is at least as wide, and a crossing shows from either side.
     width = rings.extent[2] - rings.extent[0]
     inner, outer = (ring[width[inner] <= width[outer]] for ring in (inner, outer))
 
     pair, _, edges = rings.edges_of(inner)
-    real = (edges[0] != edges[2]) | (edges[1] != edges[3])
+    real = has_length(edges)
     edge, _, held = stretches(edges[:, real], rings, outer[pair[real]])
     inside, outside = (np.bincount(pair[real][edge[at]], minlength=len(inner)) > 0 for at in (held, ~held))
     yield "rings cross", path[inner[inside & outside]]
@@ -80,6 +82,7 @@ def _nesting_faults(shapes: Shapes, rows: np.ndarray):
     own = member[inner] == member[outer]
     yield "hole lies outside its shell", np.setdiff1d(np.flatnonzero(~shell), inner[own & shell[outer]])
     yield "holes are nested", inner[own & ~shell[outer]]
+    # A shell inside an odd number of another polygon's rings lies in that polygon's interior.
     foreign = ~own & shell[inner]
     (ring, _), depth = np.unique([inner[foreign], member[outer[foreign]]], axis=1, return_counts=True)
     yield "polygons overlap", ring[depth % 2 == 1]

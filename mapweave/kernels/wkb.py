@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from mapweave.kernels.arrays import offsets, ranges, run_starts
-from mapweave.kernels.shapes import COLLECTION, LINESTRING, MEMBER_KINDS, POINT, POLYGON, Shapes
+from mapweave.kernels.shapes import COLLECTION, LINESTRING, MEMBER_KINDS, POINT, POLYGON, UNREADABLE, Shapes
 
 # Flags that extended WKB sets in the type code.
 _HAS_Z, _HAS_M, _HAS_SRID = 0x80000000, 0x40000000, 0x20000000
@@ -87,32 +87,22 @@ def decode(values: pa.Array) -> Shapes:
     values = values.cast(pa.large_binary()).fill_null(b"")
     _, bounds, content = values.buffers()
     bounds = np.frombuffer(bounds, np.int64)[values.offset : values.offset + len(values) + 1]
+    # The padding lets headers be read before it is known whether a value is long enough to have them.
     data = np.concatenate([np.frombuffer(content or b"", np.uint8), np.zeros(24, np.uint8)])
-    start, length, words = bounds[:-1], np.diff(bounds), _at_every_byte(data, "<u4")
-
-    kind, count, ring_size = (words[start + at].astype(np.int64) for at in (1, 5, 9))
-    forms = [kind == POINT, kind == LINESTRING, (kind == POLYGON) & (count == 1)]
-    header, size = np.select(forms, [5, 9, 13]), np.select(forms, [1, count, ring_size])
-    doubles = _at_every_byte(data, "<f8")
-    plain = (data[start] == 1) & (size > 0) & (length == header + 16 * size)
-    plain &= ~np.isnan(doubles[start + header])
 
+    kind, paths = _plain_paths(data, bounds)
     walked, content = [], memoryview(data)
-    for row in np.flatnonzero(~plain & (length > 0)).tolist():
-        node = read_layout(content[bounds[row] : bounds[row + 1]])
-        kind[row] = node.kind if node else 0
-        if node:
+    for row in np.flatnonzero((kind == UNREADABLE) & (np.diff(bounds) > 0)).tolist():
+        if node := read_layout(content[bounds[row] : bounds[row + 1]]):
+            kind[row] = node.kind
             walked += [(row, *path) for path in _list_paths(node)]
-    kind[length == 0] = 0
-
-    row = np.flatnonzero(plain)
-    paths = np.stack(np.broadcast_arrays(row, 0, 0, kind[row], header[row], size[row], 16, 1))
     if walked:
         paths = np.hstack([paths, np.array(walked).T])
         paths = paths.take(np.argsort(paths[0], kind="stable"), axis=1)
+
     row, unit, member, path_kind, offset, size, stride, little = paths
     path, vertex = ranges(0, size)
-    position = (start[row] + offset)[path] + vertex * stride[path]
+    position, doubles = (bounds[row] + offset)[path] + vertex * stride[path], _at_every_byte(data, "<f8")
     x, y = doubles[position], doubles[position + 8]
     if not little.all():
         swapped = little[path] == 0
@@ -121,6 +111,19 @@ def decode(values: pa.Array) -> Shapes:
     return Shapes(kind, row, unit, member, path_kind, size, x, y).readable()
 
 
+def _plain_paths(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The kinds of the 2-D little-endian values of one path, and those paths as :func:`_list_paths` lists them."""
+    start, words = bounds[:-1], _at_every_byte(data, "<u4")
+    kind, count, ring_size = (words[start + at].astype(np.int64) for at in (1, 5, 9))
+    forms = [kind == POINT, kind == LINESTRING, (kind == POLYGON) & (count == 1)]
+    header, size = np.select(forms, [5, 9, 13]), np.select(forms, [1, count, ring_size])
+    plain = (data[start] == 1) & (size > 0) & (np.diff(bounds) == header + 16 * size)
+    plain &= ~np.isnan(_at_every_byte(data, "<f8")[start + header])
+    row = np.flatnonzero(plain)
+    paths = np.stack(np.broadcast_arrays(row, 0, 0, kind[row], header[row], size[row], 16, 1))
+    return np.where(plain, kind, UNREADABLE), paths
+
+
 def decode_distinct(values: pa.Array) -> tuple[Shapes, np.ndarray]:
     """Decode repeated values once; also return the decoded row of each value."""
     coded = values.dictionary_encode(null_encoding="encode")
@@ -129,11 +132,13 @@ def decode_distinct(values: pa.Array) -> tuple[Shapes, np.ndarray]:
 
 def encode(shapes: Shapes) -> pa.Array:
     """Encode a batch with its members side by side. A row without vertices becomes null."""
+    # Before a path's coordinates may come the header of its row, that of its member, a ring count, and its size.
     first, opens = run_starts(shapes.path_row), run_starts(shapes.path_member)
     wrapped = first & (shapes.kind[shapes.path_row] > POLYGON)
     shell, counted = opens & (shapes.path_kind == POLYGON), shapes.path_kind != POINT
     header = 9 * wrapped + 5 * opens + 4 * shell + 4 * counted
     bounds = offsets(header + 16 * shapes.path_size)
+    # The ones that are not overwritten below are the byte order marks.
     data = np.ones(bounds[-1] + 8, np.uint8)
     words, doubles = _at_every_byte(data, "<u4"), _at_every_byte(data, "<f8")
 

@@ -46,11 +46,20 @@ class Layer:
             raise ValueError(f"theme {theme!r} and type {type!r} must be plain folder names")
         return cls(theme, type)
 
+    @classmethod
+    def at(cls, folder: str) -> "Layer":
+        """The layer that a ``…/theme=…/type=…`` folder holds."""
+        return cls(*(name.partition("=")[2] for name in folder.split("/")[-2:]))
+
     @property
     def is_whole_theme(self) -> bool:
         """Whether this stands for every type of the theme."""
         return self.type == ALL_TYPES
 
+    def types(self) -> list["Layer"]:
+        """The single types that this stands for."""
+        return [Layer(self.theme, name) for name in THEMES.get(self.theme, ())] if self.is_whole_theme else [self]
+
     def folder(self, root: str) -> str:
         """Where the layer lies under a release or extract root."""
         return f"{root.rstrip('/')}/theme={self.theme}/type={self.type}"

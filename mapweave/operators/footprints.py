@@ -8,7 +8,7 @@ from mapweave.functions.batch import once
 from mapweave.operators.components import label_groups
 from mapweave.operators.grid import self_shape_pairs
 from mapweave.operators.spatial_join import spatial_self_join
-from mapweave.operators.summaries import stack, with_bbox
+from mapweave.operators.summaries import stack, union_by, with_bbox
 from mapweave.storage import materialize
 
 
@@ -48,3 +48,21 @@ def near_duplicates(features: DataFrame, key: str, least_overlap: float) -> Data
         .where(F.col("overlap") >= least_overlap)
         .select(F.least(*keys).alias("a"), F.greatest(*keys).alias("b"), "overlap")
     )
+
+
+def shared_borders(areas: DataFrame, key: str) -> DataFrame:
+    """Per pair ``a < b`` of areas, the ``edges`` that only these two have, as one ``geometry`` with its ``bbox``.
+
+    Edges are matched by their exact ends in either direction, which takes a grouping and no pairing of areas.
+    """
+    edges = areas.select(key, F.inline(geometry.edges("geometry"))).where("x0 != x1 OR y0 != y1")
+    ends = "sort_array(array(struct(x0 AS x, y0 AS y), struct(x1 AS x, y1 AS y))) AS ends"
+    shared = (
+        edges.selectExpr(key, ends)
+        .distinct()
+        .groupBy("ends")
+        .agg(F.min(key).alias("a"), F.max(key).alias("b"), F.count("*").alias("owners"))
+        .where("owners = 2")
+    )
+    lines = shared.select("a", "b", geometry.make_line("ends.x", "ends.y").alias("geometry"))
+    return union_by(lines, "a", "b").withColumnRenamed("features", "edges")

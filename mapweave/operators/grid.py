@@ -20,9 +20,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapweave.box import BOUNDS, Box
+from mapweave.box import BOUNDS, BOX_TYPE, Box
 from mapweave.functions.boxes import may_reach
-from mapweave.functions.geometry import BOX_TYPE
 from mapweave.layers import quoted
 from mapweave.operators.balance import pair_join, row_bytes
 from mapweave.operators.pieces import COARSEST_LEVEL, FINEST_LEVEL, box_parts, plain_parts, shape_parts
@@ -76,6 +75,7 @@ class _Lane(NamedTuple):
 
     @property
     def number(self) -> int:
+        """A different integer for each lane."""
         return self.level + self.coarsest_visitor
 
 
@@ -192,7 +192,9 @@ def _join(left: _Side, right: _Side, lanes: list[_Lane], condition: str) -> Data
     def on(chosen: list[_Lane], entries: DataFrame) -> DataFrame:
         return entries.where(F.col("_lane").isin([lane.number for lane in chosen])).drop("_lane")
 
-    joins = [on(send_small, many).join(F.broadcast(on(send_small, few)), "_cell")]
+    joins = []
+    if send_small or not lanes:
+        joins.append(on(send_small, many).join(F.broadcast(on(send_small, few)), "_cell"))
     if send_large:
         joins.append(on(send_large, few).join(F.broadcast(on(send_large, many)), "_cell"))
     if shuffled:

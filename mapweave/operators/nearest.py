@@ -32,10 +32,16 @@ def nearest_join(queries: DataFrame, key: str, targets: DataFrame, target_key: s
     budget = broadcast_budget(spark)
 
     top_nodes = F.sequence(F.lit(0).cast("long"), F.lit(slots >> _BITS_PER_LEVEL * height))
-    frontier = queries.select(key, F.col("position").alias("origin"), unit_vector("position").alias("from"))
-    frontier = frontier.repartition(spark.sparkContext.defaultParallelism, key).withColumn("bound", F.lit(2.0)).withColumn("link", F.explode(top_nodes))
+    frontier = queries.repartition(spark.sparkContext.defaultParallelism, key).select(
+        key,
+        F.col("position").alias("origin"),
+        unit_vector("position").alias("from"),
+        F.lit(2.0).alias("bound"),
+        F.explode(top_nodes).alias("link"),
+    )
     for level in range(height, -1, -1):
         members = nodes.where(F.col("level") == level) if level else leaves
+        # The top nodes are joined by their own number, all others by that of their parent.
         members = members.withColumn("link", F.shiftright("node", _BITS_PER_LEVEL * (level < height)))
         if (slots >> _BITS_PER_LEVEL * level) * _NODE_BYTES + key_bytes * (level == 0) <= budget:
             frontier = frontier.join(F.broadcast(members), "link")

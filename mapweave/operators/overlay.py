@@ -11,11 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mapweave.box import BOX_TYPE
 from mapweave.functions import geometry
 from mapweave.functions.batch import batch_function, once
-from mapweave.functions.geometry import BOX_TYPE, box_array, box_matrix, list_array, struct_array
 from mapweave.kernels import planar
 from mapweave.kernels.arrays import ranges, slices, touching
+from mapweave.kernels.arrow import box_array, box_matrix, list_array, struct_array
 from mapweave.kernels.shapes import Shapes
 from mapweave.kernels.wkb import decode, encode
 from mapweave.operators.balance import lookup_join
@@ -41,6 +42,7 @@ def covered_share(zones: DataFrame, key: str, cover: DataFrame, kind: str) -> Da
     tiled = zones.withColumn("tile", F.col("bbox"))
     pairs = materialize(spatial_join(cover, tiled).select("zone", "tile", "kind", "digest"), "cover-pairs")
 
+    # Each zone is measured under each of its kinds, and once, with a null kind, under cover that fills it.
     on_top = lookup_join(pairs, cover, ["kind", "digest"])
     kinds = stack(pairs.select("zone", "kind"), pairs.select("zone")).distinct()
     below = kinds.join(tiled, "zone")
@@ -104,13 +106,15 @@ def _split(values: pa.Array, tiles: pa.Array) -> pa.Array:
     near = touching(shapes.extent[:, row], windows)
     row, windows = row[near], windows[:, near]
 
-    kept, found = [], []
-    for part in list(slices(np.diff(shapes.row_vertices)[row])) or [slice(0)]:
-        pieces, squares = shapes.trimmed(row[part], windows[:, part]), Shapes.rectangles(windows[:, part])
-        each = np.arange(len(pieces))
-        crossed = planar.intersects(squares, each, pieces.outlines(), each)
-        fills = ~crossed & planar.holds(pieces, each, *windows[:2, part])
-        content = pc.if_else(fills, encode(squares), encode(pieces))
-        kept.append(row[part][crossed | fills])
-        found.append(struct_array(tile=box_array(windows[:, part]), fills=fills, geometry=content).filter(crossed | fills))
-    return list_array(np.concatenate(kept), len(values), pa.concat_arrays(found))
+    parts = list(slices(shapes.vertex_counts[row])) or [slice(0)]
+    pieces = pa.concat_arrays([_pieces(shapes, row[part], windows[:, part]) for part in parts])
+    return list_array(row[np.asarray(pieces.is_valid())], len(values), pieces.drop_null())
+
+
+def _pieces(shapes: Shapes, rows: np.ndarray, windows: np.ndarray) -> pa.Array:
+    """A window that no outline crosses is either filled or, which gives null, not reached at all."""
+    pieces, squares, each = shapes.trimmed(rows, windows), Shapes.rectangles(windows), np.arange(len(rows))
+    crossed = planar.intersects(squares, each, pieces.outlines(), each)
+    fills = ~crossed & planar.holds(pieces, each, *windows[:2])
+    content = pc.if_else(fills, encode(squares), encode(pieces))
+    return struct_array(~(crossed | fills), tile=box_array(windows), fills=fills, geometry=content)

@@ -4,26 +4,36 @@ Cells at level ``L`` are ``4 ** L`` degrees wide. A row's level is the finest wh
 box. A piece stands in for its shape inside one cell plus a quarter-cell margin to the north and east, which
 holds any row of a finer level that starts in the cell. So a building is tested against a few dozen
 vertices of a border, not against all of it.
+
+A table of *parts* has one row per whole geometry and per piece. Besides the caller's columns it has:
+
+* ``_xmin``, ``_ymin``, ``_xmax``, ``_ymax`` and ``_level``;
+* ``_cell_x`` and ``_cell_y``, the cell of a piece, null for a whole geometry;
+* ``_leaf``, false if the part was cut further;
+* ``_decoded``, true if the part came from Python;
+* ``_shape``, its WKB.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapweave.box import BOUNDS
+from mapweave.box import BOUNDS, BOX_TYPE
 from mapweave.functions.batch import batch_function
 from mapweave.functions.boxes import is_complete
-from mapweave.functions.geometry import BOX_TYPE, box_array, list_array, struct_array
 from mapweave.kernels.arrays import ranges, slices
+from mapweave.kernels.arrow import box_array, list_array, struct_array
 from mapweave.kernels.shapes import POLYGON, Shapes
 from mapweave.kernels.wkb import decode, encode
 from mapweave.layers import quoted
 
 FINEST_LEVEL, COARSEST_LEVEL = -8, 3
 
+_MARGIN = 0.25
 _PIECE_VERTICES = 64
 # The box of a long line is nearly all empty, so from this level up lines are cut into much smaller pieces.
 _LONG_LEVEL, _LONG_LINE_VERTICES = -2, 8
@@ -31,10 +41,11 @@ _LONG_LEVEL, _LONG_LINE_VERTICES = -2, 8
 _MOST_GROWTH = 32
 # Sizes are overstated a little, so that rounding never puts a row on too fine a level.
 _SLACK = 1.001
+_LEAST_SIZE = 4.0**FINEST_LEVEL / 2
 
-_PART_TYPE = f"struct<level: int, cell_x: bigint, cell_y: bigint, leaf: boolean, box: {BOX_TYPE}, wkb: binary>"
-_STORED_SIZE = f"{_SLACK}D * greatest(bbox.xmax - bbox.xmin, bbox.ymax - bbox.ymin, {4.0**FINEST_LEVEL / 2}D)"
+_STORED_SIZE = f"{_SLACK}D * greatest(bbox.xmax - bbox.xmin, bbox.ymax - bbox.ymin, {_LEAST_SIZE}D)"
 _STORED_LEVEL = f"int(least({COARSEST_LEVEL}, ceil(log2({_STORED_SIZE}) / 2)))"
+# A vertex takes at least 16 bytes, so a value this short cannot need cutting.
 _IS_SHORT = f"""length(geometry) <= 16 * IF(
     {_STORED_SIZE} > {4.0 ** (_LONG_LEVEL - 1)}D, {_LONG_LINE_VERTICES}, {_PIECE_VERTICES})"""
 
@@ -54,11 +65,7 @@ def box_parts(rows: DataFrame, carried: list[str], shape: str = "binary(NULL)")
 
 
 def shape_parts(rows: DataFrame, carried: list[str]) -> DataFrame:
-    """One part for every whole geometry, and one, with its cell, for every piece of a detailed one.
-
-    ``_leaf`` is false for a part that was cut further. Only long values and those without a stored box are
-    ``_decoded`` in Python.
-    """
+    """The parts of all geometries. Only long values and those without a stored box are sent to Python."""
     is_plain = is_complete() & F.expr(_IS_SHORT)
     parts = rows.withColumn("_part", F.explode_outer(_cut(F.when(~is_plain, F.col("geometry")))))
     return parts.where(F.col("_part").isNotNull() | is_plain).selectExpr(
@@ -78,48 +85,67 @@ def plain_parts(rows: DataFrame, carried: list[str]) -> DataFrame:
     return box_parts(rows.where(_IS_SHORT), carried, "geometry")
 
 
-@batch_function(f"array<{_PART_TYPE}>")
+class _Parents(NamedTuple):
+    """The rows of ``shapes`` that are to be cut, with one element per row in each of the other fields."""
+
+    shapes: Shapes
+    row: np.ndarray
+    source: np.ndarray
+    level: np.ndarray
+    first_cell: np.ndarray
+    last_cell: np.ndarray
+    growth: np.ndarray
+
+
+@batch_function(f"array<struct<level:int, cell_x:bigint, cell_y:bigint, leaf:boolean, box:{BOX_TYPE}, wkb:binary>>")
 def _cut(values: pa.Array) -> pa.Array:
+    """Per value: the whole geometry, whose bytes Spark still has, and all its pieces."""
     shapes = decode(values)
-    rows = np.flatnonzero(np.diff(shapes.row_vertices))
+    rows = np.flatnonzero(shapes.vertex_counts)
     boxes = shapes.extent[:, rows]
-    size = (_SLACK * (boxes[2:] - boxes[:2])).max(axis=0, initial=4.0**FINEST_LEVEL / 2)
+    size = _SLACK * (boxes[2:] - boxes[:2]).max(axis=0, initial=_LEAST_SIZE)
     level = np.minimum(np.ceil(np.log2(size) / 2), COARSEST_LEVEL).astype(np.int32)
     cut = _is_detailed(shapes, rows, level)
-    no_cell, no_wkb = pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.binary())
-    whole = struct_array(level=level, cell_x=no_cell, cell_y=no_cell, leaf=~cut, box=box_array(boxes), wkb=no_wkb)
-
-    cells = np.floor(boxes[:, cut] / 4.0 ** level[cut] - [[0.26], [0.26], [0], [0]]).astype(np.int64)
-    found = [(rows, whole), *_pieces(shapes, rows[cut], rows[cut], level[cut], cells, np.ones(cut.sum()))]
-    source, parts = np.concatenate([row for row, _ in found]), pa.concat_arrays([part for _, part in found])
+    no_cell = pa.nulls(len(rows), pa.int64())
+    whole = _part_array(level, (no_cell, no_cell), ~cut, boxes, pa.nulls(len(rows), pa.binary()))
+
+    in_cells = boxes[:, cut] / 4.0 ** level[cut]
+    first, last = np.floor([in_cells[:2] - _MARGIN * _SLACK, in_cells[2:]]).astype(np.int64)
+    parents = _Parents(shapes, rows[cut], rows[cut], level[cut], first, last, np.ones(cut.sum()))
+    sources, parts = zip((rows, whole), *_pieces(parents))
+    source = np.concatenate(sources)
     order = np.argsort(source, kind="stable")
-    return list_array(source[order], len(values), parts.take(order))
+    return list_array(source[order], len(values), pa.concat_arrays(parts).take(order))
+
+
+def _pieces(parents: _Parents) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Trim each parent to every cell of its range, then cut the pieces that are still detailed."""
+    across, up = parents.last_cell - parents.first_cell + 1
+    vertices = parents.shapes.vertex_counts[parents.row]
+    for part in slices(vertices * across * up):
+        parent, number = ranges(0, (across * up)[part])
+        parent += part.start
+        level, source = parents.level[parent], parents.source[parent]
+        cell = parents.first_cell[:, parent] + np.stack([number % across[parent], number // across[parent]])
+        low, high = cell * 4.0**level, (cell + 1 + _MARGIN) * 4.0**level
+        pieces = parents.shapes.trimmed(parents.row[parent], np.vstack([low, high]))
+
+        kept, row = pieces.vertex_counts > 0, np.arange(len(pieces))
+        growth = parents.growth[parent] * np.bincount(parent, pieces.vertex_counts)[parent] / vertices[parent]
+        cut = _is_detailed(pieces, row, level - 1) & (growth < _MOST_GROWTH)
+        boxes = np.vstack([np.maximum(pieces.extent[:2], low), np.minimum(pieces.extent[2:], high)])
+        yield source[kept], _part_array(level, cell, ~cut, boxes, encode(pieces)).filter(kept)
+
+        corner = 4 * cell[:, cut]
+        yield from _pieces(_Parents(pieces, row[cut], source[cut], level[cut] - 1, corner, corner + 3, growth[cut]))
 
 
 def _is_detailed(shapes: Shapes, rows: np.ndarray, level: np.ndarray) -> np.ndarray:
     """Whether rows should be cut along the cells of ``level``."""
     has_area = np.bincount(shapes.path_row[shapes.path_kind == POLYGON], minlength=len(shapes))[rows] > 0
     limit = np.where(has_area | (level < _LONG_LEVEL), _PIECE_VERTICES, _LONG_LINE_VERTICES)
-    return (np.diff(shapes.row_vertices)[rows] > limit) & (level > FINEST_LEVEL)
+    return (shapes.vertex_counts[rows] > limit) & (level > FINEST_LEVEL)
 
 
-def _pieces(shapes: Shapes, rows, source, level, cells, growth) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """Trim each row to every cell in its range ``cells``, then cut the pieces that are still detailed."""
-    across, up = cells[2:] - cells[:2] + 1
-    vertices = np.diff(shapes.row_vertices)[rows]
-    for part in slices(vertices * across * up):
-        parent, number = ranges(0, (across * up)[part])
-        parent += part.start
-        cell = cells[:2, parent] + np.stack([number % across[parent], number // across[parent]])
-        windows = np.vstack([cell, cell + 1.25]) * 4.0 ** level[parent]
-        pieces = shapes.trimmed(rows[parent], windows)
-        kept = np.diff(pieces.row_vertices)
-        grown = growth[parent] * np.bincount(parent, kept)[parent] / vertices[parent]
-        cut = _is_detailed(pieces, np.arange(len(pieces)), level[parent] - 1) & (grown < _MOST_GROWTH)
-        box = np.vstack([np.maximum(pieces.extent[:2], windows[:2]), np.minimum(pieces.extent[2:], windows[2:])])
-        found = struct_array(
-            level=level[parent], cell_x=cell[0], cell_y=cell[1], leaf=~cut, box=box_array(box), wkb=encode(pieces)
-        )
-        yield source[parent[kept > 0]], found.filter(kept > 0)
-        parent, quarters = parent[cut], np.vstack([4 * cell[:, cut], 4 * cell[:, cut] + 3])
-        yield from _pieces(pieces, np.flatnonzero(cut), source[parent], level[parent] - 1, quarters, grown[cut])
+def _part_array(level, cell, leaf, boxes, wkb) -> pa.Array:
+    return struct_array(level=level, cell_x=cell[0], cell_y=cell[1], leaf=leaf, box=box_array(boxes), wkb=wkb)

@@ -139,7 +139,7 @@ class _FewShapes(_ExactArea):
 class _ManyShapes(_ExactArea):
     """Shapes of any size. A grid join finds the matching geometries, and a semi-join their rows.
 
-    Going by geometry instead of by id needs no key and keeps repeated rows repeated.
+    Going by geometry instead of by id needs no key, tests copies once, and keeps repeated rows repeated.
     """
 
     def __init__(self, table: DataFrame):
@@ -148,7 +148,8 @@ class _ManyShapes(_ExactArea):
 
     def intersecting(self, features: DataFrame) -> DataFrame:
         keyed = features.withColumn("_digest", geometry.digest("geometry"))
-        matched = spatial_join(shapes_by(keyed, "_digest"), self.shapes).select("_digest").distinct()
+        distinct = materialize(shapes_by(keyed, "_digest").distinct(), "filter-candidates")
+        matched = spatial_join(distinct, self.shapes).select("_digest").distinct()
         return lookup_join(keyed, matched, "_digest", "left_semi").drop("_digest")
 
     def fingerprint(self) -> str:

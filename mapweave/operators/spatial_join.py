@@ -33,7 +33,8 @@ def _confirmed(candidates: DataFrame) -> DataFrame:
 
 def with_points(rows: DataFrame, lon: Column | str, lat: Column | str) -> DataFrame:
     """Give rows the ``geometry`` and ``bbox`` of a point, so that they can be filtered and joined."""
-    return rows.withColumn("geometry", once(geometry.make_point(lon, lat))).withColumn("bbox", make_box(lon, lat, lon, lat))
+    points = rows.withColumn("geometry", once(geometry.make_point(lon, lat)))
+    return points.withColumn("bbox", make_box(lon, lat, lon, lat))
 
 
 def shapes_by(features: DataFrame, key: str) -> DataFrame:

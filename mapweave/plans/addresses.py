@@ -26,11 +26,12 @@ def distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-DISTINCT_ADDRESSES_SQL = r"""
-    SELECT * EXCLUDE (id), min(id) AS first_id, count(DISTINCT id) AS distinct_ids, count(*) AS records
-    FROM (SELECT id, nullif(trim(regexp_replace(lower(nfc_normalize(
-                         COLUMNS('^(country|postcode|street|number|unit)$'))), '[ \t\n\v\f\r]+', ' ', 'g'), ' '), '') AS '\0'
-          FROM map_address)
+_NORMALIZED_SQL = r"nullif(trim(regexp_replace(lower(nfc_normalize({0})), '[ \t\n\v\f\r]+', ' ', 'g'), ' '), '') AS {0}"
+
+DISTINCT_ADDRESSES_SQL = f"""
+    SELECT {", ".join(map(_NORMALIZED_SQL.format, ADDRESS_FIELDS))},
+           min(id) AS first_id, count(DISTINCT id) AS distinct_ids, count(*) AS records
+    FROM map_address
     GROUP BY ALL
 """
 
@@ -57,25 +58,32 @@ def approx_address_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_place_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address that each place states, looked up in the address layer, and how far from it the place lies."""
     places, addresses = inputs.tables(spark, data_dir, "map_place", "map_address")
-
-    def address_key(country: str, postcode: str, line: Column) -> Column:
-        """Null if any part is. Normalised text holds no line break, so the parts cannot run together."""
-        return once(F.concat(normalize(country), F.lit("\n"), normalize(postcode), F.lit("\n"), line)).alias("key")
-
     line = F.concat(normalize("number"), F.lit(" "), normalize("street"))
     known = (
-        addresses.select("id", "geometry", address_key("country", "postcode", line))
+        addresses.select("id", "geometry", _address_key("country", "postcode", line))
         .distinct()
         .groupBy("key")
-        .agg(F.count("*").alias("candidates"), F.min("id").alias("address_id"), F.min_by("geometry", "id").alias("door"))
+        .agg(
+            F.count("*").alias("candidates"),
+            F.min("id").alias("address_id"),
+            F.min_by("geometry", "id").alias("door"),
+        )
+    )
+    stated = places.withColumn("own", F.try_element_at("addresses", F.lit(1))).select(
+        F.col("id").alias("place_id"),
+        "geometry",
+        _address_key("own.country", "own.postcode", normalize("own.freeform")),
     )
-    stated = places.selectExpr("id AS place_id", "geometry", "try_element_at(addresses, 1) AS own")
-    stated = stated.select("place_id", "geometry", address_key("own.country", "own.postcode", normalize("own.freeform")))
     matched = lookup_join(stated, known, "key", "left").fillna(0, "candidates")
     located = matched.withColumns({"place_at": geometry.position("geometry"), "door_at": geometry.position("door")})
     return located.select("place_id", "candidates", "address_id", distance_m("place_at", "door_at").alias("offset_m"))
 
 
+def _address_key(country: str, postcode: str, line: Column) -> Column:
+    """Null if any part is. Normalised text holds no line break, so the parts cannot run together."""
+    return once(F.concat(normalize(country), F.lit("\n"), normalize(postcode), F.lit("\n"), line)).alias("key")
+
+
 def nearest_road_to_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest road within 200 metres of every address, or nulls if there is none."""
     addresses = inputs.distinct_address_points(spark, data_dir)

@@ -13,6 +13,7 @@ from mapweave.sources.release import list_layers, read_features
 
 CENTRAL_COAST = Box(xmin=-120.5, ymin=35.5, xmax=-120, ymax=36)
 NORTH_EAST = Box(xmin=-85, ymin=35, xmax=-70, ymax=45)
+LANDMARK_NAMES = "Cent(er|re)|Metro.*Blue|Air(port|field)"
 
 
 def open_release_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,7 @@ STACK_LAYERS_SQL = """
 """
 
 
-def name_search(spark: SparkSession, data_dir: str, pattern: str = "Cent(er|re)|Metro.*Blue|Air(port|field)") -> DataFrame:
+def name_search(spark: SparkSession, data_dir: str, pattern: str = LANDMARK_NAMES) -> DataFrame:
     """The buildings, places and segments whose primary name matches a regular expression anywhere."""
     layers = ["map_building", "map_place", "map_segment"]
     names = inputs.stacked(spark, data_dir, layers, "type", "id", "names.primary AS name")

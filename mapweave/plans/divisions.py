@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from mapweave.functions import geometry
 from mapweave.functions.batch import once
 from mapweave.functions.boxes import centre
-from mapweave.layers import LON_LAT
+from mapweave.layers import LON_LAT, adopt_features
 from mapweave.operators.ancestry import resolve_ancestry
 from mapweave.operators.balance import lookup_join
+from mapweave.operators.footprints import shared_borders
 from mapweave.operators.grid import self_shape_pairs
 from mapweave.operators.overlay import covered_share
 from mapweave.operators.spatial_join import Locator, with_points
 from mapweave.plans import inputs
+from mapweave.sources.extracts import snapshot
 from mapweave.sources.release import read_features
 
 
@@ -40,13 +42,26 @@ def county_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def derive_county_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the boundary layer that the release lacks: one saved line feature per pair of bordering counties.
+
+    Neighbours share their border vertices, so a border is the edges that exactly two counties have in common.
+    """
+    borders = shared_borders(inputs.counties(spark, data_dir), "county_id")
+    named = borders.selectExpr("a || '/' || b AS id", "a AS county_a", "b AS county_b", "edges", "geometry", "bbox")
+    saved = snapshot(adopt_features(named, "division_boundary"))
+    measured = saved.withColumn("length_m", geometry.length_m("geometry"))
+    return measured.select("county_a", "county_b", "edges", "length_m", "theme", "type")
+
+
 def county_building_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county: its buildings, their footprint area and mean height, and buildings per thousand residents.
 
     A building counts once, for the first county that holds the middle of its stored box.
     """
     counties = inputs.counties(spark, data_dir, "division_id")
-    buildings, divisions = inputs.spread_table(spark, data_dir, "map_building"), inputs.table(spark, data_dir, "map_division")
+    buildings = inputs.spread_table(spark, data_dir, "map_building")
+    divisions = inputs.table(spark, data_dir, "map_division")
     footprint = F.when(geometry.vertex_count("geometry") > 0, geometry.area_m2("geometry"))
     measured = buildings.select("id", "height", "bbox", once(footprint).alias("area")).dropna(subset="area")
     stock = (

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapweave.functions import geometry
-from mapweave.layers import THEMES, Layer, adopt_features
+from mapweave.functions.boxes import bounds, extent_agg
+from mapweave.layers import Layer, adopt_features
 from mapweave.operators.spatial_filter import Area, spatial_filter
 from mapweave.operators.spatial_join import spatial_join
 from mapweave.operators.summaries import stack
 from mapweave.plans import inputs
-from mapweave.sources.extracts import snapshot, write_extract, write_extracts_by
+from mapweave.sources.extracts import cluster_by_location, snapshot, write_extract, write_extracts_by
 from mapweave.sources.mirror import Mirror, mirror_release, open_layers
 from mapweave.sources.refresh import refresh_extract
 from mapweave.sources.release import read_features
@@ -36,6 +37,16 @@ BUILDING_EXTRACT_HEIGHTS_SQL = """
 """
 
 
+def clustered_extract_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save all buildings in order of location, and list each file's extent, by which box filters skip files."""
+    (buildings,) = inputs.layers(spark, data_dir, "map_building")
+    folder = scratch_folder(spark, "clustered")
+    write_extract(cluster_by_location(buildings), folder, options={"row_group_size": 50_000})
+    files = read_features(spark, folder, "building", options={"filename": True}).groupBy("filename")
+    index = files.agg(F.count("*").alias("features"), extent_agg().alias("bbox"))
+    return index.select("filename", "features", *bounds())
+
+
 def county_extract_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the US counties to a new extract, and compare its columns, rows and areas with the source."""
     areas = adopt_features(inputs.table(spark, data_dir, "map_division_area"), "division_area")
@@ -106,7 +117,8 @@ def snapshot_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """A throwaway copy of the places along one street, given as a box of zero height."""
     (places,) = inputs.layers(spark, data_dir, "map_place")
     saved = snapshot(spatial_filter(places, CROSS_STREET))
-    return saved.selectExpr("id", "names.primary AS name", "categories.primary AS category", "geometry", "theme", "type")
+    described = "names.primary AS name", "categories.primary AS category"
+    return saved.selectExpr("id", *described, "geometry", "theme", "type")
 
 
 SNAPSHOT_PLACES_SQL = """
@@ -176,11 +188,8 @@ def mirror_country_with_restart(spark: SparkSession, data_dir: str) -> DataFrame
     The first run finishes half of the layers and stops while it is on the next. The second, which knows
     only the folder, keeps the finished layers and writes the others, the interrupted one included.
     """
-    sources = {}
-    opened = inputs.tables(spark, data_dir, *inputs.RELEASE_TABLES)
-    for held, rows in zip(inputs.RELEASE_TABLES.values(), opened):
-        for name in THEMES[held.theme] if held.is_whole_theme else [held.type]:
-            sources[Layer(held.theme, name)] = rows.where(F.col("type") == name)
+    opened = zip(inputs.RELEASE_TABLES.values(), inputs.tables(spark, data_dir, *inputs.RELEASE_TABLES))
+    sources = {layer: rows.where(F.col("type") == layer.type) for held, rows in opened for layer in held.types()}
     country = Area.of(spark, sources[Layer.of("division_area")].where("subtype = 'country' AND country = 'US'"))
     folder = scratch_folder(spark, "mirror")
 

@@ -59,12 +59,13 @@ def addresses_in_named_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_versus_exact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, the places that a quick box filter returns and those that the exact outline holds."""
-    areas, places = inputs.tables(spark, data_dir, "map_division_area", "map_place")
+    places = inputs.spread_table(spark, data_dir, "map_place")
+    areas = inputs.table(spark, data_dir, "map_division_area")
     regions = areas.where("subtype = 'region'").withColumnRenamed("id", "area_id")
     outlines = regions.select("area_id", "geometry", "bbox")
     matches = stack(
-        box_pairs(places.select("bbox"), with_bbox(outlines)).selectExpr("area_id", "false AS exact"),
-        spatial_join(places.select("geometry", "bbox"), outlines).selectExpr("area_id", "true AS exact"),
+        box_pairs(places.select("id", "bbox"), with_bbox(outlines)).selectExpr("area_id", "false AS exact"),
+        spatial_join(places.select("id", "geometry", "bbox"), outlines).selectExpr("area_id", "true AS exact"),
     )
     counts = matches.groupBy("area_id").agg(
         F.expr("count_if(NOT exact) AS box_places"), F.expr("count_if(exact) AS exact_places")

@@ -73,8 +73,9 @@ def release(spark: SparkSession, data_dir: str, *names: str) -> str:
 
 def land_areas(spark: SparkSession, data_dir: str, subtype: str, key: str, *columns: str) -> DataFrame:
     """The land outlines of one administrative level, with their id as ``key``."""
-    areas = table(spark, data_dir, "map_division_area").where((F.col("subtype") == subtype) & (F.col("class") == "land"))
-    return areas.select(F.col("id").alias(key), *columns, "geometry", "bbox")
+    areas = table(spark, data_dir, "map_division_area")
+    land = areas.where((F.col("subtype") == subtype) & (F.col("class") == "land"))
+    return land.select(F.col("id").alias(key), *columns, "geometry", "bbox")
 
 
 def counties(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -15,17 +15,19 @@ ADMINISTRATIVE_LEVELS = ("country", "region", "county", "locality", "neighborhoo
 def building_county_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every building with each county that it intersects."""
     buildings = inputs.spread_table(spark, data_dir, "map_building").selectExpr("id AS building_id", "geometry", "bbox")
-    return spatial_join(buildings, inputs.counties(spark, data_dir, "region")).select("building_id", "county_id", "region")
+    pairs = spatial_join(buildings, inputs.counties(spark, data_dir, "region"))
+    return pairs.select("building_id", "county_id", "region")
 
 
 def segment_base_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transport segment with each water, land or infrastructure feature that it meets."""
-    segments, base = inputs.spread_table(spark, data_dir, "map_segment"), inputs.table(spark, data_dir, "map_base")
+    segments = inputs.spread_table(spark, data_dir, "map_segment")
+    base = inputs.table(spark, data_dir, "map_base")
     pairs = spatial_join(
         segments.selectExpr("id AS segment_id", "geometry", "bbox"),
         base.selectExpr("id AS base_id", "type AS base_type", "subtype AS base_subtype", "geometry", "bbox"),
     )
-    return pairs.drop("geometry", "bbox")
+    return pairs.select("segment_id", "base_id", "base_type", "base_subtype")
 
 
 def place_building_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,27 +35,35 @@ def place_building_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each distinct point is matched once, however many places share it.
     """
-    places, buildings = inputs.tables(spark, data_dir, "map_place", "map_building")
-    points = places.select("geometry").distinct().withColumn("point", F.col("geometry"))
+    places = inputs.table(spark, data_dir, "map_place").selectExpr("id AS place_id", "geometry AS point")
+    buildings = inputs.spread_table(spark, data_dir, "map_building").select("id", "height", "geometry", "bbox")
+    points = places.select("point").distinct().withColumn("geometry", F.col("point"))
     housed = (
-        spatial_join(buildings.select("id", "height", "geometry", "bbox"), points)
+        spatial_join(buildings, points)
         .groupBy("point")
-        .agg(F.count("*").alias("buildings"), F.min("id").alias("building_id"), F.min_by("height", "id").alias("building_height"))
+        .agg(
+            F.count("*").alias("buildings"),
+            F.min("id").alias("building_id"),
+            F.min_by("height", "id").alias("building_height"),
+        )
     )
-    matched = lookup_join(places.selectExpr("id AS place_id", "geometry AS point"), housed, "point", "left")
-    return matched.drop("point").fillna(0, "buildings")
+    return lookup_join(places, housed, "point", "left").drop("point").fillna(0, "buildings")
 
 
 def place_reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area that holds each place on every administrative level, and whether the place states another region."""
-    places, areas = inputs.spread_table(spark, data_dir, "map_place"), inputs.table(spark, data_dir, "map_division_area")
-    levels = {f"{level}_id": F.when(F.col("subtype") == level, F.col("id")) for level in ADMINISTRATIVE_LEVELS}
-    areas = areas.where(F.col("subtype").isin(*ADMINISTRATIVE_LEVELS) & (F.col("class") == "land")).withColumns(levels)
-    # In a struct, the first region's code counts even if it is null.
-    found = "IF(subtype = 'region', struct(region), NULL) AS found"
-    located = Locator(areas.selectExpr("id AS area_id", *levels, found, "geometry", "bbox"), "area_id").locate(places, "id")
+    ids = {f"{level}_id": F.when(F.col("subtype") == level, F.col("id")) for level in ADMINISTRATIVE_LEVELS}
+    # Wrapped in a struct, the code of the first region counts even if it is null.
+    region_code = "IF(subtype = 'region', struct(region), NULL) AS found"
+    areas = (
+        inputs.table(spark, data_dir, "map_division_area")
+        .where(F.col("subtype").isin(*ADMINISTRATIVE_LEVELS) & (F.col("class") == "land"))
+        .withColumns(ids)
+        .selectExpr("id AS area_id", *ids, region_code, "geometry", "bbox")
+    )
+    located = Locator(areas, "area_id").locate(inputs.spread_table(spark, data_dir, "map_place"), "id")
     mismatch = "try_element_at(addresses.region, 1) != found.region AS region_mismatch"
-    return located.selectExpr("id AS place_id", *levels, mismatch)
+    return located.selectExpr("id AS place_id", *ids, mismatch)
 
 
 def spatial_sql_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +74,10 @@ def spatial_sql_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     register_functions(spark)
     inputs.table(spark, data_dir, "map_base").where("type = 'land_use'").createOrReplaceTempView("land_use")
     inputs.spread_table(spark, data_dir, "map_building").createOrReplaceTempView("building")
-    nearby = shape_pairs(spark.sql("SELECT geometry, bbox FROM building"), spark.sql("SELECT id, geometry, bbox FROM land_use"))
-    nearby.createOrReplaceTempView("building_near_land_use")
+    shape_pairs(
+        spark.sql("SELECT id AS building_id, geometry, bbox FROM building"),
+        spark.sql("SELECT id, geometry, bbox FROM land_use"),
+    ).createOrReplaceTempView("building_near_land_use")
     return spark.sql("""
         WITH built AS (
             SELECT id, count(*) AS buildings

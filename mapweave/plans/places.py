@@ -135,8 +135,8 @@ def release_set_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     releases = zip(inputs.tables(spark, data_dir, "map_place", "map_place_next"), (False, True))
     offering = "names.primary AS name", "categories.primary AS category"
     offerings = stack(*(places.selectExpr(*offering, f"{is_new} AS is_new") for places, is_new in releases))
-    operation = "CASE WHEN bool_and(is_new) THEN 'only_new' WHEN bool_or(is_new) THEN 'intersection' ELSE 'only_old' END"
-    distinct = offerings.groupBy("name", "category").agg(F.expr(operation).alias("own"))
+    operation = F.when(F.bool_and("is_new"), "only_new").when(F.bool_or("is_new"), "intersection").otherwise("only_old")
+    distinct = offerings.groupBy("name", "category").agg(operation.alias("own"))
     return distinct.selectExpr("explode(array('union', own)) AS operation", "name", "category")
 
 

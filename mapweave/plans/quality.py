@@ -41,8 +41,9 @@ def reference_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = dict(zip(names, inputs.tables(spark, data_dir, *names)))
     named, known = [], []
     for link, (source, ids, target) in LINKS.items():
-        named.append(layers[source].selectExpr(f"'{link}' AS link", "id AS feature_id", f"explode({ids}) AS missing_id"))
-        known.append(layers[target].selectExpr(f"'{link}' AS link", "id AS missing_id"))
+        label = f"'{link}' AS link"
+        named.append(layers[source].selectExpr(label, "id AS feature_id", f"explode({ids}) AS missing_id"))
+        known.append(layers[target].selectExpr(label, "id AS missing_id"))
     dangling = lookup_join(stack(*named).dropna(), stack(*known), ["link", "missing_id"], "left_anti")
     return dangling.select("link", "feature_id", "missing_id")
 

@@ -13,7 +13,7 @@ from mapweave.plans import inputs
 
 def road_length_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metres of road per county and class, with roads split at borders. A road along a border counts for both."""
-    roads = inputs.roads(spark, data_dir).select("class", "geometry", "bbox")
+    roads = inputs.roads(spark, data_dir).select("id", "class", "geometry", "bbox")
     pairs = shape_pairs(roads, inputs.counties(spark, data_dir))
     inside = pairs.withColumn("inside", geometry.length_within("left_shape", "right_shape"))
     return inside.groupBy("county_id", "class").agg(F.sum("inside.metres").alias("length_m")).where("length_m >= 1")
@@ -37,4 +37,5 @@ def hospital_road_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     junctions = with_position(inputs.table(spark, data_dir, "map_connector").selectExpr("id AS node", "geometry"))
     hospitals = inputs.hospitals(spark, data_dir).selectExpr("position AS hospital").distinct()
     starts = distance_join(junctions, "position", hospitals, "hospital", 100)
-    return shortest_routes(segment_links(inputs.roads(spark, data_dir)), starts, 2000).toDF("connector_id", "distance_m")
+    routes = shortest_routes(segment_links(inputs.roads(spark, data_dir)), starts, 2000)
+    return routes.toDF("connector_id", "distance_m")

@@ -40,7 +40,7 @@ def user_zone_place_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each usable upload: the places it meets, their categories, the commonest one, and mean confidence."""
     zones = materialize(inputs.usable_uploads(spark, data_dir), "zones")
     places = inputs.spread_table(spark, data_dir, "map_place")
-    places = places.selectExpr("categories.primary AS category", "confidence", "geometry", "bbox")
+    places = places.selectExpr("id", "categories.primary AS category", "confidence", "geometry", "bbox")
     summaries = (
         spatial_join(places, zones.drop("layer"))
         .groupBy("upload_id", "category")

@@ -1,16 +1,17 @@
 """Writes feature tables in the layout of a release, so that the copy opens like the original."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapweave import storage
 from mapweave.functions.boxes import centre, z_order
-from mapweave.layers import FOLDER_COLUMNS, THEMES, Layer, layer_of, require_table
+from mapweave.layers import FOLDER_COLUMNS, Layer, layer_of, require_table
 from mapweave.operators.summaries import stack
 from mapweave.session import concurrently
-from mapweave.sources.release import list_layers, read_features
+from mapweave.sources.release import read_features
 
 # Short names for Parquet writer options.
 _OPTION_NAMES = {"row_group_size": "parquet.block.row.count.limit", "row_group_size_bytes": "parquet.block.size"}
@@ -35,13 +36,16 @@ def write_extract(
     writer_options, rows = checked_options(options), with_folder_columns(features)
     if not overwrite:
         require_empty(spark, root)
-    own = layer_of(features)
-    if _is_one_layer(features) and not storage.exists(spark, own.folder(root)):
-        _write_layer(features, own, root, writer_options)
-        written = [own]
+    layer = layer_of(features)
+    if _is_one_layer(features) and not storage.exists(spark, layer.folder(root)):
+        write_folder(features, layer.folder(root), writer_options)
+        written = [layer]
     else:
-        written = _replace_layers(rows, own, root, writer_options)
-    copies = [read_features(spark, root, layer.type, theme=layer.theme) for layer in written]
+        written = list(map(Layer.at, _replace_folders(rows, root, FOLDER_COLUMNS, writer_options).written))
+    if not written and layer and not layer.is_whole_theme:
+        write_folder(rows.limit(0), layer.folder(root))
+        written = [layer]
+    copies = [read_features(spark, root, each.type, theme=each.theme) for each in written]
     return stack(*copies) if copies else rows.limit(0)
 
 
@@ -63,10 +67,12 @@ def publish_release(tables: Iterable[DataFrame], root: str, *, options: WriteOpt
     def publish(table: DataFrame) -> None:
         rows, layer = with_folder_columns(table), layer_of(table)
         if _is_one_layer(table):
-            return _write_layer(table, layer, root, writer_options)
-        _write_partitions(rows, root, writer_options)
+            write_folder(rows, layer.folder(root), writer_options)
+        else:
+            _write_partitions(rows, root, FOLDER_COLUMNS, writer_options)
         if layer and not storage.glob(spark, layer.folder(root)):
-            _write_no_rows(rows, layer, root)
+            for empty in layer.types():
+                write_folder(rows.limit(0), empty.folder(root))
 
     concurrently(spark, publish, tables)
 
@@ -76,19 +82,18 @@ def write_extracts_by(
 ) -> DataFrame:
     """Write one extract per value of ``key`` in a single job, and return all their rows with that column.
 
-    Each ``root/KEY=VALUE`` opens as a release of its own. ``overwrite`` replaces everything under ``root``,
-    so that a value which no longer occurs leaves no stale extract.
+    Each ``root/KEY=VALUE`` opens as a release of its own. With ``overwrite``, the earlier extracts by this key
+    are replaced, and those that get no rows are left empty.
     """
     spark, root = features.sparkSession, str(root)
     writer_options, rows = checked_options(options), with_folder_columns(features)
     if not overwrite:
         require_empty(spark, root)
-    elif set(storage.glob(spark, f"{root}/[!_.]*")) != set(storage.glob(spark, f"{root}/{key}=*")):
-        raise FileExistsError(f"{root} holds more than extracts by {key}, so it is not replaced")
     # Rebalancing gathers small extracts into one file each and splits a large one over several tasks.
-    writer = rows.hint("rebalance", key).write.options(**writer_options, partitionOverwriteMode="static")
-    writer.partitionBy(key, *FOLDER_COLUMNS).mode("overwrite" if overwrite else "append").parquet(root)
-    return spark.read.schema(rows.schema).parquet(root)
+    written, stale = _replace_folders(rows.hint("rebalance", key), root, (key, *FOLDER_COLUMNS), writer_options)
+    concurrently(spark, lambda folder: write_folder(rows.drop(key).limit(0), folder), stale)
+    reader = spark.read.schema(rows.schema).option("basePath", root)
+    return reader.parquet(*written) if written else rows.limit(0)
 
 
 def cluster_by_location(features: DataFrame) -> DataFrame:
@@ -132,38 +137,30 @@ def with_folder_columns(features: DataFrame) -> DataFrame:
     return features.withColumns(columns)
 
 
+def write_folder(rows: DataFrame, folder: str, options: WriteOptions = None) -> None:
+    """Make ``rows`` the contents of one type's folder. No rows leave a file with the schema, which opens empty."""
+    rows.drop(*FOLDER_COLUMNS).write.options(**options or {}).mode("overwrite").parquet(folder)
+
+
 def _is_one_layer(features: DataFrame) -> bool:
     """Rows without folder columns all go to one folder, and need not be sorted by folder first."""
     return set(FOLDER_COLUMNS).isdisjoint(features.columns)
 
 
-def _write_layer(rows: DataFrame, layer: Layer, root: str, options: dict[str, object]) -> None:
-    rows.drop(*FOLDER_COLUMNS).write.options(**options).mode("overwrite").parquet(layer.folder(root))
-
-
-def _write_partitions(rows: DataFrame, root: str, options: dict[str, object]) -> None:
+def _write_partitions(rows: DataFrame, root: str, columns: Sequence[str], options: dict[str, object]) -> None:
     writer = rows.write.options(**options, partitionOverwriteMode="dynamic")
-    writer.partitionBy(*FOLDER_COLUMNS).mode("overwrite").parquet(root)
-
-
-def _write_no_rows(rows: DataFrame, layer: Layer, root: str) -> None:
-    """Leave a file that holds only the schema, so that the layer reopens empty."""
-    types = THEMES.get(layer.theme, ()) if layer.is_whole_theme else (layer.type,)
-    for name in types:
-        _write_layer(rows.limit(0), Layer(layer.theme, name), root, {})
+    writer.partitionBy(*columns).mode("overwrite").parquet(root)
 
 
-def _replace_layers(rows: DataFrame, layer: Layer | None, root: str, options: dict[str, object]) -> list[Layer]:
-    """Write, and tell which layers were replaced. File names are unique per job, so no rescan is needed."""
+class _Folders(NamedTuple):
+    written: list[str]
+    untouched: list[str]
 
-    def file_names() -> dict[Layer, str | None]:
-        spark = rows.sparkSession
-        return {found: storage.first_entry(spark, found.folder(root)) for found in list_layers(spark, root)}
 
-    before = file_names()
-    _write_partitions(rows, root, options)
-    written = [found for found, name in file_names().items() if name != before.get(found)]
-    if written or layer is None or layer.is_whole_theme:
-        return written
-    _write_no_rows(rows, layer, root)
-    return [layer]
+def _replace_folders(rows: DataFrame, root: str, columns: Sequence[str], options: dict[str, object]) -> _Folders:
+    """Write, and tell which folders got new rows. File names are unique per job, so no rescan is needed."""
+    spark, pattern = rows.sparkSession, "/".join([root, *(f"{column}=*" for column in columns)])
+    before = {folder: storage.first_entry(spark, folder) for folder in storage.glob(spark, pattern)}
+    _write_partitions(rows, root, columns, options)
+    untouched = {folder for folder, entry in before.items() if storage.first_entry(spark, folder) == entry}
+    return _Folders(sorted(set(storage.glob(spark, pattern)) - untouched), sorted(untouched))

@@ -6,10 +6,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from mapweave import storage
-from mapweave.layers import FOLDER_COLUMNS, Layer
+from mapweave.layers import Layer
 from mapweave.operators.spatial_filter import Area, AreaLike
 from mapweave.session import concurrently
-from mapweave.sources.extracts import WriteOptions, checked_options, require_empty
+from mapweave.sources.extracts import WriteOptions, checked_options, require_empty, write_folder
 from mapweave.sources.release import list_layers, read_features
 
 
@@ -44,8 +44,7 @@ class Mirror:
 
     def write(self, layer: Layer, features: DataFrame) -> None:
         """Write a layer's files, replacing whatever an interrupted run left there."""
-        rows = self.area.select(features).drop(*FOLDER_COLUMNS)
-        rows.write.options(**self.options).mode("overwrite").parquet(layer.folder(self.root))
+        write_folder(self.area.select(features), layer.folder(self.root), self.options)
 
     def copy(self, layers: Mapping[Layer, DataFrame]) -> list[Layer]:
         """Write and mark every layer that is not finished; return those."""

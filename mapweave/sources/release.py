@@ -62,8 +62,7 @@ def apply_mode(rows: DataFrame, mode: Mode) -> DataFrame:
 
 def list_layers(spark: SparkSession, root: str) -> list[Layer]:
     """The layers that have a folder under ``root``."""
-    folders = storage.glob(spark, Layer("*", "*").folder(str(root)))
-    return [Layer(*(name.partition("=")[2] for name in folder.split("/")[-2:])) for folder in folders]
+    return list(map(Layer.at, storage.glob(spark, f"{root}/theme=*/type=*")))
 
 
 def _scan(spark: SparkSession, root: str, layer: Layer, options: Mapping[str, object]) -> DataFrame:

@@ -115,8 +115,10 @@ class ZoneTransitions(StreamedResult):
         fixes = rows.where(F.col(self.zone_key).isNull()).select(*_FIX)
         inside = rows.where(F.col(self.zone_key).isNotNull()).select(F.col("fix_id").alias("visit"), self.zone_key)
         steps = with_sequence(fixes, ["device_id"], ["observed_at", "fix_id"], "fix_id")
+        # A first fix counts its own zones again with sign 0, which keeps null keys out of the join.
+        visits = "stack(2, fix_id, 1, coalesce(previous, fix_id), -int(position > 1)) AS (visit, sign)"
         return (
-            steps.selectExpr(*_FIX, "stack(2, fix_id, 1, coalesce(previous, fix_id), -int(position > 1)) AS (visit, sign)")
+            steps.selectExpr(*_FIX, visits)
             .join(inside, "visit")
             .groupBy(*_FIX, self.zone_key)
             .agg(F.expr("CASE sum(sign) WHEN 1 THEN 'enter' WHEN -1 THEN 'exit' END AS transition"))

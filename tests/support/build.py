@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from mapweave.box import BOX_TYPE
 from tests.support import plain
 
-BOX_TYPE = "struct<xmin: double, xmax: double, ymin: double, ymax: double>"
 SQUARE_WITH_HOLE = "POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0), (4 4, 6 4, 6 6, 4 6, 4 4))"
 
 # Null, empty and deliberately cut-off values, which must match nothing.

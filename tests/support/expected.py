@@ -329,6 +329,14 @@ def county_adjacency(t, jts):
             yield a.id, b.id, shared.getDimension() == 0, a.region is not None and a.region == b.region
 
 
+def derive_county_boundaries(t, jts):
+    counties = _land(t, "county")
+    owners = _grouped((frozenset(edge), county.id) for county in counties for edge in plain.edges(county.geometry))
+    shared = [(tuple(sorted(set(ids))), ends) for ends, ids in owners.items() if len(ends) == len(set(ids)) == 2]
+    for pair, edges in _grouped(shared).items():
+        yield *pair, len(edges), sum(plain.distance(*ends) for ends in edges), "divisions", "division_boundary"
+
+
 def county_building_stock(t, jts):
     located = [row for row in t.map_building if row.box and plain.extent(row.geometry)]
     centres = [_point(row, (row.box[0] + row.box[2]) / 2, (row.box[1] + row.box[3]) / 2) for row in located]
@@ -349,7 +357,8 @@ def land_cover_by_county(t, jts):
         if member[0] == "POLYGON"
     ]
     pairs = plain.join(cover, _land(t, "county"))
-    for (key, outline, subtype), patches in _grouped(((c.id, c.geometry, p.subtype), p.geometry) for p, c in pairs).items():
+    groups = _grouped(((county.id, county.geometry, patch.subtype), patch.geometry) for patch, county in pairs)
+    for (key, outline, subtype), patches in groups.items():
         county = jts.covered_by([outline])
         yield key, subtype, jts.intersection(county, jts.covered_by(patches)).getArea() / county.getArea()
 
@@ -358,8 +367,9 @@ def road_length_by_county(t, jts):
     totals, outlines = Counter(), {}
     for road, county in plain.join(_where(t.map_segment, subtype="road"), _land(t, "county")):
         outline = outlines[county.id] = outlines.get(county.id) or jts.read(county.geometry)
-        edges = [SimpleNamespace(geometry=plain.write(("LINESTRING", [ends])), ends=ends) for ends in plain.edges(road.geometry)]
-        for edge, _ in plain.candidates([edge for edge in edges if len(set(edge.ends)) == 2], [county]):
+        real = [ends for ends in plain.edges(road.geometry) if ends[0] != ends[1]]
+        edges = [SimpleNamespace(geometry=plain.write(("LINESTRING", [ends])), ends=ends) for ends in real]
+        for edge, _ in plain.candidates(edges, [county]):
             share = jts.intersection(jts.read(edge.geometry), outline).getLength() / math.dist(*edge.ends)
             totals[county.id, vars(road)["class"]] += share * plain.distance(*edge.ends)
     return [(*key, metres) for key, metres in totals.items() if metres >= 1]

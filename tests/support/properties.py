@@ -12,6 +12,19 @@ from tests.support import expected, plain
 from tests.support.compare import assert_same_rows
 
 
+def _ids_in(filename):
+    return pq.ParquetFile(unquote(urlparse(filename).path)).read()["id"].to_pylist()
+
+
+def clustered_extract_index(rows, t, jts):
+    boxes = {row.id: row.box for row in t.map_building}
+    assert sorted(key for filename, *_ in rows for key in _ids_in(filename)) == sorted(boxes)
+    for filename, features, xmin, ymin, xmax, ymax in rows:
+        held = [boxes[key] for key in _ids_in(filename)]
+        assert len(held) == features
+        assert all(xmin <= b[0] and ymin <= b[1] and b[2] <= xmax and b[3] <= ymax for b in held if b)
+
+
 def preview_places(rows, t, jts):
     assert len(set(rows)) == len(rows) == min(6, len(t.map_place))
     assert set(rows) <= {(place.id, place.name, place.category, place.confidence) for place in t.map_place}
@@ -21,7 +34,7 @@ def scan_source_files(rows, t, jts):
     wanted = [(row.id, row.subtype, f"theme=base/type={row.type}") for row in t.map_base]
     assert_same_rows([(key, subtype, folder) for key, subtype, _, folder in rows], wanted)
     for filename in {row[2] for row in rows}:
-        held = pq.ParquetFile(unquote(urlparse(filename).path)).read()["id"].to_pylist()
+        held = _ids_in(filename)
         assert sorted(held) == sorted(row[0] for row in rows if row[2] == filename)
 
 
@@ -39,7 +52,8 @@ def reproject_user_shapes(rows, t, jts):
         return math.degrees(x / 6378137), math.degrees(math.atan(math.sinh(y / 6378137)))
 
     parsed = [(row.upload_id, *plain.parse(row.wkt)) for row in t.user_shape]
-    shapes = {key: plain.mapped(shape, to_degrees) for key, srid, shape in parsed if srid == 3857 and plain.points(shape)}
+    projected = [(key, shape) for key, srid, shape in parsed if srid == 3857 and plain.points(shape)]
+    shapes = {key: plain.mapped(shape, to_degrees) for key, shape in projected}
     assert sorted(row[0] for row in rows) == sorted(shapes)
     for key, vertices, *box, value in rows:
         got, wanted = plain.read(value), shapes[key]

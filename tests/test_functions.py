@@ -29,7 +29,8 @@ def test_sql_functions(spark):
 
 def test_an_octant_has_an_eighth_of_the_sphere(spark):
     shapes = ["POLYGON ((0 0, 90 0, 0 90, 0 0))", "POLYGON ((90 0, 0 0, 0 90, 90 0))", "POINT (1 2)", *build.UNUSABLE]
-    areas, lengths = zip(*rows_of(build.features(spark, shapes).select(geometry.area_m2("geometry"), geometry.length_m("geometry"))))
+    measured = build.features(spark, shapes).select(geometry.area_m2("geometry"), geometry.length_m("geometry"))
+    areas, lengths = zip(*rows_of(measured))
     assert areas[:2] == pytest.approx([math.pi * plain.RADIUS**2 / 2] * 2)
     assert lengths[:2] == pytest.approx([1.5 * math.pi * plain.RADIUS] * 2)
     assert areas[2:] == lengths[2:] == (0, None, None, 0, 0, None)
@@ -49,7 +50,9 @@ def test_only_single_points_have_a_position(spark):
     assert rows_of(located.select("at.*", distance_m("at", "at"))) == [(1, 2, 0)] + [(None, None, None)] * 6
 
 
-@pytest.mark.parametrize(("lon", "lat", "wraps"), [(10, 60, False), (179.99, 0, True), (0, -89.99, True), (0, 90, True)])
+@pytest.mark.parametrize(
+    ("lon", "lat", "wraps"), [(10, 60, False), (179.99, 0, True), (0, -89.99, True), (0, 90, True)]
+)
 def test_a_grown_box_just_holds_the_circle(spark, lon, lat, wraps):
     box = extent_of(build.features(spark, [f"POINT ({lon} {lat})"]), grown_by_m=5000)
     assert -90 <= box.ymin <= lat <= box.ymax <= 90

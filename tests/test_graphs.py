@@ -31,7 +31,8 @@ def test_routes_through_a_street_grid(spark, any_limits):
 
 
 def test_segment_links_follow_the_order_along_the_line(spark):
-    line, stops = plain.wkb("LINESTRING (0 0, 1 0)"), [("c", 1.0), ("a", 0.0), (None, 0.1), ("x", None), ("b", 0.25), None]
+    line = plain.wkb("LINESTRING (0 0, 1 0)")
+    stops = [("c", 1.0), ("a", 0.0), (None, 0.1), ("x", None), ("b", 0.25), None]
     rows = [(line, stops), (line, None), (line, []), (line, stops[:1]), *((value, stops) for value in build.UNUSABLE)]
     segments = build.table(spark, rows, "geometry binary, connectors array<struct<connector_id: string, at: double>>")
     metres = plain.distance((0, 0), (1, 0))

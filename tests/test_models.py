@@ -6,13 +6,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from mapweave.box import BOX_TYPE
 from mapweave.models.category import predict_categories
 from mapweave.models.height import predict_heights
 from mapweave.models.hubs import assign_hubs
 from tests.support import build, properties
 from tests.support.compare import assert_same_rows, rows_of
 
-BUILDING_COLUMNS = f"id long, height double, subtype string, class string, num_floors int, geometry binary, bbox {build.BOX_TYPE}"
+BUILDING_COLUMNS = f"""
+    id long, height double, subtype string, class string, num_floors int, geometry binary, bbox {BOX_TYPE}
+"""
 
 
 def relabelled(table, rows, column, value):
@@ -23,10 +26,12 @@ def relabelled(table, rows, column, value):
 def test_height_model(spark):
     draw, square, rows = random.Random(1), build.rectangle(0, 0, 1e-4, 1e-4), []
     for key in range(1500):
-        use, floors = draw.choice([("shed", 1), ("house", draw.randint(2, 3)), ("office", draw.randint(9, 11)), (None, 5)])
+        uses = [("shed", 1), ("house", draw.randint(2, 3)), ("office", draw.randint(9, 11)), (None, 5)]
+        use, floors = draw.choice(uses)
         height = draw.choices([3.2 * floors + draw.gauss(0, 0.3), None, -1.0, 999.0], [80, 15, 4, 1])[0]
         value = draw.choice([square] * 20 + build.UNUSABLE)
-        rows.append((key, height, None, use, draw.choice([floors, floors, None, 0, -2]), value, build.stored_box(value)))
+        stated_floors = draw.choice([floors, floors, None, 0, -2])
+        rows.append((key, height, None, use, stated_floors, value, build.stored_box(value)))
     buildings = build.table(spark, rows, BUILDING_COLUMNS)
     found = rows_of(predict_heights(buildings))
     stored = [SimpleNamespace(id=row[0], height=row[1]) for row in rows]
@@ -49,7 +54,8 @@ def test_height_model_without_any_input(spark):
 def test_category_model(spark):
     draw, words = random.Random(2), {"cafe": "Café", "bank": "Банк", "gym": "ジム", "park": "Green", None: "Green"}
     categories = [draw.choice(list(words)) for _ in range(1000)]
-    names = [draw.choice([f"n{n} {words[c]}", f" N{n}\t{words[c].upper()} "] * 5 + ["", None]) for n, c in enumerate(categories)]
+    spellings = [[f"n{n} {words[c]}", f" N{n}\t{words[c].upper()} "] for n, c in enumerate(categories)]
+    names = [draw.choice(spelled * 5 + ["", None]) for spelled in spellings]
     places = build.table(spark, zip(range(1000), names, categories), "id long, name string, category string")
     found = rows_of(predict_categories(places))
     stored = [SimpleNamespace(id=key, category=category) for key, category in enumerate(categories)]

@@ -12,8 +12,11 @@ from tests.support.compare import assert_same_rows
 
 def test_deeply_piled_cover_counts_once(spark, jts, any_limits):
     draw = random.Random(1)
-    zones = [plain.write(("POLYGON", [build.ring(draw, x, 0, 1, 200), build.ring(draw, x, 0, 0.2, 9)])) for x in (0, 1.2)]
-    patches = [build.ring(draw, draw.gauss(0.5, 0.2), draw.gauss(0, 0.2), draw.uniform(0.01, 0.4), 7) for _ in range(80)]
+    outlines = [[build.ring(draw, x, 0, 1, 200), build.ring(draw, x, 0, 0.2, 9)] for x in (0, 1.2)]
+    zones = [plain.write(("POLYGON", rings)) for rings in outlines]
+    patches = [
+        build.ring(draw, draw.gauss(0.5, 0.2), draw.gauss(0, 0.2), draw.uniform(0.01, 0.4), 7) for _ in range(80)
+    ]
     cover = [plain.write(("POLYGON", [ring])) for ring in patches] * 2
     kinds = build.features(spark, cover).withColumn("kind", F.when(F.col("id") % 2 == 0, "forest"))
     wanted = [
@@ -25,7 +28,8 @@ def test_deeply_piled_cover_counts_once(spark, jts, any_limits):
 
 
 def test_touching_gives_zero_and_only_polygons_count(spark):
-    zones = [build.SQUARE_WITH_HOLE, "POLYGON ((0 0, 5 5, 9 9, 0 0))", "POLYGON ((0 1, 5 1, 9 1, 0 1))", *build.UNUSABLE]
+    flat = ["POLYGON ((0 0, 5 5, 9 9, 0 0))", "POLYGON ((0 1, 5 1, 9 1, 0 1))"]
+    zones = [build.SQUARE_WITH_HOLE, *flat, *build.UNUSABLE]
     cover = [
         build.rectangle(-5, -5, 20, 20),
         build.rectangle(10, 10, 11, 11),
@@ -40,8 +44,9 @@ def test_touching_gives_zero_and_only_polygons_count(spark):
 
 def test_near_duplicates(spark, any_limits):
     crossed = "POLYGON ((0 0, 10 10, 10 0, 0 10, 0 0))"
-    shapes = [build.SQUARE_WITH_HOLE, build.rectangle(10, 10, 0, 0), build.SQUARE_WITH_HOLE, build.rectangle(0, 0, 5, 10)]
-    shapes += [build.rectangle(10, 0, 20, 10), crossed, crossed, "POINT (1 1)", "POINT (1 1)", *build.UNUSABLE * 2]
+    shapes = [build.SQUARE_WITH_HOLE, build.rectangle(10, 10, 0, 0), build.SQUARE_WITH_HOLE]
+    shapes += [build.rectangle(0, 0, 5, 10), build.rectangle(10, 0, 20, 10)]
+    shapes += [crossed, crossed, "POINT (1 1)", "POINT (1 1)", *build.UNUSABLE * 2]
     pairs = near_duplicates(build.features(spark, shapes), "id", 0.5)
     assert_same_rows(pairs, [(0, 1, 0.96), (0, 2, 1.0), (1, 2, 0.96), (1, 3, 0.5)])
 
@@ -49,5 +54,6 @@ def test_near_duplicates(spark, any_limits):
 def test_touching_groups_with_a_pile_of_copies(spark, any_limits):
     alone = [build.rectangle(4.5, 4.5, 5, 5), *build.UNUSABLE * 2]
     block = [build.rectangle(10, 10, 11, 11), build.rectangle(11, 10, 12, 11)] + [build.SQUARE_WITH_HOLE] * 3000
-    wanted = [(n, n, 1) for n in range(len(alone))] + [(len(alone) + n, len(alone), len(block)) for n in range(len(block))]
+    wanted = [(n, n, 1) for n in range(len(alone))]
+    wanted += [(len(alone) + n, len(alone), len(block)) for n in range(len(block))]
     assert_same_rows(touching_groups(build.features(spark, alone + block), "id"), wanted)

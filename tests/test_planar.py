@@ -106,7 +106,8 @@ def test_validity_agrees_with_jts(jts, any_slice_size):
     ],
 )
 def test_validity_names_the_fault(text, reason):
-    assert call(geometry.validity, [plain.wkb(text)]) == [{"status": "invalid" if reason else "valid", "reason": reason}]
+    (check,) = call(geometry.validity, [plain.wkb(text)])
+    assert check == {"status": "invalid" if reason else "valid", "reason": reason}
 
 
 def test_common_area_agrees_with_jts_also_for_invalid_polygons(jts, any_slice_size):
@@ -117,7 +118,8 @@ def test_common_area_agrees_with_jts_also_for_invalid_polygons(jts, any_slice_si
 
 def test_length_within_agrees_with_jts(jts):
     areas = [value for value in lattice_shapes(7, 1500, ["POLYGON"]) if jts.read(value).isValid()]
-    lines = [plain.write(("LINESTRING", plain.edges(line)[:1])) for line in lattice_shapes(8, len(areas), ["LINESTRING"])]
+    drawn = lattice_shapes(8, len(areas), ["LINESTRING"])
+    lines = [plain.write(("LINESTRING", plain.edges(line)[:1])) for line in drawn]
     wanted = [jts.intersection(jts.read(line), jts.read(area)).getLength() for line, area in zip(lines, areas)]
     assert [found["degrees"] for found in call(geometry.length_within, lines, areas)] == pytest.approx(wanted)
 

@@ -53,6 +53,12 @@ def test_density_clusters(spark, any_limits):
     assert_same_rows(clusters, graphs.density_clusters(dict(enumerate(spots)), 100, 5))
 
 
+def test_density_clusters_a_few_metres_wide(spark):
+    spots = build.scattered(10, 400, 8)
+    clusters = density_clusters(build.positions(spark, spots), "id", 2, 3)
+    assert_same_rows(clusters, graphs.density_clusters(dict(enumerate(spots)), 2, 3))
+
+
 def test_crowded_streets_just_within_and_just_beyond_reach(spark):
     draw = random.Random(9)
 
@@ -72,5 +78,6 @@ def test_snapping_ties_limits_and_the_edge_of_the_map(spark, any_limits):
 
     roads = [east_west(50.0015), east_west(-50.0005), east_west(50), east_west(50), "LINESTRING (-180 0, -180 0)"]
     points = [(0.0, 0.0), (1.0, 249.9 * METRE), (1.0, 250.1 * METRE), (180.0, 0.0), (-180.0, METRE), (0.0, 90.0)]
-    snapped = snap_to_lines(build.positions(spark, points), "id", build.features(spark, roads + build.UNUSABLE, "road"), "road", 200)
+    lines = build.features(spark, roads + build.UNUSABLE, "road")
+    snapped = snap_to_lines(build.positions(spark, points), "id", lines, "road", 200)
     assert_same_rows(snapped, [(0, 1, 50.0), (1, 0, 199.8985), (4, 4, 1.0)])

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from mapweave import settings, spatial_join, spatial_self_join, with_crs
+from mapweave import Locator, settings, spatial_join, spatial_self_join, with_crs
 from mapweave.operators.grid import box_pairs, shape_pairs
 from tests.support import build, plain
 from tests.support.compare import assert_same_rows, plan_of
@@ -52,11 +52,21 @@ def test_box_pairs(spark, any_limits):
     assert_same_rows(pairs.select("id", "other"), wanted)
 
 
+def test_locator_takes_each_attribute_from_the_first_area_that_has_it(spark, any_limits, intersecting):
+    areas = build.features(spark, RIGHT, "area").withColumn("odd", F.expr("IF(area % 2 = 1, string(area), NULL)"))
+    located = Locator(areas.orderBy(F.desc("area")), "area").locate(build.features(spark, LEFT), "id")
+    wanted = []
+    for key in range(len(LEFT)):
+        met = sorted(b for a, b in intersecting if a == key)
+        wanted.append((key, next(iter(met), None), next((str(area) for area in met if area % 2), None)))
+    assert_same_rows(located.drop("geometry", "bbox"), wanted)
+
+
 def test_a_long_outline_reaches_each_point_as_a_small_piece(spark):
     draw = random.Random(3)
     coast = [(step / 2000, draw.uniform(0, 0.002)) for step in range(20_000)]
     land = plain.write(("POLYGON", [coast + [(10, 5), (0, 5), coast[0]]]))
-    points = [f"POINT ({draw.uniform(0, 10)} {draw.choice([0.001, 2])})" for _ in range(200)]
+    points = [f"POINT ({draw.uniform(0, 10)} {y})" for y in [0.001] * 20 + [0.0019] * 80 + [2] * 100]
     left, right = build.features(spark, points), build.features(spark, [land], "other")
     assert shape_pairs(left, right).agg(F.max(F.length("right_shape"))).first()[0] < len(land) / 100
     wanted = [(point.id,) for point in plain.within(build.numbered(points), build.numbered([land]))]

@@ -23,12 +23,13 @@ def at(hours):
 
 def fixes(spark, *rows):
     """Rows are (fix, device, hours since the start, longitude); latitude is 1."""
-    return build.table(spark, [(fix, device, at(hours), at(0), lon, 1.0) for fix, device, hours, lon in rows], FIX_SCHEMA)
+    rows = [(fix, device, at(hours), at(0), lon, 1.0) for fix, device, hours, lon in rows]
+    return build.table(spark, rows, FIX_SCHEMA)
 
 
 def uploads(spark, *rows):
     """Rows are (upload, site, hours since the start, deleted, text)."""
-    rows = [(upload, site, "store", None, None, 1, at(hours), deleted, text) for upload, site, hours, deleted, text in rows]
+    rows = [(upload, site, "store", None, None, 1, at(hours), *rest) for upload, site, hours, *rest in rows]
     return build.table(spark, rows, UPLOAD_SCHEMA)
 
 
