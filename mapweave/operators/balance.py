@@ -39,6 +39,14 @@ def row_bytes(rows: DataFrame, columns: Sequence[str]) -> str:
     return " + ".join(width(quoted(name), kind) for name, kind in rows.dtypes if name in columns)
 
 
+def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into one partition per core.
+
+    For rows that are small but costly, which adaptive execution would pack into a few tasks by their size.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def most_shares(spark: SparkSession) -> int:
     """The number of shares beyond which splitting a key cannot balance a shuffle any better."""
     return _SHARES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mapweave.functions.boxes import z_order
 from mapweave.functions.sphere import AXES, CHORD_TOLERANCE, distance_m, least_chord, unit_vector, vector_bounds
-from mapweave.operators.balance import lookup_join
+from mapweave.operators.balance import across_cores, lookup_join
 from mapweave.settings import broadcast_budget
 from mapweave.storage import materialize
 
@@ -28,11 +28,10 @@ def nearest_join(queries: DataFrame, key: str, targets: DataFrame, target_key: s
     leaves, slots, key_bytes = _numbered(targets, target_key, k)
     height = max(slots.bit_length() - 1, 0) // _BITS_PER_LEVEL
     nodes = materialize(_nodes(leaves, height), "nearest-nodes") if height else None
-    spark = queries.sparkSession
-    budget = broadcast_budget(spark)
+    budget = broadcast_budget(queries.sparkSession)
 
     top_nodes = F.sequence(F.lit(0).cast("long"), F.lit(slots >> _BITS_PER_LEVEL * height))
-    frontier = queries.repartition(spark.sparkContext.defaultParallelism, key).select(
+    frontier = across_cores(queries, key).select(
         key,
         F.col("position").alias("origin"),
         unit_vector("position").alias("from"),

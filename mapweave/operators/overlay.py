@@ -8,7 +8,7 @@ refined, however deep the polygons pile up.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapweave.box import BOX_TYPE
@@ -19,7 +19,7 @@ from mapweave.kernels.arrays import ranges, slices, touching
 from mapweave.kernels.arrow import box_array, box_matrix, list_array, struct_array
 from mapweave.kernels.shapes import Shapes
 from mapweave.kernels.wkb import decode, encode
-from mapweave.operators.balance import lookup_join
+from mapweave.operators.balance import across_cores, lookup_join
 from mapweave.operators.spatial_join import spatial_join
 from mapweave.operators.summaries import collection_of, stack
 from mapweave.settings import TILE_BYTES
@@ -85,12 +85,20 @@ def _covered_areas(parts: DataFrame) -> DataFrame:
         finished.append(needed.where("NOT heavy"))
         if tiles.where("heavy").isEmpty():
             break
-        crowded = needed.where("heavy").repartition("task", "tile", "geometry")
+        crowded = across_cores(needed.where("heavy"), "task", "tile", "geometry")
         parts = crowded.select("task", "is_zone", F.inline(_split("geometry", "tile"))).distinct()
+    return _measured(stack(*finished))
 
-    zone, cover = (F.when(F.col("is_zone") == is_zone, F.col("geometry")) for is_zone in (True, False))
-    layers = [collection_of(F.count(layer), F.listagg(layer)) for layer in (zone, cover)]
-    tiles = stack(*finished).groupBy("task", "tile").agg(layers[0].alias("zone"), layers[1].alias("cover"))
+
+def _measured(parts: DataFrame) -> DataFrame:
+    """Bring the parts of each tile together, measure the tile, and total the tiles of each task."""
+
+    def gathered(is_zone: bool) -> Column:
+        own = F.when(F.col("is_zone") == is_zone, F.col("geometry"))
+        return collection_of(F.count(own), F.listagg(own))
+
+    by_tile = across_cores(parts, "task", "tile").groupBy("task", "tile")
+    tiles = by_tile.agg(gathered(True).alias("zone"), gathered(False).alias("cover"))
     area = geometry.common_area("zone", "cover", geometry.box_polygon("tile"))
     return tiles.select("task", area.alias("area")).groupBy("task").agg(F.sum("area").alias("area"))
 

@@ -40,12 +40,13 @@ def union_by(features: DataFrame, *keys: str) -> DataFrame:
     """
     distinct = features.groupBy(*keys, "geometry").agg(F.count("*").alias("copies"))
     members = distinct.select(*keys, "copies", once(geometry.members("geometry")).alias("members"))
+    content = F.expr("listagg(members.bytes) WITHIN GROUP (ORDER BY members.bytes)")
     return (
         members.where(F.col("members").isNotNull())
         .groupBy(*keys)
         .agg(
             F.sum("copies").alias("features"),
-            collection_of(F.sum("members.count"), F.listagg("members.bytes")).alias("geometry"),
+            collection_of(F.sum("members.count"), content).alias("geometry"),
             extent_agg("members.bbox").alias("bbox"),
         )
     )

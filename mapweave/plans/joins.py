@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapweave.functions import geometry
 from mapweave.functions.sql import register_functions
 from mapweave.operators.balance import lookup_join
 from mapweave.operators.grid import shape_pairs
@@ -70,23 +71,25 @@ def spatial_sql_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """In SQL: how large is each land-use area, and how many buildings meet it?
 
     Joining on ``st_intersects`` alone would test all pairs, so the grid's candidates are offered as a view.
+    Areas with the same outline are counted once and share the result.
     """
     register_functions(spark)
-    inputs.table(spark, data_dir, "map_base").where("type = 'land_use'").createOrReplaceTempView("land_use")
+    areas = inputs.table(spark, data_dir, "map_base").where("type = 'land_use'")
+    areas.withColumn("outline", geometry.digest("geometry")).createOrReplaceTempView("land_use")
     inputs.spread_table(spark, data_dir, "map_building").createOrReplaceTempView("building")
     shape_pairs(
-        spark.sql("SELECT id AS building_id, geometry, bbox FROM building"),
-        spark.sql("SELECT id, geometry, bbox FROM land_use"),
+        spark.sql("SELECT id, geometry, bbox FROM building"),
+        spark.sql("SELECT outline, geometry, max(bbox) AS bbox FROM land_use GROUP BY outline, geometry"),
     ).createOrReplaceTempView("building_near_land_use")
     return spark.sql("""
         WITH built AS (
-            SELECT id, count(*) AS buildings
+            SELECT outline, count(*) AS buildings
             FROM building_near_land_use
             WHERE st_intersects(left_shape, right_shape)
-            GROUP BY id
+            GROUP BY outline
         ), measured AS (
-            SELECT id, subtype, st_area(geometry) AS area_m2 FROM land_use
+            SELECT id, subtype, outline, st_area(geometry) AS area_m2 FROM land_use
         )
         SELECT id, subtype, area_m2, coalesce(buildings, 0) AS buildings
-        FROM measured LEFT JOIN built USING (id)
+        FROM measured LEFT JOIN built USING (outline)
     """)

@@ -10,7 +10,7 @@ from mapweave.functions.time import utc_day_number
 from mapweave.operators.balance import lookup_join
 from mapweave.operators.nearest import nearest_join
 from mapweave.operators.proximity import with_position
-from mapweave.operators.spatial_join import spatial_join, with_points
+from mapweave.operators.spatial_join import shapes_by, spatial_join, with_points
 from mapweave.operators.summaries import stack
 from mapweave.operators.tracks import assemble_tracks
 from mapweave.plans import inputs
@@ -37,15 +37,19 @@ def reproject_user_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_zone_place_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each usable upload: the places it meets, their categories, the commonest one, and mean confidence."""
-    zones = materialize(inputs.usable_uploads(spark, data_dir), "zones")
+    """For each usable upload: the places it meets, their categories, the commonest one, and mean confidence.
+
+    A shape that was sent many times is summarised once.
+    """
+    uploads = inputs.usable_uploads(spark, data_dir)
+    zones = materialize(uploads.withColumn("shape", geometry.digest("geometry")), "zones")
     places = inputs.spread_table(spark, data_dir, "map_place")
     places = places.selectExpr("id", "categories.primary AS category", "confidence", "geometry", "bbox")
     summaries = (
-        spatial_join(places, zones.drop("layer"))
-        .groupBy("upload_id", "category")
+        spatial_join(places, shapes_by(zones, "shape").distinct())
+        .groupBy("shape", "category")
         .agg(F.count("*").alias("places"), F.sum("confidence").alias("total"), F.count("confidence").alias("rated"))
-        .groupBy("upload_id")
+        .groupBy("shape")
         .agg(
             F.sum("places").alias("places"),
             F.count("category").alias("categories"),
@@ -53,7 +57,8 @@ def user_zone_place_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.try_divide(F.sum("total"), F.sum("rated")).alias("mean_confidence"),
         )
     )
-    return zones.select("upload_id", "layer").join(summaries, "upload_id", "left").fillna(0, ["places", "categories"])
+    summarised = lookup_join(zones.select("upload_id", "layer", "shape"), summaries, "shape", "left")
+    return summarised.drop("shape").fillna(0, ["places", "categories"])
 
 
 def user_division_join(spark: SparkSession, data_dir: str) -> DataFrame:
