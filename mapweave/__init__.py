@@ -4,9 +4,10 @@ from mapweave.box import Box
 from mapweave.functions.geometry import shape
 from mapweave.functions.sql import register_functions
 from mapweave.layers import Layer, adopt_features, crs_of, layer_of, with_crs
-from mapweave.operators.spatial_filter import Area, geometry_values, spatial_filter
+from mapweave.operators.spatial_filter import Area, spatial_filter
 from mapweave.operators.spatial_join import Locator, spatial_join, spatial_self_join, with_points
 from mapweave.operators.summaries import extent_of, stack, union_by, with_bbox
+from mapweave.sources.export import collect_features, geometry_values
 from mapweave.sources.extracts import (
     cluster_by_location,
     publish_release,
@@ -26,6 +27,7 @@ __all__ = [
     "Locator",
     "adopt_features",
     "cluster_by_location",
+    "collect_features",
     "crs_of",
     "extent_of",
     "geometry_values",

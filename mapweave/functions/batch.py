@@ -16,7 +16,8 @@ class BatchFunction:
     """Called with columns or column names; runs its function once per Arrow batch on the executors."""
 
     def __init__(self, return_type: str, function: Callable):
-        self.return_type, self.function = return_type, function
+        self.return_type = return_type
+        self.function = function
         update_wrapper(self, function)
 
     def __call__(self, *columns: Column | str) -> Column:

@@ -63,7 +63,8 @@ def grow(metres: Column | float, box: str = "bbox") -> Column:
     """
     xmin, ymin, xmax, ymax = map(F.col, bounds(box))
     angle = F.lit(metres) / EARTH_RADIUS_M
-    north_south, furthest = F.degrees(angle), F.greatest(F.abs(ymin), F.abs(ymax))
+    north_south = F.degrees(angle)
+    furthest = F.greatest(F.abs(ymin), F.abs(ymax))
     east_west = F.degrees(F.asin(F.sin(angle) / F.cos(F.radians(furthest))))
     west, east = xmin - east_west, xmax + east_west
     wraps = (furthest + north_south >= 90) | (west < -180) | (east > 180)

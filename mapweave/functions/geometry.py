@@ -159,14 +159,16 @@ def length_within(lines: pa.Array, areas: pa.Array) -> pa.Array:
 
     Each edge counts with its planar share, once of its ground length and once of its planar length.
     """
-    (line_shapes, line_rows), (area_shapes, area_rows) = decode_distinct(lines), decode_distinct(areas)
+    line_shapes, line_rows = decode_distinct(lines)
+    area_shapes, area_rows = decode_distinct(areas)
     pair, _, ends = line_shapes.edges_of(line_rows)
     real = planar.has_length(ends)
     pair, ends = pair[real], ends.compress(real, axis=1)
     edge, share, held = planar.stretches(ends, area_shapes, area_rows[pair])
     share = np.bincount(edge[held], share[held], len(pair))
     missing = line_shapes.unreadable[line_rows] | area_shapes.unreadable[area_rows]
-    metres, degrees = share * _edge_metres(ends), share * np.hypot(*(ends[2:] - ends[:2]))
+    metres = share * _edge_metres(ends)
+    degrees = share * np.hypot(*(ends[2:] - ends[:2]))
     return struct_array(metres=_sum_by(pair, metres, missing), degrees=_sum_by(pair, degrees, missing))
 
 

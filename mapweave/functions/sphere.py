@@ -32,7 +32,8 @@ def distance_m(a: str, b: str) -> Column:
 
 def unit_vector(position: str) -> Column:
     """A position column as ``struct<x, y, z>`` on the unit sphere, which has no seam and no poles."""
-    lon, lat = f"radians({position}.lon)", f"radians({position}.lat)"
+    lon = f"radians({position}.lon)"
+    lat = f"radians({position}.lat)"
     return F.expr(f"struct(cos({lat}) * cos({lon}) AS x, cos({lat}) * sin({lon}) AS y, sin({lat}) AS z)")
 
 

@@ -47,9 +47,13 @@ def overlapping_in_slices(group_a, a, group_b, b) -> Iterator[np.ndarray]:
     if not len(group_a) or not len(group_b):
         return
     start, end = _sweep_keys(np.concatenate([group_a, group_b]), np.hstack([a[::2], b[::2]]))
-    (start_a, start_b), (end_a, end_b) = np.split(start, [len(group_a)]), np.split(end, [len(group_a)])
+    start_a, start_b = np.split(start, [len(group_a)])
+    end_a, end_b = np.split(end, [len(group_a)])
     order_a, order_b = np.argsort(start_a), np.argsort(start_b)
-    start_a, end_a, start_b, end_b = start_a[order_a], end_a[order_a], start_b[order_b], end_b[order_b]
+    start_a = start_a[order_a]
+    end_a = end_a[order_a]
+    start_b = start_b[order_b]
+    end_b = end_b[order_b]
     later_b = start_b.searchsorted(start_a, "left"), start_b.searchsorted(end_a, "right")
     later_a = start_a.searchsorted(start_b, "right"), start_a.searchsorted(end_b, "right")
     yield from _confirm(a, order_a, b, order_b, *later_b)

@@ -18,7 +18,10 @@ def side(edge: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     Signs within the rounding error bound (Shewchuk 1997) are recomputed with rational numbers.
     """
     with np.errstate(over="ignore", invalid="ignore"):
-        dx, dy, px, py = edge[2] - edge[0], edge[3] - edge[1], x - edge[0], y - edge[1]
+        dx = edge[2] - edge[0]
+        dy = edge[3] - edge[1]
+        px = x - edge[0]
+        py = y - edge[1]
         left, right = dx * py, dy * px
         sure = np.abs(left - right) > 4e-16 * (np.abs(left) + np.abs(right)) + 1e-300
     sure |= ((dx == 0) | (py == 0)) & ((dy == 0) | (px == 0)) | (x == edge[2]) & (y == edge[3])
@@ -108,7 +111,10 @@ def _meet(a: Shapes, rows_a: np.ndarray, b: Shapes, rows_b: np.ndarray) -> np.nd
 
 def _crossing_share(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How far along a its line crosses the line of b; not finite for parallel edges."""
-    ax, ay, bx, by = a[2] - a[0], a[3] - a[1], b[2] - b[0], b[3] - b[1]
+    ax = a[2] - a[0]
+    ay = a[3] - a[1]
+    bx = b[2] - b[0]
+    by = b[3] - b[1]
     with np.errstate(all="ignore"):
         return ((b[0] - a[0]) * by - (b[1] - a[1]) * bx) / (ax * by - ay * bx)
 
@@ -122,8 +128,10 @@ def stretches(edges: np.ndarray, shapes: Shapes, rows: np.ndarray):
     # Where the other edge's ends fall along this one. A vertex on the edge cuts it at exactly that place.
     own, pick = edges[:, k], np.arange(len(k))
     axis = (np.abs(own[3] - own[1]) > np.abs(own[2] - own[0])).astype(np.int64)
-    origin, length = own[axis, pick], own[axis + 2, pick] - own[axis, pick]
-    tail, head = (others[axis, pick] - origin) / length, (others[axis + 2, pick] - origin) / length
+    origin = own[axis, pick]
+    length = own[axis + 2, pick] - own[axis, pick]
+    tail = (others[axis, pick] - origin) / length
+    head = (others[axis + 2, pick] - origin) / length
     along = (signs[0] == 0) & (signs[1] == 0)
     cut = np.select(signs == 0, [tail, head, 0.0, 1.0], np.nan_to_num(_crossing_share(own, others)))
 
@@ -139,9 +147,13 @@ def stretches(edges: np.ndarray, shapes: Shapes, rows: np.ndarray):
     edge, at, border = map(np.concatenate, zip(*(np.broadcast_arrays(*event) for event in events)))
     at = at.clip(0, 1)
     order = np.lexsort((at, edge))
-    edge, at, on_border = edge[order], at[order], np.cumsum(border[order]) > 0
+    edge = edge[order]
+    at = at[order]
+    on_border = np.cumsum(border[order]) > 0
     opens = np.flatnonzero(np.diff(at) > 0)
-    edge, share, middle = edge[opens], at[opens + 1] - at[opens], (at[opens + 1] + at[opens]) / 2
+    edge = edge[opens]
+    share = at[opens + 1] - at[opens]
+    middle = (at[opens + 1] + at[opens]) / 2
     x, y = edges[:2, edge] + middle * (edges[2:, edge] - edges[:2, edge])
     return edge, share, on_border[opens] | holds(shapes, rows[edge], x, y)
 
@@ -172,7 +184,8 @@ def common_area(*layers: tuple[Shapes, np.ndarray]) -> np.ndarray:
     area = np.zeros(len(width))
     edges_in_slab = np.cumsum(np.bincount(first, minlength=len(wall_x)) - np.bincount(last, minlength=len(wall_x)))
     for part in slices(edges_in_slab):
-        low, high = first.clip(part.start, part.stop), last.clip(part.start, part.stop)
+        low = first.clip(part.start, part.stop)
+        high = last.clip(part.start, part.stop)
         edge, slab = ranges(low, high - low)
         x0, y0, x1, y1 = edges.take(edge, axis=1)
         y = y0 + ((wall_x[slab] + wall_x[slab + 1]) / 2 - x0) / (x1 - x0) * (y1 - y0)
@@ -188,7 +201,8 @@ def _walls(task, edges, span, top):
     i, j = (near[k] for k in overlapping_within(task[near], boxes[:, near]))
     crossing = edges[0, i] + _crossing_share(edges[:, i], edges[:, j]) * (edges[2, i] - edges[0, i])
     real = (crossing > np.maximum(span[0, i], span[0, j])) & (crossing < np.minimum(span[1, i], span[1, j]))
-    wall_task, wall_x = np.concatenate([task, task, task[i[real]]]), np.concatenate([*span, crossing[real]])
+    wall_task = np.concatenate([task, task, task[i[real]]])
+    wall_x = np.concatenate([*span, crossing[real]])
     order = np.lexsort((wall_x, wall_task))
     distinct = run_starts(wall_task[order]) | run_starts(wall_x[order])
     number = np.empty(len(order), dtype=np.int64)

@@ -42,13 +42,15 @@ class Shapes:
     @classmethod
     def simple(cls, kind: int, sizes: np.ndarray, x: np.ndarray, y: np.ndarray) -> "Shapes":
         """One path of the given kind per row."""
-        rows, kinds = np.arange(len(sizes)), np.full(len(sizes), kind)
+        rows = np.arange(len(sizes))
+        kinds = np.full(len(sizes), kind)
         return cls(kinds, rows, rows, rows, kinds, sizes, x, y)
 
     @classmethod
     def rectangles(cls, boxes: np.ndarray) -> "Shapes":
         """One anticlockwise ring per box, starting at its lower left corner."""
-        x, y = boxes[[0, 2, 2, 0, 0]].T.ravel(), boxes[[1, 1, 3, 3, 1]].T.ravel()
+        x = boxes[[0, 2, 2, 0, 0]].T.ravel()
+        y = boxes[[1, 1, 3, 3, 1]].T.ravel()
         return cls.simple(POLYGON, np.full(boxes.shape[1], 5), x, y)
 
     def __len__(self) -> int:
@@ -118,7 +120,8 @@ class Shapes:
 
     def readable(self) -> "Shapes":
         """Blank the rows with a non-finite coordinate, a one-point line, or an open or short ring."""
-        first, last = self.path_start, self.path_start + self.path_size - 1
+        first = self.path_start
+        last = self.path_start + self.path_size - 1
         closed = (self.x[first] == self.x[last]) & (self.y[first] == self.y[last]) & (self.path_size >= 4)
         broken = ~np.logical_and.reduceat(np.isfinite(self.x) & np.isfinite(self.y), first)
         broken |= (self.path_kind == POLYGON) & ~closed
@@ -146,7 +149,8 @@ class Shapes:
             first, is_open = run_starts(owner), ~is_ring[owner]
             out &= np.where(first, is_open, np.roll(out, 1)) & np.where(np.roll(first, -1), is_open, np.roll(out, -1))
             owner, vertex = owner[~out], vertex[~out]
-        sizes, members = np.bincount(owner, minlength=len(path)), self.path_member[path]
+        sizes = np.bincount(owner, minlength=len(path))
+        members = self.path_member[path]
         x, y = self.x[vertex], self.y[vertex]
         cut = Shapes(self.kind[rows], row, members, members, self.path_kind[path], sizes, x, y)
         path = np.flatnonzero(sizes >= np.where(is_ring, 4, 1))

@@ -55,7 +55,8 @@ def _rings_in_loops(shapes: Shapes, ring_a, ring_b, contact) -> np.ndarray:
     _, point = np.unique(np.column_stack([shapes.path_member[ring_a], contact]), axis=0, return_inverse=True)
     ring, point = np.unique([np.concatenate([ring_a, ring_b]), rings + np.tile(point.ravel(), 2)], axis=1)
     group = lowest_connected(rings + len(contact), ring, point)
-    links, nodes = np.bincount(group[ring], minlength=len(group)), np.bincount(group, minlength=len(group))
+    links = np.bincount(group[ring], minlength=len(group))
+    nodes = np.bincount(group, minlength=len(group))
     return ring[(links >= nodes)[group[ring]]]
 
 
@@ -78,7 +79,8 @@ def _nesting_faults(shapes: Shapes, rows: np.ndarray):
     yield "rings cross", path[inner[inside & outside]]
 
     inner, outer = path[inner[inside]], path[outer[inside]]
-    member, shell = shapes.path_member, run_starts(shapes.path_member)
+    member = shapes.path_member
+    shell = run_starts(shapes.path_member)
     own = member[inner] == member[outer]
     yield "hole lies outside its shell", np.setdiff1d(np.flatnonzero(~shell), inner[own & shell[outer]])
     yield "holes are nested", inner[own & ~shell[outer]]

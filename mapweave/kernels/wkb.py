@@ -15,7 +15,9 @@ from mapweave.kernels.arrays import offsets, ranges, run_starts
 from mapweave.kernels.shapes import COLLECTION, LINESTRING, MEMBER_KINDS, POINT, POLYGON, UNREADABLE, Shapes
 
 # Flags that extended WKB sets in the type code.
-_HAS_Z, _HAS_M, _HAS_SRID = 0x80000000, 0x40000000, 0x20000000
+_HAS_Z = 0x80000000
+_HAS_M = 0x40000000
+_HAS_SRID = 0x20000000
 
 
 class Node(NamedTuple):
@@ -54,7 +56,8 @@ def _read_node(value: bytes, at: int) -> tuple[Node, int]:
     for _ in range(count):
         if kind == POLYGON:
             (size,) = struct.unpack_from(order + "I", value, at)
-            part, at = (at + 4, size, stride, little), at + 4 + size * stride
+            part = (at + 4, size, stride, little)
+            at = at + 4 + size * stride
             allowed = size > 0
         else:
             part, at = _read_node(value, at)
@@ -102,7 +105,8 @@ def decode(values: pa.Array) -> Shapes:
 
     row, unit, member, path_kind, offset, size, stride, little = paths
     path, vertex = ranges(0, size)
-    position, doubles = (bounds[row] + offset)[path] + vertex * stride[path], _at_every_byte(data, "<f8")
+    position = (bounds[row] + offset)[path] + vertex * stride[path]
+    doubles = _at_every_byte(data, "<f8")
     x, y = doubles[position], doubles[position + 8]
     if not little.all():
         swapped = little[path] == 0
@@ -116,7 +120,8 @@ def _plain_paths(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     start, words = bounds[:-1], _at_every_byte(data, "<u4")
     kind, count, ring_size = (words[start + at].astype(np.int64) for at in (1, 5, 9))
     forms = [kind == POINT, kind == LINESTRING, (kind == POLYGON) & (count == 1)]
-    header, size = np.select(forms, [5, 9, 13]), np.select(forms, [1, count, ring_size])
+    header = np.select(forms, [5, 9, 13])
+    size = np.select(forms, [1, count, ring_size])
     plain = (data[start] == 1) & (size > 0) & (np.diff(bounds) == header + 16 * size)
     plain &= ~np.isnan(_at_every_byte(data, "<f8")[start + header])
     row = np.flatnonzero(plain)
@@ -133,14 +138,17 @@ def decode_distinct(values: pa.Array) -> tuple[Shapes, np.ndarray]:
 def encode(shapes: Shapes) -> pa.Array:
     """Encode a batch with its members side by side. A row without vertices becomes null."""
     # Before a path's coordinates may come the header of its row, that of its member, a ring count, and its size.
-    first, opens = run_starts(shapes.path_row), run_starts(shapes.path_member)
+    first = run_starts(shapes.path_row)
+    opens = run_starts(shapes.path_member)
     wrapped = first & (shapes.kind[shapes.path_row] > POLYGON)
-    shell, counted = opens & (shapes.path_kind == POLYGON), shapes.path_kind != POINT
+    shell = opens & (shapes.path_kind == POLYGON)
+    counted = shapes.path_kind != POINT
     header = 9 * wrapped + 5 * opens + 4 * shell + 4 * counted
     bounds = offsets(header + 16 * shapes.path_size)
     # The ones that are not overwritten below are the byte order marks.
     data = np.ones(bounds[-1] + 8, np.uint8)
-    words, doubles = _at_every_byte(data, "<u4"), _at_every_byte(data, "<f8")
+    words = _at_every_byte(data, "<u4")
+    doubles = _at_every_byte(data, "<f8")
 
     start, body = bounds[:-1], bounds[:-1] + header
     words[start[wrapped] + 1] = shapes.kind[shapes.path_row[wrapped]]

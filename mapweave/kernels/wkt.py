@@ -26,14 +26,17 @@ SRID_PREFIX = r"^\s*SRID\s*=\s*([-+]?[0-9]+)\s*;"
 _SRID = re.compile(SRID_PREFIX)
 _TAG = re.compile(rf"\s*({'|'.join(KIND_NAMES[1:])})\s*(ZM|Z|M|)\b")
 _EMPTY, _OPEN, _CLOSE, _COMMA = (re.compile(rf"\s*{token}") for token in ("EMPTY", r"\(", r"\)", ","))
-_POSITION, _POSITIONS = re.compile(r"\s*[-+.0-9][-+.0-9E\s]*"), re.compile(r"[-+.0-9E\s,]+")
+_POSITION = re.compile(r"\s*[-+.0-9][-+.0-9E\s]*")
+_POSITIONS = re.compile(r"[-+.0-9E\s,]+")
 
 
 class _Reader:
     """Reads one upper-case value, collecting the packed x, y pairs of its paths."""
 
     def __init__(self, text: str):
-        self.text, self.at, self.paths = text, 0, []
+        self.text = text
+        self.at = 0
+        self.paths = []
 
     def accept(self, token: re.Pattern) -> re.Match | None:
         if found := token.match(self.text, self.at):

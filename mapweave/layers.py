@@ -67,7 +67,7 @@ class Layer:
 
 def named(name: str) -> Column:
     """The top-level column called ``name``, even if the name contains dots."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def quoted(name: str) -> str:

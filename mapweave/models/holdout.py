@@ -1,4 +1,4 @@
-"""A repeatable split of labelled rows, for judging a model on rows it has not seen."""
+"""A repeatable split of labelled rows, for scoring a model on rows it has not seen."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -59,7 +59,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     if _stored_bytes(rows) < _SMALL_BYTES_PER_ROW * limit:
         return {}
     sketch = f"approx_top_k(xxhash64({', '.join(map(quoted, keys))}), {_KEYS_REPORTED}, {_KEYS_TRACKED})"
-    frequent, most = rows.selectExpr(sketch).first()[0], most_shares(spark)
+    frequent = rows.selectExpr(sketch).first()[0]
+    most = most_shares(spark)
     return {key: min(math.ceil(_SHARES_PER_TASK * count / limit), most) for key, count in frequent if count > limit}
 
 
@@ -97,6 +98,6 @@ def _salted(dealt: DataFrame, copied: DataFrame, keys: list[str], hot: dict[int,
 
 
 def _shares_per_key(hot: dict[int, int], types: dict[str, str], keys: list[str]) -> Column:
-    digest = f"xxhash64({', '.join(f'CAST({quoted(key)} AS {types[key]})' for key in keys)})"
+    digest = f"xxhash64({', '.join(f'TRY_CAST({quoted(key)} AS {types[key]})' for key in keys)})"
     entries = ", ".join(f"{key}L, {shares}" for key, shares in hot.items())
     return F.expr(f"coalesce(try_element_at(map({entries}), {digest}), 1)")

@@ -88,16 +88,18 @@ def _crowd_links(crowded: DataFrame, metres: float, side: float) -> list[DataFra
     reach = chord(metres) + CHORD_TOLERANCE
     close = distance_m("a_position", "b_position") <= metres
     ends = [_parts(crowded, end, side, side) for end in "ab"]
-    pairs, links = near_pairs(ends[0], "a_low", ends[1], "b_low", 2 * reach).where("a < b"), []
+    pairs = near_pairs(ends[0], "a_low", ends[1], "b_low", 2 * reach).where("a < b")
+    links = []
     for splits in count():
         in_reach = pairs.where(least_chord(("a_low", "a_high"), ("b_low", "b_high")) <= reach)
         few = (F.col("a_spots") <= _FEW_PAIRS / F.col("b_spots")) | F.lit(splits == _MOST_SPLITS)
-        judged = in_reach.select("a", "b", "a_part", "b_part", close.alias("linked"), few.alias("few"))
-        judged = materialize(judged, "crowd-pairs")
-        linked = judged.where("linked").select("a", "b").distinct()
-        unsettled = judged.join(linked, ["a", "b"], "left_anti")
+        probed = in_reach.select("a", "b", "a_part", "b_part", close.alias("linked"), few.alias("few"))
+        probed = materialize(probed, "crowd-pairs")
+        linked = probed.where("linked").select("a", "b").distinct()
+        unsettled = probed.join(linked, ["a", "b"], "left_anti")
 
-        compared, pairs = unsettled.where("few"), unsettled.where("NOT few")
+        compared = unsettled.where("few")
+        pairs = unsettled.where("NOT few")
         for end in "ab":
             spots = crowded.select("node", cube("vector", side), "position")
             compared = pair_join(compared, spots.toDF(end, f"{end}_part", f"{end}_position"), [end, f"{end}_part"])

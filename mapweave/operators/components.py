@@ -26,7 +26,8 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     if links.count() <= limit:
         return _merge_locally(links.coalesce(1), limit, seed)
     # A node has at most one local group per chunk, however many links it has.
-    first, groups = F.min_by("component", F.xxhash64("component", F.lit(seed))), F.collect_set("component")
+    first = F.min_by("component", F.xxhash64("component", F.lit(seed)))
+    groups = F.collect_set("component")
     nodes = _merge_locally(links, limit, seed).groupBy("node").agg(first.alias("a"), groups.alias("groups"))
     nodes = materialize(nodes, "nodes")
     remaining = nodes.select("a", F.explode("groups").alias("b")).where("a != b").hint("rebalance", "b")
@@ -41,7 +42,8 @@ def label_groups(members: DataFrame, key: str, links: DataFrame) -> DataFrame:
     A group is all members whose nodes are connected. A member whose node is in no link stands alone.
     """
     placed = materialize(lookup_join(members, connected_components(links), "node", "left").drop("node"), "members")
-    linked, alone = placed.where("component IS NOT NULL"), placed.where("component IS NULL")
+    linked = placed.where("component IS NOT NULL")
+    alone = placed.where("component IS NULL")
     groups = linked.groupBy("component").agg(F.min(key).alias("group_id"), F.count("*").alias("group_size"))
     alone = alone.withColumns({"group_id": F.col(key), "group_size": F.lit(1)})
     return lookup_join(linked, groups, "component").unionByName(alone).drop("component")
@@ -66,7 +68,8 @@ def _merge_chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.
 
 def _merge(links: pa.RecordBatch) -> pa.RecordBatch:
     ends = pa.concat_arrays([links["a"], links["b"]]).dictionary_encode()
-    numbers, rank = ends.indices.to_numpy(), np.empty(len(ends.dictionary), dtype=np.int64)
+    numbers = ends.indices.to_numpy()
+    rank = np.empty(len(ends.dictionary), dtype=np.int64)
     rank[numbers] = np.concatenate([links["rank_a"], links["rank_b"]])
     order = np.argsort(rank)
     a, b = np.argsort(order)[numbers].reshape(2, -1)

@@ -155,7 +155,8 @@ def _cells_spanned(level: str) -> str:
 
 
 def _pairs(left_rows: DataFrame, right_rows: DataFrame, side_of: Callable[..., _Side]) -> DataFrame:
-    left_names, right_names = left_rows.columns, _attributes(right_rows)
+    left_names = left_rows.columns
+    right_names = _attributes(right_rows)
     if shared := sorted(set(left_names) & set(right_names)):
         raise ValueError(f"rename the columns that both sides have: {shared}")
     right = side_of("right", right_rows, right_names).measured()
@@ -187,7 +188,8 @@ def _join(left: _Side, right: _Side, lanes: list[_Lane], condition: str) -> Data
     send_small = _lightest(small, lanes, budget)
     send_large = _lightest(large, [lane for lane in lanes if lane not in send_small], budget)
     shuffled = [lane for lane in lanes if lane not in send_small + send_large]
-    few, many = _entries(small, large, lanes), _entries(large, small, lanes).drop("_at")
+    few = _entries(small, large, lanes)
+    many = _entries(large, small, lanes).drop("_at")
 
     def on(chosen: list[_Lane], entries: DataFrame) -> DataFrame:
         return entries.where(F.col("_lane").isin([lane.number for lane in chosen])).drop("_lane")

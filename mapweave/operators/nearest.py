@@ -5,6 +5,10 @@ nodes stay balanced however the points crowd. Queries descend through them, one
 only the nodes that could still beat their k-th best known target.
 """
 
+import math
+from itertools import count, takewhile
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +18,11 @@ from mapweave.operators.balance import across_cores, lookup_join
 from mapweave.settings import broadcast_budget
 from mapweave.storage import materialize
 
-_BITS_PER_LEVEL = 4
+_FAN_OUT = 16
+# An upper bound on what a node, or a target apart from its key, takes in a broadcast.
 _NODE_BYTES = 200
-# monotonically_increasing_id puts the partition number above this many bits of row number.
-_ROW_BITS = 33
+# The ids that monotonically_increasing_id gives to two consecutive partitions start this far apart.
+_IDS_PER_PARTITION = 2**33
 
 
 def nearest_join(queries: DataFrame, key: str, targets: DataFrame, target_key: str, k: int) -> DataFrame:
@@ -25,28 +30,23 @@ def nearest_join(queries: DataFrame, key: str, targets: DataFrame, target_key: s
 
     Both tables need a ``position`` and a unique key. Ties go to the smaller ``target_key``.
     """
-    leaves, slots, key_bytes = _numbered(targets, target_key, k)
-    height = max(slots.bit_length() - 1, 0) // _BITS_PER_LEVEL
-    nodes = materialize(_nodes(leaves, height), "nearest-nodes") if height else None
+    levels = _levels(targets, target_key, k)
     budget = broadcast_budget(queries.sparkSession)
-
-    top_nodes = F.sequence(F.lit(0).cast("long"), F.lit(slots >> _BITS_PER_LEVEL * height))
     frontier = across_cores(queries, key).select(
         key,
         F.col("position").alias("origin"),
         unit_vector("position").alias("from"),
-        F.lit(2.0).alias("bound"),
-        F.explode(top_nodes).alias("link"),
+        F.lit(math.inf).alias("bound"),
+        F.explode(F.lit(list(range(levels[0].size)))).alias("link"),
     )
-    for level in range(height, -1, -1):
-        members = nodes.where(F.col("level") == level) if level else leaves
+    for level in levels:
         # The top nodes are joined by their own number, all others by that of their parent.
-        members = members.withColumn("link", F.shiftright("node", _BITS_PER_LEVEL * (level < height)))
-        if (slots >> _BITS_PER_LEVEL * level) * _NODE_BYTES + key_bytes * (level == 0) <= budget:
+        members = level.nodes.withColumn("link", F.expr("node" if level is levels[0] else f"node DIV {_FAN_OUT}"))
+        if level.size * _NODE_BYTES + level.key_bytes <= budget:
             frontier = frontier.join(F.broadcast(members), "link")
         else:
             frontier = lookup_join(materialize(frontier, "nearest-frontier"), members, "link")
-        if level:
+        if level is not levels[-1]:
             frontier = _promising(frontier, key, k)
 
     found = frontier.select(key, target_key, distance_m("origin", "position").alias("distance_m"))
@@ -54,28 +54,49 @@ def nearest_join(queries: DataFrame, key: str, targets: DataFrame, target_key: s
     return found.select(key, target_key, rank.alias("rank"), "distance_m").where(F.col("rank") <= k)
 
 
-def _numbered(targets: DataFrame, target_key: str, k: int) -> tuple[DataFrame, int, int]:
-    """Targets with a ``node`` number in curve order; also the highest number and the bytes of all keys."""
-    place = F.row_number().over(Window.partitionBy("position").orderBy(target_key))
-    contenders = targets.select(target_key, "position", place.alias("place")).where(F.col("place") <= k)
-    order = [z_order(F.col("position.lon"), F.col("position.lat")), "position"]
-    ordered = contenders.repartitionByRange(*order).sortWithinPartitions(*order)
-    vector, serial = unit_vector("position").alias("vector"), F.monotonically_increasing_id().alias("serial")
-    leaves = materialize(ordered.select(target_key, "position", vector, serial), "nearest-targets")
-    part, row = F.shiftright("serial", _ROW_BITS), F.col("serial").bitwiseAND(2**_ROW_BITS - 1)
-    sizes = leaves.agg(F.max(part), F.max(row), F.sum(F.octet_length(F.col(target_key).cast("string"))))
-    last_part, last_row, key_bytes = (size or 0 for size in sizes.first())
-    return leaves.withColumn("node", part * (last_row + 1) + row), (last_part + 1) * (last_row + 1) - 1, key_bytes
+class _Level(NamedTuple):
+    """Rows whose ``node`` numbers are distinct and below ``size``."""
+
+    nodes: DataFrame
+    size: int
+    key_bytes: int = 0
 
 
-def _nodes(leaves: DataFrame, height: int) -> DataFrame:
-    """Per level and node: the cuboid around its targets, and one of them as a ``witness``."""
+def _levels(targets: DataFrame, target_key: str, k: int) -> list[_Level]:
+    """From the top down to the targets. A node has the cuboid around its targets and one as a ``witness``."""
+    leaves = _leaves(targets, target_key, k)
+    spans = list(takewhile(lambda span: span < leaves.size, (_FAN_OUT**height for height in count(1))))
+    if not spans:
+        return [leaves]
     witness = F.struct(*(F.min_by(f"vector.{axis}", "serial").alias(axis) for axis in AXES))
-    return (
-        leaves.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(height))))
-        .groupBy("level", F.expr(f"shiftright(node, {_BITS_PER_LEVEL} * level) AS node"))
+    bundles = (
+        leaves.nodes.withColumn("span", F.explode(F.lit(spans)))
+        .groupBy("span", F.expr("node DIV span AS node"))
         .agg(*vector_bounds("vector"), witness.alias("witness"))
     )
+    bundles = materialize(bundles, "nearest-nodes")
+    upper = [_Level(bundles.where(F.col("span") == span), math.ceil(leaves.size / span)) for span in reversed(spans)]
+    return [*upper, leaves]
+
+
+def _leaves(targets: DataFrame, target_key: str, k: int) -> _Level:
+    """The first ``k`` targets at each position, numbered along the curve."""
+    place = F.row_number().over(Window.partitionBy("position").orderBy(target_key))
+    order = [z_order(F.col("position.lon"), F.col("position.lat")), "position"]
+    ordered = (
+        targets.select(target_key, "position", place.alias("place"))
+        .where(F.col("place") <= k)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"vector": unit_vector("position"), "serial": F.monotonically_increasing_id()})
+    )
+    leaves = materialize(ordered, "nearest-targets")
+    partition = F.expr(f"serial DIV {_IDS_PER_PARTITION}")
+    row = F.col("serial") - partition * _IDS_PER_PARTITION
+    key_length = F.octet_length(F.col(target_key).cast("string"))
+    last_partition, last_row, key_bytes = leaves.agg(F.max(partition), F.max(row), F.sum(key_length)).fillna(0).first()
+    numbered = leaves.withColumn("node", partition * (last_row + 1) + row)
+    return _Level(numbered, (last_partition + 1) * (last_row + 1), key_bytes)
 
 
 def _promising(candidates: DataFrame, key: str, k: int) -> DataFrame:

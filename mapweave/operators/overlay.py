@@ -1,10 +1,15 @@
-"""Exact planar area of a zone under many overlapping polygons, without ever building their union.
+"""Planar area of a zone under many overlapping polygons, without ever building their union.
 
 A zone starts as one tile. A tile with too much geometry is split, and each polygon is trimmed to the smaller
 tiles it reaches. Tiles that one polygon fills need nothing else, so only the outline of the union is ever
 refined, however deep the polygons pile up.
+
+Tiles are measured exactly. The one exception keeps every task bounded: a tile that is still too heavy when it
+is tiny, as where thousands of outlines run together, is measured at the centres of its sixty-four squares.
 """
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,8 +31,8 @@ from mapweave.settings import TILE_BYTES
 from mapweave.storage import materialize
 
 _TILES_PER_SIDE = 8
-# After this many splits a tile is measured whatever it holds; by then it is metres wide.
-_MOST_SPLITS = 5
+# A tile is tiny once it has been split this often and is at most this many degrees (about 30 metres) wide.
+_TINY_AFTER_SPLITS, _TINY_DEGREES = 4, 0.0003
 
 
 def covered_share(zones: DataFrame, key: str, cover: DataFrame, kind: str) -> DataFrame:
@@ -70,24 +75,29 @@ def _polygons(features: DataFrame) -> DataFrame:
 
 def _covered_areas(parts: DataFrame) -> DataFrame:
     """Per ``task``, the ``area`` held both by its zone part and by any of its other parts."""
-    limit, finished = TILE_BYTES.get(parts.sparkSession), []
-    for splits in range(_MOST_SPLITS + 1):
+    limit = TILE_BYTES.get(parts.sparkSession)
+    finished = []
+    for splits in count():
         parts = materialize(parts, "tile-parts")
-        tiles = parts.groupBy("task", "tile").agg(
-            F.expr("bool_or(is_zone) AND bool_or(NOT is_zone) AS shared"),
-            F.expr("bool_or(fills AND NOT is_zone) AS filled"),
-            F.expr("sum(length(geometry)) AS all_bytes"),
-            F.expr("sum(length(geometry)) FILTER (WHERE is_zone) AS zone_bytes"),
+        tiles = (
+            parts.groupBy("task", "tile")
+            .agg(
+                F.expr("bool_or(is_zone) AND bool_or(NOT is_zone) AS shared"),
+                F.expr("bool_or(fills AND NOT is_zone) AS filled"),
+                F.expr("sum(IF(fills, 0, length(geometry))) AS all_bytes"),
+                F.expr("sum(IF(fills OR NOT is_zone, 0, length(geometry))) AS zone_bytes"),
+            )
+            .where("shared")
+            .selectExpr("task", "tile", "filled", f"IF(filled, zone_bytes, all_bytes) > {limit} AS heavy")
         )
-        heavy = F.expr(f"IF(filled, zone_bytes, all_bytes) > {limit} AND {splits < _MOST_SPLITS}")
-        tiles = tiles.where("shared").select("task", "tile", "filled", heavy.alias("heavy"))
         needed = lookup_join(parts, tiles, ["task", "tile"]).where("is_zone OR fills OR NOT filled")
         finished.append(needed.where("NOT heavy"))
         if tiles.where("heavy").isEmpty():
-            break
-        crowded = across_cores(needed.where("heavy"), "task", "tile", "geometry")
-        parts = crowded.select("task", "is_zone", F.inline(_split("geometry", "tile"))).distinct()
-    return _measured(stack(*finished))
+            return _measured(stack(*finished))
+        heavy = across_cores(needed.where("heavy"), "task", "tile", "geometry")
+        width = F.expr("greatest(tile.xmax - tile.xmin, tile.ymax - tile.ymin)")
+        tiny = (width <= _TINY_DEGREES) & F.lit(splits >= _TINY_AFTER_SPLITS)
+        parts = heavy.select("task", "is_zone", F.inline(_split("geometry", "tile", tiny))).distinct()
 
 
 def _measured(parts: DataFrame) -> DataFrame:
@@ -104,7 +114,7 @@ def _measured(parts: DataFrame) -> DataFrame:
 
 
 @batch_function(f"array<struct<tile: {BOX_TYPE}, fills: boolean, geometry: binary>>")
-def _split(values: pa.Array, tiles: pa.Array) -> pa.Array:
+def _split(values: pa.Array, tiles: pa.Array, tiny: pa.Array) -> pa.Array:
     """Each geometry's piece in every smaller tile that it reaches; the tile itself where it fills that."""
     shapes, tiles = decode(values), box_matrix(tiles)
     lines = np.linspace(tiles[:2], tiles[2:], _TILES_PER_SIDE + 1)
@@ -115,14 +125,17 @@ def _split(values: pa.Array, tiles: pa.Array) -> pa.Array:
     row, windows = row[near], windows[:, near]
 
     parts = list(slices(shapes.vertex_counts[row])) or [slice(0)]
-    pieces = pa.concat_arrays([_pieces(shapes, row[part], windows[:, part]) for part in parts])
+    by_centre = np.asarray(tiny)[row]
+    pieces = pa.concat_arrays([_pieces(shapes, row[part], windows[:, part], by_centre[part]) for part in parts])
     return list_array(row[np.asarray(pieces.is_valid())], len(values), pieces.drop_null())
 
 
-def _pieces(shapes: Shapes, rows: np.ndarray, windows: np.ndarray) -> pa.Array:
+def _pieces(shapes: Shapes, rows: np.ndarray, windows: np.ndarray, by_centre: np.ndarray) -> pa.Array:
     """A window that no outline crosses is either filled or, which gives null, not reached at all."""
-    pieces, squares, each = shapes.trimmed(rows, windows), Shapes.rectangles(windows), np.arange(len(rows))
-    crossed = planar.intersects(squares, each, pieces.outlines(), each)
-    fills = ~crossed & planar.holds(pieces, each, *windows[:2])
+    pieces = shapes.trimmed(rows, windows)
+    squares = Shapes.rectangles(windows)
+    each = np.arange(len(rows))
+    crossed = planar.intersects(squares, each, pieces.outlines(), each) & ~by_centre
+    fills = ~crossed & planar.holds(pieces, each, *(windows[:2] + windows[2:]) / 2)
     content = pc.if_else(fills, encode(squares), encode(pieces))
     return struct_array(~(crossed | fills), tile=box_array(windows), fills=fills, geometry=content)

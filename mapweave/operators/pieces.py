@@ -127,7 +127,8 @@ def _pieces(parents: _Parents) -> Iterator[tuple[np.ndarray, pa.Array]]:
         parent += part.start
         level, source = parents.level[parent], parents.source[parent]
         cell = parents.first_cell[:, parent] + np.stack([number % across[parent], number // across[parent]])
-        low, high = cell * 4.0**level, (cell + 1 + _MARGIN) * 4.0**level
+        low = cell * 4.0**level
+        high = (cell + 1 + _MARGIN) * 4.0**level
         pieces = parents.shapes.trimmed(parents.row[parent], np.vstack([low, high]))
 
         kept, row = pieces.vertex_counts > 0, np.arange(len(pieces))

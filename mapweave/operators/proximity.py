@@ -62,7 +62,8 @@ def distance_join(
     left: DataFrame, left_on: str, right: DataFrame, right_on: str, metres: float, on: Sequence[str] = ()
 ) -> DataFrame:
     """Pairs, equal in ``on``, whose positions are at most ``metres`` apart, with their ``distance_m``."""
-    left, right = left.withColumn("_from", unit_vector(left_on)), right.withColumn("_to", unit_vector(right_on))
+    left = left.withColumn("_from", unit_vector(left_on))
+    right = right.withColumn("_to", unit_vector(right_on))
     pairs = near_pairs(left, "_from", right, "_to", chord(metres), on).drop("_from", "_to")
     return pairs.withColumn("distance_m", distance_m(left_on, right_on)).where(F.col("distance_m") <= metres)
 

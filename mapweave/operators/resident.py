@@ -62,7 +62,8 @@ class ResidentShapes:
         shared, names = self.shared, fields.names
 
         def first_values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            shapes, columns = _decoded(shared.value), [shared.value[name].combine_chunks() for name in names]
+            shapes = _decoded(shared.value)
+            columns = [shared.value[name].combine_chunks() for name in names]
             rows = np.arange(len(shapes), dtype=np.int32)
             ranks = np.stack([np.where(column.is_valid(), rows, _NO_MATCH) for column in columns])
             for batch in batches:

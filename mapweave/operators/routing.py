@@ -90,14 +90,18 @@ def _explore(links: pa.Table, seeds: pa.Table, limit: float) -> pa.Table:
     nodes = pa.concat_arrays([column.combine_chunks() for column in named]).dictionary_encode()
     a, b, frontier = np.split(nodes.indices.to_numpy(), [len(links), 2 * len(links)])
     tails = np.concatenate([a, b])
-    order, degree = np.argsort(tails), np.bincount(tails, minlength=len(nodes.dictionary))
-    heads, steps, first = np.concatenate([b, a])[order], np.tile(links["cost"].to_numpy(), 2)[order], offsets(degree)
+    order = np.argsort(tails)
+    degree = np.bincount(tails, minlength=len(nodes.dictionary))
+    heads = np.concatenate([b, a])[order]
+    steps = np.tile(links["cost"].to_numpy(), 2)[order]
+    first = offsets(degree)
 
     cost = np.full(len(degree), np.inf)
     cost[frontier] = seeds["cost"].to_numpy()
     while len(frontier):
         owner, link = ranges(first[frontier], degree[frontier])
-        offered, head = cost[frontier[owner]] + steps[link], heads[link]
+        offered = cost[frontier[owner]] + steps[link]
+        head = heads[link]
         better = (offered < cost[head]) & (offered <= limit)
         np.minimum.at(cost, head[better], offered[better])
         frontier = np.unique(head[better])

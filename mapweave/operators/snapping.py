@@ -36,7 +36,8 @@ def snap_to_lines(
 
 def _search_boxes(points: DataFrame, key: str, metres: float) -> DataFrame:
     lon, lat = F.col("position.lon"), F.col("position.lat")
-    squeeze, north = F.cos(F.radians(lat)), 1.000001 * metres / METRES_PER_DEGREE
+    squeeze = F.cos(F.radians(lat))
+    north = 1.000001 * metres / METRES_PER_DEGREE
     east = F.least(north / squeeze, F.lit(360.0))
     box = make_box(lon - east, lat - north, lon + east, lat + north)
     return points.select(key, lon, lat, squeeze.alias("squeeze"), box.alias("bbox"))

@@ -73,14 +73,6 @@ def spatial_filter(features: DataFrame, area: AreaLike) -> DataFrame:
     return Area.of(features.sparkSession, area).select(features)
 
 
-def geometry_values(table: DataFrame, max_bytes: int = 64 << 20) -> list[bytes]:
-    """The geometries of a small table as values. The table is measured first, and refused if it is larger."""
-    require_geometry(table)
-    if table.selectExpr(f"sum(length(geometry) + 32L) > {max_bytes}").first()[0]:
-        raise ValueError(f"the geometry exceeds {max_bytes} bytes; pass the table itself as the filter")
-    return _fetch(table)
-
-
 class _Everywhere(Area):
     def select(self, features: DataFrame) -> DataFrame:
         return features
@@ -108,7 +100,8 @@ class _ExactArea(Area):
     """Narrows the scan to the extent of the shapes before any geometry is tested."""
 
     def __init__(self, extent: Box | None, origin: DataFrame | None):
-        self.extent, self.origins = extent, [] if origin is None else [origin]
+        self.extent = extent
+        self.origins = [] if origin is None else [origin]
 
     def select(self, features: DataFrame) -> DataFrame:
         require_geometry(features, *self.origins)
@@ -178,14 +171,11 @@ def _arrow_table(values: list[bytes]) -> pa.Table:
     return pa.table({"geometry": pa.array(values, pa.binary())})
 
 
-def _fetch(table: DataFrame) -> list[bytes]:
-    return table.select("geometry").where("length(geometry) > 0").toArrow()["geometry"].to_pylist()
-
-
 def _table_area(table: DataFrame) -> Area:
     require_geometry(table)
-    if fits_in_tasks(table.select("geometry")):
-        return _FewShapes(table.sparkSession, _fetch(table), table)
+    shapes = table.select("geometry").dropna()
+    if fits_in_tasks(shapes):
+        return _FewShapes(table.sparkSession, shapes.toArrow()["geometry"].to_pylist(), table)
     return _ManyShapes(table)
 
 

@@ -51,8 +51,10 @@ class Locator:
 
     def __init__(self, areas: DataFrame, area_key: str):
         require_geometry(areas)
-        self.areas, self.area_key = areas, area_key
-        self.attributes, self.resident = areas.drop("geometry", "bbox").schema, None
+        self.areas = areas
+        self.area_key = area_key
+        self.attributes = areas.drop("geometry", "bbox").schema
+        self.resident = None
         if fits_in_tasks(areas.drop("bbox")):
             self.resident = ResidentShapes(areas.sparkSession, areas.drop("bbox").toArrow().sort_by(area_key))
 

@@ -7,10 +7,11 @@ from mapweave.box import Box
 from mapweave.functions.geometry import shape
 from mapweave.functions.sphere import MILE_M
 from mapweave.operators.grid import box_pairs
-from mapweave.operators.spatial_filter import NOWHERE, geometry_values, spatial_filter
+from mapweave.operators.spatial_filter import NOWHERE, spatial_filter
 from mapweave.operators.spatial_join import spatial_join
 from mapweave.operators.summaries import extent_of, stack, with_bbox
 from mapweave.plans import inputs
+from mapweave.sources.export import geometry_values
 from mapweave.sources.ingest import ingest_features
 from mapweave.sources.release import read_features
 

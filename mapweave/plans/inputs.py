@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapweave.functions.sphere import is_on_earth
-from mapweave.layers import ALL_TYPES, FOLDER_COLUMNS, Layer, layer_of, with_layer
+from mapweave.layers import ALL_TYPES, FOLDER_COLUMNS, Layer, with_layer
 from mapweave.operators.proximity import with_position
 from mapweave.operators.summaries import stack
 from mapweave.session import concurrently
@@ -43,7 +43,8 @@ def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A row group is read by one task, so a file with only a few would leave most cores idle. Unless it is tiny,
     such a file is dealt out by its key. Filters and projections still reach the scan.
     """
-    rows, cores = table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    rows = table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
     few_groups = row_group_bytes(spark, f"{data_dir}/{name}.parquet", most=cores // 3)
     return rows.repartition(cores, rows.columns[0]) if few_groups and sum(few_groups) > _TINY_BYTES else rows
 
@@ -59,15 +60,16 @@ def stacked(spark: SparkSession, data_dir: str, names: list[str], *columns: str)
 
 
 def layers(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Map tables, each marked as its layer. Where that is one type, the mark stands in for the folder columns."""
-    marked = [with_layer(rows, _LAYERS[name]) for name, rows in zip(names, tables(spark, data_dir, *names))]
-    return [rows if layer_of(rows).is_whole_theme else rows.drop(*FOLDER_COLUMNS) for rows in marked]
+    """Map tables of one type each, with their layer's mark in place of the ``theme`` and ``type`` columns."""
+    opened = zip(names, tables(spark, data_dir, *names))
+    return [with_layer(rows.drop(*FOLDER_COLUMNS), _LAYERS[name]) for name, rows in opened]
 
 
 def release(spark: SparkSession, data_dir: str, *names: str) -> str:
     """Lay map tables out as a new release in the shared scratch space, and return its root."""
     root = scratch_folder(spark, "release")
-    publish_release(layers(spark, data_dir, *names), root)
+    opened = zip(names, tables(spark, data_dir, *names))
+    publish_release(spark, {_LAYERS[name]: rows for name, rows in opened}, root)
     return root
 
 

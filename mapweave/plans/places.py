@@ -86,7 +86,8 @@ def frequent_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_catchment_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The other places and the theatres within ten miles of every airport, and how near the nearest theatre is."""
     places = _places(spark, data_dir).selectExpr("id AS airport_id", "categories.primary AS category", "geometry")
-    airports, is_theatre = with_position(places.where("category = 'airport'")), F.col("category") == "theatre"
+    airports = with_position(places.where("category = 'airport'"))
+    is_theatre = F.col("category") == "theatre"
     counts = count_within(airports, "airport_id", with_position(places), 10 * MILE_M, is_theatre)
     return counts.selectExpr(
         "airport_id", "points - 1 AS places", "marked AS theatres", "nearest_marked_m AS nearest_theatre_m"

@@ -21,7 +21,8 @@ from mapweave.streaming.tables import StreamedResult
 
 def stream_box_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """An extract of the north-eastern buildings, kept current as release files arrive."""
-    inbox, root = scratch_folder(spark, "inbox"), scratch_folder(spark, "extract")
+    inbox = scratch_folder(spark, "inbox")
+    root = scratch_folder(spark, "extract")
     backfill(
         inputs.table(spark, data_dir, "map_building"),
         F.hash("id"),

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python line behind every column costs a dozen calls into the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -26,6 +28,10 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit one independent Spark action per item at once, so that small ones share the cluster."""
+    items = list(items)
+    if len(items) == 1:
+        return [action(items[0])]
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        # Each job gets its own copy of the caller's job group and other local properties.
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]

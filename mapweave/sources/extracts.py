@@ -1,6 +1,6 @@
 """Writes feature tables in the layout of a release, so that the copy opens like the original."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,8 @@ def write_extract(
     """
     require_table(features)
     spark, root = features.sparkSession, str(root)
-    writer_options, rows = checked_options(options), with_folder_columns(features)
+    writer_options = checked_options(options)
+    rows = with_folder_columns(features)
     if not overwrite:
         require_empty(spark, root)
     layer = layer_of(features)
@@ -58,23 +59,24 @@ def snapshot(
     return write_extract(features, root, overwrite=overwrite, options=options)
 
 
-def publish_release(tables: Iterable[DataFrame], root: str, *, options: WriteOptions = None) -> None:
-    """Lay feature tables of different types out as one new release, each with its own columns."""
-    tables, writer_options = list(tables), checked_options(options)
-    spark, root = tables[0].sparkSession, str(root)
+def publish_release(
+    spark: SparkSession, layers: Mapping[Layer, DataFrame], root: str, *, options: WriteOptions = None
+) -> None:
+    """Lay tables out as one new release, each with its own columns. A whole theme needs a ``type`` column."""
+    root, writer_options = str(root), checked_options(options)
     require_empty(spark, root)
 
-    def publish(table: DataFrame) -> None:
-        rows, layer = with_folder_columns(table), layer_of(table)
-        if _is_one_layer(table):
-            write_folder(rows, layer.folder(root), writer_options)
-        else:
+    def publish(layer: Layer) -> None:
+        if layer.is_whole_theme:
+            rows = with_folder_columns(layers[layer].withColumn("theme", F.lit(layer.theme)))
             _write_partitions(rows, root, FOLDER_COLUMNS, writer_options)
-        if layer and not storage.glob(spark, layer.folder(root)):
+        else:
+            write_folder(layers[layer], layer.folder(root), writer_options)
+        if not storage.glob(spark, layer.folder(root)):
             for empty in layer.types():
-                write_folder(rows.limit(0), empty.folder(root))
+                write_folder(layers[layer].limit(0), empty.folder(root))
 
-    concurrently(spark, publish, tables)
+    concurrently(spark, publish, layers)
 
 
 def write_extracts_by(
@@ -86,7 +88,8 @@ def write_extracts_by(
     are replaced, and those that get no rows are left empty.
     """
     spark, root = features.sparkSession, str(root)
-    writer_options, rows = checked_options(options), with_folder_columns(features)
+    writer_options = checked_options(options)
+    rows = with_folder_columns(features)
     if not overwrite:
         require_empty(spark, root)
     # Rebalancing gathers small extracts into one file each and splits a large one over several tasks.
@@ -159,7 +162,8 @@ class _Folders(NamedTuple):
 
 def _replace_folders(rows: DataFrame, root: str, columns: Sequence[str], options: dict[str, object]) -> _Folders:
     """Write, and tell which folders got new rows. File names are unique per job, so no rescan is needed."""
-    spark, pattern = rows.sparkSession, "/".join([root, *(f"{column}=*" for column in columns)])
+    spark = rows.sparkSession
+    pattern = "/".join([root, *(f"{column}=*" for column in columns)])
     before = {folder: storage.first_entry(spark, folder) for folder in storage.glob(spark, pattern)}
     _write_partitions(rows, root, columns, options)
     untouched = {folder for folder, entry in before.items() if storage.first_entry(spark, folder) == entry}

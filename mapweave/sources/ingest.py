@@ -30,7 +30,8 @@ def inspect_shapes(uploads: DataFrame, column: str = "geometry") -> DataFrame:
     """
     value = named(column)
     if dict(uploads.dtypes).get(column) == "string":
-        described, missing = geometry.describe_wkt(value), value.isNull() | ~value.rlike(r"(?U)\S")
+        described = geometry.describe_wkt(value)
+        missing = value.isNull() | ~value.rlike(r"(?U)\S")
         wrong_srid = stated_srid(value) != LON_LAT_SRID
     elif dict(uploads.dtypes).get(column) == "binary":
         described, missing = geometry.describe(value), value.isNull()

@@ -15,11 +15,14 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, folder: str, publish: Callable[[DataFrame], object]):
-        self.spark, self.folder, self.publish = spark, folder, publish
+        self.spark = spark
+        self.folder = folder
+        self.publish = publish
 
     def recover(self) -> None:
         """Finish an update that stopped while it was being published. Call this before reading the table."""
-        staged, published = f"{self.folder}/_STAGED", f"{self.folder}/_PUBLISHED"
+        staged = f"{self.folder}/_STAGED"
+        published = f"{self.folder}/_PUBLISHED"
         if storage.exists(self.spark, staged) and not storage.exists(self.spark, published):
             self.publish(self.spark.read.parquet(self.folder))
             storage.touch(self.spark, published)

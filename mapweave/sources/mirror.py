@@ -31,8 +31,10 @@ class Mirror:
         overwrite: bool = False,
         options: WriteOptions = None,
     ):
-        self.spark, self.root = spark, str(root)
-        self.area, self.options = Area.of(spark, area), checked_options(options)
+        self.spark = spark
+        self.root = str(root)
+        self.area = Area.of(spark, area)
+        self.options = checked_options(options)
         self.marker = "_MIRROR-" + hashlib.sha256(f"{source} {self.area.fingerprint()}".encode()).hexdigest()
         if not overwrite and not storage.exists(spark, f"{self.root}/{self.marker}"):
             require_empty(spark, self.root)
@@ -88,7 +90,8 @@ def mirror_release(
     Calling this again after an interruption copies only the layers that were not finished.
     """
     layers = open_layers(spark, source, types)
-    source, root = storage.qualified(spark, str(source)), storage.qualified(spark, str(root))
+    source = storage.qualified(spark, str(source))
+    root = storage.qualified(spark, str(root))
     if source == root:
         raise ValueError("a release cannot be mirrored onto itself")
     Mirror(spark, root, source, area, overwrite=overwrite, options=options).copy(layers)

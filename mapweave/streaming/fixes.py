@@ -52,8 +52,10 @@ class HourlyActivity(StreamedResult):
 
     def __init__(self, folder: str, areas: DataFrame, area_key: str):
         super().__init__(folder)
-        spark, area = areas.sparkSession, _column_ddl(areas, area_key)
-        self.locator, self.area_key = Locator(shapes_by(areas, area_key), area_key), area_key
+        spark = areas.sparkSession
+        area = _column_ddl(areas, area_key)
+        self.locator = Locator(shapes_by(areas, area_key), area_key)
+        self.area_key = area_key
         self.ledger = _Ledger(spark, f"{folder}/fixes", area)
         schema = f"{area}, hour_start timestamp, fixes bigint, devices bigint, day int"
         self.counts = PartitionedTable(spark, f"{folder}/counts", schema, "day")
@@ -76,8 +78,10 @@ class ZoneTransitions(StreamedResult):
 
     def __init__(self, folder: str, zones: DataFrame, zone_key: str):
         super().__init__(folder)
-        spark, zone = zones.sparkSession, _column_ddl(zones, zone_key)
-        self.zones, self.zone_key = shapes_by(zones, zone_key), zone_key
+        spark = zones.sparkSession
+        zone = _column_ddl(zones, zone_key)
+        self.zones = shapes_by(zones, zone_key)
+        self.zone_key = zone_key
         # A fix has one row with a null zone, and one more for each zone that holds it.
         self.ledger = _Ledger(spark, f"{folder}/fixes", zone)
         self.day_ends = PartitionedTable(spark, f"{folder}/day_ends", self.ledger.schema, "day")

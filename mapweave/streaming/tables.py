@@ -15,7 +15,10 @@ class PartitionedTable:
     """A table whose partitions are replaced whole, so that writing the same rows again changes nothing."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, *partition_by: str):
-        self.spark, self.folder, self.schema, self.partition_by = spark, folder, schema, partition_by
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+        self.partition_by = partition_by
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those with the given values of the first partition column. Only those are listed."""

@@ -60,7 +60,8 @@ def mixed_shapes(seed, count):
 
     def single():
         x, y = (draw.choice([draw.gauss(0, 0.02), draw.gauss(0, 1), draw.randint(-4, 4) / 4]) for _ in "xy")
-        radius, corners = 10 ** draw.uniform(-3, 0.5), draw.choice([3, 5, 9, 300])
+        radius = 10 ** draw.uniform(-3, 0.5)
+        corners = draw.choice([3, 5, 9, 300])
         step = draw.choice([1 / 16, 1 / 4, 1])
         return draw.choice(
             [

@@ -305,7 +305,8 @@ def geocode_place_addresses(t, jts):
 
 def nearest_road_to_addresses(t, jts):
     edges = [(road.id, edge) for road in _where(t.map_segment, subtype="road") for edge in plain.edges(road.geometry)]
-    ends, located = np.array([edge for _, edge in edges]).reshape(-1, 2, 2), _positions(t.map_address)
+    ends = np.array([edge for _, edge in edges]).reshape(-1, 2, 2)
+    located = _positions(t.map_address)
     for key in {row.id for row in t.map_address}:
         metres = np.empty(0)
         if key in located:
@@ -344,7 +345,8 @@ def county_building_stock(t, jts):
     stock = _grouped((min(homes[row.id], default=None), row) for row in located)
     residents = {row.id: row.population for row in t.map_division if (row.population or 0) > 0}
     for county in _land(t, "county"):
-        own, people = stock[county.id], residents.get(county.division_id)
+        own = stock[county.id]
+        people = residents.get(county.division_id)
         footprint = float(sum(plain.area(row.geometry) for row in own))
         yield county.id, len(own), footprint, _mean(row.height for row in own), people and 1000 * len(own) / people
 
@@ -383,7 +385,8 @@ def road_network_components(t, jts):
 
 
 def hospital_road_reach(t, jts):
-    hospitals, links = _spots(_positions(_where(t.map_place, category="hospital"))), []
+    hospitals = _spots(_positions(_where(t.map_place, category="hospital")))
+    links = []
     starts = [key for key, at in _positions(t.map_connector).items() if (plain.distance(at, hospitals) <= 100).any()]
     for road in _where(t.map_segment, subtype="road"):
         if plain.extent(road.geometry):

@@ -42,7 +42,8 @@ def cheapest_routes(links, starts, limit):
 
 def density_clusters(positions, metres, min_points):
     """Rows (key, role, cluster) for a mapping from key to position."""
-    keys, spots = list(positions), np.array(list(positions.values()))
+    keys = list(positions)
+    spots = np.array(list(positions.values()))
     near = {key: [keys[at] for at in np.flatnonzero(plain.distance(positions[key], spots) <= metres)] for key in keys}
     core = {key for key in keys if len(near[key]) >= min_points}
     cluster = groups(core, [(a, b) for a in core for b in near[a] if b in core])

@@ -1,4 +1,4 @@
-"""Runs a job and judges its result by its SQL statement, its brute-force version or its properties."""
+"""Runs a job and compares its result with its SQL statement, its brute-force version or its properties."""
 
 import sys
 from pathlib import Path

@@ -100,7 +100,8 @@ def approx_address_coverage(rows, t, jts):
 
 
 def frequent_place_names(rows, t, jts):
-    counts, reported = Counter(place.name for place in t.map_place if place.name is not None), dict(rows)
+    counts = Counter(place.name for place in t.map_place if place.name is not None)
+    reported = dict(rows)
     slack = 0.001 * counts.total()
     assert len(reported) == len(rows)
     assert all(name in reported for name, count in counts.items() if count >= 2 * slack)
@@ -117,7 +118,7 @@ def map_sample_by_cell(rows, t, jts):
 
 
 def _split(rows, labelled, enough):
-    """The labels in training and the (label, prediction) pairs held out; ``None`` with too few to judge by."""
+    """The labels in training and the (label, prediction) pairs held out; ``None`` with too few to tell."""
     assert all((role != "unlabelled") == labelled(label) for _, label, role, _ in rows)
     train = [label for _, label, role, _ in rows if role == "train"]
     test = [(label, prediction) for _, label, role, prediction in rows if role == "test"]
@@ -159,7 +160,8 @@ def assert_compact_territories(rows, positions, hub_count):
     hubs = sorted({row[1:] for row in rows})
     assert sorted(row[0] for row in rows) == sorted(positions)
     assert [hub[0] for hub in hubs] == list(range(1, hub_count + 1))
-    points, own = vectors([positions[row[0]] for row in rows]), np.array([row[1] - 1 for row in rows], dtype=int)
+    points = vectors([positions[row[0]] for row in rows])
+    own = np.array([row[1] - 1 for row in rows], dtype=int)
     costs = ((points[:, None] - vectors([hub[1:] for hub in hubs])) ** 2).sum(axis=2)
     paid = costs[np.arange(len(own)), own]
     assert (paid[:, None] <= costs + 1e-9).all()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from mapweave import adopt_features, cli, publish_release
+from mapweave import Layer, cli, publish_release
 from tests.support import build
 
 
@@ -24,8 +24,9 @@ def test_jobs_are_listed_and_run(spark, run, data_folder, tmp_path):
 
 
 def test_extract(spark, run, tmp_path):
-    points, source = build.features(spark, ["POINT (-1 0)", "POINT (5 5)"]), tmp_path / "release"
-    publish_release([adopt_features(points, "place"), adopt_features(points, "water")], source)
+    points = build.features(spark, ["POINT (-1 0)", "POINT (5 5)"])
+    source = tmp_path / "release"
+    publish_release(spark, {Layer.of("place"): points, Layer.of("water"): points}, source)
     boxed = run("extract", source, tmp_path / "boxed", "--box", -2, -1, 0, 1, "--type", "place")
     shaped = run("extract", source, tmp_path / "shaped", "--shape", "POINT (5 5)", "--shape", "POINT (-1 0)")
     assert boxed == ["places/place: 1 features"]

@@ -37,7 +37,8 @@ def binary(values):
 @given(st.lists(st.tuples(geometries, flavours), max_size=5))
 def test_every_wkb_flavour_reads_back_exactly(batch):
     values = binary([plain.write(shape, *flavour) for shape, flavour in batch])
-    canonical, shapes = [plain.write(shape) for shape, _ in batch], wkb.decode(values)
+    canonical = [plain.write(shape) for shape, _ in batch]
+    shapes = wkb.decode(values)
     assert wkb.rewrite(values, shapes).to_pylist() == canonical
     assert [wkt.to_wkb(text) for text in wkt.from_wkb(values).to_pylist()] == canonical
     flattened = [plain.members(plain.read(value)) for value in wkb.encode(shapes).to_pylist()]
@@ -54,7 +55,8 @@ def test_cut_off_or_overlong_wkb_is_unreadable(shape, flavour):
 @quickly
 @given(geometries, st.integers(0, 60), st.integers(0, 255))
 def test_a_damaged_value_does_not_disturb_its_neighbours(shape, place, byte):
-    damaged, sound = bytearray(plain.write(shape)), plain.wkb("POINT (1 2)")
+    damaged = bytearray(plain.write(shape))
+    sound = plain.wkb("POINT (1 2)")
     damaged[place % len(damaged)] = byte
     assert wkb.decode(binary([sound, bytes(damaged), sound])).extent[:, ::2].T.tolist() == [[1, 2, 1, 2]] * 2
 

@@ -24,7 +24,9 @@ def relabelled(table, rows, column, value):
 
 
 def test_height_model(spark):
-    draw, square, rows = random.Random(1), build.rectangle(0, 0, 1e-4, 1e-4), []
+    draw = random.Random(1)
+    square = build.rectangle(0, 0, 1e-4, 1e-4)
+    rows = []
     for key in range(1500):
         uses = [("shed", 1), ("house", draw.randint(2, 3)), ("office", draw.randint(9, 11)), (None, 5)]
         use, floors = draw.choice(uses)
@@ -52,7 +54,8 @@ def test_height_model_without_any_input(spark):
 
 
 def test_category_model(spark):
-    draw, words = random.Random(2), {"cafe": "Café", "bank": "Банк", "gym": "ジム", "park": "Green", None: "Green"}
+    draw = random.Random(2)
+    words = {"cafe": "Café", "bank": "Банк", "gym": "ジム", "park": "Green", None: "Green"}
     categories = [draw.choice(list(words)) for _ in range(1000)]
     spellings = [[f"n{n} {words[c]}", f" N{n}\t{words[c].upper()} "] for n, c in enumerate(categories)]
     names = [draw.choice(spelled * 5 + ["", None]) for spelled in spellings]

@@ -27,6 +27,14 @@ def test_deeply_piled_cover_counts_once(spark, jts, any_limits):
     assert_same_rows(covered_share(build.features(spark, zones, "area"), "area", kinds, "kind"), wanted)
 
 
+def test_outlines_that_run_together_are_measured_closely(spark, low_limits):
+    cover = [f"POLYGON ((0 0, 1 0, {0.5 + step / 1e9} 1, 0 0))" for step in range(40)]
+    outline = "MULTIPOLYGON (((0 0, 0.002 0, 0 0.002, 0 0)), ((-1 0, -1 1, -0.999 1, -1 0)))"
+    zones = build.features(spark, [outline], "area")
+    shares = covered_share(zones, "area", build.features(spark, cover).withColumn("kind", F.lit("forest")), "kind")
+    assert_same_rows(shares, [(0, "forest", (2e-6 * 2 / 3) / (2e-6 + 0.0005))], tolerance=0.005)
+
+
 def test_touching_gives_zero_and_only_polygons_count(spark):
     flat = ["POLYGON ((0 0, 5 5, 9 9, 0 0))", "POLYGON ((0 1, 5 1, 9 1, 0 1))"]
     zones = [build.SQUARE_WITH_HOLE, *flat, *build.UNUSABLE]

@@ -69,7 +69,8 @@ def test_against_a_square_with_a_hole(text, meets):
 
 
 def test_intersects_agrees_with_rational_arithmetic(any_slice_size):
-    a, b = lattice_shapes(1, 3000) + build.UNUSABLE, lattice_shapes(2, 300) * 10 + lattice_shapes(3, 5)
+    a = lattice_shapes(1, 3000) + build.UNUSABLE
+    b = lattice_shapes(2, 300) * 10 + lattice_shapes(3, 5)
     assert call(geometry.intersects, a, b) == list(map(plain.intersects, a, b))
 
 
@@ -125,8 +126,10 @@ def test_length_within_agrees_with_jts(jts):
 
 
 def test_a_trimmed_shape_holds_the_same_points_inside_its_window():
-    shapes, draw = wkb.decode(pa.array(lattice_shapes(9, 2000, size=12))), np.random.default_rng(0)
-    rows, corner = np.arange(len(shapes)), draw.integers(0, 10, (2, len(shapes))).astype(float)
+    shapes = wkb.decode(pa.array(lattice_shapes(9, 2000, size=12)))
+    draw = np.random.default_rng(0)
+    rows = np.arange(len(shapes))
+    corner = draw.integers(0, 10, (2, len(shapes))).astype(float)
     pieces = wkb.decode(wkb.encode(shapes.trimmed(rows, np.vstack([corner, corner + 3]))))
     assert len(pieces.x) < len(shapes.x)
     for _ in range(20):

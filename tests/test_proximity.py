@@ -17,7 +17,8 @@ METRE = 1 / 111195
 
 
 def test_distance_join(spark, any_limits):
-    left, right = build.scattered(1, 300, 300), build.scattered(2, 200, 300)
+    left = build.scattered(1, 300, 300)
+    right = build.scattered(2, 200, 300)
     others = build.positions(spark, right).toDF("other", "there")
     pairs = distance_join(build.positions(spark, left), "position", others, "there", 100)
     apart = [(a, b, metres) for a, at in enumerate(left) for b, metres in enumerate(plain.distance(at, right))]
@@ -25,7 +26,8 @@ def test_distance_join(spark, any_limits):
 
 
 def test_count_within(spark, any_limits):
-    centres, points = build.scattered(3, 40, 9000) + [(20.0, 20.0)], build.scattered(4, 6000, 9000)
+    centres = build.scattered(3, 40, 9000) + [(20.0, 20.0)]
+    points = build.scattered(4, 6000, 9000)
     counts = count_within(build.positions(spark, centres), "id", build.positions(spark, points), 8000, F.col("id") < 60)
     wanted = []
     for key, centre in enumerate(centres[:-1]):

@@ -1,5 +1,7 @@
 """Opening releases, and taking in a user's geometry."""
 
+import json
+
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
@@ -9,6 +11,7 @@ from mapweave import (
     Box,
     Layer,
     adopt_features,
+    collect_features,
     crs_of,
     ingest_features,
     ingest_geometries,
@@ -28,14 +31,15 @@ AROUND_ORIGIN = Box(xmin=-1, ymin=-1, xmax=1, ymax=1)
 
 @pytest.fixture(scope="module")
 def release(spark, tmp_path_factory):
-    root, points = tmp_path_factory.mktemp("a release"), build.features(spark, POINTS)
-    tables = [
-        adopt_features(points.withColumn("height", F.lit(3.0)), "building"),
-        adopt_features(points.withColumn("roof", F.lit("flat")), "building_part"),
-        adopt_features(points.limit(0), "place"),
-        adopt_features(points, "2024", "census"),
-    ]
-    publish_release(tables, root)
+    root = tmp_path_factory.mktemp("a release")
+    points = build.features(spark, POINTS)
+    layers = {
+        Layer.of("building"): points.withColumn("height", F.lit(3.0)),
+        Layer.of("building_part"): points.withColumn("roof", F.lit("flat")),
+        Layer.of("*", "places"): points.withColumn("type", F.lit("place")).limit(0),
+        Layer.of("*", "census"): points.withColumn("type", F.lit("2024")),
+    }
+    publish_release(spark, layers, root)
     return root
 
 
@@ -102,6 +106,21 @@ def test_labelling_changes_no_bytes(spark, release):
     assert with_crs(buildings, 3857) is buildings
 
 
+def test_collected_geometry_is_marked_with_its_coordinate_system(spark, release):
+    def crs(table, column="geometry"):
+        assert table.field(column).metadata[b"ARROW:extension:name"] == b"geoarrow.wkb"
+        return json.loads(table.field(column).metadata[b"ARROW:extension:metadata"])["crs"]
+
+    buildings = read_features(spark, release, "building")
+    renamed = buildings.withColumnRenamed("geometry", "outline")
+    assert rows_of(collect_features(buildings)) == rows_of(collect_features(renamed)) == rows_of(buildings)
+    assert crs(collect_features(buildings)) == "EPSG:4326"
+    assert crs(collect_features(with_crs(buildings, 4269))) == "EPSG:4269"
+    assert crs(collect_features(renamed, column="outline", crs=3857), "outline") == "EPSG:3857"
+    with pytest.raises(ValueError, match="exceeds"):
+        collect_features(buildings, max_bytes=100)
+
+
 def test_ingest_accounts_for_every_upload(spark):
     # Made-up uploads, most of them faulty on purpose.
     statuses = {

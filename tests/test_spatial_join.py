@@ -67,7 +67,8 @@ def test_a_long_outline_reaches_each_point_as_a_small_piece(spark):
     coast = [(step / 2000, draw.uniform(0, 0.002)) for step in range(20_000)]
     land = plain.write(("POLYGON", [coast + [(10, 5), (0, 5), coast[0]]]))
     points = [f"POINT ({draw.uniform(0, 10)} {y})" for y in [0.001] * 20 + [0.0019] * 80 + [2] * 100]
-    left, right = build.features(spark, points), build.features(spark, [land], "other")
+    left = build.features(spark, points)
+    right = build.features(spark, [land], "other")
     assert shape_pairs(left, right).agg(F.max(F.length("right_shape"))).first()[0] < len(land) / 100
     wanted = [(point.id,) for point in plain.within(build.numbered(points), build.numbered([land]))]
     assert_same_rows(spatial_join(left, right).select("id"), wanted)

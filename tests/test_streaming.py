@@ -38,7 +38,8 @@ def stop(rows):
 
 
 def test_an_extract_ignores_the_files_of_an_unfinished_batch(spark, tmp_path):
-    rows, root = build.features(spark, [f"POINT ({n} 0)" for n in range(6)] + [None]), f"{tmp_path}/extract"
+    rows = build.features(spark, [f"POINT ({n} 0)" for n in range(6)] + [None])
+    root = f"{tmp_path}/extract"
     for half in (0, 1):
         rows.where(f"id % 2 = {half}").write.mode("append").parquet(f"{tmp_path}/inbox")
         stream = read_arrivals(spark, f"{tmp_path}/inbox", rows.schema.toDDL(), files_per_batch=2)
