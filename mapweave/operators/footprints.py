@@ -44,7 +44,8 @@ def near_duplicates(features: DataFrame, key: str, least_overlap: float) -> Data
         self_shape_pairs(shapes.withColumn("box", F.col("bbox")), key)
         .where(most_shared * 1.000001 >= total * least_overlap / (1 + least_overlap))
         .withColumn("shared", once(geometry.common_area("left_shape", "right_shape")))
-        .withColumn("overlap", F.least(F.col("shared") / (total - F.col("shared")), F.lit(1.0)))
+        # Twelve decimals drop the floating-point noise, so that equal shapes give exactly 1.
+        .withColumn("overlap", F.round(F.col("shared") / (total - F.col("shared")), 12))
         .where(F.col("overlap") >= least_overlap)
         .select(F.least(*keys).alias("a"), F.greatest(*keys).alias("b"), "overlap")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mapweave.functions import geometry
 from mapweave.functions.boxes import make_box
+from mapweave.operators.balance import across_cores
 from mapweave.operators.grid import box_pairs
 from mapweave.storage import materialize
 
@@ -20,7 +21,8 @@ def snap_to_lines(
     longitudes do not wrap. Among lines within ``tie_m`` of the least distance, the smallest key wins.
     """
     reach = metres + tie_m
-    candidates = _with_distance(box_pairs(_search_boxes(points, key, reach), _boxed_edges(lines, line_key)))
+    boxes = _search_boxes(across_cores(points, key), key, reach)
+    candidates = _with_distance(box_pairs(boxes, _boxed_edges(lines, line_key)))
     # All ties lie in the two lowest distance bands. Spark applies this rank limit before it shuffles.
     band = F.dense_rank().over(Window.partitionBy(key).orderBy(F.floor(F.col("distance_m") / (2 * tie_m))))
     return (

@@ -116,7 +116,8 @@ ENCODE_DAILY_TRACKS_SQL = """
     WITH fixes AS (
         SELECT DISTINCT *, make_timestamp(epoch_us(observed_at))::DATE AS day
         FROM user_fix
-        WHERE device_id IS NOT NULL AND observed_at IS NOT NULL AND abs(lon) <= 180 AND abs(lat) <= 90
+        WHERE device_id IS NOT NULL AND observed_at IS NOT NULL
+          AND isfinite(lon + lat) AND abs(lon) <= 180 AND abs(lat) <= 90
     ), steps AS (
         SELECT *, lag(lon) OVER track AS lon0, lag(lat) OVER track AS lat0
         FROM fixes

@@ -36,7 +36,9 @@ class Mirror:
         self.area = Area.of(spark, area)
         self.options = checked_options(options)
         self.marker = "_MIRROR-" + hashlib.sha256(f"{source} {self.area.fingerprint()}".encode()).hexdigest()
-        if not overwrite and not storage.exists(spark, f"{self.root}/{self.marker}"):
+        markers = storage.glob(spark, f"{self.root}/_MIRROR-*")
+        is_own_folder = len(markers) == 1 and markers[0].endswith(self.marker)
+        if not overwrite and not is_own_folder:
             require_empty(spark, self.root)
         storage.touch(spark, f"{self.root}/{self.marker}")
 

@@ -59,3 +59,9 @@ def assert_same_rows(actual, expected, tolerance=1e-7):
 def plan_of(frame):
     """The physical plan as text, with pushed filters and read schemas in full."""
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def rows_scanned(frame):
+    """How many rows the Parquet reader handed on when ``frame`` was collected."""
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

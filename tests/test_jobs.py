@@ -1,40 +1,15 @@
 """Every job against its SQL statement, its brute-force version or the properties it promises."""
 
-import random
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from tests.support.jobs import JOBS, check_job
-
-NEVER_NULL = {"id", "theme", "type", "version", "upload_id", "fix_id", "received_at"}
+from tests.support.world import World
 
 
 @pytest.fixture(scope="module")
-def riddled_folder(data_folder, tmp_path_factory):
-    """The smallest tables with nulls put, for this test, into columns, fields and list elements at random."""
-    folder = tmp_path_factory.mktemp("riddled")
-
-    def riddled(value, draw):
-        if draw.random() < 0.04:
-            return None
-        if isinstance(value, dict):
-            return {name: riddled(field, draw) for name, field in value.items()}
-        if isinstance(value, list) and not any(isinstance(item, tuple) for item in value):
-            return [riddled(item, draw) for item in value]
-        return value
-
-    def riddled_row(row):
-        # Seeded by the whole row, so that copies stay copies.
-        draw = random.Random(repr(row))
-        return {name: value if name in NEVER_NULL else riddled(value, draw) for name, value in row.items()}
-
-    for path in data_folder.with_name("sf0.001").iterdir():
-        if path.name.startswith(("map_", "user_")):
-            table = pq.read_table(path)
-            rows = [riddled_row(row) for row in table.to_pylist()]
-            pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / path.name)
+def awkward_folder(data_folder, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    World(seed=1).write(folder, schemas_from=data_folder)
     return folder
 
 
@@ -44,5 +19,5 @@ def test_job(spark, jts, data_folder, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_with_nulls_everywhere(spark, jts, riddled_folder, name):
-    check_job(name, spark, riddled_folder, jts)
+def test_job_on_awkward_rows(spark, jts, awkward_folder, name):
+    check_job(name, spark, awkward_folder, jts)
