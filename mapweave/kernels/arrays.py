@@ -37,12 +37,14 @@ def touching(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a[0] <= b[2]) & (b[0] <= a[2]) & (a[1] <= b[3]) & (b[1] <= a[3])
 
 
-def overlapping(group_a, a, group_b, b) -> np.ndarray:
+def overlapping(group_a: np.ndarray, a: np.ndarray, group_b: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Positions ``(i, j)`` of the boxes of ``a`` and ``b`` that touch and share a group, by a sweep in x."""
     return _gathered(overlapping_in_slices(group_a, a, group_b, b))
 
 
-def overlapping_in_slices(group_a, a, group_b, b) -> Iterator[np.ndarray]:
+def overlapping_in_slices(
+    group_a: np.ndarray, a: np.ndarray, group_b: np.ndarray, b: np.ndarray
+) -> Iterator[np.ndarray]:
     """The pairs of :func:`overlapping`, a bounded number at a time."""
     if not len(group_a) or not len(group_b):
         return
@@ -60,7 +62,7 @@ def overlapping_in_slices(group_a, a, group_b, b) -> Iterator[np.ndarray]:
     yield from (pairs[::-1] for pairs in _confirm(b, order_b, a, order_a, *later_a))
 
 
-def overlapping_within(group, boxes) -> tuple[np.ndarray, np.ndarray]:
+def overlapping_within(group: np.ndarray, boxes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions ``i < j`` of the boxes that touch and share a group."""
     start, end = _sweep_keys(group, boxes[::2])
     order = np.argsort(start)
@@ -80,6 +82,7 @@ def _sweep_keys(group, x_ranges):
 
 
 def _confirm(a, order_a, b, order_b, first, last) -> Iterator[np.ndarray]:
+    """Test the k-th box of ``a`` in order against the boxes ``first[k]`` up to ``last[k]`` of ``b`` in order."""
     for part in slices(last - first):
         owner, position = ranges(first[part], last[part] - first[part])
         i, j = order_a[part][owner], order_b[position]

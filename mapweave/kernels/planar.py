@@ -119,7 +119,7 @@ def _crossing_share(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return ((b[0] - a[0]) * by - (b[1] - a[1]) * bx) / (ax * by - ay * bx)
 
 
-def stretches(edges: np.ndarray, shapes: Shapes, rows: np.ndarray):
+def stretches(edges: np.ndarray, shapes: Shapes, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut edge k wherever it meets ``rows[k]``. Edges must not have zero length.
 
     Returns, for each stretch, its edge, its share of that edge, and whether the shape holds it.

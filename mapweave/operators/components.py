@@ -20,7 +20,10 @@ from mapweave.storage import materialize
 
 
 def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
-    """For each ``node`` in the non-null columns ``a`` and ``b``, its ``component``: some node linked to it."""
+    """For each ``node`` in the non-null columns ``a`` and ``b``, its ``component``: some node linked to it.
+
+    ``seed`` varies the hash that picks those nodes.
+    """
     links = materialize(links.select("a", "b"), "links")
     limit = LINKS_PER_TASK.get(links.sparkSession)
     if links.count() <= limit:
@@ -67,6 +70,7 @@ def _merge_chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.
 
 
 def _merge(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Each node of a chunk with the lowest-ranked node that the chunk's links connect it to."""
     ends = pa.concat_arrays([links["a"], links["b"]]).dictionary_encode()
     numbers = ends.indices.to_numpy()
     rank = np.empty(len(ends.dictionary), dtype=np.int64)

@@ -65,6 +65,8 @@ def self_shape_pairs(features: DataFrame, key: str) -> DataFrame:
 
 
 class _Lane(NamedTuple):
+    """One grid level, and the side whose rows of that level host the other's finer rows."""
+
     host: str
     level: int
 
@@ -134,6 +136,7 @@ class _Side:
         return replace(self, parts=self.parts if decoded else self.plain(), loads=loads, extent=extent)
 
     def renamed(self, name: str) -> "_Side":
+        """This side under another name, which also prefixes its columns."""
         names = {column: f"{name}_{column}" for column in self.carried}
         return replace(self, name=name, carried=list(names.values()), parts=self.parts.withColumnsRenamed(names))
 
@@ -150,6 +153,7 @@ def _attributes(features: DataFrame) -> list[str]:
 
 
 def _cells_spanned(level: str) -> str:
+    """SQL for the number of cells of a level that a part's box touches."""
     width = f"(shiftleft(1L, 2 * ({level} - {FINEST_LEVEL})) * {4.0**FINEST_LEVEL}D)"
     return " * ".join(f"(floor(_{axis}max / {width}) - floor(_{axis}min / {width}) + 1)" for axis in "xy")
 
@@ -168,6 +172,7 @@ def _pairs(left_rows: DataFrame, right_rows: DataFrame, side_of: Callable[..., _
 
 
 def _lanes(left: _Side, right: _Side) -> list[_Lane]:
+    """The lanes that have both hosts and visitors."""
     hosted = [_Lane(side.name, level) for side in (right, left) for level in sorted(side.loads)]
     return [lane for lane in hosted if left.bytes_in(lane) and right.bytes_in(lane)]
 
@@ -183,6 +188,7 @@ def _lightest(side: _Side, lanes: list[_Lane], budget: float) -> list[_Lane]:
 
 
 def _join(left: _Side, right: _Side, lanes: list[_Lane], condition: str) -> DataFrame:
+    """Up to three joins: the lanes that either side can broadcast, and the rest."""
     budget = broadcast_budget(left.parts.sparkSession)
     small, large = sorted((right, left), key=lambda side: sum(map(side.bytes_in, lanes)))
     send_small = _lightest(small, lanes, budget)

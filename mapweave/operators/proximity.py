@@ -88,6 +88,7 @@ def count_within(centres: DataFrame, key: str, points: DataFrame, metres: float,
     reached = reached.where(least <= radius + CHORD_TOLERANCE).withColumn(
         "nearest_bound", F.min(F.when(F.col("marked") > 0, greatest)).over(Window.partitionBy(key))
     )
+    # A circle needs every point of a cube on its edge, but of one inside only the total and perhaps the marked.
     needed = (
         F.when(greatest >= radius - CHORD_TOLERANCE, F.lit(["every"]))
         .when(least <= F.col("nearest_bound") + CHORD_TOLERANCE, F.lit(["total", "marked"]))

@@ -74,6 +74,8 @@ def spatial_filter(features: DataFrame, area: AreaLike) -> DataFrame:
 
 
 class _Everywhere(Area):
+    """No filter."""
+
     def select(self, features: DataFrame) -> DataFrame:
         return features
 
@@ -82,6 +84,8 @@ class _Everywhere(Area):
 
 
 class _BoxArea(Area):
+    """Compares stored boxes, or derived ones if a table has lost its ``bbox`` column."""
+
     def __init__(self, box: Box):
         self.box = box
 

@@ -167,8 +167,9 @@ def position(value):
 
 def distance(a, b):
     """Great-circle metres. Either argument may be an array of positions."""
-    (lon0, lat0), (lon1, lat1) = np.radians(a).T, np.radians(b).T
-    haversine = np.sin((lat1 - lat0) / 2) ** 2 + np.cos(lat0) * np.cos(lat1) * np.sin((lon1 - lon0) / 2) ** 2
+    # Subtracting before converting keeps distances that tie exactly tied.
+    east, north = np.radians(np.subtract(b, a)).T
+    haversine = np.sin(north / 2) ** 2 + np.cos(np.radians(a).T[1]) * np.cos(np.radians(b).T[1]) * np.sin(east / 2) ** 2
     return 2 * RADIUS * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
 
 
