@@ -29,7 +29,8 @@ RELEASE_TABLES = {
 }
 _LAYERS = RELEASE_TABLES | {"map_place_next": Layer.of("place")}
 
-_TINY_BYTES = 2 << 20
+# Below this size, starting more tasks and Python workers costs more than it saves.
+_TINY_BYTES = 5 << 20
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
