@@ -53,7 +53,8 @@ def shortest_routes(links: DataFrame, starts: DataFrame, limit: float) -> DataFr
     borders = materialize(homes.join(homes.groupBy("node").count().where("count > 1"), "node", "left_semi"), "borders")
     seeds, found = starts.join(homes, "node"), []
     while not (seeds := materialize(seeds, "seeds")).isEmpty():
-        found.append(materialize(_explored(links, seeds, limit), "routes"))
+        active = links.join(F.broadcast(seeds.select("block").distinct()), "block", "left_semi")
+        found.append(materialize(_explored(active, seeds, limit), "routes"))
         known = stack(borders, stack(*found).join(borders, ["block", "node"], "left_semi"))
         known = known.groupBy("block", "node").agg(F.min("cost").alias("own"))
         offers = known.withColumn("cost", F.min("own").over(Window.partitionBy("node")))
@@ -62,11 +63,14 @@ def shortest_routes(links: DataFrame, starts: DataFrame, limit: float) -> DataFr
 
 
 def _explored(links: DataFrame, seeds: DataFrame, limit: float) -> DataFrame:
-    """The cheapest routes from ``seeds`` that stay inside their blocks. Blocks without seeds are not shuffled."""
+    """The cheapest routes from ``seeds`` that stay inside their blocks."""
+
+    def explore(key: tuple[pa.Scalar], own_links: pa.Table, own_seeds: pa.Table) -> pa.Table:
+        routes = _explore(own_links, own_seeds, limit)
+        return routes.add_column(0, "block", pa.repeat(key[0], len(routes)))
+
     seeds = seeds.select("block", "node", "cost")
-    active = links.join(F.broadcast(seeds.select("block").distinct()), "block", "left_semi")
-    both = active.groupBy("block").cogroup(seeds.groupBy("block"))
-    return both.applyInArrow(lambda own_links, own_seeds: _explore(own_links, own_seeds, limit), seeds.schema)
+    return links.groupBy("block").cogroup(seeds.groupBy("block")).applyInArrow(explore, seeds.schema)
 
 
 def _cheapest(routes: DataFrame) -> DataFrame:
@@ -106,5 +110,4 @@ def _explore(links: pa.Table, seeds: pa.Table, limit: float) -> pa.Table:
         np.minimum.at(cost, head[better], offered[better])
         frontier = np.unique(head[better])
     reached = np.flatnonzero(np.isfinite(cost))
-    block = pa.repeat(seeds["block"][0], len(reached))
-    return pa.table({"block": block, "node": nodes.dictionary.take(reached), "cost": cost[reached]})
+    return pa.table({"node": nodes.dictionary.take(reached), "cost": cost[reached]})

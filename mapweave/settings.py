@@ -1,4 +1,4 @@
-"""Size limits that choose between execution strategies. They never change a result."""
+"""Size limits that choose between execution strategies."""
 
 from dataclasses import dataclass
 

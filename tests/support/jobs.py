@@ -7,10 +7,13 @@ import duckdb
 
 from mapweave.plans.index import all_jobs
 from tests.support import expected, properties
-from tests.support.compare import Tables, assert_same_rows, rows_of
+from tests.support.compare import Tables, assert_same_rows, plan_of, rows_of
 
 JOBS = all_jobs()
 
+# All-pairs joins and row-at-a-time Python.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def run_sql(statement, folder):
     with duckdb.connect() as database:
@@ -21,7 +24,10 @@ def run_sql(statement, folder):
 
 
 def check_job(name, spark, folder, jts):
-    rows = rows_of(JOBS[name](spark, str(folder)))
+    result = JOBS[name](spark, str(folder))
+    plan = plan_of(result)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    rows = rows_of(result)
     if statement := getattr(sys.modules[JOBS[name].__module__], f"{name.upper()}_SQL", None):
         assert_same_rows(rows, run_sql(statement, folder))
     elif hasattr(properties, name):

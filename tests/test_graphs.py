@@ -30,6 +30,13 @@ def test_routes_through_a_street_grid(spark, any_limits):
     assert_same_rows(routes, graphs.cheapest_routes(links, [0, 100, 999], 12).items())
 
 
+@pytest.mark.parametrize(("links", "starts"), [([], []), ([], [(1,)]), ([(1, 2, 1.0, 0)], [])])
+def test_routes_without_links_or_starts(spark, links, starts):
+    table = build.table(spark, links, "a long, b long, cost double, location long")
+    routes = shortest_routes(table, build.table(spark, starts, "node long"), 12)
+    assert_same_rows(routes, [(*start, 0.0) for start in starts])
+
+
 def test_segment_links_follow_the_order_along_the_line(spark):
     line = plain.wkb("LINESTRING (0 0, 1 0)")
     stops = [("c", 1.0), ("a", 0.0), (None, 0.1), ("x", None), ("b", 0.25), None]
