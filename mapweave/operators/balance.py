@@ -1,29 +1,23 @@
 """Measures tables, and spreads work evenly over tasks when one key holds a large share of the rows."""
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapweave.layers import quoted
-from mapweave.session import concurrently
-from mapweave.settings import ROWS_PER_TASK
-
-# A frequent-items sketch of this size finds every key that holds more than about a thousandth of the rows.
-_KEYS_REPORTED, _KEYS_TRACKED = 1024, 4096
+from mapweave.settings import PAIRS_PER_TASK, ROWS_PER_TASK, broadcast_budget
+from mapweave.storage import materialize
 
 # Shares are hashed to tasks, so they are made smaller than a task to even out collisions.
 _SHARES_PER_TASK = 4
 
-# Input whose files take less than this for each row that a task may have is not worth searching.
-_SMALL_BYTES_PER_ROW = 128
-
 
-def _stored_bytes(rows: DataFrame) -> int:
-    """The size of the files behind a table, which Spark knows without a job."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
+def literal_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A few rows of parameters as a table that lives in the query plan, and so needs no Python worker."""
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
 
 
 def row_bytes(rows: DataFrame, columns: Sequence[str]) -> str:
@@ -39,12 +33,20 @@ def row_bytes(rows: DataFrame, columns: Sequence[str]) -> str:
     return " + ".join(width(quoted(name), kind) for name, kind in rows.dtypes if name in columns)
 
 
-def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into one partition per core.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the measured size of ``rows`` is within the session's broadcast budget."""
+    size = rows.selectExpr(f"coalesce(sum({row_bytes(rows, rows.columns)}), 0)").first()[0]
+    return size <= broadcast_budget(rows.sparkSession)
+
+
+def across_cores(rows: DataFrame, *keys: str, work: int = 0) -> DataFrame:
+    """Shuffle by ``keys`` into one partition per core, or into as many more as ``work`` rows need.
 
     For rows that are small but costly, which adaptive execution would pack into a few tasks by their size.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = rows.sparkSession
+    needed = math.ceil(work / ROWS_PER_TASK.get(spark))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, min(needed, most_shares(spark))), *keys)
 
 
 def most_shares(spark: SparkSession) -> int:
@@ -53,15 +55,33 @@ def most_shares(spark: SparkSession) -> int:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys with too many rows for one task, each with the number of shares to split it into."""
-    spark = rows.sparkSession
-    limit = ROWS_PER_TASK.get(spark)
-    if _stored_bytes(rows) < _SMALL_BYTES_PER_ROW * limit:
-        return {}
-    sketch = f"approx_top_k(xxhash64({', '.join(map(quoted, keys))}), {_KEYS_REPORTED}, {_KEYS_TRACKED})"
-    frequent = rows.selectExpr(sketch).first()[0]
-    most = most_shares(spark)
-    return {key: min(math.ceil(_SHARES_PER_TASK * count / limit), most) for key, count in frequent if count > limit}
+    """The hashes of the keys with too many rows for one task, each with the number of shares to split it into.
+
+    Every key is counted. At most :func:`most_shares` are returned: any lighter one is less than a share already.
+    """
+    limit, most = ROWS_PER_TASK.get(rows.sparkSession), most_shares(rows.sparkSession)
+    counts = rows.groupBy(_digest(rows, keys).alias("key")).count()
+    heavy = counts.where(F.col("count") > limit).orderBy(F.desc("count")).take(most)
+    return {key: min(_shares(count, limit), most) for key, count in heavy}
+
+
+def hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> dict[int, tuple[int, int]]:
+    """The hashes of the join keys with too many rows or pairs for one task, each with the shares of both sides."""
+    spark = left.sparkSession
+    row_limit, pair_limit, most = ROWS_PER_TASK.get(spark), PAIRS_PER_TASK.get(spark), most_shares(spark)
+    key = _digest(left, keys).alias("key")
+    both = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    counts = both.groupBy("key").agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+    load = F.expr(f"greatest(lefts / {row_limit}, rights / {row_limit}, lefts / {pair_limit} * rights)")
+
+    def shares(own: int, other: int) -> int:
+        # Square tiles give the needed number of tasks with the fewest copies.
+        tiles = _shares(own * other, pair_limit)
+        along = min(math.ceil(math.sqrt(tiles * own / max(other, 1))), tiles)
+        return min(max(along, _shares(own, row_limit)), most)
+
+    heavy = counts.where(load > 1).orderBy(load.desc()).take(most)
+    return {key: (shares(lefts, rights), shares(rights, lefts)) for key, lefts, rights in heavy}
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -74,30 +94,56 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied rows")
     keys = [on] if isinstance(on, str) else list(on)
-    rows, table, salt = _salted(rows, table, keys, hot_keys(rows, keys), "_salt")
+    rows, table, salt = _salted(rows, table, _digest(rows, keys), hot_keys(rows, keys), "_salt")
     return rows.join(table, keys + salt, how).drop(*salt)
 
 
+def measured_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`lookup_join` that computes ``table`` once, and broadcasts it if it then proves small enough."""
+    table = materialize(table, "lookup")
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(F.broadcast(table), keys, how) if fits_broadcast(table) else lookup_join(rows, table, keys, how)
+
+
 def pair_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner join in which a key may be hot on either side or on both."""
+    """Inner join in which a key may be hot on either side, on both, or only by the number of its pairs."""
     keys = [on] if isinstance(on, str) else list(on)
-    hot_left, hot_right = concurrently(left.sparkSession, lambda side: hot_keys(side, keys), (left, right))
-    left, right, left_salt = _salted(left, right, keys, hot_left, "_left_salt")
-    right, left, right_salt = _salted(right, left, keys, hot_right, "_right_salt")
+    hot, digest = hot_pairs(left, right, keys), _digest(left, keys)
+    left, right, left_salt = _salted(left, right, digest, {key: n for key, (n, _) in hot.items()}, "_left_salt")
+    right, left, right_salt = _salted(right, left, digest, {key: n for key, (_, n) in hot.items()}, "_right_salt")
     return left.join(right, keys + left_salt + right_salt).drop(*left_salt, *right_salt)
 
 
-def _salted(dealt: DataFrame, copied: DataFrame, keys: list[str], hot: dict[int, int], salt: str):
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, lengthened until no column of the tables has it."""
+    taken = {column.lower() for rows in tables for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _shares(load: int, limit: int) -> int:
+    return math.ceil(_SHARES_PER_TASK * load / limit) if load > limit else 1
+
+
+def _digest(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that they have in ``rows``, so that both sides of a join agree on it."""
+    types = dict(rows.dtypes)
+    return F.expr(f"xxhash64({', '.join(f'TRY_CAST({quoted(key)} AS {types[key]})' for key in keys)})")
+
+
+def _salted(dealt: DataFrame, copied: DataFrame, digest: Column, hot: dict[int, int], salt: str):
     """Add a salt column to both sides. It derives from the row's values, so a retried task repeats it."""
-    if not hot:
+    salt, key = unused_name(salt, dealt, copied), unused_name("_hot_key", dealt, copied)
+    split = [{key: hashed, salt: shares} for hashed, shares in hot.items() if shares > 1]
+    if not split:
         return dealt, copied, []
-    shares = _shares_per_key(hot, {key: kind for key, kind in dealt.dtypes if key in keys}, keys)
-    hashable = [quoted(name) for name, kind in dealt.dtypes if "map<" not in kind]
-    dealt = dealt.withColumn(salt, F.pmod(F.hash(*hashable), shares))
-    return dealt, copied.withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1))), [salt]
 
+    def with_salt(rows: DataFrame, value: Column) -> DataFrame:
+        table = F.broadcast(literal_table(rows.sparkSession, split, f"{key} long, {salt} int"))
+        return rows.join(table, digest == F.col(key), "left").withColumn(salt, value).drop(key)
 
-def _shares_per_key(hot: dict[int, int], types: dict[str, str], keys: list[str]) -> Column:
-    digest = f"xxhash64({', '.join(f'TRY_CAST({quoted(key)} AS {types[key]})' for key in keys)})"
-    entries = ", ".join(f"{key}L, {shares}" for key, shares in hot.items())
-    return F.expr(f"coalesce(try_element_at(map({entries}), {digest}), 1)")
+    shares = F.coalesce(salt, F.lit(1))
+    hashable = [quoted(name) for name, kind in dealt.dtypes if "map<" not in kind]
+    dealt = with_salt(dealt, F.pmod(F.hash(*hashable), shares))
+    return dealt, with_salt(copied, F.explode(F.sequence(F.lit(0), shares - 1))), [salt]

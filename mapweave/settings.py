@@ -26,6 +26,9 @@ RESIDENT_BYTES = Setting("spark.mapweave.residentBytes", 32 << 20)
 # Rows of one key that a single task may take. A key with more is split.
 ROWS_PER_TASK = Setting("spark.mapweave.rowsPerTask", 250_000)
 
+# Pairs of one join key that a single task may form. A key with more is split.
+PAIRS_PER_TASK = Setting("spark.mapweave.pairsPerTask", 25_000_000)
+
 # Links of a graph that a task holds in memory at once.
 LINKS_PER_TASK = Setting("spark.mapweave.linksPerTask", 500_000)
 
