@@ -14,27 +14,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapweave.kernels.arrays import lowest_connected
-from mapweave.operators.balance import lookup_join
+from mapweave.operators.balance import across_cores, lookup_join
 from mapweave.settings import LINKS_PER_TASK
 from mapweave.storage import materialize
 
 
-def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
-    """For each ``node`` in the non-null columns ``a`` and ``b``, its ``component``: some node linked to it.
-
-    ``seed`` varies the hash that picks those nodes.
-    """
+def connected_components(links: DataFrame) -> DataFrame:
+    """For each ``node`` in the non-null columns ``a`` and ``b``, its ``component``: some node linked to it."""
     links = materialize(links.select("a", "b"), "links")
-    limit = LINKS_PER_TASK.get(links.sparkSession)
-    if links.count() <= limit:
-        return _merge_locally(links.coalesce(1), limit, seed)
+    return _contracted(across_cores(links, "a", "b", work=links.count()), seed=0)
+
+
+def _contracted(links: DataFrame, seed: int) -> DataFrame:
+    """One contraction, and all later ones. ``seed`` varies the hash that names the groups."""
     # A node has at most one local group per chunk, however many links it has.
-    first = F.min_by("component", F.xxhash64("component", F.lit(seed)))
+    first = F.min(F.struct(F.xxhash64("component", F.lit(seed)), "component"))["component"]
     groups = F.collect_set("component")
-    nodes = _merge_locally(links, limit, seed).groupBy("node").agg(first.alias("a"), groups.alias("groups"))
-    nodes = materialize(nodes, "nodes")
-    remaining = nodes.select("a", F.explode("groups").alias("b")).where("a != b").hint("rebalance", "b")
-    merged = connected_components(remaining, seed + 1).withColumnRenamed("node", "a")
+    local = _merge_locally(links, LINKS_PER_TASK.get(links.sparkSession), seed)
+    nodes = materialize(local.groupBy("node").agg(first.alias("a"), groups.alias("groups")), "nodes")
+    remaining = nodes.select("a", F.explode("groups").alias("b")).where("a != b")
+    if remaining.isEmpty():
+        return nodes.select("node", F.col("a").alias("component"))
+    remaining = materialize(remaining.distinct().hint("rebalance", "b"), "links")
+    merged = _contracted(remaining, seed + 1).withColumnRenamed("node", "a")
     labelled = lookup_join(nodes.select("node", "a"), merged, "a", "left")
     return labelled.select("node", F.coalesce("component", "a").alias("component"))
 
