@@ -48,13 +48,16 @@ class Reference(NamedTuple):
 class QualityLimits:
     """Where texts are rejected.
 
+    Either distance may reach its limit if the other is 0. Between them the bound is an ellipse, so a text that is
+    somewhat off in both ways goes too.
+
     The word histogram is tested only from ``min_words_for_histogram`` on. Chance alone moves a short text's
     histograms, so each limit grows by ``chance_allowance`` times the divergence expected of so few words.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_character_distance: float = 0.25
+    max_character_distance: float = 0.3
     max_word_distance: float = 0.25
     min_words_for_histogram: int = 50
     chance_allowance: float = 1.5
@@ -183,7 +186,7 @@ def _judge(references: dict[str, Reference], limits: QualityLimits, texts: pa.Ar
 
 
 def _nearest_reference(terms: Words, classes: np.ndarray, references: dict[str, Reference], limits: QualityLimits):
-    """Per text: the greater distance as a multiple of its limit, the reference's number, and both distances."""
+    """Per text: the combined distance as a multiple of the limit, the reference's number, and both distances."""
 
     def limit(distance: float, counts: np.ndarray) -> np.ndarray:
         by_chance = (counts.shape[1] - 1) / (8 * np.log(2) * np.maximum(n_words, 1))
@@ -200,7 +203,7 @@ def _nearest_reference(terms: Words, classes: np.ndarray, references: dict[str,
         shares = np.array([*reference.words.values(), max(1 - sum(reference.words.values()), 0)])
         by_characters = jensen_shannon(classes, np.array(reference.classes))
         by_words = jensen_shannon(counts, shares / shares.sum())
-        excess = np.maximum(
+        excess = np.hypot(
             by_characters / limit(limits.max_character_distance, classes),
             by_words / limit(limits.max_word_distance, counts) * (n_words >= limits.min_words_for_histogram),
         )
