@@ -7,6 +7,7 @@ repair only nearby.
 """
 
 import base64
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise, takewhile
 
@@ -27,6 +28,18 @@ RANKS = "byte_bpe_50k.tiktoken"
 # The pieces that the vocabulary was trained on: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits that came after Unicode 16. The regex module knows them, but tiktoken splits them as signs.
+_LATER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER_CLASS = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _LATER_CHARACTERS)
+# The cheap first test rules out most text.
+_IS_LATER = re.compile(f"[^\0-\u0557](?<=[{_LATER_CLASS}])")
+
 
 def encode_texts(
     docs: DataFrame, ranks: str = RANKS, pattern: str = SPLIT_PATTERN, *, decode: bool = False
@@ -99,7 +112,7 @@ class Codec:
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         self._endings = {token[start:] for token in ranks for start in range(len(token))}
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._pieces = Memo(self._encode_piece)
         self._stable = Memo(self._survives_merging)
 
@@ -136,6 +149,12 @@ class Codec:
                 return token
         raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
 
+    def _split(self, text: str) -> list[str]:
+        as_signs, replaced = _IS_LATER.subn("\ufffd", text)
+        if replaced or self._pattern.groups:
+            return [text[match.start() : match.end()] for match in self._pattern.finditer(as_signs)]
+        return self._pattern.findall(text)
+
     def _tokens_ending_at(self, data: bytes, end: int) -> Iterator[bytes]:
         for start in reversed(range(end)):
             if (ending := data[start:end]) not in self._endings:
