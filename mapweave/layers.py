@@ -3,11 +3,14 @@
 Both are kept in column metadata, so they follow a plain DataFrame through filters, projections and joins.
 """
 
+import json
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The feature types of a release, by theme.
 THEMES = {
@@ -60,6 +63,10 @@ class Layer:
         """The single types that this stands for."""
         return [Layer(self.theme, name) for name in THEMES.get(self.theme, ())] if self.is_whole_theme else [self]
 
+    def holds(self, other: "Layer") -> bool:
+        """Whether ``other`` is this layer or one of its types."""
+        return self.theme == other.theme and self.type in (ALL_TYPES, other.type)
+
     def folder(self, root: str) -> str:
         """Where the layer lies under a release or extract root."""
         return f"{root.rstrip('/')}/theme={self.theme}/type={self.type}"
@@ -81,18 +88,59 @@ def with_layer(table: DataFrame, layer: Layer) -> DataFrame:
     return table.select([named(f.name).alias(f.name, metadata=f.metadata | mark) for f in table.schema])
 
 
+def marks_of(fields) -> set[str | None]:
+    """The layer marks that some schema fields carry; ``None`` stands for a field without one."""
+    return {field.metadata.get(_LAYER_KEY) for field in fields}
+
+
+def layers_of(table: DataFrame) -> set[Layer]:
+    """The layers that a table's rows come from: none, one, or several after a union.
+
+    The mark of the geometry column decides, or else one that all columns share, so a joined attribute never
+    does. Where projections have lost the mark, it is taken from the table they were applied to.
+    """
+    return _layers_behind(table._jdf.queryExecution().analyzed(), _marked(table.schema))
+
+
 def layer_of(table: DataFrame) -> Layer | None:
-    """The layer a table is marked with. After a join of layers, the geometry column decides."""
-    for field in sorted(table.schema, key=lambda field: field.name != "geometry"):
-        if _LAYER_KEY in field.metadata:
-            return Layer.of(*reversed(field.metadata[_LAYER_KEY].split("/", 1)))
+    """The layer of a table that has exactly one."""
+    layers = layers_of(table)
+    return layers.pop() if len(layers) == 1 else None
+
+
+def _marked(schema: StructType) -> Layer | None:
+    for marks in (marks_of(field for field in schema if field.name == "geometry"), marks_of(schema)):
+        if len(marks) == 1 and (mark := marks.pop()):
+            return Layer.of(*reversed(mark.split("/", 1)))
     return None
 
 
+def _layers_behind(step, marked: Layer | None) -> set[Layer]:
+    sources = [step.children().apply(number) for number in range(step.children().size())]
+    earlier = [_marked(StructType.fromJson(json.loads(source.schema().json()))) for source in sources]
+    if step.nodeName() == "Union" or (len(sources) == 1 and marked in (None, earlier[0])):
+        return set().union(*map(_layers_behind, sources, earlier))
+    return {marked} - {None}
+
+
 def adopt_features(table: DataFrame, type: str | None, theme: str | None = None) -> DataFrame:
-    """Mark any query result as a feature layer, so that it can be saved like one. An existing mark wins."""
+    """Mark any query result as a feature layer, so that it can be saved like one.
+
+    A table that is one layer already, with that mark on its geometry or on all its columns, stays what it is.
+    """
     require_table(table)
-    return table if layer_of(table) else with_layer(table, Layer.of(type, theme))
+    if _marked(table.schema) and layer_of(table):
+        return table
+    unmarked = [named(f.name).alias(f.name, metadata=f.metadata | {_LAYER_KEY: ""}) for f in table.schema]
+    return with_layer(table.select(unmarked), Layer.of(type, theme))
+
+
+def stating_layer(table: DataFrame) -> DataFrame:
+    """Fill ``theme`` and ``type`` from the table's layer, as far as it is known, where they are absent or null."""
+    layer = layer_of(table)
+    known = {name: F.lit(value) for name, value in vars(layer).items() if value != ALL_TYPES} if layer else {}
+    filled = {name: F.coalesce(name, value) if name in table.columns else value for name, value in known.items()}
+    return table.withColumns(filled)
 
 
 def require_table(value: object) -> None:
@@ -117,11 +165,14 @@ def crs_of(table: DataFrame, column: str = "geometry") -> str | None:
     return table.schema[column].metadata.get(_CRS_KEY) if column in table.columns else None
 
 
-def require_geometry(*tables: DataFrame) -> None:
-    """Refuse tables that lack a WKB ``geometry`` column or are labelled with different coordinate systems."""
+def require_geometry(*tables: DataFrame, stated: Iterable[str] = ()) -> None:
+    """Refuse tables that lack a WKB ``geometry`` column, or whose coordinate systems and the ``stated`` ones differ.
+
+    A table without a label is in longitude and latitude.
+    """
     for table in tables:
         if dict(table.dtypes).get("geometry") != "binary":
             raise ValueError(f"expected a binary 'geometry' column among {table.columns}")
-    labels = {crs_of(table) for table in tables} - {None}
+    labels = {crs_of(table) or LON_LAT for table in tables} | set(stated)
     if len(labels) > 1:
-        raise ValueError(f"coordinate systems differ: {' and '.join(sorted(labels))}")
+        raise ValueError(f"coordinate systems differ: {' and '.join(sorted(labels))}; reproject one side first")

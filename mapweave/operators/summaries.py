@@ -9,13 +9,20 @@ from mapweave.box import Box
 from mapweave.functions import geometry
 from mapweave.functions.batch import once
 from mapweave.functions.boxes import extent_agg, grow
+from mapweave.layers import layer_of, marks_of, stating_layer
 
 # Byte order mark and type code of a little-endian WKB geometry collection.
 _COLLECTION_HEADER = bytes([1, 7, 0, 0, 0])
 
 
 def stack(*tables: DataFrame) -> DataFrame:
-    """All rows of all tables, with columns matched by name. A column that a table lacks is null."""
+    """All rows of all tables, with columns matched by name. A column that a table lacks is null.
+
+    Rows of different layers get their ``theme`` and ``type``, so that each is saved in its own folder.
+    """
+    marks = marks_of(field for table in tables for field in table.schema) - {None}
+    if len(marks) > 1 and len(set(map(layer_of, tables)) - {None}) > 1:
+        tables = map(stating_layer, tables)
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mapweave import storage
 from mapweave.functions.boxes import centre, z_order
-from mapweave.layers import FOLDER_COLUMNS, Layer, layer_of, require_table
+from mapweave.layers import FOLDER_COLUMNS, Layer, layers_of, require_table, stating_layer
 from mapweave.operators.summaries import stack
 from mapweave.session import concurrently
 from mapweave.sources.release import read_features
@@ -27,8 +27,9 @@ def write_extract(
     Missing ``theme`` and ``type`` columns are restored from the layer that the table was opened or adopted
     as. Executors write the files; no rows pass through the client.
 
-    :param overwrite: allow a folder that is not empty. The written types are then replaced whole, even by
-        no rows, and other types stay. Old files are replaced only once the new ones are complete.
+    :param overwrite: allow a folder that is not empty. The table's types, or all types of its theme if it was
+        opened as one, are then replaced whole, even by no rows. Others stay. Old files are replaced only once the
+        new ones are complete.
     :param options: Parquet writer options, such as ``row_group_size`` (in rows) or ``compression``.
     """
     require_table(features)
@@ -37,16 +38,21 @@ def write_extract(
     rows = with_folder_columns(features)
     if not overwrite:
         require_empty(spark, root)
-    layer = layer_of(features)
-    if _is_one_layer(features) and not storage.exists(spark, layer.folder(root)):
-        write_folder(features, layer.folder(root), writer_options)
-        written = [layer]
+    layers = layers_of(features)
+    if _is_one_layer(features) and not storage.exists(spark, folder := min(layers).folder(root)):
+        write_folder(features, folder, writer_options)
     else:
-        written = list(map(Layer.at, _replace_folders(rows, root, FOLDER_COLUMNS, writer_options).written))
-    if not written and layer and not layer.is_whole_theme:
-        write_folder(rows.limit(0), layer.folder(root))
-        written = [layer]
-    copies = [read_features(spark, root, each.type, theme=each.theme) for each in written]
+        folders = _replace_folders(rows, root, FOLDER_COLUMNS, writer_options)
+        written, untouched = (set(map(Layer.at, each)) for each in folders)
+        # Rows that name other folders than their layer's were refiled on purpose, and replace only those.
+        if _held_by(layers, written) == written:
+            absent = {each for layer in layers if not _held_by({layer}, written) for each in layer.types()}
+            emptied = _held_by(layers, untouched) | absent
+            concurrently(spark, lambda each: write_folder(rows.limit(0), each.folder(root)), emptied)
+        else:
+            layers = written
+    saved = [layer for layer in sorted(layers) if storage.glob(spark, layer.folder(root))]
+    copies = [read_features(spark, root, layer.type, theme=layer.theme) for layer in saved]
     return stack(*copies) if copies else rows.limit(0)
 
 
@@ -127,17 +133,11 @@ def require_empty(spark: SparkSession, root: str) -> None:
 
 def with_folder_columns(features: DataFrame) -> DataFrame:
     """Make sure every row states its theme and type, taking them from the table's layer where it does not."""
-    layer = layer_of(features)
-    known = {"theme": layer and layer.theme, "type": layer and not layer.is_whole_theme and layer.type}
-    columns = {}
-    for name, value in known.items():
-        if name in features.columns:
-            columns[name] = F.coalesce(name, F.lit(value) if value else F.raise_error(f"a row has no {name}"))
-        elif value:
-            columns[name] = F.lit(value)
-        else:
-            raise ValueError(f"the table's {name} is unknown; keep that column or use adopt_features")
-    return features.withColumns(columns)
+    rows = stating_layer(features)
+    for name in FOLDER_COLUMNS:
+        if name not in rows.columns:
+            raise ValueError(f"the table's {name} is unknown; keep that column, or use adopt_features or stack")
+    return rows.withColumns({name: F.coalesce(name, F.raise_error(f"a row has no {name}")) for name in FOLDER_COLUMNS})
 
 
 def write_folder(rows: DataFrame, folder: str, options: WriteOptions = None) -> None:
@@ -145,6 +145,10 @@ def write_folder(rows: DataFrame, folder: str, options: WriteOptions = None) ->
     rows.drop(*FOLDER_COLUMNS).write.options(**options or {}).mode("overwrite").parquet(folder)
 
 
+def _held_by(layers: set[Layer], types: set[Layer]) -> set[Layer]:
+    return {each for each in types if any(layer.holds(each) for layer in layers)}
+
+
 def _is_one_layer(features: DataFrame) -> bool:
     """Rows without folder columns all go to one folder, and need not be sorted by folder first."""
     return set(FOLDER_COLUMNS).isdisjoint(features.columns)

@@ -16,9 +16,9 @@ from mapweave.sources.release import list_layers, read_features
 class Mirror:
     """A copy, under ``root``, of the rows of some layers that lie in ``area``.
 
-    A layer is finished once its folder holds a marker, written after its last file. Markers name the source
-    and the area, so a run never builds on a copy of something else: it refuses that folder, or with
-    ``overwrite`` copies every layer again.
+    A layer is finished once its folder holds a marker, written after its last file. Markers name the run, its
+    source and its area. Only the folder's latest run is resumed, and only for the same source and area; any other
+    folder in use is refused. ``overwrite`` starts a new run, which copies every layer again.
     """
 
     def __init__(
@@ -35,11 +35,12 @@ class Mirror:
         self.root = str(root)
         self.area = Area.of(spark, area)
         self.options = checked_options(options)
-        self.marker = "_MIRROR-" + hashlib.sha256(f"{source} {self.area.fingerprint()}".encode()).hexdigest()
-        markers = storage.glob(spark, f"{self.root}/_MIRROR-*")
-        is_own_folder = len(markers) == 1 and markers[0].endswith(self.marker)
-        if not overwrite and not is_own_folder:
+        subject = hashlib.sha256(f"{source} {self.area.fingerprint()}".encode()).hexdigest()
+        earlier = len(storage.glob(spark, f"{self.root}/_MIRROR-*"))
+        resumes = not overwrite and storage.exists(spark, f"{self.root}/_MIRROR-{earlier}-{subject}")
+        if not overwrite and not resumes:
             require_empty(spark, self.root)
+        self.marker = f"_MIRROR-{earlier if resumes else earlier + 1}-{subject}"
         storage.touch(spark, f"{self.root}/{self.marker}")
 
     def is_finished(self, layer: Layer) -> bool:
@@ -89,7 +90,8 @@ def mirror_release(
     """Download the part of the release at ``source`` that lies in ``area``, and open the copy.
 
     ``source`` is any URI that Spark's Hadoop configuration can read, such as ``s3a://bucket/release``.
-    Calling this again after an interruption copies only the layers that were not finished.
+    Calling this again after an interruption copies only the layers that were not finished. With
+    ``overwrite`` it copies them all anew.
     """
     layers = open_layers(spark, source, types)
     source = storage.qualified(spark, str(source))

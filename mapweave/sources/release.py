@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapweave import storage
-from mapweave.layers import FOLDER_COLUMNS, Layer, with_crs, with_layer
+from mapweave.layers import FOLDER_COLUMNS, LON_LAT, Layer, crs_of, with_crs, with_layer
 from mapweave.operators.spatial_filter import Area, AreaLike
 
 # Read options that the library handles itself, with their defaults.
@@ -39,14 +39,13 @@ def read_features(
     :param theme: needed only where it cannot be inferred from the type.
     :param name: also register the result as a view of this name, replacing an earlier one.
     :param mode: ``"view"`` loads no rows; ``"table"`` reads the filtered rows now and keeps them.
-    :param crs: a coordinate system label for the geometry column.
+    :param crs: the geometry's coordinate system; by default the one it was saved with, or longitude and latitude.
     :param options: ``filename`` adds each row's source file, ``hive_partitioning`` exposes ``theme`` and
         ``type``, and ``union_by_name`` unifies files with different columns. Others go to Spark's reader.
     """
     layer, area = Layer.of(type, theme), Area.of(spark, area)
     features = with_layer(_scan(spark, str(root), layer, options or {}), layer)
-    if crs is not None:
-        features = with_crs(features, crs)
+    features = with_crs(features, crs or crs_of(features) or LON_LAT)
     features = apply_mode(area.select(features), mode)
     if name is not None:
         features.createOrReplaceTempView(name)
