@@ -4,23 +4,28 @@ A value is *unreadable* if it does not parse to its end, a coordinate is not fin
 or a ring is open or has under four points. Null and unreadable values give null, never an error.
 """
 
+import re
+import struct
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapweave.box import BOX_TYPE
+from mapweave.functions import wkt
 from mapweave.functions.batch import batch_function
 from mapweave.functions.sphere import EARTH_RADIUS_M
-from mapweave.kernels import planar, wkt
+from mapweave.kernels import planar
 from mapweave.kernels.arrays import ranges, run_starts
 from mapweave.kernels.arrow import box_array, box_matrix, doubles, list_array, struct_array
 from mapweave.kernels.shapes import COLLECTION, KIND_NAMES, LINESTRING, MULTIPOLYGON, POINT, POLYGON, Shapes
 from mapweave.kernels.validity import faults
-from mapweave.kernels.wkb import decode, decode_distinct, encode, rewrite
+from mapweave.kernels.wkb import HAS_SRID, decode, decode_distinct, encode, rewrite
+from mapweave.kernels.wkt import SRID_PREFIX
+from mapweave.layers import LON_LAT, crs_of, named
 
 _DESCRIBED_TYPE = f"struct<geometry: binary, kind: string, vertices: int, bbox: {BOX_TYPE}>"
 WEB_MERCATOR_RADIUS_M = 6378137.0
@@ -39,7 +44,7 @@ def _described(values: pa.Array, shapes: Shapes) -> pa.Array:
     return struct_array(geometry=values, kind=kind, vertices=count, bbox=box_array(shapes.extent))
 
 
-def _edge_metres(edges: np.ndarray) -> np.ndarray:
+def edge_metres(edges: np.ndarray) -> np.ndarray:
     east, north = np.sin(np.radians(edges[2:] - edges[:2]) / 2) ** 2
     haversine = north + np.cos(np.radians(edges[1])) * np.cos(np.radians(edges[3])) * east
     return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversine.clip(0, 1)))
@@ -131,7 +136,7 @@ def length_m(values: pa.Array) -> pa.Array:
     """Great-circle metres along all lines and rings."""
     shapes = decode(values)
     row, _, ends = shapes.edges_of(np.arange(len(shapes)))
-    return _sum_by(row, _edge_metres(ends), shapes.unreadable)
+    return _sum_by(row, edge_metres(ends), shapes.unreadable)
 
 
 @batch_function("struct<status: string, reason: string>")
@@ -167,7 +172,7 @@ def length_within(lines: pa.Array, areas: pa.Array) -> pa.Array:
     edge, share, held = planar.stretches(ends, area_shapes, area_rows[pair])
     share = np.bincount(edge[held], share[held], len(pair))
     missing = line_shapes.unreadable[line_rows] | area_shapes.unreadable[area_rows]
-    metres = share * _edge_metres(ends)
+    metres = share * edge_metres(ends)
     degrees = share * np.hypot(*(ends[2:] - ends[:2]))
     return struct_array(metres=_sum_by(pair, metres, missing), degrees=_sum_by(pair, degrees, missing))
 
@@ -218,6 +223,15 @@ def members(values: pa.Array) -> pa.Array:
     return struct_array(count == 0, count=count.astype(np.int32), bytes=content, bbox=box_array(shapes.extent))
 
 
+@batch_function("binary")
+def union(lists: pa.Array) -> pa.Array:
+    """One collection that holds exactly the points of an array of geometries; null if they have none."""
+    shapes = decode(lists.flatten())
+    owner, _ = ranges(0, pc.list_value_length(lists).fill_null(0).to_numpy())
+    every_path = np.arange(len(shapes.path_row))
+    return encode(shapes.take(every_path, owner[shapes.path_row], np.full(len(lists), COLLECTION)))
+
+
 @batch_function("binary")
 def to_wkb(values: pa.Array) -> pa.Array:
     """The same geometry as 2-D little-endian WKB without SRID."""
@@ -227,25 +241,27 @@ def to_wkb(values: pa.Array) -> pa.Array:
 @batch_function("string")
 def to_wkt(values: pa.Array) -> pa.Array:
     """2-D WKT that reads back as exactly the same members and coordinates."""
-    return wkt.from_wkb(values)
+    return wkt.render(values)
 
 
-@batch_function("string")
-def to_ewkt(values: pa.Array) -> pa.Array:
-    """:func:`to_wkt` with the prefix that marks longitude and latitude."""
-    return pc.binary_join_element_wise("SRID=4326", wkt.from_wkb(values), ";")
+def to_ewkt(table: DataFrame, column: str = "geometry") -> Column:
+    """:func:`to_wkt` of a table's column, prefixed with the SRID of the column's coordinate system."""
+    label = crs_of(table, column) or LON_LAT
+    if not (code := re.fullmatch(r"EPSG:(\d+)", label)):
+        raise ValueError(f"the coordinate system {label} has no SRID")
+    return F.concat(F.lit(f"SRID={code[1]};"), to_wkt(named(column)))
 
 
 @batch_function("binary")
 def from_wkt(texts: pa.Array) -> pa.Array:
     """WKT or EWKT as 2-D little-endian WKB. A stated SRID is dropped, not applied."""
-    return pa.array(map(wkt.to_wkb, texts.to_pylist()), pa.binary())
+    return wkt.parse(texts)
 
 
 @batch_function(_DESCRIBED_TYPE)
 def describe_wkt(texts: pa.Array) -> pa.Array:
     """:func:`from_wkt` together with kind, vertex count and extent, in one pass."""
-    values = pa.array(map(wkt.to_wkb, texts.to_pylist()), pa.binary())
+    values = wkt.parse(texts)
     return _described(values, decode(values))
 
 
@@ -265,8 +281,16 @@ def web_mercator_to_lon_lat(values: pa.Array) -> pa.Array:
 
 
 def shape(text: str) -> bytes:
-    """One WKT or EWKT literal as a geometry value, for use as a spatial filter."""
-    value = wkt.to_wkb(text)
+    """One WKT or EWKT literal as a geometry value, for use as a spatial filter. A stated SRID stays embedded."""
+    value = wkt.parse(pa.array([text], pa.string()))[0].as_py()
     if value is None:
         raise ValueError(f"unreadable geometry text: {text!r}")
+    if stated := re.match(SRID_PREFIX, text.upper()):
+        return struct.pack("<BIi", 1, value[1] | HAS_SRID, int(stated[1])) + value[5:]
     return value
+
+
+def embedded_srid(value: bytes) -> int | None:
+    """The SRID that one value of extended WKB states."""
+    code, srid = struct.unpack_from("<Ii" if value[:1] == b"\x01" else ">Ii", value[:9].ljust(9, b"\0"), 1)
+    return srid if code & HAS_SRID else None

@@ -1,18 +1,43 @@
 """Geometry functions under their customary SQL names."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from mapweave.functions import geometry
+from mapweave.functions import geometry, wkt
+from mapweave.functions.batch import batch_function
+
+
+@batch_function("string")
+def _as_ewkt(*columns: pa.Array) -> pa.Array:
+    """Takes a geometry and its SRID. SQL cannot see a column's label, so without one it is 4326."""
+    values, *srid = columns
+    return pc.binary_join_element_wise("SRID=", srid[0].cast(pa.string()) if srid else "4326", ";", wkt.render(values), "")
+
+
+@batch_function("binary")
+def _union_agg(values: pa.Array) -> bytes:
+    distinct = pc.unique(values).sort()
+    return geometry.union.function(pa.ListArray.from_arrays([0, len(distinct)], distinct))[0].as_py()
+
+
+@batch_function("binary")
+def _envelope_agg(values: pa.Array) -> bytes:
+    whole = pa.array([_union_agg.function(values)], pa.binary())
+    return geometry.box_polygon.function(geometry.extent.function(whole))[0].as_py()
+
 
 SQL_FUNCTIONS = {
     "st_area": geometry.area_m2,
-    "st_asewkt": geometry.to_ewkt,
+    "st_asewkt": _as_ewkt,
     "st_astext": geometry.to_wkt,
     "st_aswkb": geometry.to_wkb,
     "st_dumppoints": geometry.vertices,
+    "st_envelope_agg": _envelope_agg,
     "st_extent": geometry.extent,
     "st_geometrytype": geometry.kind,
     "st_geomfromtext": geometry.from_wkt,
+    "st_geomfromwkb": geometry.to_wkb,
     "st_intersects": geometry.intersects,
     "st_isvaliddetail": geometry.validity,
     "st_length": geometry.length_m,
@@ -20,10 +45,18 @@ SQL_FUNCTIONS = {
     "st_makeline": geometry.make_line,
     "st_npoints": geometry.vertex_count,
     "st_point": geometry.make_point,
+    "st_union": geometry.union,
+    "st_union_agg": _union_agg,
 }
 
 
 def register_functions(spark: SparkSession) -> None:
-    """Make :data:`SQL_FUNCTIONS` callable in this session. Geometry is plain WKB, so it needs no decoding."""
+    """Make :data:`SQL_FUNCTIONS` callable in this session. Geometry is plain WKB, so it needs no decoding.
+
+    Spark hands ``st_union_agg`` and ``st_envelope_agg`` each group whole, and does not mix them with built-in
+    aggregates. For large groups write ``st_union(collect_set(geometry))`` and ``min(st_extent(geometry).xmin)``,
+    which are reduced before the shuffle. To join two views, use :func:`mapweave.register_intersections`: a join
+    on ``st_intersects`` alone would test all pairs.
+    """
     for name, function in SQL_FUNCTIONS.items():
         function.register(spark, name)

@@ -93,6 +93,11 @@ class Shapes:
         """Marks the rows that were null or could not be read."""
         return self.kind == UNREADABLE
 
+    @property
+    def nested_or_empty(self) -> np.ndarray:
+        """Marks the readable rows whose structure does not follow from their paths."""
+        return ~self.unreadable & ((self.kind > POLYGON) | (self.vertex_counts == 0))
+
     def paths_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The paths of ``rows``, each with its position in ``rows``."""
         return ranges(self.row_paths[rows], np.diff(self.row_paths)[rows])

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from mapweave.kernels.arrays import offsets, ranges, run_starts
 from mapweave.kernels.shapes import COLLECTION, LINESTRING, MEMBER_KINDS, POINT, POLYGON, UNREADABLE, Shapes
@@ -17,7 +18,7 @@ from mapweave.kernels.shapes import COLLECTION, LINESTRING, MEMBER_KINDS, POINT,
 # Flags that extended WKB sets in the type code.
 _HAS_Z = 0x80000000
 _HAS_M = 0x40000000
-_HAS_SRID = 0x20000000
+HAS_SRID = 0x20000000
 
 
 class Node(NamedTuple):
@@ -40,11 +41,11 @@ def _read_node(value: bytes, at: int) -> tuple[Node, int]:
     little = value[at]
     order = "><"[little]
     (code,) = struct.unpack_from(order + "I", value, at + 1)
-    extra, kind = divmod(code & ~(_HAS_Z | _HAS_M | _HAS_SRID), 1000)
+    extra, kind = divmod(code & ~(_HAS_Z | _HAS_M | HAS_SRID), 1000)
     if extra > 3 or not POINT <= kind <= COLLECTION:
         raise ValueError("unknown geometry type")
     stride = 8 * (2 + bool(code & _HAS_Z or extra & 1) + bool(code & _HAS_M or extra & 2))
-    at += 9 if code & _HAS_SRID else 5
+    at += 9 if code & HAS_SRID else 5
     if kind == POINT:
         empty = all(map(math.isnan, struct.unpack_from(order + "2d", value, at)))
         return Node(kind, [] if empty else [(at, 1, stride, little)]), at + stride
@@ -86,7 +87,7 @@ def _at_every_byte(data: np.ndarray, dtype: str) -> np.ndarray:
 
 
 def decode(values: pa.Array) -> Shapes:
-    """Decode a batch. Plain points, lines and one-ring polygons are recognised without a Python loop."""
+    """Decode a batch. Plain points, lines and polygons are recognised without a Python loop."""
     values = values.cast(pa.large_binary()).fill_null(b"")
     _, bounds, content = values.buffers()
     bounds = np.frombuffer(bounds, np.int64)[values.offset : values.offset + len(values) + 1]
@@ -101,7 +102,7 @@ def decode(values: pa.Array) -> Shapes:
             walked += [(row, *path) for path in _list_paths(node)]
     if walked:
         paths = np.hstack([paths, np.array(walked).T])
-        paths = paths.take(np.argsort(paths[0], kind="stable"), axis=1)
+    paths = paths.take(np.argsort(paths[0], kind="stable"), axis=1)
 
     row, unit, member, path_kind, offset, size, stride, little = paths
     path, vertex = ranges(0, size)
@@ -116,17 +117,21 @@ def decode(values: pa.Array) -> Shapes:
 
 
 def _plain_paths(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The kinds of the 2-D little-endian values of one path, and those paths as :func:`_list_paths` lists them."""
-    start, words = bounds[:-1], _at_every_byte(data, "<u4")
-    kind, count, ring_size = (words[start + at].astype(np.int64) for at in (1, 5, 9))
-    forms = [kind == POINT, kind == LINESTRING, (kind == POLYGON) & (count == 1)]
-    header = np.select(forms, [5, 9, 13])
-    size = np.select(forms, [1, count, ring_size])
-    plain = (data[start] == 1) & (size > 0) & (np.diff(bounds) == header + 16 * size)
-    plain &= ~np.isnan(_at_every_byte(data, "<f8")[start + header])
-    row = np.flatnonzero(plain)
-    paths = np.stack(np.broadcast_arrays(row, 0, 0, kind[row], header[row], size[row], 16, 1))
-    return np.where(plain, kind, UNREADABLE), paths
+    """The kinds and paths of the 2-D little-endian points, lines and polygons. Each step reads a path of them all."""
+    start, end, words = bounds[:-1], bounds[1:], _at_every_byte(data, "<u4")
+    kind, rings = (words[start + at].astype(np.int64) for at in (1, 5))
+    row = np.flatnonzero((data[start] == 1) & (kind >= POINT) & (kind <= POLYGON))
+    at, left = np.where(kind == POLYGON, [start + 9, rings], [start + 5, np.ones_like(rings)])[:, row]
+    plain, found = np.zeros(len(start), bool), [np.empty((8, 0), np.int64)]
+    while len(row):
+        size, at = np.where(kind[row] == POINT, [np.ones_like(at), at], [words[at], at + 4])
+        found.append(np.stack(np.broadcast_arrays(row, 0, 0, kind[row], at - start[row], size, 16, 1)))
+        sound = (size > 0) & ~np.isnan(_at_every_byte(data, "<f8")[at])
+        at, left = at + 16 * size, left - 1
+        plain[row] = sound & (left == 0) & (at == end[row])
+        row, at, left = np.stack([row, at, left])[:, sound & (left > 0) & (at < end[row])]
+    paths = np.hstack(found)
+    return np.where(plain, kind, UNREADABLE), paths[:, plain[paths[0]]]
 
 
 def decode_distinct(values: pa.Array) -> tuple[Shapes, np.ndarray]:
@@ -184,10 +189,9 @@ def _counted(count: int, body: bytes) -> bytes:
 
 
 def rewrite(values: pa.Array, shapes: Shapes) -> pa.Array:
-    """Encode ``shapes`` in the structure of the ``values`` they were decoded from."""
+    """Encode ``shapes`` in the structure of the ``values`` they were decoded from. Only nested ones are walked."""
     packed = np.column_stack([shapes.x, shapes.y]).astype("<f8").tobytes()
-    bounds = (16 * offsets(shapes.path_size)).tolist()
-    paths = (packed[start:end] for start, end in zip(bounds, bounds[1:]))
-    rows = zip(values.to_pylist(), shapes.kind.tolist())
-    written = [write_node(read_layout(value), paths) if kind else None for value, kind in rows]
-    return pa.array(written, pa.binary())
+    bounds, walked = 16 * offsets(shapes.path_size), shapes.nested_or_empty
+    paths = (packed[bounds[path] : bounds[path + 1]] for path in np.flatnonzero(walked[shapes.path_row]))
+    written = [write_node(read_layout(value), paths) for value in values.filter(walked).to_pylist()]
+    return pc.replace_with_mask(encode(shapes), walked, pa.array(written, pa.binary()))

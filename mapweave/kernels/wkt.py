@@ -1,24 +1,12 @@
-"""Well-known text to and from well-known binary."""
+"""One value of well-known text to and from well-known binary, in all its forms."""
 
 import math
 import re
 import struct
 from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
-
-from mapweave.kernels.arrays import offsets
-from mapweave.kernels.shapes import (
-    COLLECTION,
-    KIND_NAMES,
-    LINESTRING,
-    MEMBER_KINDS,
-    MULTIPOINT,
-    POINT,
-    POLYGON,
-)
-from mapweave.kernels.wkb import Node, decode, read_layout, write_node
+from mapweave.kernels.shapes import COLLECTION, KIND_NAMES, LINESTRING, MEMBER_KINDS, MULTIPOINT, POINT, POLYGON
+from mapweave.kernels.wkb import Node, write_node
 
 # The prefix of extended WKT, in upper case. The group is the SRID.
 SRID_PREFIX = r"^\s*SRID\s*=\s*([-+]?[0-9]+)\s*;"
@@ -105,17 +93,8 @@ def to_wkb(text: str | None) -> bytes | None:
         return None
 
 
-def from_wkb(values: pa.Array) -> pa.Array:
-    """2-D text whose numbers read back as exactly the stored doubles; null for unreadable values."""
-    shapes = decode(values)
-    x, y = (pa.array(axis).cast(pa.string()) for axis in (shapes.x, shapes.y))
-    positions = pa.LargeListArray.from_arrays(offsets(shapes.path_size), pc.binary_join_element_wise(x, y, " "))
-    paths = iter(pc.binary_join(positions, ", ").to_pylist())
-    rows = zip(values.to_pylist(), shapes.kind.tolist())
-    return pa.array([_tagged(read_layout(value), paths) if kind else None for value, kind in rows], pa.string())
-
-
-def _tagged(node: Node, paths: Iterator[str]) -> str:
+def render(node: Node, paths: Iterator[str]) -> str:
+    """The text of one value; ``paths`` supplies the coordinates of its paths in order."""
     return f"{KIND_NAMES[node.kind]} {_body(node, paths)}"
 
 
@@ -127,5 +106,5 @@ def _body(node: Node, paths: Iterator[str]) -> str:
     if node.kind == POLYGON:
         parts = [f"({next(paths)})" for _ in node.parts]
     else:
-        parts = [(_tagged if node.kind == COLLECTION else _body)(member, paths) for member in node.parts]
+        parts = [(render if node.kind == COLLECTION else _body)(member, paths) for member in node.parts]
     return f"({', '.join(parts)})"

@@ -20,7 +20,7 @@ def decode_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_ewkt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every base feature as EWKT, for tools that cannot read WKB."""
     base = inputs.spread_table(spark, data_dir, "map_base")
-    described = base.withColumns({"shape": geometry.describe("geometry"), "ewkt": geometry.to_ewkt("geometry")})
+    described = base.withColumns({"shape": geometry.describe("geometry"), "ewkt": geometry.to_ewkt(base)})
     return described.select("id", "shape.kind", "shape.vertices", "ewkt")
 
 

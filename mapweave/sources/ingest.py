@@ -9,7 +9,8 @@ from mapweave.functions import geometry
 from mapweave.functions.batch import once
 from mapweave.functions.sphere import is_on_earth
 from mapweave.kernels.wkt import SRID_PREFIX
-from mapweave.layers import LON_LAT, crs_of, named, require_table, with_crs
+from mapweave.layers import LON_LAT, crs_of, named, require_geometry, require_table, with_crs
+from mapweave.operators.summaries import with_bbox
 from mapweave.sources.release import Mode, apply_mode
 
 LON_LAT_SRID, WEB_MERCATOR_SRID = 4326, 3857
@@ -22,6 +23,18 @@ def stated_srid(text: Column) -> Column:
     return F.when(digits != "", F.coalesce(digits.try_cast("int"), F.lit(-1)))
 
 
+def to_lon_lat(features: DataFrame) -> DataFrame:
+    """Reproject a table that is labelled EPSG:3857. One in longitude and latitude stays, and others are refused."""
+    require_geometry(features)
+    if (label := crs_of(features) or LON_LAT) == LON_LAT:
+        return features
+    if label != f"EPSG:{WEB_MERCATOR_SRID}":
+        raise ValueError(f"cannot reproject from {label}")
+    mapped = features.withColumn("geometry", once(geometry.web_mercator_to_lon_lat("geometry")))
+    mapped = with_crs(mapped.withMetadata("geometry", features.schema["geometry"].metadata))
+    return with_bbox(mapped) if "bbox" in features.columns else mapped
+
+
 def inspect_shapes(uploads: DataFrame, column: str = "geometry") -> DataFrame:
     """Add ``_shape``, a struct of ``geometry`` (WKB), ``kind``, ``vertices`` and ``bbox``, and ``_status``.
 

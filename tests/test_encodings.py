@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from mapweave.functions.wkt import parse, render
 from mapweave.kernels import wkb, wkt
 from tests.support import plain
 
@@ -40,7 +41,8 @@ def test_every_wkb_flavour_reads_back_exactly(batch):
     canonical = [plain.write(shape) for shape, _ in batch]
     shapes = wkb.decode(values)
     assert wkb.rewrite(values, shapes).to_pylist() == canonical
-    assert [wkt.to_wkb(text) for text in wkt.from_wkb(values).to_pylist()] == canonical
+    assert [wkt.to_wkb(text) for text in render(values).to_pylist()] == canonical
+    assert parse(render(values)).to_pylist() == canonical
     flattened = [plain.members(plain.read(value)) for value in wkb.encode(shapes).to_pylist()]
     assert flattened == [plain.members(shape) for shape, _ in batch]
 
@@ -79,13 +81,13 @@ def test_a_damaged_value_does_not_disturb_its_neighbours(shape, place, byte):
     ],
 )
 def test_unreadable_wkb(value):
-    assert wkt.from_wkb(binary([value])).to_pylist() == [None]
+    assert render(binary([value])).to_pylist() == [None]
 
 
 def test_sliced_and_empty_batches():
     values = binary([plain.wkb("POINT (1 2)"), None, plain.wkb("MULTIPOINT (3 4)")])
-    assert wkt.from_wkb(values[1:]).to_pylist() == [None, "MULTIPOINT ((3 4))"]
-    assert wkt.from_wkb(values[:0]).to_pylist() == []
+    assert render(values[1:]).to_pylist() == [None, "MULTIPOINT ((3 4))"]
+    assert render(values[:0]).to_pylist() == []
 
 
 @pytest.mark.parametrize(
@@ -102,7 +104,7 @@ def test_sliced_and_empty_batches():
     ],
 )
 def test_wkt_spellings(text, meaning):
-    assert wkt.from_wkb(binary([wkt.to_wkb(text)])).to_pylist() == [meaning]
+    assert render(binary([wkt.to_wkb(text)])).to_pylist() == render(parse(pa.array([text]))).to_pylist() == [meaning]
 
 
 # Made-up texts, each broken on purpose in one way.
@@ -136,3 +138,15 @@ def test_wkt_spellings(text, meaning):
 )
 def test_unreadable_wkt(text):
     assert wkt.to_wkb(text) is None
+    assert parse(pa.array([text], pa.string())).to_pylist() == [None]
+
+
+def test_points_lines_and_polygons_need_no_loop_over_rows(monkeypatch):
+    texts = ["POINT (1 -2.5)", "LINESTRING (0 0, 1 1e-7)", "POLYGON ((0 0, 9 0, 9 9, 0 0), (5 1, 8 1, 8 4, 5 1))", None]
+    values = [text and plain.wkb(text) for text in texts]
+    for module, name in ((wkt, "to_wkb"), (wkt, "render"), (wkb, "read_layout")):
+        monkeypatch.setattr(module, name, lambda value, *_: value and pytest.fail("a row was walked"))
+    spelled = [text and f"srid=4326; {text.lower().replace(', ', ' ,\n').replace('(', '( ')} " for text in texts]
+    assert parse(pa.array(spelled)).to_pylist() == values
+    assert render(binary(values)).to_pylist() == texts
+    assert wkb.rewrite(binary(values), wkb.decode(binary(values))).to_pylist() == values
