@@ -8,7 +8,8 @@ with one side as its host. Each lane is broadcast or shuffled according to its m
 Every pair comes exactly once without a ``distinct``: it is kept only in the cell where, along each axis,
 at least one of the two boxes begins.
 
-Both inputs are read more than once, so they must give the same rows each time.
+A side that has to be measured is read and cut once, into a table of parts. Sizes and hot cells then come from
+that table's narrow columns.
 """
 
 import math
@@ -24,8 +25,9 @@ from mapweave.box import BOUNDS, BOX_TYPE, Box
 from mapweave.functions.boxes import may_reach
 from mapweave.layers import quoted
 from mapweave.operators.balance import pair_join, row_bytes
-from mapweave.operators.pieces import COARSEST_LEVEL, FINEST_LEVEL, box_parts, plain_parts, shape_parts
+from mapweave.operators.pieces import COARSEST_LEVEL, FINEST_LEVEL, box_parts, shape_parts
 from mapweave.settings import broadcast_budget
+from mapweave.storage import materialize
 
 # What a row of the join carries besides its shape and the caller's columns: cell, box, mask, hash table.
 _ENTRY_OVERHEAD_BYTES = 80
@@ -37,18 +39,34 @@ _MATCH = """
 """
 
 
+class ShapeIndex:
+    """The right side of a join, cut and measured once for any number of left sides."""
+
+    def __init__(self, shapes: DataFrame):
+        self.shapes = shapes
+        self._side = _Side.of_shapes("right", shapes, _attributes(shapes)).measured()
+
+    def pairs(self, left: DataFrame) -> DataFrame:
+        """See :func:`shape_pairs`."""
+        return _pairs(left, self._side, _Side.of_shapes)
+
+
 def shape_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs of rows whose geometries may intersect: a superset of those that do, each pair once.
 
     The result has the left columns, the right ones except ``geometry`` and ``bbox``, and ``left_shape`` and
     ``right_shape``. These two have the same points in common as the geometries, but one may be a piece.
     """
-    return _pairs(left, right, _Side.of_shapes)
+    return ShapeIndex(right).pairs(left)
 
 
 def box_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs of rows whose ``bbox`` columns overlap, edges included. The right ``bbox`` is dropped."""
-    return _pairs(left, right, _Side.of_boxes).drop("left_shape", "right_shape")
+    """Pairs of rows whose ``bbox`` columns overlap, edges included. The right ``bbox`` is dropped.
+
+    Nothing needs cutting, so the inputs are not copied but read again, and must give the same rows each time.
+    """
+    measured = _Side.of_boxes("right", right, _attributes(right)).measured()
+    return _pairs(left, measured, _Side.of_boxes).drop("left_shape", "right_shape")
 
 
 def self_shape_pairs(features: DataFrame, key: str) -> DataFrame:
@@ -94,15 +112,12 @@ _UNBOUNDED = dict.fromkeys(range(FINEST_LEVEL, COARSEST_LEVEL + 1), _Load(math.i
 
 @dataclass(frozen=True)
 class _Side:
-    """One input as parts. Until it is measured, it may have any amount of rows on every level.
-
-    ``plain`` gives the same parts more cheaply if measuring shows that none of them came from Python.
-    """
+    """One input as parts. Until it is measured, it may have any amount of rows on every level."""
 
     name: str
     carried: list[str]
     parts: DataFrame
-    plain: Callable[[], DataFrame]
+    is_cut: bool
     loads: dict[int, _Load] = field(default_factory=_UNBOUNDED.copy)
     extent: Box | None = None
 
@@ -110,30 +125,28 @@ class _Side:
     def of_shapes(cls, name: str, rows: DataFrame, carried: list[str]) -> "_Side":
         if "bbox" not in rows.columns:
             rows = rows.withColumn("bbox", F.lit(None).cast(BOX_TYPE))
-        return cls(name, carried, shape_parts(rows, carried), lambda: plain_parts(rows, carried))
+        return cls(name, carried, shape_parts(rows, carried), is_cut=True)
 
     @classmethod
     def of_boxes(cls, name: str, rows: DataFrame, carried: list[str]) -> "_Side":
-        parts = box_parts(rows, carried)
-        return cls(name, carried, parts, lambda: parts)
+        return cls(name, carried, box_parts(rows, carried), is_cut=False)
 
     def measured(self) -> "_Side":
         """Scan the side once, for one row of figures per level."""
         size = f"{_ENTRY_OVERHEAD_BYTES} + {row_bytes(self.parts, [*self.carried, '_shape'])}"
         sized = self.parts.selectExpr("*", f"{size} AS _bytes")
+        sized = materialize(sized, "parts") if self.is_cut else sized
         figures = [
             f"sum(_bytes * IF(_cell_x IS NULL, {_cells_spanned('_level')}, 1)) AS host",
             f"sum(_bytes * IF(_cell_x IS NULL, {_cells_spanned('_level')}, 0)) AS peer",
             f"sum(_bytes * IF(_cell_x IS NULL, {_cells_spanned('_level + 1')}, 0)) AS visitor",
-            "bool_or(_decoded) AS decoded",
             *(f"{bound[1:]}(_{bound}) AS {bound}" for bound in BOUNDS),
         ]
         levels = sized.groupBy("_level").agg(*map(F.expr, figures)).collect()
         loads = {row["_level"]: _Load(row.host, row.peer, row.visitor) for row in levels}
         outermost = zip(BOUNDS, (min, min, max, max))
         extent = Box(**{bound: pick(row[bound] for row in levels) for bound, pick in outermost}) if levels else None
-        decoded = any(row.decoded for row in levels)
-        return replace(self, parts=self.parts if decoded else self.plain(), loads=loads, extent=extent)
+        return replace(self, parts=sized.drop("_bytes"), loads=loads, extent=extent)
 
     def renamed(self, name: str) -> "_Side":
         """This side under another name, which also prefixes its columns."""
@@ -158,13 +171,10 @@ def _cells_spanned(level: str) -> str:
     return " * ".join(f"(floor(_{axis}max / {width}) - floor(_{axis}min / {width}) + 1)" for axis in "xy")
 
 
-def _pairs(left_rows: DataFrame, right_rows: DataFrame, side_of: Callable[..., _Side]) -> DataFrame:
-    left_names = left_rows.columns
-    right_names = _attributes(right_rows)
-    if shared := sorted(set(left_names) & set(right_names)):
+def _pairs(left_rows: DataFrame, right: _Side, side_of: Callable[..., _Side]) -> DataFrame:
+    if shared := sorted(set(left_rows.columns) & set(right.carried)):
         raise ValueError(f"rename the columns that both sides have: {shared}")
-    right = side_of("right", right_rows, right_names).measured()
-    left = side_of("left", may_reach(left_rows, right.extent) if right.extent else left_rows, left_names)
+    left = side_of("left", may_reach(left_rows, right.extent) if right.extent else left_rows, left_rows.columns)
     # A small right side can afford to visit every level, which spares a scan of the left side.
     if sum(map(right.bytes_in, _lanes(left, right))) > broadcast_budget(left_rows.sparkSession) / 2:
         left = left.measured()

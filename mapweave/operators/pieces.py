@@ -10,7 +10,6 @@ A table of *parts* has one row per whole geometry and per piece. Besides the cal
 * ``_xmin``, ``_ymin``, ``_xmax``, ``_ymax`` and ``_level``;
 * ``_cell_x`` and ``_cell_y``, the cell of a piece, null for a whole geometry;
 * ``_leaf``, false if the part was cut further;
-* ``_decoded``, true if the part came from Python;
 * ``_shape``, its WKB.
 """
 
@@ -59,7 +58,6 @@ def box_parts(rows: DataFrame, carried: list[str], shape: str = "binary(NULL)")
         "bigint(NULL) AS _cell_x",
         "bigint(NULL) AS _cell_y",
         "true AS _leaf",
-        "false AS _decoded",
         f"{shape} AS _shape",
     )
 
@@ -75,16 +73,10 @@ def shape_parts(rows: DataFrame, carried: list[str]) -> DataFrame:
         "_part.cell_x AS _cell_x",
         "_part.cell_y AS _cell_y",
         "coalesce(_part.leaf, true) AS _leaf",
-        "_part IS NOT NULL AS _decoded",
         "coalesce(_part.wkb, geometry) AS _shape",
     )
 
 
-def plain_parts(rows: DataFrame, carried: list[str]) -> DataFrame:
-    """Those of :func:`shape_parts` that need no decoding, without the detour through Python."""
-    return box_parts(rows.where(_IS_SHORT), carried, "geometry")
-
-
 class _Parents(NamedTuple):
     """The rows of ``shapes`` that are to be cut, with one element per row in each of the other fields."""
 

@@ -2,7 +2,10 @@
 
 import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
+from itertools import chain, islice
+from operator import xor
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -12,17 +15,22 @@ from pyspark.sql import functions as F
 from mapweave.box import Box
 from mapweave.functions import geometry
 from mapweave.functions.boxes import may_reach, overlaps
-from mapweave.layers import require_geometry
-from mapweave.operators.balance import lookup_join
+from mapweave.layers import LON_LAT, crs_of, require_geometry, with_crs
+from mapweave.operators.balance import measured_join
+from mapweave.operators.grid import ShapeIndex
+from mapweave.operators.occupancy import OccupiedCells
 from mapweave.operators.resident import DETAIL_WEIGHT, ResidentShapes, fits_in_tasks
 from mapweave.operators.spatial_join import shapes_by, spatial_join
 from mapweave.operators.summaries import extent_of, with_bbox
 from mapweave.settings import RESIDENT_BYTES
-from mapweave.storage import materialize
+from mapweave.storage import materialize, scratch_folder
 
 # The filter that keeps no row, for where a derived box is missing. ``None`` would keep them all.
 NOWHERE = ()
 
+# A fingerprint of shapes combines this many hex digits of the SHA-256 of each, which fit a signed 64-bit integer.
+_HASH_DIGITS = 15
+
 
 class Area(ABC):
     """A checked and measured spatial filter, which can be applied to any number of tables."""
@@ -43,8 +51,8 @@ class Area(ABC):
                 return _table_area(_named_table(spark, area))
             case DataFrame():
                 return _table_area(area)
-            case list() | tuple() | set():
-                return _value_area(spark, [_geometry_value(value) for value in area])
+            case list() | tuple() | set() | Iterator():
+                return _value_area(spark, map(_geometry_value, area))
         return _value_area(spark, [_geometry_value(area)])
 
     @abstractmethod
@@ -53,10 +61,10 @@ class Area(ABC):
 
     @abstractmethod
     def fingerprint(self) -> str:
-        """Text that is the same whenever the same area is given in the same form."""
+        """Text that is the same for the same box or the same set of shapes, in whatever form they came."""
 
 
-type AreaLike = Area | Box | Mapping[str, float] | bytes | Sequence[bytes] | DataFrame | str | None
+type AreaLike = Area | Box | Mapping[str, float] | bytes | Iterable[bytes] | DataFrame | str | None
 
 
 def spatial_filter(features: DataFrame, area: AreaLike) -> DataFrame:
@@ -68,7 +76,8 @@ def spatial_filter(features: DataFrame, area: AreaLike) -> DataFrame:
     * WKB values (see :func:`mapweave.shape`), a DataFrame with a ``geometry`` column, or the name of such a
       table or view keep the rows that exactly intersect any of the geometries. With none, no row is kept.
 
-    A filter table is read when the filter is applied; later changes to it have no effect.
+    A filter table is read when the filter is applied; later changes to it have no effect. A table or value
+    that states another coordinate system than ``features`` is refused; see :func:`mapweave.to_lon_lat`.
     """
     return Area.of(features.sparkSession, area).select(features)
 
@@ -103,12 +112,12 @@ class _BoxArea(Area):
 class _ExactArea(Area):
     """Narrows the scan to the extent of the shapes before any geometry is tested."""
 
-    def __init__(self, extent: Box | None, origin: DataFrame | None):
+    def __init__(self, extent: Box | None, stated_crs: set[str]):
         self.extent = extent
-        self.origins = [] if origin is None else [origin]
+        self.stated_crs = stated_crs
 
     def select(self, features: DataFrame) -> DataFrame:
-        require_geometry(features, *self.origins)
+        require_geometry(features, stated=self.stated_crs)
         if self.extent is None:
             return features.where(F.lit(False))
         return self.intersecting(may_reach(features, self.extent))
@@ -121,36 +130,41 @@ class _ExactArea(Area):
 class _FewShapes(_ExactArea):
     """Shapes of a checked, small size. Every task holds them all, so features are not shuffled."""
 
-    def __init__(self, spark: SparkSession, values: list[bytes], origin: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, values: list[bytes], stated_crs: set[str]):
         self.values = sorted(set(values))
         self.shapes = ResidentShapes(spark, _arrow_table(self.values))
-        super().__init__(self.shapes.extent(), origin)
+        super().__init__(self.shapes.extent(), stated_crs)
 
     def intersecting(self, features: DataFrame) -> DataFrame:
         return features.where(self.shapes.meets("geometry"))
 
     def fingerprint(self) -> str:
-        return hashlib.sha256(b"".join(self.values)).hexdigest()
+        hashes = (int(hashlib.sha256(value).hexdigest()[:_HASH_DIGITS], 16) for value in self.values)
+        return f"{len(self.values)} {reduce(xor, hashes, 0)}"
 
 
 class _ManyShapes(_ExactArea):
     """Shapes of any size. A grid join finds the matching geometries, and a semi-join their rows.
 
-    Going by geometry instead of by id needs no key, tests copies once, and keeps repeated rows repeated.
+    Features in cells without a shape are dropped as they are read. Going by geometry instead of by id needs no
+    key, tests copies once, and keeps repeated rows repeated.
     """
 
-    def __init__(self, table: DataFrame):
-        self.shapes = materialize(with_bbox(table.select("geometry").distinct()), "filter-shapes")
-        super().__init__(extent_of(self.shapes, stored=True), table)
+    def __init__(self, shapes: DataFrame, stated_crs: set[str]):
+        self.shapes = materialize(with_bbox(shapes.distinct()), "filter-shapes")
+        super().__init__(extent_of(self.shapes, stored=True), stated_crs)
+        self.cells = OccupiedCells(self.shapes)
+        # The coordinate systems have been compared by the time of the join, so both its sides get one label.
+        self.index = ShapeIndex(with_crs(self.shapes))
 
     def intersecting(self, features: DataFrame) -> DataFrame:
-        keyed = features.withColumn("_digest", geometry.digest("geometry"))
-        distinct = materialize(shapes_by(keyed, "_digest").distinct(), "filter-candidates")
-        matched = spatial_join(distinct, self.shapes).select("_digest").distinct()
-        return lookup_join(keyed, matched, "_digest", "left_semi").drop("_digest")
+        near = self.cells.narrow(features).withColumn("_digest", geometry.digest("geometry"))
+        matched = spatial_join(with_crs(shapes_by(near, "_digest").distinct()), self.index)
+        return measured_join(near, matched.select("_digest").distinct(), "_digest", "left_semi").drop("_digest")
 
     def fingerprint(self) -> str:
-        return repr(tuple(self.shapes.agg(F.count("*"), F.bit_xor(F.xxhash64("geometry"))).first()))
+        hashes = f"bigint(conv(left(sha2(geometry, 256), {_HASH_DIGITS}), 16, 10))"
+        return self.shapes.selectExpr(f"concat_ws(' ', count(*), coalesce(bit_xor({hashes}), 0))").first()[0]
 
 
 def _geometry_value(value: object) -> bytes:
@@ -177,13 +191,34 @@ def _arrow_table(values: list[bytes]) -> pa.Table:
 
 def _table_area(table: DataFrame) -> Area:
     require_geometry(table)
-    shapes = table.select("geometry").dropna()
+    shapes, stated_crs = table.select("geometry").dropna(), {crs_of(table) or LON_LAT}
     if fits_in_tasks(shapes):
-        return _FewShapes(table.sparkSession, shapes.toArrow()["geometry"].to_pylist(), table)
-    return _ManyShapes(table)
-
-
-def _value_area(spark: SparkSession, values: list[bytes]) -> Area:
-    if DETAIL_WEIGHT * sum(map(len, values)) <= RESIDENT_BYTES.get(spark):
-        return _FewShapes(spark, values)
-    return _table_area(spark.createDataFrame(_arrow_table(values)))
+        return _FewShapes(table.sparkSession, shapes.toArrow()["geometry"].to_pylist(), stated_crs)
+    return _ManyShapes(shapes, stated_crs)
+
+
+def _value_area(spark: SparkSession, values: Iterable[bytes]) -> Area:
+    """Values that are too many for every task to hold go to a shared table, a bounded batch at a time."""
+    stated_crs, resident = set(), RESIDENT_BYTES.get(spark) // DETAIL_WEIGHT
+    batches = _batches(values, max(resident, 1 << 20), stated_crs)
+    first = list(islice(batches, 2))
+    if sum(len(value) for batch in first for value in batch) <= resident:
+        return _FewShapes(spark, list(chain(*first)), stated_crs)
+    folder = scratch_folder(spark, "filter-values")
+    for batch in chain(first, batches):
+        spark.createDataFrame(_arrow_table(batch)).write.mode("append").parquet(folder)
+    return _ManyShapes(spark.read.parquet(folder), stated_crs)
+
+
+def _batches(values: Iterable[bytes], limit: int, stated_crs: set[str]) -> Iterator[list[bytes]]:
+    """Lists of just over ``limit`` bytes. The coordinate systems that values state are added to ``stated_crs``."""
+    batch, size = [], 0
+    for value in values:
+        if srid := geometry.embedded_srid(value):
+            stated_crs.add(f"EPSG:{srid}")
+        batch.append(value)
+        if (size := size + len(value)) > limit:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch

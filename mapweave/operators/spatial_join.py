@@ -1,24 +1,40 @@
 """Joins on exact planar intersection. Touching counts; null, empty or unreadable geometry matches nothing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapweave.functions import geometry
 from mapweave.functions.batch import once
 from mapweave.functions.boxes import make_box
 from mapweave.layers import require_geometry
-from mapweave.operators.grid import self_shape_pairs, shape_pairs
+from mapweave.operators.grid import ShapeIndex, self_shape_pairs
 from mapweave.operators.resident import ResidentShapes, fits_in_tasks
 
 
-def spatial_join(left: DataFrame, right: DataFrame) -> DataFrame:
+def spatial_join(left: DataFrame, right: DataFrame | ShapeIndex) -> DataFrame:
     """One row for each pair of rows whose geometries intersect.
 
     The result has the left columns and the right ones except ``geometry`` and ``bbox``; other names must
     differ. Both sides may be large, but put the smaller on the right and select only the columns you need.
+    To join many tables with the same shapes, prepare those once as a :class:`ShapeIndex`.
     """
-    require_geometry(left, right)
-    return _confirmed(shape_pairs(left, right))
+    is_prepared = isinstance(right, ShapeIndex)
+    require_geometry(left, right.shapes if is_prepared else right)
+    return _confirmed((right if is_prepared else ShapeIndex(right)).pairs(left))
+
+
+def register_intersections(spark: SparkSession, name: str, left: str, right: str) -> None:
+    """Offer SQL the :func:`spatial_join` of the views ``left`` and ``right`` as the view ``name``.
+
+    It has a column ``VIEW_COLUMN`` for each column of theirs but ``geometry`` and ``bbox``. The views are read
+    now, at least in part, so register it again if they change.
+    """
+
+    def prefixed(view: str) -> DataFrame:
+        rows, prefix = spark.table(view), view.rpartition(".")[2]
+        return rows.withColumnsRenamed({c: f"{prefix}_{c}" for c in rows.columns if c not in ("geometry", "bbox")})
+
+    spatial_join(prefixed(left), prefixed(right)).drop("geometry", "bbox").createOrReplaceTempView(name)
 
 
 def spatial_self_join(features: DataFrame, key: str) -> DataFrame:

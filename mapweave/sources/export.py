@@ -1,6 +1,7 @@
 """Hands a small, finished result to tools that work on one machine."""
 
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +29,6 @@ def collect_features(
     return table.set_column(position, table.field(position).with_metadata(marks), table[column])
 
 
-def geometry_values(shapes: DataFrame, max_bytes: int = 64 << 20) -> list[bytes]:
-    """The geometries of a small table as WKB values. A table larger than ``max_bytes`` is refused."""
-    return collect_features(shapes.select("geometry").dropna(), max_bytes=max_bytes)["geometry"].to_pylist()
+def geometry_values(shapes: DataFrame) -> Iterator[bytes]:
+    """The geometries of a table as WKB values. They are fetched one partition at a time, so any number will do."""
+    return (bytes(value) for (value,) in shapes.select("geometry").dropna().hint("rebalance").toLocalIterator())

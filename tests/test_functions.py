@@ -1,30 +1,58 @@
 """Column and SQL functions."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from mapweave import Box, extent_of, register_functions, stack, union_by, with_bbox
+from mapweave import Box, extent_of, register_functions, register_intersections, stack, union_by, with_bbox, with_crs
 from mapweave.functions import boxes, geometry
 from mapweave.functions.sphere import distance_m
+from mapweave.functions.sql import SQL_FUNCTIONS
 from mapweave.functions.text import normalize
 from tests.support import build, plain
-from tests.support.compare import rows_of
+from tests.support.compare import plan_of, rows_of
 
 
-def test_sql_functions(spark):
+def test_every_sql_function(spark):
     register_functions(spark)
     build.features(spark, [build.SQUARE_WITH_HOLE]).createOrReplaceTempView("lake")
-    row = spark.sql("""
-        SELECT st_geometrytype(geometry), st_npoints(geometry), st_isvaliddetail(geometry).status,
-               size(st_dumppoints(geometry)), st_astext(st_aswkb(geometry)),
-               st_intersects(geometry, st_point(5, 5)), st_intersects(geometry, st_geomfromtext('POINT (4 5)')),
-               st_asewkt(st_makeenvelope(st_extent(geometry))), st_astext(st_makeline(array(1, 2), array(3, 4)))
-        FROM lake
-    """).first()
-    envelope = "SRID=4326;POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0))"
-    assert row == ("POLYGON", 10, "valid", 10, build.SQUARE_WITH_HOLE, False, True, envelope, "LINESTRING (1 3, 2 4)")
+    build.features(spark, ["POINT (1 2)", "POINT (1 2)", "POINT (0 0)", *build.UNUSABLE]).createOrReplaceTempView("spot")
+    of_lake = {
+        "st_geometrytype(geometry)": "POLYGON",
+        "st_npoints(geometry)": 10,
+        "st_isvaliddetail(geometry).status": "valid",
+        "size(st_dumppoints(geometry))": 10,
+        "st_astext(st_geomfromwkb(st_aswkb(geometry)))": build.SQUARE_WITH_HOLE,
+        "st_intersects(geometry, st_point(5, 5))": False,
+        "st_intersects(geometry, st_geomfromtext('POINT (4 5)'))": True,
+        "st_asewkt(st_makeenvelope(st_extent(geometry)))": "SRID=4326;POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0))",
+        "st_asewkt(st_makeline(array(1, 2), array(3, 4)), 3857)": "SRID=3857;LINESTRING (1 3, 2 4)",
+        "st_area(geometry)": pytest.approx(plain.area(plain.wkb(build.SQUARE_WITH_HOLE))),
+        "st_length(st_makeline(array(0, 1), array(0, 0)))": pytest.approx(plain.distance((0, 0), (1, 0))),
+    }
+    of_spots = {
+        "st_union_agg(geometry)": "GEOMETRYCOLLECTION (POINT (0 0), POINT (1 2))",
+        "st_union(sort_array(collect_set(geometry)))": "GEOMETRYCOLLECTION (POINT (0 0), POINT (1 2))",
+        "st_envelope_agg(geometry)": "POLYGON ((0 0, 1 0, 1 2, 0 2, 0 0))",
+    }
+    assert list(spark.sql(f"SELECT {', '.join(of_lake)} FROM lake").first()) == list(of_lake.values())
+    assert {call: spark.sql(f"SELECT st_astext({call}) FROM spot").first()[0] for call in of_spots} == of_spots
+    assert set(re.findall(r"\bst_\w+", " ".join([*of_lake, *of_spots]))) == set(SQL_FUNCTIONS)
+
+
+def test_sql_joins_two_views_without_testing_all_pairs(spark):
+    build.features(spark, [build.SQUARE_WITH_HOLE]).createOrReplaceTempView("lake")
+    build.features(spark, ["POINT (5 5)", "POINT (1 1)", *build.UNUSABLE]).createOrReplaceTempView("spot")
+    register_intersections(spark, "spot_in_lake", "spot", "lake")
+    pairs = spark.sql("SELECT spot_id, lake_id FROM spot_in_lake")
+    assert rows_of(pairs) == [(1, 0)] and "NestedLoop" not in plan_of(pairs)
+
+
+def test_ewkt_states_the_labelled_coordinate_system(spark):
+    points = with_crs(build.features(spark, ["POINT (1 2)", None]), 3857)
+    assert rows_of(points.select(geometry.to_ewkt(points))) == [("SRID=3857;POINT (1 2)",), (None,)]
 
 
 def test_an_octant_has_an_eighth_of_the_sphere(spark):
