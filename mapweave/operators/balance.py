@@ -114,6 +114,19 @@ def pair_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
     return left.join(right, keys + left_salt + right_salt).drop(*left_salt, *right_salt)
 
 
+def member_pairs(value_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn pairs of values into pairs ``a < b`` of the keys that have them, so that copies need no test of their own.
+
+    ``members`` has a ``key`` and its ``value``. ``value_pairs`` has each ``value_a`` and ``value_b`` once, in either
+    order, and may pair a value with itself. Its other columns are kept.
+    """
+    pairs = materialize(value_pairs, "value-pairs")
+    for side in "ab":
+        pairs = pair_join(pairs, members.selectExpr(f"key AS {side}", f"value AS value_{side}"), f"value_{side}")
+    once = pairs.where("value_a != value_b OR a < b").drop("value_a", "value_b")
+    return once.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+
+
 def unused_name(name: str, *tables: DataFrame) -> str:
     """``name``, lengthened until no column of the tables has it."""
     taken = {column.lower() for rows in tables for column in rows.columns}

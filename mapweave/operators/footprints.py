@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mapweave.functions import geometry
 from mapweave.functions.batch import once
+from mapweave.operators.balance import member_pairs
 from mapweave.operators.components import label_groups
 from mapweave.operators.grid import self_shape_pairs
 from mapweave.operators.spatial_join import spatial_self_join
@@ -26,29 +27,35 @@ def touching_groups(features: DataFrame, key: str) -> DataFrame:
 
 
 def near_duplicates(features: DataFrame, key: str, least_overlap: float) -> DataFrame:
-    """Pairs ``a < b`` of valid shapes whose planar ``overlap``, intersection over union, reaches a positive limit."""
+    """Pairs ``a < b`` of valid shapes whose planar ``overlap``, intersection over union, reaches a positive limit.
+
+    Each distinct geometry is compared once, however many copies it has.
+    """
     facts = F.struct(
         geometry.validity("geometry")["status"].alias("status"),
         geometry.planar_area("geometry").alias("area"),
         geometry.extent("geometry").alias("bbox"),
     )
-    shapes = features.select(key, "geometry", F.inline(F.array(facts))).where("status = 'valid' AND area > 0")
-    shapes = materialize(shapes.drop("status"), "shapes")
+    value = geometry.digest("geometry").alias("value")
+    shapes = features.groupBy("geometry").count().select(value, "*", F.inline(F.array(facts)))
+    shapes = materialize(shapes.where("status = 'valid' AND area > 0").drop("status"), "shapes")
 
     # Shapes share no more than their boxes do, which rules most neighbours out before any geometry is read.
     sides = (f"(least(left_box.{v}max, right_box.{v}max) - greatest(left_box.{v}min, right_box.{v}min))" for v in "xy")
     most_shared = F.least(F.expr(" * ".join(sides)), "left_area", "right_area")
     total = F.col("left_area") + F.col("right_area")
-    keys = f"left_{key}", f"right_{key}"
-    return (
-        self_shape_pairs(shapes.withColumn("box", F.col("bbox")), key)
+    similar = (
+        self_shape_pairs(shapes.drop("count").withColumn("box", F.col("bbox")), "value")
         .where(most_shared * 1.000001 >= total * least_overlap / (1 + least_overlap))
         .withColumn("shared", once(geometry.common_area("left_shape", "right_shape")))
         # Twelve decimals drop the floating-point noise, so that equal shapes give exactly 1.
         .withColumn("overlap", F.round(F.col("shared") / (total - F.col("shared")), 12))
         .where(F.col("overlap") >= least_overlap)
-        .select(F.least(*keys).alias("a"), F.greatest(*keys).alias("b"), "overlap")
+        .selectExpr("left_value AS value_a", "right_value AS value_b", "overlap")
     )
+    copied = shapes.where(f"count > 1 AND {least_overlap} <= 1").selectExpr("value", "value", "1D")
+    members = features.select(F.col(key).alias("key"), value)
+    return member_pairs(similar.union(copied), members).select("a", "b", "overlap")
 
 
 def shared_borders(areas: DataFrame, key: str) -> DataFrame:

@@ -32,7 +32,8 @@ def nearest_join(queries: DataFrame, key: str, targets: DataFrame, target_key: s
     """
     levels = _levels(targets, target_key, k)
     budget = broadcast_budget(queries.sparkSession)
-    frontier = across_cores(queries, key).select(
+    queries = materialize(queries.select(key, "position"), "nearest-queries")
+    frontier = across_cores(queries, key, work=queries.count() * k * _FAN_OUT).select(
         key,
         F.col("position").alias("origin"),
         unit_vector("position").alias("from"),

@@ -1,16 +1,23 @@
 """Snaps points to the nearest line within a distance."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapweave.functions import geometry
 from mapweave.functions.boxes import make_box
-from mapweave.operators.balance import across_cores
+from mapweave.operators.balance import across_cores, lookup_join
 from mapweave.operators.grid import box_pairs
+from mapweave.operators.summaries import stack
 from mapweave.storage import materialize
 
 METRES_PER_DEGREE = 111195.0
 
+# The first search is narrow enough to meet about this many edges where they are densest.
+_EDGES_PER_SEARCH = 64
+_WIDENING = 4
+
 
 def snap_to_lines(
     points: DataFrame, key: str, lines: DataFrame, line_key: str, metres: float, tie_m: float = 0.001
@@ -19,10 +26,31 @@ def snap_to_lines(
 
     Points need a ``position`` and a unique key. Distance is measured on a flat map around the point, and
     longitudes do not wrap. Among lines within ``tie_m`` of the least distance, the smallest key wins.
+
+    Each position is searched once, however many points share it. Where lines crowd, the search starts narrow
+    and widens only for the positions that have found nothing.
     """
-    reach = metres + tie_m
-    boxes = _search_boxes(across_cores(points, key), key, reach)
-    candidates = _with_distance(box_pairs(boxes, _boxed_edges(lines, line_key)))
+    points, edges = materialize(points.select(key, "position"), "points"), _boxed_edges(lines, line_key)
+    work = points.count() * _EDGES_PER_SEARCH
+    unresolved, found = across_cores(points.select("position").distinct(), "position", work=work), []
+    for steps_left in range(_narrowings(edges, metres), 0, -1):
+        found.append(materialize(_nearest(unresolved, edges, line_key, metres / _WIDENING**steps_left, tie_m), "snaps"))
+        unresolved = unresolved.join(found[-1], "position", "left_anti")
+    found.append(_nearest(unresolved, edges, line_key, metres, tie_m))
+    return lookup_join(points, stack(*found), "position").drop("position")
+
+
+def _narrowings(edges: DataFrame, metres: float) -> int:
+    """How often the radius must shrink for a search in the most crowded place to stay cheap."""
+    side = 2 * max(metres, 1) / METRES_PER_DEGREE
+    crowds = edges.groupBy(F.floor(F.col("x0") / side), F.floor(F.col("y0") / side)).count()
+    densest = crowds.agg(F.max("count")).first()[0] or 1
+    return max(math.ceil(math.log(densest / _EDGES_PER_SEARCH, _WIDENING**2)), 0)
+
+
+def _nearest(positions: DataFrame, edges: DataFrame, line_key: str, metres: float, tie_m: float) -> DataFrame:
+    key, reach = "position", metres + tie_m
+    candidates = _with_distance(box_pairs(_search_boxes(positions, reach), edges))
     # All ties lie in the two lowest distance bands. Spark applies this rank limit before it shuffles.
     band = F.dense_rank().over(Window.partitionBy(key).orderBy(F.floor(F.col("distance_m") / (2 * tie_m))))
     return (
@@ -36,13 +64,13 @@ def snap_to_lines(
     )
 
 
-def _search_boxes(points: DataFrame, key: str, metres: float) -> DataFrame:
+def _search_boxes(points: DataFrame, metres: float) -> DataFrame:
     lon, lat = F.col("position.lon"), F.col("position.lat")
     squeeze = F.cos(F.radians(lat))
     north = 1.000001 * metres / METRES_PER_DEGREE
     east = F.least(north / squeeze, F.lit(360.0))
     box = make_box(lon - east, lat - north, lon + east, lat + north)
-    return points.select(key, lon, lat, squeeze.alias("squeeze"), box.alias("bbox"))
+    return points.select("position", lon, lat, squeeze.alias("squeeze"), box.alias("bbox"))
 
 
 def _boxed_edges(lines: DataFrame, line_key: str) -> DataFrame:

@@ -7,6 +7,7 @@ from mapweave.functions import geometry
 from mapweave.functions.sphere import MILE_M, distance_m
 from mapweave.functions.text import normalize
 from mapweave.models.category import predict_categories
+from mapweave.operators.balance import member_pairs
 from mapweave.operators.clustering import density_clusters
 from mapweave.operators.proximity import count_within, distance_join, with_position
 from mapweave.operators.summaries import stack
@@ -95,12 +96,18 @@ def airport_catchment_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_place_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places that are listed twice: the same name, apart from case and spacing, within 50 metres."""
+    """Places that are listed twice: the same name, apart from case and spacing, within 50 metres.
+
+    Listings with the same name and position are measured as one spot.
+    """
     listed = with_position(_places(spark, data_dir).select("id", "geometry", normalize("names.primary").alias("name")))
     listed = materialize(listed, "listings").dropna(subset="name")
-    a, b = (listed.selectExpr(f"id AS place_{side}", "name", f"position AS at_{side}") for side in "ab")
-    pairs = distance_join(a, "at_a", b, "at_b", 50, on=["name"]).where("place_a < place_b")
-    return pairs.select("place_a", "place_b", "name", "distance_m")
+    spots = materialize(listed.groupBy("name", "position").count(), "spots")
+    a, b = spots.withColumnRenamed("position", "at_a"), spots.selectExpr("name", "position AS at_b")
+    near = distance_join(a, "at_a", b, "at_b", 50, on=["name"]).where("at_a < at_b OR at_a = at_b AND count > 1")
+    near = near.selectExpr(*(f"struct(name, at_{side} AS position) AS value_{side}" for side in "ab"), "name", "distance_m")
+    pairs = member_pairs(near, listed.selectExpr("id AS key", "struct(name, position) AS value"))
+    return pairs.selectExpr("a AS place_a", "b AS place_b", "name", "distance_m")
 
 
 def place_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

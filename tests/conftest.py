@@ -12,6 +12,7 @@ LOW_LIMITS = {
     settings.BROADCAST_BYTES.key: 20_000,
     settings.RESIDENT_BYTES.key: 0,
     settings.ROWS_PER_TASK.key: 20,
+    settings.PAIRS_PER_TASK.key: 200,
     settings.LINKS_PER_TASK.key: 60,
     settings.TILE_BYTES.key: 1500,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -28,6 +29,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Tests run thousands of tiny jobs, on which the optimising compiler costs more than it gains.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mapweave.operators.balance import hot_keys, lookup_join, pair_join
+from mapweave.operators.balance import hot_keys, hot_pairs, lookup_join, measured_join, pair_join
 from mapweave.operators.ordering import sample_per_group, top_with_ties, with_sequence
 from tests.support import build
 from tests.support.compare import assert_same_rows, plan_of, rows_of
@@ -26,6 +26,27 @@ def test_only_hot_keys_are_split(skewed, low_limits):
     assert hot_keys(skewed, ["id"]) == {}
 
 
+def test_default_limits_split_a_hot_key_however_small_its_files_are(spark, tmp_path):
+    spark.range(3_000_000).selectExpr("7 AS key").write.parquet(f"{tmp_path}/rows")
+    (shares,) = hot_keys(spark.read.parquet(f"{tmp_path}/rows"), ["key"]).values()
+    assert shares >= 12
+
+
+def test_default_limits_split_a_key_that_is_hot_only_in_pairs(spark):
+    side = spark.range(201_000).selectExpr("greatest(id, 200000) AS key")
+    assert hot_keys(side, ["key"]) == {}
+    (shares,) = hot_pairs(side, side, ["key"]).values()
+    assert min(shares) >= 8
+
+
+@pytest.mark.parametrize(("budget", "broadcast"), [(100, False), (100_000, True)])
+def test_a_table_is_broadcast_only_within_the_budget(spark, skewed, configure, budget, broadcast):
+    configure({"spark.mapweave.broadcastBytes": budget, "spark.sql.autoBroadcastJoinThreshold": -1})
+    joined = measured_join(skewed, spark.range(50).toDF("key"), "key")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+    assert_same_rows(joined.select(skewed.columns), skewed.where("key < 50"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, low_limits, how):
     table = build.table(spark, [(key, f"row {key}") for key in [None, 0, *range(100)]], "key int, label string")
