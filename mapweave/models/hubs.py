@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from mapweave.functions.sphere import AXES, unit_vector
 from mapweave.storage import materialize
 
-# The first guess comes from this many positions. It is then refined on every point.
-_SEED_POSITIONS, _SEED_TRIES, _SEED_STEPS = 2048, 5, 15
 # Refinement ends when moving every hub to its points' mean direction would save less than this share.
 _TOLERANCE = 0.002
 
@@ -68,30 +66,19 @@ def _directions(sums: np.ndarray, fallback: np.ndarray) -> np.ndarray:
 
 
 def _first_guess(points: DataFrame, hubs: int) -> np.ndarray:
-    """The best of a few k-means++ runs on a fixed-size priority sample of the distinct positions."""
-    priority = F.col("count") / (F.xxhash64("_vector") / 2.0**64 + 0.5 + 1e-18)
-    positions = points.groupBy("_vector").count().select("_vector.*", "count", priority.alias("priority"))
-    sample = np.array(positions.orderBy(F.desc("priority")).limit(_SEED_POSITIONS).collect())
-    if len(sample) <= hubs:
-        return sample[:, :3] if len(sample) else np.eye(1, 3)
-    vectors, weights = sample[:, :3], sample[:, 3]
-    if len(sample) == _SEED_POSITIONS:
-        weights = np.maximum(weights, sample[-1, 4])
-    tries = [_cluster_sample(vectors, weights, hubs, np.random.default_rng(seed)) for seed in range(_SEED_TRIES)]
-    return min(tries, key=lambda centres: weights @ _costs(vectors, centres).min(axis=1))
-
-
-def _costs(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((vectors[:, None] - centres[None]) ** 2).sum(axis=2)
-
-
-def _cluster_sample(vectors: np.ndarray, weights: np.ndarray, hubs: int, random: np.random.Generator) -> np.ndarray:
-    centres, chance = np.empty((0, 3)), weights
-    while len(centres) < hubs and chance.sum() > 0:
-        centres = np.vstack([centres, random.choice(vectors, p=chance / chance.sum())])
-        chance = weights * _costs(vectors, centres).min(axis=1)
-    for _ in range(_SEED_STEPS):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _costs(vectors, centres).argmin(axis=1), weights[:, None] * vectors)
-        centres = _directions(sums, centres)
-    return centres
+    """k-means++ over all points: each hub is drawn with a chance in proportion to the cost under the earlier ones.
+
+    A draw is one aggregation. Every position waits for an exponential time, which its hash fixes and its weight
+    shortens, and the first to finish wins. So neither row order nor partitioning plays a part.
+    """
+    positions = materialize(points.groupBy("_vector").count(), "positions")
+    centres = np.empty((0, len(AXES)))
+    while len(centres) < hubs:
+        costed = _assigned(positions, centres) if len(centres) else positions.withColumn("_cost", F.lit(1.0))
+        uniform = (F.shiftrightunsigned(F.xxhash64("_vector", F.lit(len(centres))), 12) + 0.5) / 2.0**52
+        wait = F.try_divide(-F.log(uniform), F.col("count") * F.col("_cost"))
+        winner = costed.agg(F.min_by("_vector", wait)).first()[0]
+        if winner is None:
+            break
+        centres = np.vstack([centres, winner])
+    return centres if len(centres) else np.eye(1, len(AXES))

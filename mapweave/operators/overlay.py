@@ -4,12 +4,10 @@ A zone starts as one tile. A tile with too much geometry is split, and each poly
 tiles it reaches. Tiles that one polygon fills need nothing else, so only the outline of the union is ever
 refined, however deep the polygons pile up.
 
-Tiles are measured exactly. The one exception keeps every task bounded: a tile that is still too heavy when it
-is tiny, as where thousands of outlines run together, is measured at the centres of its sixty-four squares.
+Every tile is measured exactly. Splitting only spreads the work, and stops where it no longer does, as along
+outlines that run together.
 """
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,8 +29,10 @@ from mapweave.settings import TILE_BYTES
 from mapweave.storage import materialize
 
 _TILES_PER_SIDE = 8
-# A tile is tiny once it has been split this often and is at most this many degrees (about 30 metres) wide.
-_TINY_AFTER_SPLITS, _TINY_DEGREES = 4, 0.0003
+# Below this many degrees, a tenth of a millimetre, smaller tiles would be lost in rounding.
+_LEAST_WIDTH = 1e-9
+# A knot of detail can lie on the corner of four tiles. If more inherit most of a load, splitting only copies it.
+_TILES_AT_A_POINT = 4
 
 
 def covered_share(zones: DataFrame, key: str, cover: DataFrame, kind: str) -> DataFrame:
@@ -60,8 +60,9 @@ def covered_share(zones: DataFrame, key: str, cover: DataFrame, kind: str) -> Da
     parts = parts.select(F.struct("zone", "kind").alias("task"), "tile", "is_zone", "fills", "geometry")
     whole = F.max(F.expr("IF(kind IS NULL, area, NULL)")).over(Window.partitionBy("zone"))
     return (
-        _covered_areas(parts)
-        .select("task.*", "area")
+        kinds.select(F.struct("zone", "kind").alias("task"))
+        .join(_covered_areas(parts), "task", "left")
+        .selectExpr("task.*", "coalesce(area, 0D) AS area")
         .withColumn("whole", whole)
         .where("kind IS NOT NULL AND whole > 0")
         .select(F.col("zone").alias(key), "kind.*", F.expr("least(area / whole, 1D) AS share"))
@@ -76,11 +77,14 @@ def _polygons(features: DataFrame) -> DataFrame:
 def _covered_areas(parts: DataFrame) -> DataFrame:
     """Per ``task``, the ``area`` held both by its zone part and by any of its other parts."""
     limit = TILE_BYTES.get(parts.sparkSession)
-    finished = []
-    for splits in count():
+    parts, finished = parts.withColumn("parent", F.expr("struct(tile, bigint(NULL) AS load)")), []
+    heirs = F.count_if(F.expr("2 * load > parent.load")).over(Window.partitionBy("task", "parent"))
+    width = F.expr("greatest(tile.xmax - tile.xmin, tile.ymax - tile.ymin)")
+    worth_splitting = (F.col("load") > limit) & (heirs <= _TILES_AT_A_POINT) & (width > _LEAST_WIDTH)
+    while True:
         parts = materialize(parts, "tile-parts")
         tiles = (
-            parts.groupBy("task", "tile")
+            parts.groupBy("task", "tile", "parent")
             .agg(
                 F.expr("bool_or(is_zone) AND bool_or(NOT is_zone) AS shared"),
                 F.expr("bool_or(fills AND NOT is_zone) AS filled"),
@@ -88,16 +92,17 @@ def _covered_areas(parts: DataFrame) -> DataFrame:
                 F.expr("sum(IF(fills OR NOT is_zone, 0, length(geometry))) AS zone_bytes"),
             )
             .where("shared")
-            .selectExpr("task", "tile", "filled", f"IF(filled, zone_bytes, all_bytes) > {limit} AS heavy")
+            .withColumn("load", F.expr("IF(filled, zone_bytes, all_bytes)"))
+            .select("task", "tile", "filled", "load", worth_splitting.alias("heavy"))
         )
+        tiles = materialize(tiles, "tiles")
         needed = lookup_join(parts, tiles, ["task", "tile"]).where("is_zone OR fills OR NOT filled")
         finished.append(needed.where("NOT heavy"))
         if tiles.where("heavy").isEmpty():
             return _measured(stack(*finished))
         heavy = across_cores(needed.where("heavy"), "task", "tile", "geometry")
-        width = F.expr("greatest(tile.xmax - tile.xmin, tile.ymax - tile.ymin)")
-        tiny = (width <= _TINY_DEGREES) & F.lit(splits >= _TINY_AFTER_SPLITS)
-        parts = heavy.select("task", "is_zone", F.inline(_split("geometry", "tile", tiny))).distinct()
+        parent = F.struct("tile", "load").alias("parent")
+        parts = heavy.select("task", "is_zone", parent, F.inline(_split("geometry", "tile"))).distinct()
 
 
 def _measured(parts: DataFrame) -> DataFrame:
@@ -114,7 +119,7 @@ def _measured(parts: DataFrame) -> DataFrame:
 
 
 @batch_function(f"array<struct<tile: {BOX_TYPE}, fills: boolean, geometry: binary>>")
-def _split(values: pa.Array, tiles: pa.Array, tiny: pa.Array) -> pa.Array:
+def _split(values: pa.Array, tiles: pa.Array) -> pa.Array:
     """Each geometry's piece in every smaller tile that it reaches; the tile itself where it fills that."""
     shapes, tiles = decode(values), box_matrix(tiles)
     lines = np.linspace(tiles[:2], tiles[2:], _TILES_PER_SIDE + 1)
@@ -125,17 +130,16 @@ def _split(values: pa.Array, tiles: pa.Array, tiny: pa.Array) -> pa.Array:
     row, windows = row[near], windows[:, near]
 
     parts = list(slices(shapes.vertex_counts[row])) or [slice(0)]
-    by_centre = np.asarray(tiny)[row]
-    pieces = pa.concat_arrays([_pieces(shapes, row[part], windows[:, part], by_centre[part]) for part in parts])
+    pieces = pa.concat_arrays([_pieces(shapes, row[part], windows[:, part]) for part in parts])
     return list_array(row[np.asarray(pieces.is_valid())], len(values), pieces.drop_null())
 
 
-def _pieces(shapes: Shapes, rows: np.ndarray, windows: np.ndarray, by_centre: np.ndarray) -> pa.Array:
+def _pieces(shapes: Shapes, rows: np.ndarray, windows: np.ndarray) -> pa.Array:
     """A window that no outline crosses is either filled or, which gives null, not reached at all."""
     pieces = shapes.trimmed(rows, windows)
     squares = Shapes.rectangles(windows)
     each = np.arange(len(rows))
-    crossed = planar.intersects(squares, each, pieces.outlines(), each) & ~by_centre
+    crossed = planar.intersects(squares, each, pieces.outlines(), each)
     fills = ~crossed & planar.holds(pieces, each, *(windows[:2] + windows[2:]) / 2)
     content = pc.if_else(fills, encode(squares), encode(pieces))
     return struct_array(~(crossed | fills), tile=box_array(windows), fills=fills, geometry=content)

@@ -27,12 +27,21 @@ def test_deeply_piled_cover_counts_once(spark, jts, any_limits):
     assert_same_rows(covered_share(build.features(spark, zones, "area"), "area", kinds, "kind"), wanted)
 
 
-def test_outlines_that_run_together_are_measured_closely(spark, low_limits):
+def test_outlines_that_run_together_are_measured_exactly(spark, low_limits):
     cover = [f"POLYGON ((0 0, 1 0, {0.5 + step / 1e9} 1, 0 0))" for step in range(40)]
     outline = "MULTIPOLYGON (((0 0, 0.002 0, 0 0.002, 0 0)), ((-1 0, -1 1, -0.999 1, -1 0)))"
     zones = build.features(spark, [outline], "area")
     shares = covered_share(zones, "area", build.features(spark, cover).withColumn("kind", F.lit("forest")), "kind")
-    assert_same_rows(shares, [(0, "forest", (2e-6 * 2 / 3) / (2e-6 + 0.0005))], tolerance=0.005)
+    assert_same_rows(shares, [(0, "forest", (2e-6 * 2 / 3) / (2e-6 + 0.0005))])
+
+
+def test_thin_strips_in_a_tiny_zone_are_all_counted(spark, any_limits):
+    side = 0.00002
+    unit = side / 4096
+    strips = [build.rectangle(unit * (n + 0.25) / 400, unit / 100, unit * (n + 0.75) / 400, 100 * unit) for n in range(400)]
+    zones = build.features(spark, [build.rectangle(0, 0, side, side)], "area")
+    shares = covered_share(zones, "area", build.features(spark, strips).withColumn("kind", F.lit("forest")), "kind")
+    assert_same_rows(shares, [(0, "forest", 0.5 * 99.99 / 4096**2)], tolerance=1e-9)
 
 
 def test_touching_gives_zero_and_only_polygons_count(spark):
