@@ -46,44 +46,37 @@ def shortest_routes(links: DataFrame, starts: DataFrame, limit: float) -> DataFr
     """
     links, blocks = _in_blocks(links.where(F.col("cost") <= limit))
     starts = materialize(starts.select("node").distinct().withColumn("cost", F.lit(0.0)), "starts")
-    if blocks == 1:
-        return _cheapest(stack(starts, _explored(links, starts.withColumn("block", F.lit(0)), limit)))
-
     homes = materialize(links.select("block", F.explode(F.array("a", "b")).alias("node")).distinct(), "homes")
-    borders = materialize(homes.join(homes.groupBy("node").count().where("count > 1"), "node", "left_semi"), "borders")
-    seeds, found = starts.join(homes, "node"), []
-    while not (seeds := materialize(seeds, "seeds")).isEmpty():
+    # Per block and shared node, ``own`` is the block's best cost there and ``cost`` that of any block.
+    borders = homes.join(homes.groupBy("node").count().where("count > 1"), "node", "left_semi")
+    seeds, found = materialize(starts.join(homes, "node"), "seeds"), []
+    while not seeds.isEmpty():
         active = links.join(F.broadcast(seeds.select("block").distinct()), "block", "left_semi")
-        found.append(materialize(_explored(active, seeds, limit), "routes"))
-        known = stack(borders, stack(*found).join(borders, ["block", "node"], "left_semi"))
-        known = known.groupBy("block", "node").agg(F.min("cost").alias("own"))
-        offers = known.withColumn("cost", F.min("own").over(Window.partitionBy("node")))
-        seeds = offers.where("cost < coalesce(own, double('inf'))")
-    return _cheapest(stack(starts, *found))
+        found.append(materialize(_explored(active, seeds, limit, blocks), "routes"))
+        reached = found[-1].join(borders, ["block", "node"], "left_semi").withColumnRenamed("cost", "own")
+        borders = stack(borders, reached).groupBy("block", "node").agg(F.min("own").alias("own"))
+        borders = materialize(borders.withColumn("cost", F.min("own").over(Window.partitionBy("node"))), "borders")
+        seeds = borders.where("cost < coalesce(own, double('inf'))")
+    return stack(starts, *found).groupBy("node").agg(F.min("cost").alias("cost"))
 
 
-def _explored(links: DataFrame, seeds: DataFrame, limit: float) -> DataFrame:
+def _explored(links: DataFrame, seeds: DataFrame, limit: float, blocks: int) -> DataFrame:
     """The cheapest routes from ``seeds`` that stay inside their blocks."""
 
     def explore(key: tuple[pa.Scalar], own_links: pa.Table, own_seeds: pa.Table) -> pa.Table:
         routes = _explore(own_links, own_seeds, limit)
         return routes.add_column(0, "block", pa.repeat(key[0], len(routes)))
 
-    seeds = seeds.select("block", "node", "cost")
+    links, seeds = (rows.repartition(blocks, "block") for rows in (links, seeds.select("block", "node", "cost")))
     return links.groupBy("block").cogroup(seeds.groupBy("block")).applyInArrow(explore, seeds.schema)
 
 
-def _cheapest(routes: DataFrame) -> DataFrame:
-    return routes.groupBy("node").agg(F.min("cost").alias("cost"))
-
-
 def _in_blocks(links: DataFrame) -> tuple[DataFrame, int]:
     """Distinct links with a ``block`` number, and the number of blocks. Ranges keep blocks equally large."""
     links = links.groupBy("a", "b").agg(F.min("cost").alias("cost"), F.min("location").alias("location"))
     links = materialize(links, "links")
-    blocks = math.ceil(links.count() / LINKS_PER_TASK.get(links.sparkSession))
-    if blocks <= 1:
-        return links.select("a", "b", "cost", F.lit(0).alias("block")), 1
+    spark = links.sparkSession
+    blocks = max(math.ceil(links.count() / LINKS_PER_TASK.get(spark)), spark.sparkContext.defaultParallelism)
     ranged = links.repartitionByRange(blocks, "location", "a", "b")
     return materialize(ranged.select("a", "b", "cost", F.spark_partition_id().alias("block")), "blocks"), blocks
 

@@ -1,14 +1,17 @@
-"""Components, routes and ancestry against textbook algorithms, in one task and across many."""
+"""Components, routes and ancestry against textbook algorithms, in few chunks and in many."""
 
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from mapweave.operators import components, routing
 from mapweave.operators.ancestry import resolve_ancestry
 from mapweave.operators.components import label_groups
 from mapweave.operators.routing import segment_links, shortest_routes
 from tests.support import build, graphs, plain
 from tests.support.compare import assert_same_rows
+from tests.support.jobs import JOBS
 
 
 def test_groups_of_a_long_chain_a_hub_and_scattered_links(spark, any_limits):
@@ -21,6 +24,23 @@ def test_groups_of_a_long_chain_a_hub_and_scattered_links(spark, any_limits):
     assert_same_rows(groups, [(key, *group) for key, group in graphs.groups([*range(1100), 2000, 2001], links).items()])
 
 
+@pytest.mark.parametrize(
+    "name", ["road_network_components", "hospital_road_reach", "attached_building_groups", "place_density_clusters"]
+)
+def test_jobs_solve_even_small_graphs_in_several_tasks(spark, data_folder, monkeypatch, name):
+    def stop_after(step):
+        def counted(*arguments):
+            raise InterruptedError(step(*arguments).select(F.spark_partition_id()).distinct().count())
+
+        return counted
+
+    monkeypatch.setattr(components, "_merge_locally", stop_after(components._merge_locally))
+    monkeypatch.setattr(routing, "_explored", stop_after(routing._explored))
+    with pytest.raises(InterruptedError) as tasks:
+        JOBS[name](spark, str(data_folder))
+    assert tasks.value.args[0] >= min(spark.sparkContext.defaultParallelism, 2)
+
+
 def test_routes_through_a_street_grid(spark, any_limits):
     draw = random.Random(2)
     links = [(n, n + step, draw.choice([0.0, 1.0, draw.uniform(1, 9)])) for n in range(144) for step in (1, 12)]
