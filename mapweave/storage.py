@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder that every executor can reach."""
@@ -26,10 +31,25 @@ def _scratch_root(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back: computed once, and safe from executor loss."""
     folder = scratch_folder(rows.sparkSession, label)
+    _temporary_folders.get([]).append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that :func:`materialize` made inside the block. Nothing may read them later."""
+    made = []
+    previous = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(previous)
+        for folder in made:
+            system, hadoop_path = _locate(spark, folder)
+            system.delete(hadoop_path, True)
+
+
 def _locate(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

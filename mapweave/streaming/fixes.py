@@ -1,16 +1,18 @@
 """Keeps activity counts and zone transitions current from a stream of vehicle positions.
 
 Fixes may come again and may be any amount late, so no watermark could bound an in-memory state. The state
-is a ledger in Parquet instead, partitioned by UTC day. A batch reads and rewrites only the days it touches.
+is a ledger in Parquet instead, partitioned by UTC day. A batch reads only the days it touches.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mapweave.functions.sphere import is_on_earth
 from mapweave.functions.time import utc_day_number, utc_hour
+from mapweave.operators.balance import measured_join
+from mapweave.operators.grid import ShapeIndex
 from mapweave.operators.ordering import with_sequence
 from mapweave.operators.spatial_join import Locator, shapes_by, spatial_join, with_points
 from mapweave.operators.summaries import stack
@@ -18,6 +20,7 @@ from mapweave.storage import materialize
 from mapweave.streaming.tables import PartitionedTable, StreamedResult, partitions_of
 
 _FIX = ["fix_id", "device_id", "observed_at", "day"]
+_DEVICE_DAY = ["device_id", "day"]
 
 
 class _Ledger(PartitionedTable):
@@ -40,6 +43,11 @@ class _Ledger(PartitionedTable):
         return days
 
 
+def _last_of_each_day(fixes: DataFrame) -> DataFrame:
+    latest_first = Window.partitionBy(*_DEVICE_DAY).orderBy(F.desc("observed_at"), F.desc("fix_id"))
+    return fixes.withColumn("place", F.rank().over(latest_first)).where("place = 1").drop("place")
+
+
 def _column_ddl(table: DataFrame, name: str) -> str:
     return f"{name} {table.schema[name].dataType.simpleString()}"
 
@@ -60,7 +68,7 @@ class HourlyActivity(StreamedResult):
         schema = f"{area}, hour_start timestamp, fixes bigint, devices bigint, day int"
         self.counts = PartitionedTable(spark, f"{folder}/counts", schema, "day")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def update(self, batch: DataFrame, batch_id: int) -> None:
         if days := self.ledger.record(batch, batch_id, lambda fixes: self.locator.locate(fixes, "fix_id")):
             hours = self.ledger.read(days).groupBy("day", self.area_key, utc_hour("observed_at").alias("hour_start"))
             self.counts.replace(hours.agg(F.count("*").alias("fixes"), F.count_distinct("device_id").alias("devices")))
@@ -73,46 +81,63 @@ class ZoneTransitions(StreamedResult):
     """The fixes at which a device entered or left a zone, in order of observation.
 
     A late fix changes its own day and perhaps the device's next day with fixes. Each device's last fix of
-    each day is kept in a small table, so those days can be rewritten without reading the days before them.
+    each day is kept in a small table, so just those days of just that device are worked out again. Only the
+    differences are written: new transitions, and null ones that withdraw earlier rows.
     """
 
     def __init__(self, folder: str, zones: DataFrame, zone_key: str):
         super().__init__(folder)
         spark = zones.sparkSession
         zone = _column_ddl(zones, zone_key)
-        self.zones = shapes_by(zones, zone_key)
+        self.zones = ShapeIndex(shapes_by(zones, zone_key))
         self.zone_key = zone_key
         # A fix has one row with a null zone, and one more for each zone that holds it.
         self.ledger = _Ledger(spark, f"{folder}/fixes", zone)
-        self.day_ends = PartitionedTable(spark, f"{folder}/day_ends", self.ledger.schema, "day")
-        schema = f"fix_id bigint, {zone}, device_id bigint, observed_at timestamp, transition string, day int"
-        self.transitions = PartitionedTable(spark, f"{folder}/transitions", schema, "day")
+        self.day_ends = PartitionedTable(spark, f"{folder}/day_ends", self.ledger.schema, "batch")
+        schema = f"transition string, {self.ledger.schema}"
+        self.changes = PartitionedTable(spark, f"{folder}/transitions", schema, "day", "batch")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def update(self, batch: DataFrame, batch_id: int) -> None:
         tracked = batch.where("device_id IS NOT NULL")
         days = self.ledger.record(tracked, batch_id, lambda fixes: stack(fixes, spatial_join(fixes, self.zones)))
-        if not days:
+        self.day_ends.replace(_last_of_each_day(self.ledger.read(days).where(F.col("batch") == batch_id)))
+        ends = materialize(self._day_ends_around(batch_id), "day-ends")
+        affected = ends.where("affected").select(*_DEVICE_DAY).distinct()
+        if not (days := partitions_of(affected, "day")):
             return
-        self._record_day_ends(days)
-        ends = self._day_ends_with_next_day()
-        days = sorted({*days, *partitions_of(ends.where(F.col("batch") == batch_id), "next_day")})
-        lead_ins = ends.where(F.col("next_day").isin(days) & ~F.col("day").isin(days)).drop("next_day")
-        found = self._transitions(stack(self.ledger.read(days), lead_ins)).where(F.col("day").isin(days))
-        # One blank row per day makes sure that a day which has lost all its transitions is replaced too.
-        blanks = found.sparkSession.range(1).select(F.explode(F.lit(days)).alias("day"))
-        self.transitions.replace(stack(found, blanks))
+        stored = stack(
+            self.ledger.read(days).withColumn("is_fix", F.lit(True)),
+            self.changes.read(days).where(F.col("batch") < batch_id).withColumn("is_fix", F.lit(False)),
+        )
+        stored = materialize(measured_join(stored, affected, _DEVICE_DAY, "left_semi"), "device-days")
+        # The fix before an affected day only says where the device was. Without a day, it yields no transition.
+        lead_ins = ends.where("leads_in").drop("day")
+        found = self._transitions(stack(stored.where("is_fix"), lead_ins)).where("day IS NOT NULL")
+        known = self._current(stored.where("NOT is_fix")).withColumnRenamed("transition", "was")
+        both = stack(found, known).groupBy(*_FIX, self.zone_key)
+        both = both.agg(F.max("transition").alias("transition"), F.max("was").alias("was"))
+        self.changes.replace(both.where("NOT transition <=> was").drop("was").withColumn("batch", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
-        return self.transitions.read().where("transition IS NOT NULL").drop("day")
+        current = self._current(self.changes.read())
+        return current.select("fix_id", self.zone_key, "device_id", "observed_at", "transition")
+
+    def _current(self, changes: DataFrame) -> DataFrame:
+        latest = changes.groupBy(*_FIX, self.zone_key).agg(F.max_by("transition", "batch").alias("transition"))
+        return latest.where("transition IS NOT NULL")
+
+    def _day_ends_around(self, batch_id: int) -> DataFrame:
+        """For a batch's devices, the last fix of each day that it has ``affected`` or that ``leads_in`` to one."""
+        devices = self.day_ends.read([batch_id]).select("device_id").distinct()
+        ends = measured_join(self.day_ends.read(), devices, "device_id", "left_semi")
+        device = Window.partitionBy("device_id")
+        ends = ends.withColumn("number", F.dense_rank().over(device.orderBy("day")))
 
-    def _record_day_ends(self, days: list[int]) -> None:
-        latest_first = Window.partitionBy("device_id", "day").orderBy(F.desc("observed_at"), F.desc("fix_id"))
-        ranked = self.ledger.read(days).withColumn("place", F.rank().over(latest_first))
-        self.day_ends.replace(ranked.where("place = 1").drop("place"))
+        def touched(first: int, last: int) -> Column:
+            return F.bool_or(F.col("batch") == batch_id).over(device.orderBy("number").rangeBetween(first, last))
 
-    def _day_ends_with_next_day(self) -> DataFrame:
-        later = Window.partitionBy("device_id").orderBy(F.desc("day")).rangeBetween(Window.unboundedPreceding, -1)
-        return self.day_ends.read().withColumn("next_day", F.min("day").over(later))
+        ends = ends.withColumn("affected", touched(-1, 0)).withColumn("leads_in", ~F.col("affected") & touched(0, 1))
+        return _last_of_each_day(ends.where("affected OR leads_in"))
 
     def _transitions(self, rows: DataFrame) -> DataFrame:
         """Count +1 for each zone of a fix and -1 for each zone of the fix before; what is left is a change."""

@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapweave.layers import with_crs
-from mapweave.operators.summaries import stack
 from mapweave.sources.ingest import ACCEPTED, inspect_shapes
-from mapweave.sources.journal import Journal
 from mapweave.storage import materialize
 from mapweave.streaming.arrivals import UPLOAD_SCHEMA
-from mapweave.streaming.tables import PartitionedTable, StreamedResult, partitions_of
+from mapweave.streaming.tables import MergedTable, PartitionedTable, StreamedResult
 
 _SITE_SCHEMA = """
-    site_id bigint, upload_id bigint, layer string, label string, edited_at timestamp, geometry binary,
-    deleted boolean, bucket int
+    site_id bigint, upload_id bigint, layer string, label string, edited_at timestamp, geometry binary, deleted boolean
 """
 _REJECTION = f"""CASE
     WHEN site_id IS NULL THEN 'no_site'
@@ -26,20 +23,17 @@ class CurrentShapes(StreamedResult):
     """Per site, the upload with the latest ``edited_at``, ties going to the greater ``upload_id``.
 
     A withdrawal is kept as a hidden row, so that an older upload which arrives late cannot revive the site.
-    Sites are hashed into ``buckets``, a number that must not change, and a batch rewrites only those it
-    touches. Uploads that cannot take part go to ``quarantine`` with a ``reason``.
+    A batch writes only its own winners, which are compacted every so many batches. Uploads that cannot take part
+    go to ``quarantine`` with a ``reason``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 64):
         super().__init__(folder)
-        self.buckets = buckets
-        self.sites = PartitionedTable(spark, f"{folder}/sites", _SITE_SCHEMA, "bucket")
-        self.journal = Journal(spark, f"{folder}/journal", self.sites.replace)
+        self.sites = MergedTable(spark, f"{folder}/sites", _SITE_SCHEMA, _winners, compact_every)
         rejected = f"{UPLOAD_SCHEMA}, reason string, batch bigint"
         self.quarantine = PartitionedTable(spark, f"{folder}/quarantine", rejected, "batch")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.journal.recover()
+    def update(self, batch: DataFrame, batch_id: int) -> None:
         uploads = materialize(inspect_shapes(batch, "wkt").withColumn("reason", F.expr(_REJECTION)), "uploads")
         rejected = uploads.where("reason IS NOT NULL").drop("_shape", "_status")
         self.quarantine.replace(rejected.withColumn("batch", F.lit(batch_id)))
@@ -52,12 +46,13 @@ class CurrentShapes(StreamedResult):
             "edited_at",
             "_shape.geometry",
             "deleted IS TRUE AS deleted",
-            f"pmod(hash(site_id), {self.buckets}) AS bucket",
         )
-        if buckets := partitions_of(edits, "bucket"):
-            winner = F.max_by(F.struct(*edits.columns), F.struct("edited_at", "upload_id")).alias("winner")
-            contenders = stack(edits, self.sites.read(buckets))
-            self.journal.update(contenders.groupBy("site_id").agg(winner).select("winner.*"))
+        self.sites.add(edits, batch_id)
 
     def read(self) -> DataFrame:
-        return with_crs(self.sites.read().where("NOT deleted").drop("deleted", "bucket"))
+        return with_crs(self.sites.read().where("NOT deleted").drop("deleted"))
+
+
+def _winners(edits: DataFrame) -> DataFrame:
+    winner = F.max_by(F.struct(*edits.columns), F.struct("edited_at", "upload_id")).alias("winner")
+    return edits.groupBy("site_id").agg(winner).select("winner.*")

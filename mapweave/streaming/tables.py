@@ -1,7 +1,7 @@
 """Parquet tables that a stream updates partition by partition."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,43 @@ class PartitionedTable:
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.folder)
 
 
+class MergedTable:
+    """A table to which each batch only adds its own rows. ``merge`` reduces them to the current ones on reading.
+
+    Merging a row again must change nothing. Batches write to a ring of ``compact_every`` slots, a number that
+    must stay the same. Before a slot is reused, all are merged into one of two snapshots while the other stays
+    intact, so a stop at any point loses nothing and the number of files stays bounded.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, merge: Callable[[DataFrame], DataFrame], compact_every: int
+    ):
+        self.spark = spark
+        self.folder = folder
+        self.merge = merge
+        self.compact_every = compact_every
+        self.recent = PartitionedTable(spark, f"{folder}/recent", f"{schema}, slot int", "slot")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows in place of those of any earlier attempt at it."""
+        before, snapshot = self._latest_snapshot()
+        if batch_id - before >= self.compact_every:
+            spare = f"{self.folder}/snapshot-{'b' if snapshot and snapshot.endswith('a') else 'a'}"
+            self.read().write.mode("overwrite").parquet(spare)
+            storage.touch(self.spark, f"{spare}/_BEFORE-{batch_id}")
+        self.recent.replace(self.merge(rows).withColumn("slot", F.lit(batch_id % self.compact_every)))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        rows, (_, snapshot) = self.recent.read().drop("slot"), self._latest_snapshot()
+        return self.merge(rows.union(self.spark.read.schema(rows.schema).parquet(snapshot)) if snapshot else rows)
+
+    def _latest_snapshot(self) -> tuple[int, str | None]:
+        """The first batch that the newest complete snapshot lacks, and its folder."""
+        markers = (path.rpartition("/_BEFORE-") for path in storage.glob(self.spark, f"{self.folder}/*/_BEFORE-*"))
+        return max(((int(batch_id), folder) for folder, _, batch_id in markers), default=(0, None))
+
+
 def partitions_of(rows: DataFrame, column: str) -> list[int]:
     """The distinct values of a partition column: one per folder, so a short list."""
     return sorted(value for (value,) in rows.select(column).dropna().distinct().collect())
@@ -49,9 +86,14 @@ class StreamedResult(ABC):
         """Start or resume applying ``stream``; without ``every``, stop once caught up."""
         return start(stream.writeStream.foreachBatch(self.apply), f"{self.folder}/checkpoint", every)
 
-    @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. Applying it again, after a stop at any point, gives the same tables."""
+        with storage.temporary_tables(batch.sparkSession):
+            self.update(batch, batch_id)
+
+    @abstractmethod
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Write what a batch changes. Its intermediate tables are removed afterwards."""
 
     @abstractmethod
     def read(self) -> DataFrame:

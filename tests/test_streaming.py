@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -74,13 +75,34 @@ def test_late_fixes_correct_the_transitions_of_later_days(spark, tmp_path):
 
     assert transitions.read().isEmpty()
     assert_same_rows(after(0, (5, 7, 100, 1.0), (6, 7, 200, 3.0)), [(5, 0, "enter"), (6, 0, "exit"), (6, 1, "enter")])
-    untouched = sorted((tmp_path / "transitions").glob("day=*/*.parquet"))[-1]
+    untouched = sorted((tmp_path / "transitions").rglob("*.parquet"))[-1]
     for _ in range(2):
         found = after(1, (2, 7, 1, 2.0), (3, 7, 1, 1.0), (9, None, 2, 1.0))
         assert_same_rows(found, [(2, 0, "enter"), (2, 1, "enter"), (3, 1, "exit"), (6, 0, "exit"), (6, 1, "enter")])
     assert untouched.exists()
 
 
+def test_a_batch_works_out_only_its_own_devices_and_leaves_no_scratch_tables(spark, tmp_path, monkeypatch):
+    transitions = ZoneTransitions(str(tmp_path), build.features(spark, ZONES, "zone"), "zone")
+    scratch = set(Path(spark.conf.get("spark.checkpoint.dir")).glob("mapweave/*"))
+    transitions.apply(fixes(spark, (1, 7, 1, 1.0), (2, 8, 1, 1.0), (3, 8, 30, 1.0), (4, 8, 60, 1.0)), 0)
+    seen, work_out = [], transitions._transitions
+    monkeypatch.setattr(transitions, "_transitions", lambda rows: seen.extend(rows.collect()) or work_out(rows))
+    transitions.apply(fixes(spark, (5, 8, 61, 9.0)), 1)
+    assert {row.fix_id for row in seen} == {3, 4, 5}
+    assert_same_rows(transitions.changes.read().select("fix_id", "batch"), [(1, 0), (2, 0), (5, 1)])
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).glob("mapweave/*")) == scratch
+
+
+def test_an_upsert_leaves_existing_files_alone_until_they_are_compacted(spark, tmp_path):
+    shapes, files = CurrentShapes(spark, str(tmp_path), compact_every=2), []
+    for batch_id in range(7):
+        shapes.apply(uploads(spark, (batch_id, batch_id, 5, False, "POINT (1 1)")), batch_id)
+        files.append(set((tmp_path / "sites").rglob("*.parquet")))
+    assert files[0] < files[1] and len(files[-1]) == 4
+    assert_same_rows(shapes.read().select("site_id"), zip(range(7)))
+
+
 def test_current_shapes_ignore_late_edits_and_survive_a_stop_while_publishing(spark, tmp_path):
     # Made-up uploads; "POINT (" is cut off on purpose.
     first = uploads(spark, (1, 1, 5, None, "POINT (1 1)"), (2, 2, 5, True, None), (3, 3, 5, False, "POINT (3 3)"))
@@ -93,18 +115,18 @@ def test_current_shapes_ignore_late_edits_and_survive_a_stop_while_publishing(sp
         (8, None, 9, True, None),
         (9, 1, None, False, "POINT (9 9)"),
     )
-    shapes = CurrentShapes(spark, str(tmp_path), buckets=1)
+    shapes = CurrentShapes(spark, str(tmp_path), compact_every=1)
     shapes.apply(first, 0)
 
-    def publish_only_one_site(rows):
-        shapes.sites.replace(rows.where("site_id = 3"))
+    def publish_only_one_site(rows, publish=shapes.sites.recent.replace):
+        publish(rows.where("site_id = 3"))
         raise InterruptedError
 
-    shapes.journal.publish = publish_only_one_site
+    shapes.sites.recent.replace = publish_only_one_site
     with pytest.raises(InterruptedError):
         shapes.apply(second, 1)
     for _ in range(2):
-        shapes = CurrentShapes(spark, str(tmp_path), buckets=1)
+        shapes = CurrentShapes(spark, str(tmp_path), compact_every=1)
         shapes.apply(second, 1)
         current = shapes.read().select("site_id", "upload_id", "geometry")
         assert_same_rows(current, [(1, 1, plain.wkb("POINT (1 1)")), (3, 6, plain.wkb("POINT (6 6)"))])
