@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from mapweave.functions import geometry
 from mapweave.functions.batch import once
-from mapweave.functions.boxes import centre
+from mapweave.functions.boxes import centre, is_complete
 from mapweave.layers import LON_LAT, adopt_features
 from mapweave.operators.ancestry import resolve_ancestry
 from mapweave.operators.balance import lookup_join
 from mapweave.operators.footprints import shared_borders
 from mapweave.operators.grid import self_shape_pairs
 from mapweave.operators.overlay import covered_share
-from mapweave.operators.spatial_join import Locator, with_points
+from mapweave.operators.spatial_join import Locator, spatial_join, with_points
+from mapweave.operators.summaries import stack
 from mapweave.plans import inputs
 from mapweave.sources.extracts import snapshot
 from mapweave.sources.release import read_features
+from mapweave.storage import materialize
 
 
 def county_area_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +81,34 @@ def county_building_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def small_area_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The homes and estimated residents of every locality and neighborhood.
+
+    A county's population is shared among its residential buildings by floor space: footprint times floors. A home
+    stands at the middle of its stored box, and counts fully for every outline that holds it.
+    """
+    counties = inputs.counties(spark, data_dir, "division_id")
+    buildings = inputs.spread_table(spark, data_dir, "map_building").where("subtype = 'residential'").where(is_complete())
+    floor_space = once(geometry.area_m2("geometry") * F.greatest("num_floors", F.lit(1))).alias("space")
+    homes = with_points(buildings.select("id", "bbox", floor_space).where("space > 0"), *centre())
+    homes = materialize(Locator(counties.drop("division_id"), "county_id").locate(homes, "id").drop("id"), "homes")
+
+    people = inputs.table(spark, data_dir, "map_division").selectExpr("id AS division_id", "population")
+    populated = lookup_join(counties.select("county_id", "division_id"), people, "division_id")
+    totals = homes.groupBy("county_id").agg(F.sum("space").alias("county_space")).join(populated, "county_id")
+    levels = ("locality", "neighborhood")
+    areas = stack(*(inputs.land_areas(spark, data_dir, level, "area_id", "subtype") for level in levels))
+    estimates = (
+        spatial_join(homes, areas.drop("subtype"))
+        .groupBy("area_id", "county_id")
+        .agg(F.count("*").alias("homes"), F.sum("space").alias("space"))
+        .join(totals, "county_id", "left")
+        .groupBy("area_id")
+        .agg(F.sum("homes").alias("homes"), F.expr("sum(space / county_space * population) AS residents"))
+    )
+    return areas.select("area_id", "subtype").join(estimates, "area_id", "left").fillna(0, "homes")
+
+
 def land_cover_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each county under each kind of land cover, with overlapping cover counted once."""
     cover = inputs.table(spark, data_dir, "map_base").where("type = 'land_cover'")

@@ -21,6 +21,7 @@ from mapweave.storage import qualified, scratch_folder
 
 DOWNTOWN = {"xmin": -73.9901, "ymin": 40.755488, "xmax": -73.98, "ymax": 40.76206}
 CROSS_STREET = {"xmin": -73.99, "ymin": 40.76, "xmax": -73.98, "ymax": 40.76}
+WEST = {"xmin": -180, "ymin": -90, "xmax": -90, "ymax": 90}
 
 
 def building_extract_heights(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -83,6 +84,26 @@ EXTRACT_OVERWRITE_GUARD_SQL = """
 """
 
 
+def save_whole_theme(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the places and the whole base theme, then replace that theme by its parks, lakes and forests."""
+    root, folder = inputs.release(spark, data_dir, "map_base", "map_place"), scratch_folder(spark, "theme")
+    base = read_features(spark, root, "*", theme="base")
+    write_extract(read_features(spark, root, "place"), folder)
+    write_extract(base, folder, overwrite=True)
+    write_extract(base.where("subtype IN ('park', 'lake', 'forest')"), folder, overwrite=True)
+    held = stack(*open_layers(spark, folder).values())
+    return held.selectExpr("theme", "type", "id", "subtype", "names.primary AS name", "geometry")
+
+
+SAVE_WHOLE_THEME_SQL = """
+    SELECT theme, type, id, subtype, names.primary AS name, geometry
+    FROM map_base
+    WHERE subtype IN ('park', 'lake', 'forest')
+    UNION ALL
+    SELECT theme, type, id, NULL, names.primary, geometry FROM map_place
+"""
+
+
 def extract_backfill_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a rail layer whose theme and type columns were dropped; the extract gets them back."""
     segments = read_features(spark, inputs.release(spark, data_dir, "map_segment"), "segment")
@@ -183,8 +204,8 @@ REFRESH_PLACE_EXTRACT_SQL = """
 def mirror_country_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror every layer of the US in two runs, and report what the finished mirror holds.
 
-    The first run finishes half of the layers and stops while it is on the next. The second, which knows
-    only the folder, keeps the finished layers and writes the others, the interrupted one included.
+    The first run finishes half of the layers and stops with only the West of the next written. The second,
+    which knows only the folder, keeps the finished layers and writes the others, the interrupted one included.
     """
     opened = zip(inputs.RELEASE_TABLES.values(), inputs.tables(spark, data_dir, *inputs.RELEASE_TABLES))
     sources = {layer: rows.where(F.col("type") == layer.type) for held, rows in opened for layer in held.types()}
@@ -194,7 +215,7 @@ def mirror_country_with_restart(spark: SparkSession, data_dir: str) -> DataFrame
     *finished, interrupted = list(sources)[: len(sources) // 2]
     first_run = Mirror(spark, folder, data_dir, country)
     first_run.copy({layer: sources[layer] for layer in finished})
-    first_run.write(interrupted, sources[interrupted])
+    first_run.write(interrupted, spatial_filter(sources[interrupted], WEST))
 
     Mirror(spark, folder, data_dir, country).copy(sources)
     return _contents(open_layers(spark, folder).values(), "theme", "type")

@@ -14,6 +14,7 @@ from mapweave.plans import inputs
 from mapweave.sources.export import geometry_values
 from mapweave.sources.ingest import ingest_features
 from mapweave.sources.release import read_features
+from mapweave.storage import materialize
 
 STUDY_SHAPES = (
     "POLYGON ((-125 30, -70 30, -70 48, -80 36, -125 44, -125 30),"
@@ -29,6 +30,13 @@ def filter_by_given_shapes(spark: SparkSession, data_dir: str, shapes: tuple[str
     return segments.select("id", "subtype", "class", "geometry")
 
 
+def filter_by_reprojected_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buildings that meet any shape which the user drew on a web map, once that is reprojected."""
+    shapes = materialize(inputs.reprojected_uploads(spark, data_dir), "reprojected")
+    buildings = spatial_filter(inputs.table(spark, data_dir, "map_building"), shapes)
+    return buildings.select("id", "class", "height", "geometry")
+
+
 def neighborhood_filter_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighborhoods of one region's counties, with the filter given in each of its four forms."""
     counties = inputs.table(spark, data_dir, "map_division_area").where("subtype = 'county' AND region = 'US-PA'")
@@ -92,4 +100,5 @@ def transit_catchment_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         find("venue", "building", extent_of(district), "contains(name, 'Larkmoor Center')"),
     )
     blue_line = "subtype = 'rail' AND contains(name, 'Metro') AND contains(name, 'Blue')"
-    return stack(stops, find("rail", "segment", extent_of(stops, grown_by_m=MILE_M), blue_line))
+    trip = stack(stops, find("rail", "segment", extent_of(stops, grown_by_m=MILE_M), blue_line))
+    return trip.select("role", "id", "name", "geometry")

@@ -6,14 +6,15 @@ A data folder holds one Parquet file or folder per table, named ``TABLE.parquet`
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapweave.functions.geometry import from_wkt
 from mapweave.functions.sphere import is_on_earth
-from mapweave.layers import ALL_TYPES, FOLDER_COLUMNS, Layer, with_layer
+from mapweave.layers import ALL_TYPES, FOLDER_COLUMNS, Layer, with_crs, with_layer
 from mapweave.operators.proximity import with_position
 from mapweave.operators.summaries import stack
 from mapweave.session import concurrently
 from mapweave.sources.extracts import publish_release
-from mapweave.sources.ingest import usable_shapes
-from mapweave.storage import row_group_bytes, scratch_folder
+from mapweave.sources.ingest import WEB_MERCATOR_SRID, stated_srid, to_lon_lat, usable_shapes
+from mapweave.storage import glob, row_group_bytes, scratch_folder
 
 # The tables that make up one release, and the layer that each holds.
 RELEASE_TABLES = {
@@ -67,7 +68,12 @@ def layers(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def release(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """Lay map tables out as a new release in the shared scratch space, and return its root."""
+    """The root of a release with the layers of some map tables.
+
+    That is ``DATA_DIR/release`` if it has them all. Otherwise the tables are laid out in the shared scratch space.
+    """
+    if all(glob(spark, _LAYERS[name].folder(f"{data_dir}/release")) and name in RELEASE_TABLES for name in names):
+        return f"{data_dir}/release"
     root = scratch_folder(spark, "release")
     opened = zip(names, tables(spark, data_dir, *names))
     publish_release(spark, {_LAYERS[name]: rows for name, rows in opened}, root)
@@ -108,6 +114,12 @@ def usable_uploads(spark: SparkSession, data_dir: str, layer: str | None = None)
     return usable_shapes(uploads if layer is None else uploads.where(F.col("layer") == layer), "wkt")
 
 
+def reprojected_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``upload_id`` and ``geometry``, in longitude and latitude, of the uploads drawn in web-map metres."""
+    uploads = table(spark, data_dir, "user_shape").where(stated_srid(F.col("wkt")) == WEB_MERCATOR_SRID)
+    return to_lon_lat(with_crs(uploads.select("upload_id", from_wkt("wkt").alias("geometry")), WEB_MERCATOR_SRID))
+
+
 def good_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's position reports that lie on the Earth, each once."""
     fixes = table(spark, data_dir, "user_fix").where(is_on_earth("lon", "lat"))

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapweave.functions import geometry
 from mapweave.functions.sql import register_functions
 from mapweave.operators.balance import lookup_join
-from mapweave.operators.grid import shape_pairs
-from mapweave.operators.spatial_join import Locator, spatial_join
+from mapweave.operators.spatial_join import Locator, register_intersections, spatial_join
 from mapweave.plans import inputs
+from mapweave.sources.ingest import ingest_features
 
 ADMINISTRATIVE_LEVELS = ("country", "region", "county", "locality", "neighborhood")
 
@@ -70,26 +69,49 @@ def place_reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
 def spatial_sql_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """In SQL: how large is each land-use area, and how many buildings meet it?
 
-    Joining on ``st_intersects`` alone would test all pairs, so the grid's candidates are offered as a view.
     Areas with the same outline are counted once and share the result.
     """
     register_functions(spark)
-    areas = inputs.table(spark, data_dir, "map_base").where("type = 'land_use'")
-    areas.withColumn("outline", geometry.digest("geometry")).createOrReplaceTempView("land_use")
-    inputs.spread_table(spark, data_dir, "map_building").createOrReplaceTempView("building")
-    shape_pairs(
-        spark.sql("SELECT id, geometry, bbox FROM building"),
-        spark.sql("SELECT outline, geometry, max(bbox) AS bbox FROM land_use GROUP BY outline, geometry"),
-    ).createOrReplaceTempView("building_near_land_use")
+    inputs.table(spark, data_dir, "map_base").where("type = 'land_use'").createOrReplaceTempView("land_use")
+    inputs.spread_table(spark, data_dir, "map_building").select("geometry", "bbox").createOrReplaceTempView("footprint")
+    spark.sql("""
+        CREATE OR REPLACE TEMPORARY VIEW outline AS
+        SELECT sha2(geometry, 256) AS digest, geometry, max(bbox) AS bbox FROM land_use GROUP BY geometry
+    """)
+    register_intersections(spark, "footprint_on_outline", "footprint", "outline")
     return spark.sql("""
         WITH built AS (
-            SELECT outline, count(*) AS buildings
-            FROM building_near_land_use
-            WHERE st_intersects(left_shape, right_shape)
-            GROUP BY outline
+            SELECT outline_digest, count(*) AS buildings FROM footprint_on_outline GROUP BY outline_digest
         ), measured AS (
-            SELECT id, subtype, outline, st_area(geometry) AS area_m2 FROM land_use
+            SELECT id, subtype, sha2(geometry, 256) AS outline_digest, st_area(geometry) AS area_m2 FROM land_use
         )
         SELECT id, subtype, area_m2, coalesce(buildings, 0) AS buildings
-        FROM measured LEFT JOIN built USING (outline)
+        FROM measured LEFT JOIN built USING (outline_digest)
+    """)
+
+
+def spatial_sql_territories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In SQL: each billing county's delivery zones as one territory, its extent, and the addresses it serves.
+
+    A zone that was sent many times is matched once.
+    """
+    register_functions(spark)
+    uploads, addresses = inputs.tables(spark, data_dir, "user_shape", "map_address")
+    billed = uploads.where("layer = 'delivery_zone' AND division_id IS NOT NULL").select("division_id", "wkt")
+    ingest_features(billed, "billed_zone", column="wkt", overwrite=True, mode="table")
+    addresses.select("id", "geometry", "bbox").createOrReplaceTempView("address")
+    spark.sql("CREATE OR REPLACE TEMPORARY VIEW zone AS SELECT DISTINCT * FROM billed_zone")
+    register_intersections(spark, "address_in_zone", "address", "zone")
+    return spark.sql("""
+        WITH territory AS (
+            SELECT division_id, count(*) AS zones, st_union(sort_array(collect_set(geometry))) AS geometry,
+                   min(bbox.xmin) AS xmin, min(bbox.ymin) AS ymin, max(bbox.xmax) AS xmax, max(bbox.ymax) AS ymax
+            FROM billed_zone
+            GROUP BY division_id
+        ), served AS (
+            SELECT zone_division_id AS division_id, count(DISTINCT address_id) AS addresses
+            FROM address_in_zone
+            GROUP BY zone_division_id
+        )
+        SELECT territory.*, coalesce(addresses, 0) AS addresses FROM territory LEFT JOIN served USING (division_id)
     """)

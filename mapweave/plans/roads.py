@@ -1,4 +1,4 @@
-"""Jobs on the road network: length per county, islands, and reach from hospitals."""
+"""Jobs on the road network: routable edges, length per county, islands, and reach from hospitals."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,18 @@ from mapweave.operators.components import label_groups
 from mapweave.operators.grid import shape_pairs
 from mapweave.operators.proximity import distance_join, with_position
 from mapweave.operators.routing import segment_links, shortest_routes
+from mapweave.operators.splitting import split_at_connectors
 from mapweave.plans import inputs
+from mapweave.storage import scratch_folder
+
+
+def split_segments_at_connectors(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Cut every transport segment at its junctions, and save the pieces as a table of routable edges."""
+    segments = inputs.spread_table(spark, data_dir, "map_segment")
+    pieces = split_at_connectors(segments.selectExpr("id AS segment_id", "subtype", "class", "connectors", "geometry"))
+    folder = folder or scratch_folder(spark, "edges")
+    pieces.selectExpr("segment_id", "piece", "* EXCEPT (segment_id, piece)").write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def road_length_by_county(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from mapweave.operators.spatial_join import shapes_by, spatial_join, with_points
 from mapweave.operators.summaries import stack
 from mapweave.operators.tracks import assemble_tracks
 from mapweave.plans import inputs
-from mapweave.sources.ingest import ACCEPTED, WEB_MERCATOR_SRID, ingest_features, stated_srid
+from mapweave.sources.ingest import ACCEPTED, ingest_features
 from mapweave.storage import materialize
 
 
@@ -30,9 +30,8 @@ def ingest_user_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reproject_user_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads drawn in web-map metres, brought into longitude and latitude so that they can be filters."""
-    uploads = inputs.table(spark, data_dir, "user_shape").where(stated_srid(F.col("wkt")) == WEB_MERCATOR_SRID)
-    mapped = geometry.describe(geometry.web_mercator_to_lon_lat(geometry.from_wkt("wkt")))
-    shapes = uploads.select("upload_id", once(mapped).alias("shape")).where("shape.vertices > 0")
+    uploads = inputs.reprojected_uploads(spark, data_dir)
+    shapes = uploads.select("upload_id", once(geometry.describe("geometry")).alias("shape")).where("shape.vertices > 0")
     return shapes.select("upload_id", "shape.vertices", *bounds("shape.bbox"), "shape.geometry")
 
 

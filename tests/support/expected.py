@@ -203,6 +203,36 @@ def spatial_sql_land_use(t, jts):
     return [(area.id, area.subtype, plain.area(area.geometry), built[area.id]) for area in areas]
 
 
+def filter_by_reprojected_shapes(t, jts):
+    projected = [shape for srid, shape in (plain.parse(row.wkt) for row in t.user_shape) if srid == 3857 and shape]
+    shapes = [SimpleNamespace(geometry=plain.write(plain.mapped(shape, plain.to_degrees))) for shape in projected]
+    return [(row.id, vars(row)["class"], row.height, row.geometry) for row in plain.within(t.map_building, shapes)]
+
+
+def territories(t):
+    """Per billing county, its delivery zones and the number of addresses in them."""
+    zones = _grouped((zone.division_id, zone) for zone in _usable(t, layer="delivery_zone"))
+    zones.pop(None, None)
+    return {key: (own, len({row.id for row in plain.within(t.map_address, own)})) for key, own in zones.items()}
+
+
+def small_area_population(t, jts):
+    built = [row for row in _where(t.map_building, subtype="residential") if row.box and (plain.area(row.geometry) or 0) > 0]
+    homes = [_point(row, (row.box[0] + row.box[2]) / 2, (row.box[1] + row.box[3]) / 2) for row in built]
+    weight = {row.id: plain.area(row.geometry) * max(row.num_floors or 1, 1) for row in built}
+    held = _grouped((home.id, (county.id, county.division_id)) for home, county in plain.join(homes, _land(t, "county")))
+    population, shares = {row.id: row.population for row in t.map_division}, {}
+    for (_, division), keys in _grouped((min(counties), key) for key, counties in held.items()).items():
+        if population.get(division) is not None:
+            total = sum(map(weight.get, keys))
+            shares |= {key: population[division] * weight[key] / total for key in keys}
+    areas = _land(t, "locality") + _land(t, "neighborhood")
+    inside = _grouped((area.id, shares.get(home.id)) for home, area in plain.join(homes, areas))
+    for area in areas:
+        known = _present(inside[area.id])
+        yield area.id, area.subtype, len(inside[area.id]), sum(known) if known else None
+
+
 def decode_vertices(t, jts):
     return [
         (row.id, plain.read(row.geometry)[0], member, ring, vertex, *point)

@@ -7,6 +7,7 @@ import duckdb
 
 from mapweave.plans.index import all_jobs
 from tests.support import expected, properties
+from tests.support.columns import COLUMNS
 from tests.support.compare import Tables, assert_same_rows, plan_of, rows_of
 
 JOBS = all_jobs()
@@ -25,6 +26,7 @@ def run_sql(statement, folder):
 
 def check_job(name, spark, folder, jts):
     result = JOBS[name](spark, str(folder))
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
     plan = plan_of(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
     rows = rows_of(result)

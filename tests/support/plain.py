@@ -148,6 +148,11 @@ def wkb(text):
     return write(parse(text)[1])
 
 
+def to_degrees(x, y):
+    """Longitude and latitude of web-map metres."""
+    return math.degrees(x / 6378137), math.degrees(math.atan(math.sinh(y / 6378137)))
+
+
 def mapped(shape, move):
     kind, parts = shape
     return kind, [[move(*point) for point in part] if kind in KINDS[:3] else mapped(part, move) for part in parts]

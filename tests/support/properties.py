@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import pairwise
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -24,6 +25,13 @@ def clustered_extract_index(rows, t, jts):
         assert len(held) == features
         assert all(xmin <= b[0] and ymin <= b[1] and b[2] <= xmax and b[3] <= ymax for b in held if b)
 
+    def place_on_curve(box):
+        x, y = (f"{math.floor(((box[axis] + box[axis + 2]) / 2 + 180) * 2**14):024b}" for axis in (0, 1))
+        return "".join(north + east for north, east in zip(y, x))
+
+    places = [place_on_curve(boxes[key]) for filename, *_ in sorted(rows) for key in _ids_in(filename) if boxes[key]]
+    assert places == sorted(places)
+
 
 def preview_places(rows, t, jts):
     assert len(set(rows)) == len(rows) == min(6, len(t.map_place))
@@ -48,12 +56,9 @@ def export_ewkt(rows, t, jts):
 
 
 def reproject_user_shapes(rows, t, jts):
-    def to_degrees(x, y):
-        return math.degrees(x / 6378137), math.degrees(math.atan(math.sinh(y / 6378137)))
-
     parsed = [(row.upload_id, *plain.parse(row.wkt)) for row in t.user_shape]
     projected = [(key, shape) for key, srid, shape in parsed if srid == 3857 and plain.points(shape)]
-    shapes = {key: plain.mapped(shape, to_degrees) for key, shape in projected}
+    shapes = {key: plain.mapped(shape, plain.to_degrees) for key, shape in projected}
     assert sorted(row[0] for row in rows) == sorted(shapes)
     for key, vertices, *box, value in rows:
         got, wanted = plain.read(value), shapes[key]
@@ -74,6 +79,38 @@ def union_building_parts(rows, t, jts):
         assert (count, tuple(box)) == (len(parts[key]), plain.extent(value))
 
 
+def spatial_sql_territories(rows, t, jts):
+    wanted = expected.territories(t)
+    assert sorted(row[0] for row in rows) == sorted(wanted)
+    for key, count, value, *box, addresses in rows:
+        zones, served = wanted[key]
+        members = {plain.write(member) for zone in zones for member in plain.members(plain.read(zone.geometry))}
+        assert set(map(plain.write, plain.members(plain.read(value)))) == members
+        assert (count, tuple(box), addresses) == (len(zones), plain.extent(value), served)
+
+
+def split_segments_at_connectors(rows, t, jts):
+    pieces = {(row[0], row[1]): row[2:] for row in rows}
+    assert len(pieces) == len(rows)
+    for segment in t.map_segment:
+        if not (points := plain.points(plain.read(segment.geometry))):
+            continue
+        travelled = np.cumsum([0, *map(plain.distance, points, points[1:])])
+        shares = travelled / travelled[-1] if travelled[-1] else np.linspace(0, 1, len(points))
+        stops = [(stop["at"], stop["connector_id"]) for stop in segment.connectors or () if stop]
+        nodes = dict(sorted((stop for stop in stops if None not in stop and 0 <= stop[0] <= 1), reverse=True))
+        for number, cuts in enumerate(pairwise(sorted({0, 1, *nodes})), 1):
+            *labels, metres, end_x, end_y, value = pieces.pop((segment.id, number))
+            first, last = (tuple(np.interp(cut, shares, axis) for axis in zip(*points)) for cut in cuts)
+            kind, (line,) = plain.read(value)
+            assert (kind, *labels) == ("LINESTRING", segment.subtype, vars(segment)["class"], *map(nodes.get, cuts))
+            assert metres == approx(travelled[-1] * (cuts[1] - cuts[0]))
+            assert [*line[0], *line[-1], end_x, end_y] == approx([*first, *last, *last], abs=1e-9)
+            inner, outer = ([p for p, at in zip(points, shares) if cuts[0] + by < at < cuts[1] - by] for by in (1e-9, -1e-9))
+            assert [point for point in line[1:-1] if point in inner] == inner and set(line[1:-1]) <= set(outer)
+    assert not pieces
+
+
 def validity_audit(rows, t, jts):
     assert_same_rows([row[:3] for row in rows], expected.validity_statuses(t, jts))
     assert all((reason is None) == (status == "valid") for *_, status, reason in rows)

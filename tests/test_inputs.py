@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from mapweave import Layer, publish_release
 from mapweave.plans import inputs
 from tests.support.compare import plan_of
 
@@ -15,3 +16,8 @@ def test_only_a_sizeable_file_of_few_row_groups_is_spread(spark, tmp_path, rows,
     plan = plan_of(inputs.spread_table(spark, str(tmp_path), "ids").where("id = 7"))
     assert ("Exchange" in plan) == (spread and spark.sparkContext.defaultParallelism >= 3)
     assert "EqualTo(id,7)" in plan
+
+
+def test_a_release_in_the_data_folder_is_used_instead_of_a_copy(spark, tmp_path):
+    publish_release(spark, {Layer.of("place"): spark.range(1)}, tmp_path / "release")
+    assert inputs.release(spark, str(tmp_path), "map_place") == f"{tmp_path}/release"

@@ -5,6 +5,15 @@ import pytest
 from tests.support.jobs import JOBS, check_job
 from tests.support.world import World
 
+# Spatial, graph and window jobs whose plan changes with the size of their input.
+SIZE_DEPENDENT = """
+    addresses_in_named_shapes attached_building_groups building_county_pairs building_height_ranks
+    buildings_touching_water clustered_extract_index duplicate_place_pairs filter_by_reprojected_shapes
+    hospital_road_reach land_cover_by_county nearest_hospitals_to_stores nearest_road_to_addresses
+    neighborhood_filter_forms overlapping_footprints place_density_clusters place_reverse_geocode
+    road_network_components segment_base_pairs small_area_population spatial_sql_land_use
+""".split()
+
 
 @pytest.fixture(scope="module")
 def awkward_folder(data_folder, tmp_path_factory):
@@ -21,3 +30,8 @@ def test_job(spark, jts, data_folder, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_on_awkward_rows(spark, jts, awkward_folder, name):
     check_job(name, spark, awkward_folder, jts)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_job_on_the_routes_for_large_inputs(spark, jts, awkward_folder, low_limits, name):
+    assert len(check_job(name, spark, awkward_folder, jts)) > 1
