@@ -39,6 +39,21 @@ def batch_function(return_type: str) -> Callable[[Callable], BatchFunction]:
     return partial(BatchFunction, return_type)
 
 
+class PerWorker:
+    """Ships data of a fixed size to the executors, and builds an object from it once per Python worker."""
+
+    def __init__(self, spark: SparkSession, data, build: Callable = lambda data: data):
+        self._shared = spark.sparkContext.broadcast({"data": data})
+        self._build = build
+
+    def get(self):
+        """The worker's object. It is kept beside the broadcast value, which outlives the task."""
+        slot = self._shared.value
+        if "built" not in slot:
+            slot["built"] = self._build(slot["data"])
+        return slot["built"]
+
+
 def once(column: Column) -> Column:
     """Evaluate a costly column once, instead of again in every later filter that Spark pushes past it."""
     return F.explode(F.array(column))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mapweave.box import BOUNDS, Box
+from mapweave.functions.batch import PerWorker
 from mapweave.kernels.arrays import overlapping_in_slices, touching
 from mapweave.kernels.planar import intersects
 from mapweave.kernels.shapes import Shapes
@@ -34,11 +35,11 @@ def fits_in_tasks(shapes: DataFrame) -> bool:
 
 
 class ResidentShapes:
-    """A broadcast Arrow table with a ``geometry`` column."""
+    """A broadcast Arrow table with a ``geometry`` column, which each Python worker decodes once."""
 
     def __init__(self, spark: SparkSession, table: pa.Table):
         self.table = table
-        self.shared = spark.sparkContext.broadcast(table)
+        self.shared = PerWorker(spark, table, lambda rows: (rows, _decoded(rows)))
 
     def extent(self) -> Box | None:
         """The box around all the shapes; ``None`` if none has a point."""
@@ -50,7 +51,7 @@ class ResidentShapes:
         shared = self.shared
 
         def meets_any(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            shapes = _decoded(shared.value)
+            _, shapes = shared.get()
             ranks = np.zeros((1, len(shapes)), dtype=np.int32)
             for batch in batches:
                 yield pa.array(_least_ranks(decode(batch), shapes, ranks)[0] == 0)
@@ -62,8 +63,8 @@ class ResidentShapes:
         shared, names = self.shared, fields.names
 
         def first_values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            shapes = _decoded(shared.value)
-            columns = [shared.value[name].combine_chunks() for name in names]
+            table, shapes = shared.get()
+            columns = [table[name].combine_chunks() for name in names]
             rows = np.arange(len(shapes), dtype=np.int32)
             ranks = np.stack([np.where(column.is_valid(), rows, _NO_MATCH) for column in columns])
             for batch in batches:
