@@ -22,7 +22,9 @@ from mapweave.storage import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` in the non-null columns ``a`` and ``b``, its ``component``: some node linked to it."""
     links = materialize(links.select("a", "b"), "links")
-    return _contracted(across_cores(links, "a", "b", work=links.count()), seed=0)
+    # Links that were stored together tend to be connected, so they are dealt anew only to occupy idle cores.
+    is_spread = len(links.inputFiles()) >= links.sparkSession.sparkContext.defaultParallelism
+    return _contracted(links if is_spread else across_cores(links, "a", "b"), seed=0)
 
 
 def _contracted(links: DataFrame, seed: int) -> DataFrame:

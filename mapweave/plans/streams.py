@@ -21,13 +21,12 @@ from mapweave.streaming.tables import StreamedResult
 
 def stream_box_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """An extract of the north-eastern buildings, kept current as release files arrive."""
-    inbox = scratch_folder(spark, "inbox")
-    root = scratch_folder(spark, "extract")
+    root, layer = scratch_folder(spark, "extract"), Layer.of("building")
     backfill(
         inputs.table(spark, data_dir, "map_building"),
         F.hash("id"),
-        inbox,
-        lambda: follow_extract(read_arrivals(spark, inbox, BUILDING_SCHEMA), root, Layer.of("building"), NORTH_EAST),
+        scratch_folder(spark, "inbox"),
+        lambda arrived: follow_extract(read_arrivals(spark, arrived, BUILDING_SCHEMA), root, layer, NORTH_EAST),
     )
     return read_features(spark, root, "building").select("id", "class", "height", "geometry", "theme", "type")
 
@@ -60,5 +59,5 @@ def stream_shape_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfilled(result: StreamedResult, table: DataFrame, arrival: Column, schema: str) -> DataFrame:
     inbox = f"{result.folder}/inbox"
-    backfill(table, arrival, inbox, lambda: result.follow(read_arrivals(table.sparkSession, inbox, schema)))
+    backfill(table, arrival, inbox, lambda arrived: result.follow(read_arrivals(table.sparkSession, arrived, schema)))
     return result.read()

@@ -31,15 +31,16 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
 
 
 def backfill(
-    table: DataFrame, arrival: Column, inbox: str, resume: Callable[[], StreamingQuery], instalments: int = 2
+    table: DataFrame, arrival: Column, inbox: str, resume: Callable[[str], StreamingQuery], instalments: int = 2
 ) -> None:
     """Deliver every row of a stored table to ``inbox``, in instalments ordered by the number ``arrival``.
 
-    After each instalment the stream is resumed from its checkpoint, catches up and stops.
+    All are staged in one pass. ``resume`` then gets the pattern of the first, of the first two and so on, and
+    each time starts the stream from its checkpoint, to catch up and stop.
     """
     shares = [number / instalments for number in range(1, instalments)]
     cuts = table.agg(F.percentile_approx(arrival, shares)).first()[0] if shares else None
     instalment = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts or ()), F.lit(0))
+    table.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(inbox)
     for number in range(instalments):
-        table.where(instalment == number).write.mode("append").parquet(inbox)
-        resume().awaitTermination()
+        resume(f"{inbox}/instalment={{{','.join(map(str, range(number + 1)))}}}/*.parquet").awaitTermination()
