@@ -41,16 +41,18 @@ _SEED = 42
 class PrivacyPolicy:
     """What to protect besides identifiers, and how much a term may disclose.
 
-    ``protected_words`` are entities too. A term occurs with an entity if it is within ``window`` words of it,
-    and only pairs seen in ``min_texts`` different texts count. From a disclosure of ``generalise_at`` a term is
-    replaced by its entry in ``broader``, or else by its class; from ``remove_at`` nothing of it is left. Words and
-    the keys of ``broader`` are in lower case.
+    ``protected_words`` are entities too. A term occurs with an entity if it is within ``window`` words of it.
+    From a disclosure of ``generalise_at`` it is replaced by its entry in ``broader``, or else by its class; from
+    ``remove_at`` nothing of it is left. Words and the keys of ``broader`` are in lower case.
+
+    Most identifiers occur once, so by default one text is evidence enough: a surname that the corpus has only
+    beside one address goes. Raise ``min_texts`` to act only on pairs seen in several different texts.
     """
 
     protected_words: frozenset[str] = frozenset()
     broader: Mapping[str, str] = field(default_factory=dict)
     window: int = 8
-    min_texts: int = 2
+    min_texts: int = 1
     generalise_at: float = 0.8
     remove_at: float = 0.95
 

@@ -1,4 +1,4 @@
-"""The pipeline on a corpus with known faults. The address and the benchmark item are made up for the tests."""
+"""The pipeline on a corpus with known faults. The person and the benchmark item are made up for the tests."""
 
 from pyspark.sql import functions as F
 
@@ -10,7 +10,7 @@ from tests.support.compare import assert_same_rows, rows_of
 
 ITEM = corpus.prose("item", 30)
 CLEAN = {doc_id: corpus.prose(doc_id, 2000 if doc_id == 1 else 150) for doc_id in range(30)}
-PRIVATE = {40: f"{corpus.prose(40)} write to someone@example.org today"}
+PRIVATE = {40: f"{corpus.prose(40)} {'it is ' * 4}Quillon q@example.org {'and the ' * 4}"}
 JUNK = {50: None, 51: "too short", 52: "spam " * 300, 53: "### ".join(corpus.prose(53).split())}
 COPIES = {60: CLEAN[0], 61: CLEAN[1] + " more"}
 LEAKED = {70: f"{corpus.prose(70, 3000)} {ITEM} {corpus.prose(71)}"}
@@ -26,7 +26,7 @@ def write_tables(spark, folder, texts):
 
 def test_each_stage_does_its_part_and_leaves_the_rest_alone(spark, tmp_path):
     docs = source = write_tables(spark, tmp_path, [*(CLEAN | PRIVATE | JUNK | COPIES | LEAKED).items(), (2, CLEAN[2])])
-    masked = CLEAN | {40: PRIVATE[40].replace("someone@example.org", "[EMAIL]")}
+    masked = CLEAN | {40: PRIVATE[40].replace("Quillon q@example.org", "[REMOVED] [EMAIL]")}
     after = [[*(CLEAN | PRIVATE | COPIES | LEAKED).items(), (2, CLEAN[2])]]
     after += [texts.items() for texts in (CLEAN | PRIVATE | LEAKED, CLEAN | PRIVATE, masked)]
     *filters, (_, encode) = corpus_pipeline.STAGES

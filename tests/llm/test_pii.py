@@ -17,7 +17,7 @@ CARD = "4111 1111 1111 1111"
 FRAGMENTS = [CARD, "1.2", "255", "256", "007", "+1", "(555)", "a@b.c", "x", "é", "٣", *" -.@_+"]
 
 
-def cleaned(spark, texts, policy=PrivacyPolicy()):
+def cleaned(spark, texts, policy=PrivacyPolicy(min_texts=2)):
     result = sanitise(corpus.documents(spark, texts), policy)
     return [text for _, text in sorted(rows_of(result.select("doc_id", "clean_text")))]
 
@@ -43,7 +43,7 @@ def test_terms_go_by_how_much_they_disclose(spark):
     about.append(f"q@example.org harbour 77 Marrowgate quillon {'far ' * 20}away Quillon.")
     others = ["Marrowgate 77 of old"] * 2 + ["harbour of old"] * 20 + ["far away of old"] * 174
     found = cleaned(spark, about + others, PrivacyPolicy(broader={"marrowgate": "a town"}))
-    assert found[0] == "[REMOVED], of a town [NUMBER]: harbour note0 [EMAIL]"
+    assert found[0] == "[REMOVED], of a town [NUMBER]: harbour [REMOVED] [EMAIL]"
     assert found[3] == f"[EMAIL] harbour [NUMBER] a town [REMOVED] {'far ' * 20}away [REMOVED]."
     assert found[4:] == others
 
@@ -51,11 +51,11 @@ def test_terms_go_by_how_much_they_disclose(spark):
 def test_protected_words_are_entities_and_hot_ones_change_nothing(spark, low_limits):
     about = [f"Case {n} has Greyscale, and takes Ambrosin" for n in range(100)]
     others = [f"Case {n} has tea and takes sugar" for n in range(200)]
-    found = cleaned(spark, about + others, PrivacyPolicy(protected_words=frozenset({"greyscale"})))
+    found = cleaned(spark, about + others, PrivacyPolicy(protected_words=frozenset({"greyscale"}), min_texts=2))
     assert found == [f"Case {n} has [PROTECTED], and takes [REMOVED]" for n in range(100)] + others
 
 
-def test_copies_are_no_evidence_and_overlaps_are_masked_whole(spark):
+def test_copies_count_as_one_text_and_overlaps_are_masked_whole(spark):
     texts = ["rare words by a@b.example"] * 5 + ["+30569309025904 x", f"10.0.0.254 {CARD}.", "1.2.3.4@example.com", "ok"]
     assert cleaned(spark, texts) == ["rare words by [EMAIL]"] * 5 + ["[PHONE] x", "[IP] [ADJOINING].", "[EMAIL]", "ok"]
 
