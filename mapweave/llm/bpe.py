@@ -18,8 +18,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapweave.functions.batch import as_column
-from mapweave.llm.batches import Memo, PerWorker, per_chunk, struct_of
+from mapweave.functions.batch import PerWorker, as_column
+from mapweave.llm.batches import Memo, per_chunk, struct_of
 from mapweave.llm.columns import whole_text, with_fields
 from mapweave.llm.vocabularies import TOKEN_ID, read_vocabulary
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mapweave.llm.batches import PerWorker, batches_of, rows_of
+from mapweave.functions.batch import PerWorker
+from mapweave.llm.batches import batches_of, rows_of
 from mapweave.llm.bpe import RANKS, Codec, shared_codec
 from mapweave.llm.columns import whole_text
 from mapweave.llm.vocabularies import TOKEN_ID

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from mapweave.llm.batches import Memo, PerWorker, batches_of, rows_of
+from mapweave.functions.batch import PerWorker
+from mapweave.llm.batches import Memo, batches_of, rows_of
 from mapweave.llm.columns import whole_text
 from mapweave.llm.frames import FrameReader, FrameWriter
 from mapweave.llm.vocabularies import TOKEN_ID, read_vocabulary
