@@ -5,12 +5,15 @@ needs from its own ``docs``. All but the last return the columns that they were
 repeated rows or an empty table; the operators' docstrings say what becomes of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapweave import llm
 from mapweave.plans.inputs import spread_table, table
-from mapweave.storage import materialize
+from mapweave.session import build_session
+from mapweave.storage import scratch_folder, temporary_tables
 
 
 def _wrapped(docs: DataFrame, *columns: str) -> DataFrame:
@@ -64,5 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and read back for the next."""
     docs = spread_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
