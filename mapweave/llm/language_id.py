@@ -13,10 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapweave.functions.batch import PerWorker
+from mapweave.kernels.arrays import offsets, ranges
 from mapweave.llm.batches import Words, chunks, map_characters, per_chunk, struct_of
 from mapweave.llm.columns import whole_text, with_fields
 from mapweave.operators.balance import literal_table
@@ -31,6 +33,7 @@ _LONGEST_GRAM = 4
 _HASH_BITS = 16
 _BUCKETS = 1 << _HASH_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_BITS_AT_ONCE = 8
 
 # The share of each language's probability that is spread evenly, for n-grams that training did not see.
 _SMOOTHING = 0.01
@@ -105,17 +108,19 @@ def _sample(rows: DataFrame, size: int) -> tuple[list[str], DataFrame]:
 
 
 def _grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each n-gram of some words, the word and its bucket. All but letters count as a word's edge."""
-    words = vocabulary.to_pylist()
-    letters = map_characters(f" {'  '.join(words)} " if words else "", lambda sign: ord(sign) * sign.isalpha())
-    owners = np.repeat(np.arange(len(words)), [len(word) + 2 for word in words])
-    found, hashes, has_letter = [], np.ones(len(letters) + 1, np.uint32), np.zeros(len(letters) + 1, bool)
-    for last in range(_LONGEST_GRAM):
-        hashes = (hashes[:-1] ^ letters[last:]) * _MULTIPLIER
-        has_letter = has_letter[:-1] | (letters[last:] > 0)
-        kept = has_letter & (owners[: len(hashes)] == owners[last:])
-        found.append((owners[last:][kept], (hashes[kept] >> (32 - _HASH_BITS)).astype(np.intp)))
-    return tuple(map(np.concatenate, zip(*found)))
+    """The places that each of some words takes, and for each length the bucket of the n-gram ending at each place.
+
+    All but letters count as a word's edge. Where no n-gram with a letter ends, the bucket is one past the last.
+    """
+    sizes = pc.utf8_length(vocabulary).to_numpy() + 2
+    padded = "".join(f" {word} " for word in np.asarray(vocabulary))
+    letters, place = map_characters(padded, lambda sign: ord(sign) * sign.isalpha()), ranges(0, sizes)[1]
+    buckets, hashes, has_letter = [], np.ones(len(letters), np.uint32), np.zeros(len(letters), bool)
+    for earlier in range(_LONGEST_GRAM):
+        hashes = (np.roll(hashes, 1) ^ letters) * _MULTIPLIER
+        has_letter = np.roll(has_letter, 1) | (letters > 0)
+        buckets.append(np.where(has_letter & (place >= earlier), hashes >> (32 - _HASH_BITS), _BUCKETS))
+    return sizes, np.array(buckets)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,8 +130,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(_BUCKETS)
             for (texts,) in chunks([batch["text"].filter(numbers == number)]):
                 words = Words.of(texts).terms().distinct()
-                owners, buckets = _grams(words.vocabulary)
-                counts += np.bincount(buckets, np.bincount(words.codes)[owners], _BUCKETS)
+                sizes, buckets = _grams(words.vocabulary)
+                weights = np.bincount(words.codes).repeat(sizes)
+                counts += sum(np.bincount(own, weights, _BUCKETS + 1)[:_BUCKETS] for own in buckets)
             seen = np.flatnonzero(counts)
             yield pa.record_batch({"number": np.full(len(seen), number), "bucket": seen, "total": counts[seen]})
 
@@ -155,14 +161,16 @@ def _bit_classifiers(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
 def _margins(texts: pa.Array, gram_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's margin for each bit, and its number of n-grams. Every distinct word is scored only once."""
     words = Words.of(texts).terms().distinct()
-    owners, buckets = _grams(words.vocabulary)
-
-    def per_text(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(words.owners, np.bincount(owners, values, len(words.vocabulary))[words.codes], len(texts))
-
-    sizes = per_text(None)
-    sums = np.array([per_text(weights[buckets]) for weights in gram_weights]).reshape(-1, len(texts))
-    return (_FULL_MARGIN * sums / (sizes + _HALF_MARGIN_GRAMS)).T, sizes
+    sizes, buckets = _grams(words.vocabulary)
+    # A last column of ones counts the n-grams, and a last row of zeros stands for no n-gram.
+    table = np.pad(np.vstack([gram_weights, np.ones(_BUCKETS)], dtype=np.float32).T, ((0, 1), (0, 0)))
+    totals = []
+    for first in range(0, table.shape[1], _BITS_AT_ONCE):
+        columns = np.ascontiguousarray(table[:, first : first + _BITS_AT_ONCE])
+        per_word = np.add.reduceat(sum(columns.take(own, axis=0) for own in buckets), offsets(sizes)[:-1])
+        totals += [np.bincount(words.owners, column[words.codes], len(texts)) for column in per_word.T]
+    sums, grams = np.array(totals)[:-1], totals[-1]
+    return (_FULL_MARGIN * sums / (grams + _HALF_MARGIN_GRAMS)).T, grams
 
 
 def _count_right_bits(classifiers: PerWorker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
