@@ -18,12 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from mapweave.functions.batch import PerWorker
-from mapweave.llm.batches import Memo, batches_of, rows_of
+from mapweave.llm.batches import batches_of, chunks, rows_of
 from mapweave.llm.columns import whole_text
 from mapweave.llm.frames import FrameReader, FrameWriter
+from mapweave.llm.text_encoders import TextEncoder, WordwiseEncoder
 from mapweave.llm.vocabularies import TOKEN_ID, read_vocabulary
 from mapweave.storage import qualified
 
@@ -48,7 +48,7 @@ def write_token_files(
     """Encode each ``text``, append ``end_id``, and write the ids in ascending order of the integer ``doc_id``.
 
     ``tokenizer`` is a file of the ``tokenizers`` library; it adds no special tokens and neither pads nor
-    truncates. If it drops white space, ``wordwise`` gives the same ids much faster, by remembering each word's.
+    truncates. ``wordwise`` gives the same ids much faster, if a :class:`WordwiseEncoder` suits it.
     ``folder`` must be on a file system that Spark and PyArrow both reach from all executors, and must not hold a
     manifest yet.
 
@@ -58,10 +58,10 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder = qualified(spark, folder)
-    encoder = PerWorker(spark, read_vocabulary(tokenizer), partial(_Encoder, end_id=end_id, wordwise=wordwise))
-    rows = docs.select(whole_text().cast("binary").alias("text"), F.col("doc_id").cast("long").alias("doc_id"))
+    encoder = PerWorker(spark, read_vocabulary(tokenizer), WordwiseEncoder if wordwise else TextEncoder)
+    rows = docs.select(whole_text().alias("text"), F.col("doc_id").cast("long").alias("doc_id"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    write = partial(_write_files, folder, encoder, tokens_per_file)
+    write = partial(_write_files, folder, encoder, end_id, tokens_per_file)
     files = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, from_arrow_schema(_MANIFEST))
     files.write.parquet(f"{folder}/manifest")
 
@@ -81,21 +81,12 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int]
     return spread.mapInArrow(partial(_read_files, folder, wanted), from_arrow_schema(_DOCUMENTS))
 
 
-class _Encoder:
-    def __init__(self, definition: bytes, end_id: int, wordwise: bool):
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._end = np.array([end_id], TOKEN_ID).tobytes()
-        self._words = Memo(self._packed) if wordwise else None
-        self.id_bytes = 2 if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else 4
-
-    def encode(self, text: bytes) -> np.ndarray:
-        packed = self._packed(text) if self._words is None else b"".join(map(self._words.__getitem__, text.split()))
-        return np.frombuffer(packed + self._end, TOKEN_ID)
-
-    def _packed(self, text: bytes) -> bytes:
-        return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, TOKEN_ID).tobytes()
+def _encoded(encoder: TextEncoder, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    end = np.array([end_id], TOKEN_ID).tobytes()
+    for batch in batches:
+        for texts, doc_ids in chunks(batch.columns):
+            for doc_id, packed in zip(doc_ids.to_pylist(), encoder.encode_all(texts.to_pylist())):
+                yield doc_id, np.frombuffer(packed + end, TOKEN_ID)
 
 
 def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -106,15 +97,16 @@ def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def _write_files(
-    folder: str, shared: PerWorker, tokens_per_file: int, batches: Iterator[pa.RecordBatch]
+    folder: str, shared: PerWorker, end_id: int, tokens_per_file: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    (system, root), encoder, rows = _file_system(folder), shared.get(), rows_of(batches)
+    (system, root), rows = _file_system(folder), _encoded(shared.get(), end_id, batches)
+    id_bytes = 2 if max(end_id, shared.get().highest_id) < 1 << 16 else 4
     for number, first in enumerate(rows):
         name = f"tokens-{TaskContext.get().partitionId():07d}-{number:06d}-{uuid.uuid4().hex}.zst"
         with system.open_output_stream(f"{root}/{name}", compression=None, buffer_size=1 << 20) as stream:
-            writer = FrameWriter(stream, encoder.id_bytes)
-            for text, doc_id in chain([first], rows):
-                writer.add(doc_id, encoder.encode(text))
+            writer = FrameWriter(stream, id_bytes)
+            for doc_id, ids in chain([first], rows):
+                writer.add(doc_id, ids)
                 if writer.n_tokens >= tokens_per_file or len(writer.doc_ids) >= _DOCUMENTS_PER_FILE:
                     break
             writer.finish()

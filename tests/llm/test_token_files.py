@@ -8,16 +8,26 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
 
 from mapweave.llm import read_token_files, write_token_files
 from mapweave.llm.frames import CorruptTokenFile, FrameReader, FrameWriter
+from mapweave.llm.text_encoders import WordwiseEncoder
+from mapweave.llm.vocabularies import read_vocabulary
 from tests.llm import brute_force, corpus
 from tests.support import build
 from tests.support.compare import assert_same_rows, rows_of
 
 WORDS = "word_bpe_49k.json"
 DOCUMENTS = {-3: [70_000, 1], 8: [], None: list(range(300))}
+FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "Word", *"aJΣé1 \n\x01\x1c\x85,.!*'\u030c\u0301"]
+
+
+@pytest.fixture(scope="module")
+def wordwise_encoder():
+    return WordwiseEncoder(read_vocabulary(WORDS))
 
 
 @pytest.fixture
@@ -34,6 +44,17 @@ def read_all(content):
     return {doc_id: reader.read(number).tolist() for number, doc_id in enumerate(reader.doc_ids)}
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), max_size=3))
+def test_encoding_word_by_word_changes_no_id(wordwise_encoder, texts):
+    assert wordwise_encoder.encode_all(texts) == [brute_force.packed(brute_force.library_ids(text)) for text in texts]
+
+
+def test_a_tokenizer_that_keeps_case_and_spaces_is_not_applied_word_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        WordwiseEncoder(read_vocabulary("byte_bpe_50k.json"))
+
+
 def test_a_file_is_ordinary_zstandard_with_a_seek_table(content):
     plain = zstandard.ZstdDecompressor().stream_reader(content, read_across_frames=True).readall()
     assert plain == b"".join(map(brute_force.packed, DOCUMENTS.values()))
