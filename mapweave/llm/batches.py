@@ -51,16 +51,21 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in chunk))
 
 
-def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Gather rows into batches of about :data:`CHUNK_BYTES`."""
+def gathered[T](items: Iterable[T], size_of: Callable[[T], int]) -> Iterator[list[T]]:
+    """Gather items into lists of about :data:`CHUNK_BYTES`."""
     held, size = [], 0
-    for row in rows:
-        held.append(row)
-        size += _ROW_BYTES + sum(len(value) for value in row if isinstance(value, str | bytes))
-        if size >= CHUNK_BYTES:
-            yield pa.record_batch(list(map(list, zip(*held))), schema=schema)
+    for item in items:
+        held.append(item)
+        if (size := size + _ROW_BYTES + size_of(item)) >= CHUNK_BYTES:
+            yield held
             held, size = [], 0
     if held:
+        yield held
+
+
+def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches of about :data:`CHUNK_BYTES`."""
+    for held in gathered(rows, lambda row: sum(len(value) for value in row if isinstance(value, str | bytes))):
         yield pa.record_batch(list(map(list, zip(*held))), schema=schema)
 
 
@@ -105,21 +110,3 @@ def map_characters(text: str, number: Callable[[str], int]) -> np.ndarray:
     table = np.zeros(present[-1] + 1, np.uint32)
     table[present] = [number(chr(point)) for point in present]
     return table[points]
-
-
-class Memo(dict):
-    """Remembers ``compute(key)`` for short keys, and starts afresh when it holds ``capacity`` of them."""
-
-    _LONGEST_KEY = 64
-
-    def __init__(self, compute: Callable, capacity: int = 1 << 19):
-        super().__init__()
-        self._compute, self._capacity = compute, capacity
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(key) <= self._LONGEST_KEY:
-            if len(self) >= self._capacity:
-                self.clear()
-            self[key] = value
-        return value

@@ -1,15 +1,9 @@
-"""Byte-level BPE by dynamic programming over prefixes.
-
-A token sequence is what BPE produces exactly when each two neighbours, encoded on their own, stay as they
-are. So every byte prefix has one valid last token: the one that may follow the last token of the shorter
-prefix before it. A table of these encodes in linear time, grows with appended bytes, and after an edit needs
-repair only nearby.
-"""
+"""Encodes and decodes text columns with a byte-level BPE vocabulary, by :mod:`mapweave.llm.prefix_tables`."""
 
 import base64
 import re
-from collections.abc import Iterable, Iterator
-from itertools import pairwise, takewhile
+from collections.abc import Iterable
+from itertools import chain, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapweave.functions.batch import PerWorker, as_column
-from mapweave.llm.batches import Memo, per_chunk, struct_of
+from mapweave.kernels.arrays import offsets
+from mapweave.llm.batches import per_chunk, struct_of
 from mapweave.llm.columns import whole_text, with_fields
+from mapweave.llm.prefix_tables import PrefixTable, Vocabulary
 from mapweave.llm.vocabularies import TOKEN_ID, read_vocabulary
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -40,6 +36,9 @@ _LATER_CLASS = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _LAT
 # The cheap first test rules out most text.
 _IS_LATER = re.compile(f"[^\0-\u0557](?<=[{_LATER_CLASS}])")
 
+# Pieces of more bytes are too few to gain from being encoded side by side.
+_LONG_PIECE = 48
+
 
 def encode_texts(
     docs: DataFrame, ranks: str = RANKS, pattern: str = SPLIT_PATTERN, *, decode: bool = False
@@ -50,14 +49,14 @@ def encode_texts(
     its own. With ``decode``, the same pass also adds what :func:`decode_tokens` would.
 
     A null or empty text has no tokens. Texts of any length are encoded whole, every row is kept, repeated ones
-    too, and other columns pass through unless they have the name of an output.
+    too, and no rows give none. Other columns pass through unless they have the name of an output.
     """
     codec = shared_codec(docs.sparkSession, ranks, pattern)
 
     def encoded(texts: pa.Array) -> pa.Array:
-        ids = pa.array(map(codec.get().encode, texts.to_pylist()), pa.binary())
+        ids = codec.get().encode_all(texts.to_pylist())
         decoded = {"decoded": codec.get().decode_all(ids)} if decode else {}
-        return struct_of(token_ids=ids, n_tokens=pc.list_value_length(_as_lists(ids)).cast(pa.int64()), **decoded)
+        return struct_of(token_ids=ids, n_tokens=_token_counts(ids), **decoded)
 
     fields = "token_ids binary, n_tokens long" + (", decoded binary" if decode else "")
     return with_fields(docs, per_chunk(encoded, fields, whole_text()))
@@ -78,7 +77,7 @@ def reencode_texts(docs: DataFrame, ranks: str = RANKS, pattern: str = SPLIT_PAT
 
     def updated(texts: pa.Array, old: pa.Array) -> pa.Array:
         ids = pa.array(map(codec.get().reencode, texts.to_pylist(), old.fill_null(b"").to_pylist()), pa.binary())
-        return struct_of(token_ids=ids, n_tokens=pc.list_value_length(_as_lists(ids)).cast(pa.int64()))
+        return struct_of(token_ids=ids, n_tokens=_token_counts(ids))
 
     return with_fields(docs, per_chunk(updated, "token_ids binary, n_tokens long", whole_text(), F.col("token_ids")))
 
@@ -98,27 +97,34 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.strip().splitlines())}
 
 
+def _token_counts(packed: pa.Array) -> np.ndarray:
+    return pc.binary_length(packed).fill_null(0).to_numpy().astype(np.int64) // TOKEN_ID.itemsize
+
+
 def _as_lists(packed: pa.Array) -> pa.ListArray:
-    values = packed.fill_null(b"").to_pylist()
-    offsets = np.cumsum([0, *map(len, values)]) // TOKEN_ID.itemsize
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(values), TOKEN_ID).astype(np.int32))
+    ids = np.frombuffer(b"".join(packed.drop_null().to_pylist()), TOKEN_ID)
+    return pa.ListArray.from_arrays(offsets(_token_counts(packed)), ids.astype(np.int32))
+
+
+def _packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds * TOKEN_ID.itemsize), pa.py_buffer(ids.astype(TOKEN_ID))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
 class Codec:
-    """One vocabulary, with bounded memos of the pieces and token pairs that it has met."""
+    """A vocabulary and the pattern that splits texts into pieces for it."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks = ranks
-        by_id = {rank: token for token, rank in ranks.items()}
-        self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-        self._endings = {token[start:] for token in ranks for start in range(len(token))}
+        self.vocabulary = Vocabulary(ranks)
+        self.tokens = pa.array([token or None for token in self.vocabulary.tokens[:-1]], pa.binary())
         self._pattern = regex.compile(pattern)
-        self._pieces = Memo(self._encode_piece)
-        self._stable = Memo(self._survives_merging)
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text."""
-        return self._encode_pieces(self._split(text))
+    def encode_all(self, texts: Iterable[str]) -> pa.Array:
+        """The packed ids of each text. A piece is encoded once, however often these texts have it."""
+        split = list(map(self._split, texts))
+        pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
+        encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets(list(map(len, split))), encoded), b"")
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of some ids."""
@@ -135,84 +141,32 @@ class Codec:
         old, new = self._split(self.decode(ids).decode()), self._split(text)
         head = _shared_start(old, new)
         tail = _shared_start(reversed(old[len(head) :]), reversed(new[len(head) :]))
-        starts = np.cumsum([0, *pc.binary_length(self.tokens.take(ids)).to_numpy()])
+        starts = offsets(self.vocabulary.lengths[ids])
         first, last = np.searchsorted(starts, [len("".join(head).encode()), starts[-1] - len("".join(tail).encode())])
-        changed = self._encode_pieces(new[len(head) : len(new) - len(tail)])
+        changed = b"".join(self._encode_piece(piece.encode()) for piece in new[len(head) : len(new) - len(tail)])
         return ids[:first].tobytes() + changed + ids[last:].tobytes()
 
-    def last_token(self, data: bytes, earlier: list[bytes]) -> bytes:
-        """The last token of the next prefix of ``data``, given those of all ``earlier`` prefixes."""
-        end = len(earlier) + 1
-        for token in reversed(list(self._tokens_ending_at(data, end))):
-            start = end - len(token)
-            if self._stable[(earlier[start - 1], token) if start else (token,)]:
-                return token
-        raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
-
     def _split(self, text: str) -> list[str]:
         as_signs, replaced = _IS_LATER.subn("\ufffd", text)
         if replaced or self._pattern.groups:
             return [text[match.start() : match.end()] for match in self._pattern.finditer(as_signs)]
         return self._pattern.findall(text)
 
-    def _tokens_ending_at(self, data: bytes, end: int) -> Iterator[bytes]:
-        for start in reversed(range(end)):
-            if (ending := data[start:end]) not in self._endings:
-                return
-            if ending in self.ranks:
-                yield ending
-
-    def _survives_merging(self, tokens: tuple[bytes, ...]) -> bool:
-        """Whether the bytes of one or two tokens merge back into just those tokens."""
-        parts = [bytes([byte]) for byte in b"".join(tokens)]
-        while merges := [(self.ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in self.ranks]:
-            _, at = min(merges)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return tuple(parts) == tokens
-
-    def _encode_pieces(self, pieces: list[str]) -> bytes:
-        return b"".join(map(self._pieces.__getitem__, pieces))
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         # By the convention of rank files, a piece that is a token stays whole even if no merge leads to it.
-        tokens = [data] if data in self.ranks else PrefixTable(self).append(data).tokens()
-        return np.array([self.ranks[token] for token in tokens], TOKEN_ID).tobytes()
-
-
-class PrefixTable:
-    """The bytes of one piece, and in ``last[n]`` the last token of their first ``n + 1``."""
-
-    def __init__(self, codec: Codec):
-        self.codec, self.data, self.last = codec, b"", []
-
-    def append(self, more: bytes) -> "PrefixTable":
-        """Add bytes at the end. No earlier entry changes."""
-        self.data += more
-        while len(self.last) < len(self.data):
-            self.last.append(self.codec.last_token(self.data, self.last))
-        return self
-
-    def replace(self, start: int, end: int, replacement: bytes) -> "PrefixTable":
-        """Replace some bytes, and recompute entries until they agree with the old ones as far back as a token goes."""
-        reach = pc.max(pc.binary_length(self.codec.tokens)).as_py()
-        rest, old = self.data[end:], self.last[end:]
-        self.data, self.last = self.data[:start], self.last[:start]
-        self.append(replacement)
-        self.data += rest
-        agreeing = 0
-        for token in old:
-            self.last.append(token if agreeing >= reach else self.codec.last_token(self.data, self.last))
-            agreeing = agreeing + 1 if self.last[-1] == token else 0
-        return self
-
-    def tokens(self) -> list[bytes]:
-        """The encoding, read backwards from the last entry."""
-        found, end = [], len(self.last)
-        while end:
-            found.append(self.last[end - 1])
-            end -= len(found[-1])
-        return found[::-1]
+        whole = pc.index_in(pieces, self.tokens).fill_null(-1).to_numpy()
+        sizes = pc.binary_length(pieces).to_numpy()
+        short, long = (whole < 0) & (sizes <= _LONG_PIECE), (whole < 0) & (sizes > _LONG_PIECE)
+        data = np.frombuffer(pieces.filter(short).buffers()[2] or b"", np.uint8, sizes[short].sum())
+        encoded = _packed(whole, np.arange(len(pieces) + 1))
+        encoded = pc.replace_with_mask(encoded, short, _packed(*self.vocabulary.encode_together(data, sizes[short])))
+        singly = pa.array(map(self._encode_piece, pieces.filter(long).to_pylist()), pa.binary())
+        return pc.replace_with_mask(encoded, long, singly)
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        ranks = self.vocabulary.ranks
+        ids = [ranks[piece]] if piece in ranks else PrefixTable(self.vocabulary).append(piece).ids()
+        return np.array(ids, TOKEN_ID).tobytes()
 
 
 def _shared_start(first: Iterable[str], second: Iterable[str]) -> list[str]:

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mapweave.functions.batch import PerWorker
-from mapweave.llm.batches import batches_of, rows_of
+from mapweave.kernels.arrays import offsets
+from mapweave.llm.batches import batches_of, gathered, rows_of
 from mapweave.llm.bpe import RANKS, Codec, shared_codec
 from mapweave.llm.columns import whole_text
 from mapweave.llm.vocabularies import TOKEN_ID
@@ -83,12 +85,14 @@ def _assemble(
     codec: PerWorker, template: ChatTemplate, chars_per_part: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     chat = ChatCodec(codec.get(), template)
-    sequences = (
-        (*key, number, *chat.assemble(part))
+    parts = (
+        ((*key, number), part)
         for key, rows in groupby(rows_of(batches), lambda row: row[2:])
         for number, part in enumerate(_parts(rows, chars_per_part))
     )
-    return batches_of(sequences, schema)
+    for chunk in gathered(parts, lambda item: sum(len(text) + 1 for _, text in item[1])):
+        keys, conversations = zip(*chunk)
+        yield from batches_of((key + sequence for key, sequence in zip(keys, chat.assemble(conversations))), schema)
 
 
 def _parts(rows: Iterable[tuple], chars_per_part: int) -> Iterator[list[tuple[str, str]]]:
@@ -103,13 +107,19 @@ def _parts(rows: Iterable[tuple], chars_per_part: int) -> Iterator[list[tuple[st
         yield part
 
 
+class _Segment(NamedTuple):
+    text: str
+    is_mark: bool
+    trained: bool = False
+
+
 class ChatCodec:
     """Writes and reads the sequences of one template and vocabulary."""
 
     def __init__(self, codec: Codec, template: ChatTemplate = ChatTemplate()):
         self._codec, self._template, self._marks = codec, template, template.marks
         self._first_reserved = len(codec.tokens)
-        self._reserved = {mark: np.array([self._first_reserved + n], TOKEN_ID) for n, mark in enumerate(self._marks)}
+        self._reserved = {mark: TOKEN_ID.type(n).tobytes() for n, mark in enumerate(self._marks, self._first_reserved)}
         self._roles = {opening: role for role, (opening, _) in template.roles.items()}
         self._unsafe = re.compile(rf"\\|(?={'|'.join(map(re.escape, self._marks))}).", re.DOTALL)
 
@@ -122,14 +132,17 @@ class ChatCodec:
         """Undo :meth:`escape`."""
         return re.sub(r"(?s)\\(.)", r"\1", text)
 
-    def assemble(self, turns: Iterable[tuple[str, str]]) -> tuple[str, bytes, bytes]:
-        """The rendered text, packed ids and loss mask of some pairs of role and text."""
-        texts, ids, trained = zip(*self._segments(turns))
-        ends = np.cumsum([len(segment) for segment in ids])
-        # The mask steps up or down where a segment starts, so it is the running sum of those steps.
-        steps = np.zeros(ends[-1], np.int8)
-        np.add.at(steps, [0, *ends[:-1]], np.diff(np.array(trained, np.int8), prepend=np.int8(0)))
-        return "".join(texts), np.concatenate(ids).tobytes(), steps.cumsum(dtype=np.int8).tobytes()
+    def assemble(self, conversations: Iterable[Iterable[tuple[str, str]]]) -> Iterator[tuple[str, bytes, bytes]]:
+        """The rendered text, packed ids and loss mask of each conversation, given as pairs of role and text."""
+        layouts = [list(self._segments(turns)) for turns in conversations]
+        contents = (segment.text for segments in layouts for segment in segments if not segment.is_mark)
+        encoded = iter(self._codec.encode_all(contents).to_pylist())
+        for segments in layouts:
+            ids = [self._reserved[text] if is_mark else next(encoded) for text, is_mark, _ in segments]
+            *starts, end = offsets([len(packed) // TOKEN_ID.itemsize for packed in ids])
+            # The mask steps up or down where a segment starts, so it is the running sum of those steps.
+            steps = np.bincount(starts, np.diff([segment.trained for segment in segments], prepend=0), end)
+            yield "".join(segment.text for segment in segments), b"".join(ids), steps.cumsum().astype(bool).tobytes()
 
     def turns(self, token_ids: bytes) -> Iterator[tuple[str, str]]:
         """The pairs of role and text that a sequence was made from."""
@@ -145,24 +158,18 @@ class ChatCodec:
         ids = np.frombuffer(token_ids, TOKEN_ID)[np.frombuffer(loss_mask, bool)]
         return "".join(mark + text for mark, text in self._sections(ids))
 
-    def _segments(self, turns: Iterable[tuple[str, str]]) -> Iterator[tuple[str, np.ndarray, bool]]:
+    def _segments(self, turns: Iterable[tuple[str, str]]) -> Iterator[_Segment]:
         template = self._template
-        yield self._mark(template.begin)
+        yield _Segment(template.begin, is_mark=True)
         for role, text in turns:
             if role not in template.roles:
-                yield from (self._mark(template.other[0]), self._content(role))
+                yield _Segment(template.other[0], is_mark=True)
+                yield _Segment(self.escape(role), is_mark=False)
             opening, closing = template.roles.get(role, template.other[1:])
             trained = role == template.trained_role
-            yield self._mark(opening)
-            yield self._content(text, trained)
-            yield self._mark(closing, trained and template.train_on_stop)
-
-    def _mark(self, mark: str, trained: bool = False) -> tuple[str, np.ndarray, bool]:
-        return mark, self._reserved[mark], trained
-
-    def _content(self, text: str, trained: bool = False) -> tuple[str, np.ndarray, bool]:
-        escaped = self.escape(text)
-        return escaped, np.frombuffer(self._codec.encode(escaped), TOKEN_ID), trained
+            yield _Segment(opening, is_mark=True)
+            yield _Segment(self.escape(text), is_mark=False, trained=trained)
+            yield _Segment(closing, is_mark=True, trained=trained and template.train_on_stop)
 
     def _sections(self, ids: np.ndarray) -> Iterator[tuple[str, str]]:
         """Each mark with the text after it. What precedes the first mark comes with an empty one."""

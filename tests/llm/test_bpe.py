@@ -1,5 +1,6 @@
 """Prefix-table BPE against the tiktoken library."""
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -7,8 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from mapweave.llm import decode_tokens, encode_texts, reencode_texts, unpack_ids
-from mapweave.llm.batches import Memo
-from mapweave.llm.bpe import Codec, PrefixTable
+from mapweave.llm.bpe import Codec
+from mapweave.llm.prefix_tables import PairMemo, PrefixTable
 from tests.llm import brute_force, corpus
 from tests.support import build
 from tests.support.compare import assert_same_rows, plan_of, rows_of
@@ -22,6 +23,15 @@ def codec():
     return Codec(brute_force.ranks())
 
 
+@pytest.fixture(scope="module")
+def vocabulary(codec):
+    return codec.vocabulary
+
+
+def encode(codec, text):
+    return codec.encode_all(["", text, text[::-1]])[1].as_py()
+
+
 def wanted(text):
     return brute_force.packed(brute_force.byte_bpe().encode_ordinary(text or ""))
 
@@ -29,14 +39,14 @@ def wanted(text):
 @settings(deadline=None, max_examples=300)
 @given(TEXTS)
 def test_ids_equal_the_library(codec, text):
-    assert codec.encode(text) == wanted(text)
+    assert encode(codec, text) == wanted(text)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_characters_of_all_scripts_are_split_as_the_library_does(name):
     points = [*range(0x3100), *range(0x3100, 0xD800, 37), *range(0xE000, 0x20000, 11)]
     text = "".join(f"{chr(point)}'s " for point in points)
-    assert Codec(brute_force.ranks(name)).encode(text) == brute_force.packed(brute_force.byte_bpe(name).encode(text))
+    assert encode(Codec(brute_force.ranks(name)), text) == brute_force.packed(brute_force.byte_bpe(name).encode(text))
 
 
 @settings(deadline=None)
@@ -44,30 +54,32 @@ def test_characters_of_all_scripts_are_split_as_the_library_does(name):
 def test_any_order_of_ranks_and_ties_between_equal_pairs(merged, text):
     ranks = {token: rank for rank, token in enumerate([b"a", b"b", *merged])}
     library = tiktoken.Encoding("small", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
-    assert Codec(ranks, ".+").encode(text) == brute_force.packed(library.encode_ordinary(text))
+    small = Codec(ranks, ".+")
+    assert encode(small, text) == small.reencode(text, b"") == brute_force.packed(library.encode_ordinary(text))
 
 
 @settings(deadline=None)
 @given(BYTES, BYTES, BYTES, BYTES)
-def test_appends_and_edits_give_the_table_of_a_fresh_encoding(codec, head, old, new, tail):
-    table = PrefixTable(codec).append(head).append(old).append(tail)
-    assert table.last == PrefixTable(codec).append(head + old + tail).last
-    assert table.replace(len(head), len(head + old), new).last == PrefixTable(codec).append(head + new + tail).last
+def test_appends_and_edits_give_the_table_of_a_fresh_encoding(vocabulary, head, old, new, tail):
+    table = PrefixTable(vocabulary).append(head).append(old).append(tail)
+    assert table.last == PrefixTable(vocabulary).append(head + old + tail).last
+    table.replace(len(head), len(head + old), new)
+    assert table.last == PrefixTable(vocabulary).append(head + new + tail).last
 
 
-def test_an_edit_recomputes_only_entries_near_it(codec, monkeypatch):
+def test_an_edit_recomputes_only_entries_near_it(vocabulary, monkeypatch):
     data = corpus.prose(1, 2000).replace(" ", "").encode()
-    table, computed, compute = PrefixTable(codec).append(data), [], codec.last_token
-    fresh = PrefixTable(codec).append(data[:100] + b"edit" + data[103:])
-    monkeypatch.setattr(codec, "last_token", lambda *given: computed.append(1) or compute(*given))
-    assert table.replace(100, 103, b"edit").tokens() == fresh.tokens()
+    table, computed, compute = PrefixTable(vocabulary).append(data), [], PrefixTable._add_entry
+    fresh = PrefixTable(vocabulary).append(data[:100] + b"edit" + data[103:])
+    monkeypatch.setattr(PrefixTable, "_add_entry", lambda *given: computed.append(1) or compute(*given))
+    assert table.replace(100, 103, b"edit").ids() == fresh.ids()
     assert len(computed) < 200
 
 
 @settings(deadline=None, max_examples=200)
 @given(TEXTS, TEXTS, TEXTS, TEXTS)
 def test_reencoding_equals_encoding(codec, head, old, new, tail):
-    assert codec.reencode(head + new + tail, codec.encode(head + old + tail)) == wanted(head + new + tail)
+    assert codec.reencode(head + new + tail, encode(codec, head + old + tail)) == wanted(head + new + tail)
 
 
 def test_awkward_rows_round_trip_without_a_shuffle(spark):
@@ -92,7 +104,8 @@ def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     assert rows_of(encode_texts(broken, decode=True).select("decoded")) == [("a\ufffdb".encode(),)]
 
 
-def test_a_memo_stays_within_its_capacity():
-    memo = Memo(str.upper, capacity=3)
-    assert [memo[key] for key in [*"abcdea", "z" * 100]] == [*"ABCDEA", "Z" * 100]
-    assert set(memo) == set("dea")
+def test_pairs_that_share_a_slot_of_the_memo_keep_their_own_values():
+    memo, (a, b) = PairMemo(lambda a, b: a - b), np.random.default_rng(1).integers(0, 50_000, (2, 100_000))
+    for _ in range(2):
+        assert np.array_equal(memo.many(a, b), a - b)
+    assert list(map(memo.one, a.tolist(), b.tolist())) == (a - b).tolist()

@@ -26,18 +26,19 @@ def codec():
 
 def digests(rows):
     for conv_id in {row[0] for row in rows}:
-        own = sorted((turn is None, turn or 0, role or "", text or "") for key, turn, role, text in rows if key == conv_id)
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        own = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in own)
         trained = "".join(text for *_, role, text in own if role == "assistant")
         turns = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         yield conv_id, len(own), brute_force.sha256(turns), len(trained), brute_force.sha256(trained)
 
 
 def test_marks_are_reserved_ids_and_only_replies_are_trained(codec):
-    text, ids, mask = ChatCodec(codec).assemble([("user", "Hello"), ("assistant", "Hello world")])
+    text, ids, mask = next(ChatCodec(codec).assemble([[("user", "Hello"), ("assistant", "Hello world")]]))
     assert text == "<s>[INST]Hello[/INST][REPLY]Hello world</s>"
     assert np.frombuffer(ids, "<u4").tolist() == [50256, 50259, 15496, 50260, 50261, 15496, 995, 50262]
     assert list(mask) == [0, 0, 0, 0, 0, 1, 1, 0]
-    *_, mask = ChatCodec(codec, ChatTemplate(train_on_stop=True)).assemble([("assistant", ""), ("user", "")])
+    *_, mask = next(ChatCodec(codec, ChatTemplate(train_on_stop=True)).assemble([[("assistant", ""), ("user", "")]]))
     assert list(mask) == [0, 0, 1, 0, 0]
 
 
@@ -45,7 +46,7 @@ def test_marks_are_reserved_ids_and_only_replies_are_trained(codec):
 @given(st.lists(st.tuples(st.sampled_from(["system", "user", "assistant"]) | HOSTILE, HOSTILE), max_size=6))
 def test_no_text_or_role_can_forge_a_mark(codec, turns):
     chat = ChatCodec(codec)
-    text, ids, mask = chat.assemble(turns)
+    text, ids, mask = next(chat.assemble([turns]))
     assert list(chat.turns(ids)) == turns
     assert chat.trained_text(ids, mask) == "".join(said for role, said in turns if role == "assistant")
     assert sum(map(text.count, MARKS)) == np.count_nonzero(np.frombuffer(ids, "<u4") >= 50256)
