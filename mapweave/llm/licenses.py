@@ -38,16 +38,16 @@ def scan_licenses(
     shorter than two grams must stand in the text exactly, and each such place is a span of its own.
 
     A null or empty text has no words and no spans. Texts of any length are read whole, once, and are not
-    shuffled. Null and repeated ids and repeated rows each get their own result. Other columns are ignored.
+    shuffled. Null and repeated ids and repeated rows each get their own result, and no rows give none. Other
+    columns are ignored.
     """
     grams = _template_grams(templates, gram_words, max_shift, min_coverage)
     index = literal_table(docs.sparkSession, grams, f"template {_TEMPLATE_TYPE}, offset int, words array<string>")
     widths = sorted({gram["template"]["width"] for gram in grams}) or [gram_words]
-    votes = materialize(_votes(docs, index, widths), "license-votes")
-    ends = votes.where("template IS NULL").selectExpr("row", "diagonal", f"int(votes / {len(widths)}) AS copies")
-    found = ends.join(_verified_spans(_merged(votes.where("template IS NOT NULL"))), "row", "left")
-    every_copy = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return every_copy.selectExpr("row.doc_id", "bigint(diagonal) AS n_words", "coalesce(spans, array()) AS spans")
+    hits = materialize(_hits(docs, index, widths), "license-hits")
+    spans = _verified_spans(_merged(_votes(hits.where("template IS NOT NULL"))))
+    found = measured_join(hits.where("template IS NULL").select("row", "at"), spans, "row", "left")
+    return found.selectExpr("row.doc_id", "bigint(at) AS n_words", "coalesce(spans, array()) AS spans")
 
 
 def _template_grams(templates: Sequence[LicenseTemplate], gram_words: int, max_shift: int, min_coverage: float):
@@ -72,23 +72,30 @@ def _template_grams(templates: Sequence[LicenseTemplate], gram_words: int, max_s
     return grams
 
 
-def _votes(docs: DataFrame, index: DataFrame, widths: list[int]) -> DataFrame:
-    """The template ``offsets`` that vote for each ``row``, ``template`` and ``diagonal``.
+def _hits(docs: DataFrame, index: DataFrame, widths: list[int]) -> DataFrame:
+    """Each gram that a ``row`` has ``at`` some word and a ``template`` at some ``offset``, compared word by word.
 
-    A null word closes each text and votes for no template. Its diagonal is the text's length, so texts without
-    any hit need no second scan.
+    A null word closes each text and hits no template. Its place is the text's length, so texts without any hit
+    need no second scan.
     """
     words = F.array_append(F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0), F.lit(None).cast("string"))
     worded = docs.select(row_key().alias("row"), words.alias("text_words"))
     places = worded.select("row", F.posexplode(word_windows(F.col("text_words"), widths[-1])).alias("at", "window"))
     window = window_words(F.col("window"), widths[-1])
-    grams = places.withColumn("gram", F.explode(F.array(*(F.xxhash64(F.lit(k), *window[:k]) for k in widths))))
+    hashes = F.array(*(F.xxhash64(F.lit(width), *window[:width]) for width in widths))
+    grams = places.select("*", F.posexplode(hashes).alias("nth_width", "gram"))
     hashed = index.withColumn("gram", F.xxhash64("template.width", *(F.get("words", n) for n in range(widths[-1]))))
     same_words = F.slice(F.array(*window), 1, F.col("template.width")) == F.col("words")
-    hits = measured_join(grams, hashed, "gram", "left")
-    hits = hits.where(F.when(F.col("offset").isNull(), window[0].isNull()).otherwise(same_words))
-    by_diagonal = hits.groupBy("row", "template", F.expr("at - coalesce(offset, 0) AS diagonal"))
-    return by_diagonal.agg(F.collect_set("offset").alias("offsets"), F.count("*").alias("votes"))
+    is_end = window[0].isNull() & (F.col("nth_width") == 0)
+    joined = measured_join(grams, hashed, "gram", "left")
+    hits = joined.where(F.when(F.col("offset").isNull(), is_end).otherwise(same_words))
+    return hits.select("row", "at", "template", "offset")
+
+
+def _votes(hits: DataFrame) -> DataFrame:
+    """The template ``offsets`` that vote for each ``row``, ``template`` and ``diagonal``."""
+    diagonal = F.expr("at - offset AS diagonal")
+    return hits.groupBy("row", "template", diagonal).agg(F.collect_set("offset").alias("offsets"))
 
 
 def _merged(votes: DataFrame) -> DataFrame:

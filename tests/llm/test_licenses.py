@@ -42,7 +42,8 @@ def test_every_template_finds_itself(spark):
 def test_neighbouring_diagonals_join_an_edited_notice(spark):
     edited = NOTICE[:12] + ["extra", "words"] + NOTICE[12:25] + NOTICE[28:]
     scattered = NOTICE[:20] + ["gap"] * 50 + NOTICE[20:]
-    texts = [" ".join(words) for words in (["x", *edited], NOTICE * 2, NOTICE[:25], scattered, NOTICE[20:] + NOTICE[:20])]
+    swapped = NOTICE[20:] + NOTICE[:20]
+    texts = [" ".join(words) for words in (["x", *edited], NOTICE * 2, NOTICE[:25], scattered, swapped)]
     templates = [LicenseTemplate("own", " ".join(NOTICE))]
     twice = [("own", 0, 40, 1.0), ("own", 40, 80, 1.0)]
     assert spans_of(spark, texts, templates) == [[("own", 1, 40, 37 / 40)], twice, [], [], []]
