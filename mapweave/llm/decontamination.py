@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapweave.llm.columns import let, row_key, whole_text, window_words, word_windows
-from mapweave.operators.balance import measured_join, unused_name
+from mapweave.operators.balance import lookup_join, measured_join, unused_name
 from mapweave.storage import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# Sketch values beyond those that may be missing. A candidate must hold as many, so one stock phrase makes none.
+# Sketch values beyond those that may be missing. A candidate must hold as many, so one chance hit makes none.
 _SPARE_VALUES = 2
 
+# A shingle that more items share, such as one of a prompt, would pair them all with every document that has it.
+_STOCK_PHRASE_ITEMS = 16
+
 
 def find_benchmark_items(
     docs: DataFrame, items: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8
@@ -31,9 +34,10 @@ def find_benchmark_items(
     all these, in order, and ``contaminated`` says whether there are any.
 
     A text or item that is null or has fewer than ``shingle_words`` words has no shingles and matches nothing.
-    Repeated items count once. Texts of any length are searched whole, and every document row is kept and judged
-    by its own text, also where ids are null or repeated. Other columns pass through unless they have the name of
-    an output. Texts are shuffled only if the candidates prove too many to broadcast.
+    Repeated items count once, and without items no document is contaminated. Texts of any length are searched
+    whole. Every document row, if there are any, is kept and judged by its own text, also where ids are null or
+    repeated. Other columns pass through unless they have the name of an output. Texts are shuffled only if the
+    candidates prove too many to broadcast.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -41,7 +45,8 @@ def find_benchmark_items(
     pairs = _candidate_pairs(docs, sketches, shingle_words)
     pairs = measured_join(pairs, sketches.select("item", "item_id", "wording"), "item")
     row, listed = unused_name("_row", docs), unused_name("_candidates", docs)
-    candidates = pairs.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("item_id", "wording")).alias(listed))
+    wordings = F.collect_list(F.struct("item_id", "wording"))
+    candidates = pairs.groupBy(F.col("row").alias(row)).agg(wordings.alias(listed))
     joined = measured_join(docs.withColumn(row, F.xxhash64(row_key())), candidates, row, "left")
     leaks = F.when(F.col(listed).isNotNull(), _verified(F.col(listed), shingle_words, threshold)).otherwise(F.array())
     return joined.withColumn("leaks", leaks).withColumn("contaminated", F.size("leaks") > 0).drop(row, listed)
@@ -61,11 +66,19 @@ def _shingles(words: Column, width: int) -> Column:
     return F.array_distinct(F.transform(windows, lambda window: F.concat_ws(" ", *window_words(window, width))))
 
 
+def _ranked_hashes(items: DataFrame, width: int) -> DataFrame:
+    """Each distinct ``item`` that has shingles, with their ``hashes``: the smallest first, but stock phrases last."""
+    distinct = items.select("item_id", F.array_join(_words(), " ").alias("wording")).where("wording != ''").distinct()
+    distinct = distinct.withColumn("item", F.xxhash64("item_id", "wording"))
+    shingles = distinct.select("item", F.explode(_shingles(F.split("wording", " "), width)).alias("shingle"))
+    values = shingles.select("item", F.xxhash64("shingle").alias("value"))
+    stock = values.groupBy("value").count().where(F.col("count") > _STOCK_PHRASE_ITEMS)
+    hashes = F.sort_array(F.collect_list(F.struct("count", "value")))["value"].alias("hashes")
+    return lookup_join(values, stock, "value", "left").groupBy("item").agg(hashes).join(distinct, "item")
+
+
 def _item_sketches(items: DataFrame, width: int, threshold: float) -> DataFrame:
     """Per item: its size ``partition``, its ``sketch``, and how many shingles and sketch values a match needs."""
-    distinct = items.select("item_id", F.array_join(_words(), " ").alias("wording")).distinct()
-    hashes = F.sort_array(F.transform(_shingles(F.split("wording", " "), width), lambda shingle: F.xxhash64(shingle)))
-    sized = distinct.withColumn("hashes", hashes).where("wording != '' AND size(hashes) > 0")
 
     def needed(size: Column) -> Column:
         return F.greatest(F.ceil(size * threshold - 1e-9), F.lit(1)).cast("int")
@@ -73,8 +86,8 @@ def _item_sketches(items: DataFrame, width: int, threshold: float) -> DataFrame:
     size = F.size("hashes")
     largest = F.pow(2, F.ceil(F.log2(size))).cast("int")
     sketch = F.slice("hashes", 1, largest - needed(largest) + _SPARE_VALUES)
-    return sized.select(
-        F.xxhash64("item_id", "wording").alias("item"),
+    return _ranked_hashes(items, width).select(
+        "item",
         "item_id",
         "wording",
         largest.alias("partition"),
@@ -111,7 +124,7 @@ def _verified(candidates: Column, width: int, threshold: float) -> Column:
     def measured(doc_shingles: Column) -> Column:
         def leak(item: Column) -> Column:
             own = _shingles(F.split(item["wording"], " "), width)
-            containment = let(own, lambda shingles: F.size(F.array_intersect(doc_shingles, shingles)) / F.size(shingles))
+            containment = let(own, lambda bound: F.size(F.array_intersect(doc_shingles, bound)) / F.size(bound))
             return F.struct(item["item_id"].alias("item_id"), containment.alias("containment"))
 
         return F.transform(candidates, leak)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from mapweave.llm import find_benchmark_items
+from mapweave.llm import decontamination, find_benchmark_items
 from tests.llm import brute_force, corpus
 from tests.support import build
 from tests.support.compare import assert_same_rows, plan_of, rows_of
@@ -47,6 +47,15 @@ def test_awkward_documents_and_items(spark):
     assert "Python" not in plan_of(found) and "Arrow" not in plan_of(found)
 
 
+def test_a_prompt_that_all_items_share_makes_no_candidates(spark, monkeypatch):
+    prompt, pairs, search = corpus.prose("prompt", 25), [], decontamination._candidate_pairs
+    monkeypatch.setattr(decontamination, "_candidate_pairs", lambda *given: pairs.append(search(*given)) or pairs[0])
+    items = [(n, f"{prompt} {corpus.prose(n, 25)}") for n in range(50)]
+    rows = [(n, f"{prompt} {corpus.prose(n, 25)}", None) for n in range(49, 100)]
+    assert [row for row in leaks_of(searched(spark, rows, items)) if row[1]] == [(49, [(49, 1.0)])]
+    assert pairs[0].count() < 20
+
+
 def test_empty_tables(spark):
     assert leaks_of(searched(spark, [], ITEMS)) == []
     assert leaks_of(searched(spark, [(1, ITEMS[3][1], None)], [])) == [(1, [])]
