@@ -84,7 +84,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and report from those files where each one lies."""
     folder = scratch_folder(spark, "tokens")
     write_token_files(table(spark, data_dir, "documents"), folder, "word_bpe_49k.json", end_id=1, wordwise=True)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    return read_token_files(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,8 +74,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, min_gap: float
 
     A text is ambiguous if the second nearest codeword's loss is within ``min_gap`` of the nearest; a tie goes to
     the language that sorts first. A null text, one without a letter, and any text under a model without
-    languages is ``und``, with score 0, and ambiguous. Every row is kept, and other columns pass through unless
-    they have the name of an output. Nothing is shuffled.
+    languages is ``und``, with score 0, and ambiguous. Every row is kept, repeated ones too, and no rows give none.
+    Other columns pass through unless they have the name of an output. Nothing is shuffled.
     """
     shared = PerWorker(docs.sparkSession, tuple(model), lambda fields: LanguageModel(*fields))
     fields = "lang_pred string, score double, ambiguous boolean"

@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mapweave.llm.batches import PUNCTUATION, Words, batches_of, chunks, per_chunk, struct_of, terms_of
 from mapweave.llm.columns import row_key, whole_text, with_fields
@@ -66,9 +67,10 @@ def sanitise(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
     ``removed`` or ``generalised`` throughout each text that has the two together. Overlapping spans are all
     listed and are replaced as one.
 
-    A text without an entity is not changed and never shuffled; a null one stays null. Texts of any length are
-    read whole. Every row is kept and counts in the statistics, also where ids are null or repeated. Other columns
-    pass through unless they have the name of an output. Intermediate tables hold hashes, not words.
+    A text without an entity is not changed and never shuffled; a null or empty one stays so. Texts of any length
+    are read whole. Every row is kept and counts in the statistics, also where ids are null or repeated, and no
+    rows give none. Other columns pass through unless they have the name of an output. Intermediate tables hold
+    hashes, not words.
     """
     evidence = materialize(_evidence(docs, policy), "pii-evidence")
     mentions = evidence.where("entity IS NOT NULL AND term IS NOT NULL")
@@ -97,7 +99,7 @@ def _evidence(docs: DataFrame, policy: PrivacyPolicy) -> DataFrame:
     """
     columns = [whole_text(), _may_hold_entity(policy), F.xxhash64(row_key()), F.xxhash64(whole_text())]
     found = docs.select(*columns).toDF("text", "suspect", "row", "text_hash")
-    found = found.mapInArrow(partial(_observe, policy), "entity string, term string, row long, text_hash long, docs long")
+    found = found.mapInArrow(partial(_observe, policy), from_arrow_schema(_EVIDENCE))
     hashed = [F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in ("entity", "term")]
     return found.groupBy(*hashed, "row", "text_hash").agg(F.sum("docs").alias("docs"))
 

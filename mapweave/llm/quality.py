@@ -26,7 +26,8 @@ from mapweave.storage import materialize
 SYMBOLS = "#*$%&|<>"
 CHARACTER_CLASSES = ("space", "symbol", "lower", "upper", "uncased", "digit", "punctuation", "other")
 
-# The class of each Unicode category, or of each group of categories.
+# The class of some characters, and for all others that of their Unicode category or group of categories.
+_LISTED = dict.fromkeys(" \t\n\v\f\r", "space") | dict.fromkeys(SYMBOLS, "symbol")
 _CATEGORIES = {"Ll": "lower", "Lu": "upper", "L": "uncased", "M": "uncased", "N": "digit", "P": "punctuation"}
 
 _REPEAT_WINDOW = 8
@@ -106,8 +107,9 @@ def judge_quality(
     ``reference_lang``, with ``character_distance`` and ``word_distance``.
 
     These three are null, and the distances reject nothing, if the text has no words, its ``lang`` is stated but
-    has no reference, or there are no references. A null text has no words and fails. Every row is kept, and other
-    columns pass through unless they have the name of an output.
+    has no reference, or there are no references. A null or empty text has no words and fails. Every row is
+    returned, repeated ones too, and no rows give none. Other columns pass through unless they have the name of an
+    output.
     """
     fields = (
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -129,8 +131,8 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 def _character_class(character: str) -> int:
     category = unicodedata.category(character)
-    name = _CATEGORIES.get(category) or _CATEGORIES.get(category[0], "other")
-    return CHARACTER_CLASSES.index("space" if character in " \t\n\v\f\r" else "symbol" if character in SYMBOLS else name)
+    name = _LISTED.get(character) or _CATEGORIES.get(category) or _CATEGORIES.get(category[0], "other")
+    return CHARACTER_CLASSES.index(name)
 
 
 def _tally(owners: np.ndarray, bins: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
@@ -236,7 +238,7 @@ def _shard_sums(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _shards(terms: Words, chosen: np.ndarray, texts: int) -> np.ndarray:
     """Each text's shard, by the lowest hash of its ``chosen`` words, which a few edits seldom change."""
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, terms.vocabulary.cast(pa.binary()).to_pylist()), np.int64)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, np.asarray(terms.vocabulary.cast(pa.binary()))), np.int64)
     lowest = np.full(texts, 1 << 32)
     np.minimum.at(lowest, terms.owners[chosen], hashes[terms.codes[chosen]])
     return lowest % _SHARDS

@@ -43,7 +43,7 @@ def near_duplicate_groups(
 
     A null or blank text has fingerprint 0 and links like any other. Texts of any length are read whole, once, and
     are not shuffled. Every row gets a result, also repeated ones; ``component_id`` is null only if all ids of the
-    group are. Other columns are ignored.
+    group are. No rows give none. Other columns are ignored.
     """
     grouped = _grouped(docs, shingle_words, max_distance, bucket_size)
     return grouped.select("row.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -139,7 +139,7 @@ def _split_until_small(members: DataFrame, chains: np.ndarray, bucket_size: int)
 
 def _dealt(mask: Column, parts: int) -> Column:
     """The set bits of ``mask``, dealt in turn into ``parts`` masks; one empty mask if there are too few."""
-    places = F.transform(F.sequence(F.lit(0), F.lit(_BITS - 1)), lambda n: F.call_function("shiftleft", F.expr("1L"), n))
+    places = F.expr(f"transform(sequence(0, {_BITS - 1}), place -> shiftleft(1L, place))")
 
     def deal(bits: Column) -> Column:
         def part(number: int) -> Column:

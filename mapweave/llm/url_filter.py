@@ -65,8 +65,9 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     up to ``?`` or ``#``. The longest rule that fits decides, ``block`` winning a tie. Without one, ``rule`` is
     null and the URL is blocked if its score, the model's probability, is above ``threshold``.
 
-    A null URL or one without ``://`` has an empty host and path, and is scored like any other. Every row is
-    kept, and other columns pass through unless they have the name of an output.
+    A null URL or one without ``://`` has an empty host and path, and is scored like any other; one of any length
+    is scored whole. Every row is kept, repeated ones too, and no rows give none. Other columns pass through unless
+    they have the name of an output.
     """
     parsed = pages.withColumns(dict(zip(("host", "path"), _host_and_path())))
     host, path = F.col("host"), F.col("path")

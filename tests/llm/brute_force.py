@@ -84,10 +84,11 @@ def identifiers(text):
         luhn = sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
         if kind == "ip":
             return all(int(part) <= 255 for part in value.split("."))
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        return {"card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}.get(kind, True)
 
     found = [(kind, match) for kind, pattern in IDENTIFIERS.items() for match in re.finditer(pattern, text or "")]
-    return sorted(((kind, *match.span()) for kind, match in found if is_valid(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in found if is_valid(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def leaks(text, items, threshold=0.8):

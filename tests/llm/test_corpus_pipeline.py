@@ -33,7 +33,8 @@ def test_each_stage_does_its_part_and_leaves_the_rest_alone(spark, tmp_path):
     for (name, stage), texts in zip(filters, after, strict=True):
         docs = materialize(stage(spark, docs, str(tmp_path)), name)
         assert docs.dtypes == source.dtypes
-        assert_same_rows(docs, [(key, text, "aa", len(text), *["mine"] * (len(docs.columns) - 4)) for key, text in texts])
+        others = ["mine"] * (len(docs.columns) - 4)
+        assert_same_rows(docs, [(key, text, "aa", len(text), *others) for key, text in texts])
     ids = {key: brute_force.byte_bpe().encode_ordinary(text) for key, text in masked.items()}
     wanted = [(key, len(own), brute_force.packed(own), True) for key, own in ids.items()]
     assert_same_rows(encode(spark, docs, str(tmp_path)), wanted)

@@ -72,7 +72,8 @@ def test_benchmark_leaks(run, docs, data_folder):
     leaks = [(key, brute_force.leaks(text, items)) for key, text, _ in docs]
     wanted = [(key, bool(own), len(own), max((share for _, share in own), default=0.0)) for key, own in leaks]
     assert any(own for _, own in leaks)
-    assert run(jobs.benchmark_leaks, "doc_id bigint, contaminated boolean, n_items bigint, containment double") == wanted
+    found = run(jobs.benchmark_leaks, "doc_id bigint, contaminated boolean, n_items bigint, containment double")
+    assert found == wanted
 
 
 def test_document_quality(run, docs, data_folder):
@@ -80,7 +81,8 @@ def test_document_quality(run, docs, data_folder):
     found = run(jobs.document_quality, f"doc_id bigint, {counts}, base_failed boolean, kept boolean")
     assert [row[:-1] for row in found] == [(key, *brute_force.quality_counts(text)) for key, text, _ in docs]
     quality = dict(rows_of(pq.read_table(data_folder / "labels.parquet", columns=["doc_id", "quality"])))
-    junk, good = (fmean(kept for key, *_, failed, kept in found if not failed and quality.get(key) == q) for q in (0, 1))
+    verdicts = [(quality.get(key), kept) for key, *_, failed, kept in found if not failed]
+    junk, good = (fmean(kept for label, kept in verdicts if label == wanted) for wanted in (0, 1))
     assert junk < 0.1 and good > 0.99
 
 

@@ -56,15 +56,17 @@ def test_protected_words_are_entities_and_hot_ones_change_nothing(spark, low_lim
 
 
 def test_copies_count_as_one_text_and_overlaps_are_masked_whole(spark):
-    texts = ["rare words by a@b.example"] * 5 + ["+30569309025904 x", f"10.0.0.254 {CARD}.", "1.2.3.4@example.com", "ok"]
+    texts = ["rare words by a@b.example"] * 5
+    texts += ["+30569309025904 x", f"10.0.0.254 {CARD}.", "1.2.3.4@example.com", "ok"]
     assert cleaned(spark, texts) == ["rare words by [EMAIL]"] * 5 + ["[PHONE] x", "[IP] [ADJOINING].", "[EMAIL]", "ok"]
 
 
 def test_awkward_rows(spark):
-    rows = corpus.awkward_rows(f"😀 {CARD} é a@b.c_d@e.f\0", f"{corpus.prose(1, 20_000)} +1 (555) 010-9999 1.2.3.256")
+    at_the_very_end = f"{corpus.prose(1, 20_000)} +1 (555) 010-9999 1.2.3.256"
+    rows = corpus.awkward_rows(f"😀 {CARD} é a@b.c_d@e.f\0", at_the_very_end)
     result = sanitise(corpus.with_clashing_columns(build.table(spark, rows, corpus.DOCUMENT)))
     found = rows_of(result.select("doc_id", "pii_spans", "text", "clean_text"))
-    spans = [(key, [tuple(span.values()) for span in own if span["kind"] in IDENTIFIER_KINDS]) for key, own, *_ in found]
+    spans = [(key, [tuple(s.values()) for s in own if s["kind"] in IDENTIFIER_KINDS]) for key, own, *_ in found]
     assert_same_rows(spans, [(key, brute_force.identifiers(text)) for key, text, _ in rows])
     assert all((text == clean) == (not own) for _, own, text, clean in found)
     corpus.assert_passed_through(result)

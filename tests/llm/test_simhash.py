@@ -50,7 +50,7 @@ def test_awkward_rows(spark, any_limits):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    rows = [*corpus.awkward_rows(*near_copies()), (None, "only without an id", None), (None, "only without an id", None)]
+    rows = corpus.awkward_rows(*near_copies()) + [(None, "only without an id", None)] * 2
     kept = drop_near_duplicates(corpus.with_clashing_columns(build.table(spark, rows, corpus.DOCUMENT)))
     groups = brute_force.hamming_groups(brute_force.simhash(text) for _, text, _ in rows)
     wanted = {(smallest, groups[value]) for _, value, smallest in brute_force.near_duplicates(rows)}

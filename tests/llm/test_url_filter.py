@@ -28,7 +28,8 @@ def test_held_out_urls_are_judged_by_host_and_path_without_python(spark):
 
 
 def test_parsing_and_the_longest_rule(spark):
-    rules = [UrlRule(BLOCK, "net", "/"), UrlRule(ALLOW, "example.net", "/en/"), UrlRule(ALLOW, "io"), UrlRule(BLOCK, "io")]
+    rules = [UrlRule(BLOCK, "net", "/"), UrlRule(ALLOW, "example.net", "/en/")]
+    rules += [UrlRule(ALLOW, "io"), UrlRule(BLOCK, "io")]
     cases = {
         "HTTP://WWW.Example.NET/en/A?x=/y#z": ("www.example.net", "/en/A", "example.net/en/", ALLOW),
         "x://example.net/EN/": ("example.net", "/EN/", "net/", BLOCK),
