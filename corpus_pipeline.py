@@ -1,8 +1,8 @@
 """Turns raw documents into token ids for training: filter, deduplicate, decontaminate, sanitise, encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and learns what it
-needs from its own ``docs``. All but the last return the columns that they were given. No stage fails on nulls,
-repeated rows or an empty table; the operators' docstrings say what becomes of them.
+needs from its own ``docs``. All but the last return the columns that they were given, whatever their names. Every
+stage reads texts of any length whole, and returns no rows for no rows.
 """
 
 import argparse
@@ -22,24 +22,36 @@ def _wrapped(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or unlike the corpus's languages."""
+    """Drop documents that are too short, repetitive or unlike the corpus's languages.
+
+    Null and empty texts go. A null ``lang`` is compared with all languages, and repeated rows share one fate.
+    """
     judged = llm.judge_quality(_wrapped(docs, "text", "lang"), llm.fit_references(docs))
     return judged.where("kept").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of repeated rows one stays, a null id loses to any other, and null and blank texts are one group.
+    """
     return llm.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table."""
+    """Drop documents that hold an item of the ``benchmark`` table.
+
+    Null and empty texts stay. Each row is judged by its own text, whatever its id.
+    """
     searched = llm.find_benchmark_items(_wrapped(docs, "doc_id", "text"), table(spark, sf_dir, "benchmark"))
     return searched.where("NOT contaminated").select("document.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the words that disclose it. ``n_chars`` follows where the text changes."""
+    """Replace personal data and the words that disclose it. ``n_chars`` follows where the text changes.
+
+    Every row stays, and one without personal data, null or empty text included, stays as it is.
+    """
     cleaned = llm.sanitise(_wrapped(docs, "doc_id", "text"))
     changed = F.col("document").withField("text", F.col("clean_text"))
     if "n_chars" in docs.columns:
@@ -49,7 +61,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document's ``token_ids`` and ``n_tokens``, and whether they decode to its text."""
+    """Return each document's ``token_ids`` and ``n_tokens``, and whether they decode to its text.
+
+    Every row gives one, repeated rows too. A null or empty text has no tokens.
+    """
     encoded = llm.encode_texts(docs.select("doc_id", "text"), decode=True)
     return encoded.selectExpr("doc_id", "n_tokens", "token_ids", "decoded = binary(coalesce(text, '')) AS round_trips")
 
