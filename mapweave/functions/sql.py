@@ -12,7 +12,8 @@ from mapweave.functions.batch import batch_function
 def _as_ewkt(*columns: pa.Array) -> pa.Array:
     """Takes a geometry and its SRID. SQL cannot see a column's label, so without one it is 4326."""
     values, *srid = columns
-    return pc.binary_join_element_wise("SRID=", srid[0].cast(pa.string()) if srid else "4326", ";", wkt.render(values), "")
+    stated = srid[0].cast(pa.string()) if srid else "4326"
+    return pc.binary_join_element_wise("SRID=", stated, ";", wkt.render(values), "")
 
 
 @batch_function("binary")

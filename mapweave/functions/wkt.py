@@ -35,7 +35,8 @@ def _parse_common(texts: pa.Array) -> pa.Array:
     spaced = pc.replace_substring(pc.ascii_trim(paths.flatten(), "), \t\n\f\r"), ",", " ")
     numbers = pc.ascii_split_whitespace(spaced)
     x, y = numbers.flatten().cast(pa.float64()).to_numpy().reshape(-1, 2).T
-    row, sizes = pc.list_parent_indices(paths).to_numpy(), pc.list_value_length(numbers).to_numpy().astype(np.int64) // 2
+    row = pc.list_parent_indices(paths).to_numpy()
+    sizes = pc.list_value_length(numbers).to_numpy().astype(np.int64) // 2
     return encode(Shapes(kinds, row, row, row, kinds[row], sizes, x, y).readable())
 
 

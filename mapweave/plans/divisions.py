@@ -88,9 +88,10 @@ def small_area_population(spark: SparkSession, data_dir: str) -> DataFrame:
     stands at the middle of its stored box, and counts fully for every outline that holds it.
     """
     counties = inputs.counties(spark, data_dir, "division_id")
-    buildings = inputs.spread_table(spark, data_dir, "map_building").where("subtype = 'residential'").where(is_complete())
+    buildings = inputs.spread_table(spark, data_dir, "map_building").where("subtype = 'residential'")
     floor_space = once(geometry.area_m2("geometry") * F.greatest("num_floors", F.lit(1))).alias("space")
-    homes = with_points(buildings.select("id", "bbox", floor_space).where("space > 0"), *centre())
+    measured = buildings.where(is_complete()).select("id", "bbox", floor_space)
+    homes = with_points(measured.where("space > 0"), *centre())
     homes = materialize(Locator(counties.drop("division_id"), "county_id").locate(homes, "id").drop("id"), "homes")
 
     people = inputs.table(spark, data_dir, "map_division").selectExpr("id AS division_id", "population")

@@ -105,7 +105,8 @@ def duplicate_place_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     spots = materialize(listed.groupBy("name", "position").count(), "spots")
     a, b = spots.withColumnRenamed("position", "at_a"), spots.selectExpr("name", "position AS at_b")
     near = distance_join(a, "at_a", b, "at_b", 50, on=["name"]).where("at_a < at_b OR at_a = at_b AND count > 1")
-    near = near.selectExpr(*(f"struct(name, at_{side} AS position) AS value_{side}" for side in "ab"), "name", "distance_m")
+    values = (f"struct(name, at_{side} AS position) AS value_{side}" for side in "ab")
+    near = near.selectExpr(*values, "name", "distance_m")
     pairs = member_pairs(near, listed.selectExpr("id AS key", "struct(name, position) AS value"))
     return pairs.selectExpr("a AS place_a", "b AS place_b", "name", "distance_m")
 

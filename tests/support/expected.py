@@ -217,10 +217,11 @@ def territories(t):
 
 
 def small_area_population(t, jts):
-    built = [row for row in _where(t.map_building, subtype="residential") if row.box and (plain.area(row.geometry) or 0) > 0]
-    homes = [_point(row, (row.box[0] + row.box[2]) / 2, (row.box[1] + row.box[3]) / 2) for row in built]
+    # The halves of a symmetric bow tie cancel, which the plain area gets right only up to rounding.
+    built = [row for row in _where(t.map_building, subtype="residential") if (plain.area(row.geometry) or 0) > 1e-6]
+    homes = [_point(row, (row.box[0] + row.box[2]) / 2, (row.box[1] + row.box[3]) / 2) for row in built if row.box]
     weight = {row.id: plain.area(row.geometry) * max(row.num_floors or 1, 1) for row in built}
-    held = _grouped((home.id, (county.id, county.division_id)) for home, county in plain.join(homes, _land(t, "county")))
+    held = _grouped((home.id, (area.id, area.division_id)) for home, area in plain.join(homes, _land(t, "county")))
     population, shares = {row.id: row.population for row in t.map_division}, {}
     for (_, division), keys in _grouped((min(counties), key) for key, counties in held.items()).items():
         if population.get(division) is not None:

@@ -106,7 +106,8 @@ def split_segments_at_connectors(rows, t, jts):
             assert (kind, *labels) == ("LINESTRING", segment.subtype, vars(segment)["class"], *map(nodes.get, cuts))
             assert metres == approx(travelled[-1] * (cuts[1] - cuts[0]))
             assert [*line[0], *line[-1], end_x, end_y] == approx([*first, *last, *last], abs=1e-9)
-            inner, outer = ([p for p, at in zip(points, shares) if cuts[0] + by < at < cuts[1] - by] for by in (1e-9, -1e-9))
+            depths = np.minimum(shares - cuts[0], cuts[1] - shares)
+            inner, outer = ([p for p, depth in zip(points, depths) if depth > least] for least in (1e-9, -1e-9))
             assert [point for point in line[1:-1] if point in inner] == inner and set(line[1:-1]) <= set(outer)
     assert not pieces
 

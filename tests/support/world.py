@@ -33,6 +33,16 @@ def _text(path):
     return "(" + ", ".join(f"{x!r} {y!r}" for x, y in path) + ")"
 
 
+def _on_web_map(polygon):
+    """A polygon in web-map metres, moved off the lattice so that rounding decides no contact."""
+
+    def metres(lon, lat):
+        lon, lat = math.radians(lon + _STEP / math.pi), math.radians(lat + _STEP / math.e)
+        return 6378137 * lon, 6378137 * math.asinh(math.tan(lat))
+
+    return f"SRID=3857;POLYGON ({', '.join(map(_text, plain.mapped(polygon, metres)[1]))})"
+
+
 class World:
     def __init__(self, seed):
         self.draw = random.Random(seed)
@@ -55,6 +65,8 @@ class World:
             "user_shape": [self.upload(n) for n in range(70)],
             "user_fix": fixes + fixes[:20],
         }
+        tables["map_place"] += [place | {"id": f"copy-{n}"} for n, place in enumerate(places[:3] * 6)]
+        tables["user_shape"] += [self.upload(70 + n) | {"wkt": _on_web_map(self.polygon(9))} for n in range(4)]
         for name, rows in tables.items():
             schema = pq.read_schema(schemas_from / f"{name}.parquet")
             pq.write_table(pa.Table.from_pylist(list(map(_with_nulls, rows)), schema), folder / f"{name}.parquet")

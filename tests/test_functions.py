@@ -18,7 +18,8 @@ from tests.support.compare import plan_of, rows_of
 def test_every_sql_function(spark):
     register_functions(spark)
     build.features(spark, [build.SQUARE_WITH_HOLE]).createOrReplaceTempView("lake")
-    build.features(spark, ["POINT (1 2)", "POINT (1 2)", "POINT (0 0)", *build.UNUSABLE]).createOrReplaceTempView("spot")
+    spots = ["POINT (1 2)", "POINT (1 2)", "POINT (0 0)", *build.UNUSABLE]
+    build.features(spark, spots).createOrReplaceTempView("spot")
     of_lake = {
         "st_geometrytype(geometry)": "POLYGON",
         "st_npoints(geometry)": 10,

@@ -37,8 +37,8 @@ def test_outlines_that_run_together_are_measured_exactly(spark, low_limits):
 
 def test_thin_strips_in_a_tiny_zone_are_all_counted(spark, any_limits):
     side = 0.00002
-    unit = side / 4096
-    strips = [build.rectangle(unit * (n + 0.25) / 400, unit / 100, unit * (n + 0.75) / 400, 100 * unit) for n in range(400)]
+    unit, step = side / 4096, side / 4096 / 400
+    strips = [build.rectangle(step * (n + 0.25), unit / 100, step * (n + 0.75), 100 * unit) for n in range(400)]
     zones = build.features(spark, [build.rectangle(0, 0, side, side)], "area")
     shares = covered_share(zones, "area", build.features(spark, strips).withColumn("kind", F.lit("forest")), "kind")
     assert_same_rows(shares, [(0, "forest", 0.5 * 99.99 / 4096**2)], tolerance=1e-9)
