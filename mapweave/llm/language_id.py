@@ -26,9 +26,6 @@ from mapweave.storage import materialize
 
 UNDETERMINED = "und"
 
-# Models hold something per language, so a column with more values than this is refused as a language label.
-MOST_LANGUAGES = 512
-
 _LONGEST_GRAM = 4
 _HASH_BITS = 16
 _BUCKETS = 1 << _HASH_BITS
@@ -54,14 +51,17 @@ class LanguageModel(NamedTuple):
     bit_weights: np.ndarray
 
 
-def fit_language_model(labelled: DataFrame, *, texts_per_language: int = 3000) -> LanguageModel:
+def fit_language_model(
+    labelled: DataFrame, *, texts_per_language: int = 3000, max_languages: int = 512
+) -> LanguageModel:
     """Train on ``text`` and ``lang``, from at most ``texts_per_language`` distinct whole texts of each language.
 
     The texts are chosen by their hash, so row order and repeated rows make no difference. Rows with a null
-    language are left out. Only sums per language leave the executors.
+    language are left out. The sample covers the ``max_languages`` with the most texts in it, which bounds the
+    model. Only sums per language leave the executors.
     """
     rows = labelled.select(whole_text().alias("text"), F.col("lang").cast("string").alias("lang"))
-    languages, sample = _sample(rows.where("lang IS NOT NULL"), texts_per_language)
+    languages, sample = _sample(rows.where("lang IS NOT NULL"), texts_per_language, max_languages)
     code = codewords(len(languages))
     if not code.size:
         return LanguageModel(languages, code, np.zeros((0, _BUCKETS)), code)
@@ -93,14 +93,13 @@ def codewords(languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
-def _sample(rows: DataFrame, size: int) -> tuple[list[str], DataFrame]:
+def _sample(rows: DataFrame, size: int, max_languages: int) -> tuple[list[str], DataFrame]:
     """The sorted languages, and the ``text`` and language ``number`` of the texts with the lowest hashes."""
     rows = rows.withColumn("draw", F.xxhash64("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     drawn = rows.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= size)
-    bounds = sorted(drawn.groupBy("lang").agg(F.max("draw")).take(MOST_LANGUAGES + 1))
-    if len(bounds) > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
+    ranked = drawn.groupBy("lang").agg(F.max("draw"), F.count("*").alias("texts")).orderBy(F.desc("texts"), "lang")
+    bounds = sorted(row[:2] for row in ranked.take(max_languages))
     listed = [{"lang": lang, "number": number, "last": last} for number, (lang, last) in enumerate(bounds)]
     table = F.broadcast(literal_table(rows.sparkSession, listed, "lang string, number int, last long"))
     sample = rows.join(table, "lang").where("draw <= last").select("text", "number").distinct()

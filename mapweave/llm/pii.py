@@ -112,7 +112,7 @@ def _disclosures(evidence: DataFrame, corpus_size: int, policy: PrivacyPolicy) -
     pairs = materialize(pairs.where(F.col("texts") >= policy.min_texts), "pii-pairs")
     entities = mentions.where("term IS NULL").groupBy("entity").agg(F.sum("docs").alias("with_entity"))
     terms = evidence.where("entity IS NULL").select("term", F.col("docs").alias("with_term"))
-    counted = lookup_join(lookup_join(pairs, terms, "term"), entities, "entity")
+    counted = lookup_join(lookup_join(pairs, entities, "entity"), terms, "term")
     content = F.log(corpus_size / F.col("with_entity"))
     disclosure = F.try_divide(content + F.log(F.col("with_both") / F.col("with_term")), content)
     scored = counted.select("entity", "term", disclosure.alias("disclosure"))

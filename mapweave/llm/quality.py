@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from mapweave.llm.batches import Words, chunks, map_characters, per_chunk, struct_of
 from mapweave.llm.columns import whole_text, with_fields
-from mapweave.llm.language_id import MOST_LANGUAGES
 from mapweave.operators.balance import measured_join
 from mapweave.storage import materialize
 
@@ -65,7 +64,7 @@ class QualityLimits:
 
 
 def fit_references(
-    docs: DataFrame, *, common_words: int = 20, min_words: int = 20, min_documents: int = 10
+    docs: DataFrame, *, common_words: int = 20, min_words: int = 20, min_documents: int = 10, max_languages: int = 512
 ) -> dict[str, Reference]:
     """Learn a reference per ``lang`` from one scan of every ``text`` that has ``min_words``.
 
@@ -74,6 +73,7 @@ def fit_references(
     classes are averaged by their square roots, which mutes what only junk has much of.
 
     Rows with a null language are left out, and a language with fewer than ``min_documents`` gets no reference.
+    Every task holds all references, so only the ``max_languages`` most frequent values of ``lang`` get one.
     """
     rows = docs.select(whole_text().alias("text"), F.col("lang").cast("string")).where("lang IS NOT NULL")
     fields = "lang string, shard long, kind string, item string, total double"
@@ -85,14 +85,12 @@ def fit_references(
     means = measured_join(sums, shards.where(F.col("all_texts") >= min_documents), ["lang", "shard"])
     # Shards that lack an item have no row for it, so the median is counted from the top.
     median = F.expr("round(get(sort_array(collect_list(total / texts), false), int((shards - 1) DIV 2)), 6)")
-    shares = means.groupBy("lang", "shards", "kind", "item").agg(median.alias("share")).where("share > 0")
+    shares = means.groupBy("lang", "all_texts", "shards", "kind", "item").agg(median.alias("share")).where("share > 0")
     place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("share"), "item"))
     top = shares.withColumn("place", place).where(F.col("place") <= max(common_words, len(CHARACTER_CLASSES)))
-    listed = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("kind", "place", "item", "share"))))
-    found = sorted(listed.take(MOST_LANGUAGES + 1))
-    if len(found) > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
-    return {lang: _reference(items, common_words) for lang, items in found}
+    items = F.sort_array(F.collect_list(F.struct("kind", "place", "item", "share")))
+    found = top.groupBy("lang", "all_texts").agg(items).orderBy(F.desc("all_texts"), "lang").take(max_languages)
+    return {lang: _reference(own, common_words) for lang, _, own in found}
 
 
 def judge_quality(

@@ -1,5 +1,7 @@
 """Language identification on invented languages."""
 
+import string
+
 import numpy as np
 import pytest
 
@@ -38,6 +40,18 @@ def test_held_out_texts_are_right_even_if_one_classifier_is_always_wrong(spark,
         assert [row[0] for row in predicted(spark, each, texts)] == list(langs)
 
 
+def test_many_languages_are_told_apart_by_a_random_code(spark):
+    def ciphered(seed, shift):
+        letters = string.ascii_lowercase
+        return corpus.prose(seed, 40).lower().translate(str.maketrans(letters, letters[shift:] + letters[:shift]))
+
+    rows = [(seed, ciphered(seed, shift), f"l{shift}") for shift in range(12) for seed in range(8)]
+    many = fit_language_model(build.table(spark, [*rows, (0, "stray label", "zz")], corpus.DOCUMENT), max_languages=12)
+    assert many.code.shape == (12, 36)
+    held_out = [ciphered(99, shift) for shift in range(12)]
+    assert [row[0] for row in predicted(spark, many, held_out)] == [f"l{shift}" for shift in range(12)]
+
+
 def test_the_whole_text_decides_and_a_mixture_is_ambiguous(spark, model):
     late = corpus.prose(1, 300, "aa") + " " + corpus.prose(1, 3000, "cc")
     mixtures = [corpus.prose(2, 100, "aa") + " " + corpus.prose(2, words, "bb") for words in range(50, 200, 10)]
