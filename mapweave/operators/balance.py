@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,7 +61,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     Every key is counted. At most :func:`most_shares` are returned: any lighter one is less than a share already.
     """
     limit, most = ROWS_PER_TASK.get(rows.sparkSession), most_shares(rows.sparkSession)
-    counts = rows.groupBy(_digest(rows, keys).alias("key")).count()
+    counts = rows.groupBy(F.expr(_digest(rows, keys)).alias("key")).count()
     heavy = counts.where(F.col("count") > limit).orderBy(F.desc("count")).take(most)
     return {key: min(_shares(count, limit), most) for key, count in heavy}
 
@@ -69,7 +70,7 @@ def hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> dict[in
     """The hashes of the join keys with too many rows or pairs for one task, each with the shares of both sides."""
     spark = left.sparkSession
     row_limit, pair_limit, most = ROWS_PER_TASK.get(spark), PAIRS_PER_TASK.get(spark), most_shares(spark)
-    key = _digest(left, keys).alias("key")
+    key = F.expr(_digest(left, keys)).alias("key")
     both = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     counts = both.groupBy("key").agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
     load = F.expr(f"greatest(lefts / {row_limit}, rights / {row_limit}, lefts / {pair_limit} * rights)")
@@ -139,24 +140,26 @@ def _shares(load: int, limit: int) -> int:
     return math.ceil(_SHARES_PER_TASK * load / limit) if load > limit else 1
 
 
-def _digest(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A hash of the keys in the types that they have in ``rows``, so that both sides of a join agree on it."""
+def _digest(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys in the types that they have in ``rows``, so that both sides of a join agree on it."""
     types = dict(rows.dtypes)
-    return F.expr(f"xxhash64({', '.join(f'TRY_CAST({quoted(key)} AS {types[key]})' for key in keys)})")
+    return f"xxhash64({', '.join(f'TRY_CAST({quoted(key)} AS {types[key]})' for key in keys)})"
 
 
-def _salted(dealt: DataFrame, copied: DataFrame, digest: Column, hot: dict[int, int], salt: str):
+def _salted(dealt: DataFrame, copied: DataFrame, digest: str, hot: dict[int, int], salt: str):
     """Add a salt column to both sides. It derives from the row's values, so a retried task repeats it."""
-    salt, key = unused_name(salt, dealt, copied), unused_name("_hot_key", dealt, copied)
-    split = [{key: hashed, salt: shares} for hashed, shares in hot.items() if shares > 1]
-    if not split:
+    if max(hot.values(), default=1) == 1:
         return dealt, copied, []
+    salt, shares = unused_name(salt, dealt, copied), _shares_per_key(digest, hot)
+    hashable = [quoted(name) for name, kind in dealt.dtypes if "map<" not in kind]
+    dealt = dealt.withColumn(salt, F.pmod(F.hash(*hashable), shares))
+    return dealt, copied.withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1))), [salt]
 
-    def with_salt(rows: DataFrame, value: Column) -> DataFrame:
-        table = F.broadcast(literal_table(rows.sparkSession, split, f"{key} long, {salt} int"))
-        return rows.join(table, digest == F.col(key), "left").withColumn(salt, value).drop(key)
 
-    shares = F.coalesce(salt, F.lit(1))
-    hashable = [quoted(name) for name, kind in dealt.dtypes if "map<" not in kind]
-    dealt = with_salt(dealt, F.pmod(F.hash(*hashable), shares))
-    return dealt, with_salt(copied, F.explode(F.sequence(F.lit(0), shares - 1))), [salt]
+def _shares_per_key(digest: str, hot: dict[int, int]) -> Column:
+    """Shares are rounded up to powers of two, so that a row needs a few set lookups however many keys are hot."""
+    keys_with = defaultdict(list)
+    for key, shares in hot.items():
+        keys_with[1 << (shares - 1).bit_length()].append(f"{key}L")
+    cases = (f"WHEN {digest} IN ({', '.join(keys)}) THEN {shares}" for shares, keys in keys_with.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
