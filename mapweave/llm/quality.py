@@ -133,14 +133,10 @@ def _character_class(character: str) -> int:
     return CHARACTER_CLASSES.index(name)
 
 
-def _tally(owners: np.ndarray, bins: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    return np.bincount(owners * shape[1] + bins, minlength=shape[0] * shape[1]).reshape(shape)
-
-
 def _class_counts(texts: pa.Array) -> np.ndarray:
     strings = texts.to_pylist()
-    owners = np.repeat(np.arange(len(strings)), list(map(len, strings)))
-    return _tally(owners, map_characters("".join(strings), _character_class), (len(strings), len(CHARACTER_CLASSES)))
+    classes = np.split(map_characters("".join(strings), _character_class), np.cumsum(list(map(len, strings)))[:-1])
+    return np.array([np.bincount(own, minlength=len(CHARACTER_CLASSES)) for own in classes])
 
 
 def _duplicate_lines(text: bytes) -> int:
@@ -157,10 +153,13 @@ def _repeated_words(words: Words, texts: int) -> np.ndarray:
     starts = np.flatnonzero(words.owners[:windows] == words.owners[_REPEAT_WINDOW - 1 :])
     starts = starts[np.argsort(hashes[starts])]
     twins = np.flatnonzero(np.diff(hashes[starts]) == 0)
-    a, b = (starts[twins + side, None] + np.arange(_REPEAT_WINDOW) for side in (0, 1))
-    same = (words.codes[a] == words.codes[b]).all(axis=1) & (words.owners[a[:, 0]] == words.owners[b[:, 0]])
+    pairs = np.stack([starts[twins], starts[twins + 1]])
+    pairs = pairs[:, np.equal(*words.owners[pairs])]
+    for shift in range(_REPEAT_WINDOW):
+        pairs = pairs[:, np.equal(*words.codes[pairs + shift])]
     repeated = np.zeros(len(codes), bool)
-    repeated[a[same]] = repeated[b[same]] = True
+    for shift in range(_REPEAT_WINDOW):
+        repeated[pairs + shift] = True
     return np.bincount(words.owners[repeated], minlength=texts)
 
 
@@ -194,7 +193,8 @@ def _nearest_reference(terms: Words, classes: np.ndarray, references: dict[str,
 
     common = {word: number for number, word in enumerate({word for own in references.values() for word in own.words})}
     bins = pc.index_in(terms.vocabulary, pa.array(list(common), pa.string())).fill_null(len(common)).to_numpy()
-    all_counts = _tally(terms.owners, bins[terms.codes], (len(classes), len(common) + 1))
+    width = len(common) + 1
+    all_counts = np.bincount(terms.owners * width + bins[terms.codes], None, len(classes) * width).reshape(-1, width)
     n_words = all_counts.sum(axis=1)
     best = np.zeros((4, len(classes)))
     for number, reference in enumerate(references.values()):
