@@ -14,8 +14,8 @@ from mapweave.storage import materialize
 
 METRES_PER_DEGREE = 111195.0
 
-# The first search is narrow enough to meet about this many edges where they are densest.
-_EDGES_PER_SEARCH = 64
+# One more pass over all points and edges costs about as much as this many candidates for each of them.
+_CANDIDATES_PER_ROW = 64
 _WIDENING = 4
 
 
@@ -27,25 +27,27 @@ def snap_to_lines(
     Points need a ``position`` and a unique key. Distance is measured on a flat map around the point, and
     longitudes do not wrap. Among lines within ``tie_m`` of the least distance, the smallest key wins.
 
-    Each position is searched once, however many points share it. Where lines crowd, the search starts narrow
-    and widens only for the positions that have found nothing.
+    Each position is searched once, however many points share it. If points and lines crowd, the search starts
+    narrow and widens only for the positions that have found nothing.
     """
     points, edges = materialize(points.select(key, "position"), "points"), _boxed_edges(lines, line_key)
-    work = points.count() * _EDGES_PER_SEARCH
+    work = points.count() * _CANDIDATES_PER_ROW
     unresolved, found = across_cores(points.select("position").distinct(), "position", work=work), []
-    for steps_left in range(_narrowings(edges, metres), 0, -1):
+    for steps_left in range(_narrowings(unresolved, edges, metres), 0, -1):
         found.append(materialize(_nearest(unresolved, edges, line_key, metres / _WIDENING**steps_left, tie_m), "snaps"))
         unresolved = unresolved.join(found[-1], "position", "left_anti")
     found.append(_nearest(unresolved, edges, line_key, metres, tie_m))
     return lookup_join(points, stack(*found), "position").drop("position")
 
 
-def _narrowings(edges: DataFrame, metres: float) -> int:
-    """How often the radius must shrink for a search in the most crowded place to stay cheap."""
+def _narrowings(positions: DataFrame, edges: DataFrame, metres: float) -> int:
+    """How often the radius must shrink until the candidates, estimated cell by cell, are in proportion to the rows."""
     side = 2 * max(metres, 1) / METRES_PER_DEGREE
-    crowds = edges.groupBy(F.floor(F.col("x0") / side), F.floor(F.col("y0") / side)).count()
-    densest = crowds.agg(F.max("count")).first()[0] or 1
-    return max(math.ceil(math.log(densest / _EDGES_PER_SEARCH, _WIDENING**2)), 0)
+    both = positions.selectExpr("position.*", "true AS is_point").union(edges.selectExpr("x0", "y0", "false"))
+    cells = both.groupBy(F.floor(F.col("lon") / side), F.floor(F.col("lat") / side))
+    cells = cells.agg(F.expr("double(count_if(is_point)) * count_if(NOT is_point) AS pairs"), F.count("*").alias("own"))
+    per_row = cells.selectExpr("sum(pairs) / sum(own)").first()[0] or 1
+    return max(math.ceil(math.log(per_row / _CANDIDATES_PER_ROW, _WIDENING**2)), 0)
 
 
 def _nearest(positions: DataFrame, edges: DataFrame, line_key: str, metres: float, tie_m: float) -> DataFrame:

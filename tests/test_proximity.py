@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mapweave.operators import snapping
 from mapweave.operators.clustering import density_clusters
 from mapweave.operators.nearest import nearest_join
 from mapweave.operators.proximity import count_within, distance_join
@@ -83,3 +84,15 @@ def test_snapping_ties_limits_and_the_edge_of_the_map(spark, any_limits):
     lines = build.features(spark, roads + build.UNUSABLE, "road")
     snapped = snap_to_lines(build.positions(spark, points), "id", lines, "road", 200)
     assert_same_rows(snapped, [(0, 1, 50.0), (1, 0, 199.8985), (4, 4, 1.0)])
+
+
+def test_a_crowd_is_searched_narrowly_first_and_snaps_to_the_same_lines(spark, monkeypatch):
+    draw, radii, search = random.Random(1), [], snapping._nearest
+    spots = [(draw.uniform(0, 0.001), draw.uniform(0, 0.001)) for _ in range(800)]
+    lines = build.features(spark, [f"LINESTRING ({x} {y}, {x} {y + 1e-5})" for x, y in spots[:400]], "line")
+    points = build.positions(spark, spots[400:] * 2 + [(0.002, 0.0), (0.01, 0.0)])
+    monkeypatch.setattr(snapping, "_nearest", lambda *given: radii.append(given[3]) or search(*given))
+    narrowed = snapping.snap_to_lines(points, "id", lines, "line", 200)
+    assert radii == [50, 200] and narrowed.count() == 801
+    monkeypatch.setattr(snapping, "_narrowings", lambda *given: 0)
+    assert_same_rows(narrowed, snapping.snap_to_lines(points, "id", lines, "line", 200))
