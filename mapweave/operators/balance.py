@@ -15,6 +15,9 @@ from mapweave.storage import materialize
 # Shares are hashed to tasks, so they are made smaller than a task to even out collisions.
 _SHARES_PER_TASK = 4
 
+# What the hash table of a broadcast adds to each row.
+_HASH_ENTRY_BYTES = 64
+
 
 def literal_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A few rows of parameters as a table that lives in the query plan, and so needs no Python worker."""
@@ -36,7 +39,7 @@ def row_bytes(rows: DataFrame, columns: Sequence[str]) -> str:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured size of ``rows`` is within the session's broadcast budget."""
-    size = rows.selectExpr(f"coalesce(sum({row_bytes(rows, rows.columns)}), 0)").first()[0]
+    size = rows.selectExpr(f"coalesce(sum({_HASH_ENTRY_BYTES} + {row_bytes(rows, rows.columns)}), 0)").first()[0]
     return size <= broadcast_budget(rows.sparkSession)
 
 
