@@ -54,11 +54,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the :func:`near_duplicate_groups`.
 
-    It is the one with the smallest id, null last. Among texts with that id, their hash decides.
+    It is the one with the smallest id, null last. Among texts with that id, their hash decides. The rows are
+    shuffled only if those to be dropped prove too many to broadcast.
     """
     row = unused_name("_row", docs)
-    leaders = _grouped(docs, shingle_words, max_distance, bucket_size).select(F.col("leader").alias(row)).distinct()
-    return docs.withColumn(row, row_key()).dropDuplicates([row]).join(leaders, row).drop(row)
+    grouped = _grouped(docs, shingle_words, max_distance, bucket_size)
+    counted = grouped.groupBy(F.col("row").alias(row), F.expr("row = leader AS leads")).count()
+    surplus = materialize(counted.where("NOT leads OR count > 1"), "surplus-rows")
+    keyed, repeated_leaders = docs.withColumn(row, row_key()), surplus.where("leads").select(row)
+    kept = measured_join(keyed, surplus.select(row), row, "left_anti")
+    if not repeated_leaders.isEmpty():
+        kept = kept.unionByName(measured_join(keyed, repeated_leaders, row, "left_semi").dropDuplicates([row]))
+    return kept.drop(row)
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = 4, bucket_size: int = 4096) -> DataFrame:

@@ -49,7 +49,7 @@ def test_awkward_rows(spark, any_limits):
     assert_same_rows(found, wanted)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, any_limits):
     rows = corpus.awkward_rows(*near_copies()) + [(None, "only without an id", None)] * 2
     kept = drop_near_duplicates(corpus.with_clashing_columns(build.table(spark, rows, corpus.DOCUMENT)))
     groups = brute_force.hamming_groups(brute_force.simhash(text) for _, text, _ in rows)
@@ -58,5 +58,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert kept.columns == ["doc_id", "text", "lang", *corpus.CLASHING]
 
 
+def test_rows_are_dropped_without_a_broadcast_too(spark, configure):
+    configure({"spark.mapweave.broadcastBytes": 0, "spark.mapweave.rowsPerTask": 20})
+    rows = [(n, "one text", None) for n in range(5, 50)] + [(None, "another text", None)] * 50
+    assert_same_rows(drop_near_duplicates(build.table(spark, rows, corpus.DOCUMENT)), [rows[0], rows[-1]])
+
+
 def test_no_rows(spark):
     assert drop_near_duplicates(corpus.documents(spark, [])).isEmpty()
