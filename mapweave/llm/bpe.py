@@ -128,7 +128,7 @@ class Codec:
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of some ids."""
-        return b"".join(self.tokens.take(ids).to_numpy(zero_copy_only=False))
+        return b"".join(map(self.vocabulary.tokens.__getitem__, ids.tolist()))
 
     def decode_all(self, packed: pa.Array) -> pa.Array:
         """The bytes of each value of packed ids."""

@@ -121,7 +121,8 @@ class ChatCodec:
         self._first_reserved = len(codec.tokens)
         self._reserved = {mark: TOKEN_ID.type(n).tobytes() for n, mark in enumerate(self._marks, self._first_reserved)}
         self._roles = {opening: role for role, (opening, _) in template.roles.items()}
-        self._unsafe = re.compile(rf"\\|(?={'|'.join(map(re.escape, self._marks))}).", re.DOTALL)
+        openings = (f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in self._marks)
+        self._unsafe = re.compile("|".join([r"\\", *openings]))
 
     def escape(self, text: str) -> str:
         """Double each backslash, and put one after the first character of each mark."""
