@@ -1,7 +1,7 @@
 """Prepare text for training language models: filter, deduplicate, sanitise and tokenise it on Spark."""
 
 from mapweave.llm.bpe import decode_tokens, encode_texts, reencode_texts, unpack_ids
-from mapweave.llm.chat import format_chats
+from mapweave.llm.chat import format_chats, read_chats
 from mapweave.llm.decontamination import find_benchmark_items
 from mapweave.llm.language_id import fit_language_model, identify_languages
 from mapweave.llm.licenses import scan_licenses
@@ -24,6 +24,7 @@ __all__ = [
     "judge_quality",
     "judge_urls",
     "near_duplicate_groups",
+    "read_chats",
     "read_token_files",
     "reencode_texts",
     "sanitise",

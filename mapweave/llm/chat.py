@@ -6,7 +6,7 @@ rendered string as unambiguous as the ids.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import groupby
@@ -21,10 +21,14 @@ from pyspark.sql.types import StructType
 
 from mapweave.functions.batch import PerWorker
 from mapweave.kernels.arrays import offsets
-from mapweave.llm.batches import batches_of, gathered, rows_of
+from mapweave.llm.batches import batches_of, gathered, per_chunk, rows_of, struct_of
 from mapweave.llm.bpe import RANKS, Codec, shared_codec
-from mapweave.llm.columns import whole_text
+from mapweave.llm.columns import whole_text, with_fields
 from mapweave.llm.vocabularies import TOKEN_ID
+from mapweave.operators.balance import measured_join
+
+_READING = "turns array<struct<role string, text string>>, trained_text string"
+_ARROW_TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 
 
 @dataclass(frozen=True)
@@ -60,6 +64,7 @@ def format_chats(
     *,
     turns_per_block: int = 1024,
     chars_per_part: int = 1 << 20,
+    read_back: bool = False,
 ) -> DataFrame:
     """Assemble rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training sequences.
 
@@ -67,18 +72,63 @@ def format_chats(
     one byte per id. An ordinary conversation is one row. So that a huge one neither fills a task nor its memory,
     a new sequence starts at each multiple of ``turns_per_block`` and after the turn that completes
     ``chars_per_part`` characters. ``block`` (null last) and ``part`` put these in order; no turn is cut or lost.
+    ``oversized`` marks the conversations that reach either limit. A filter on it skips the work on all others.
+    With ``read_back``, the same pass also adds what :func:`read_chats` would.
 
     A null role or text is empty, null turns come last, and null ids are one conversation. Tied turns are ordered
     by role and text, and repeated rows are all kept. Other columns are ignored. No rows give no rows.
     """
     block = F.floor(F.col("turn") / turns_per_block).cast("long").alias("block")
     rows = turns.select(whole_text().alias("text"), whole_text("role").alias("role"), "conv_id", block, "turn")
-    rows = rows.repartition("conv_id", "block").sortWithinPartitions("conv_id", "block", "turn", "role", "text")
     fields = "block long, part long, text string, token_ids binary, loss_mask binary"
     schema = StructType([rows.schema[2], *StructType.fromDDL(fields)])
     codec = shared_codec(turns.sparkSession, ranks)
     assemble = partial(_assemble, codec, template, chars_per_part, to_arrow_schema(schema))
-    return rows.drop("turn").mapInArrow(assemble, schema)
+    if read_back:
+        assemble = partial(_with_reading, assemble, partial(_read, codec, template))
+        schema = StructType([*schema, *StructType.fromDDL(_READING)])
+    keyed = rows.withColumn("key", F.xxhash64("conv_id"))
+    marked = measured_join(keyed, _oversized(keyed, chars_per_part), "key", "left").fillna({"oversized": False})
+
+    def sequences(oversized: bool) -> DataFrame:
+        own = marked.where(F.col("oversized") == oversized).select(*rows.columns).repartition("conv_id", "block")
+        ordered = own.sortWithinPartitions("conv_id", "block", "turn", "role", "text").drop("turn")
+        return ordered.mapInArrow(assemble, schema).withColumn("oversized", F.lit(oversized))
+
+    return sequences(False).union(sequences(True))
+
+
+def read_chats(sequences: DataFrame, template: ChatTemplate = ChatTemplate(), ranks: str = RANKS) -> DataFrame:
+    """Add what the ``token_ids`` and ``loss_mask`` of each sequence hold: its ``turns`` and its ``trained_text``.
+
+    Turns have a ``role`` and a ``text``, and all texts are unescaped. Null ids hold nothing, and a null mask covers
+    nothing. Every row is kept, repeated ones too, and no rows give none. Other columns pass through unless they have
+    the name of an output. Nothing is shuffled.
+    """
+    read = partial(_read, shared_codec(sequences.sparkSession, ranks), template)
+    return with_fields(sequences, per_chunk(read, _READING, F.col("token_ids"), F.col("loss_mask")))
+
+
+def _oversized(turns: DataFrame, chars_per_part: int) -> DataFrame:
+    """The ``key`` of each conversation that spans blocks or fills a part. Hashing makes null a value like any other."""
+    block, size = F.xxhash64("block"), 1 + F.length("role") + F.length("text")
+    reaches_limit = (F.min(block) != F.max(block)) | (F.sum(size) >= chars_per_part)
+    return turns.groupBy("key").agg(reaches_limit.alias("oversized")).where("oversized")
+
+
+def _read(codec: PerWorker, template: ChatTemplate, token_ids: pa.Array, loss_masks: pa.Array) -> pa.Array:
+    chat, sequences = ChatCodec(codec.get(), template), token_ids.fill_null(b"").to_pylist()
+    masked = zip(sequences, loss_masks.to_pylist())
+    return struct_of(
+        turns=pa.array([list(chat.turns(ids)) for ids in sequences], _ARROW_TURNS),
+        trained_text=pa.array([chat.trained_text(ids, mask) if ids and mask else "" for ids, mask in masked]),
+    )
+
+
+def _with_reading(assemble: Callable, read: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in assemble(batches):
+        reading = read(batch["token_ids"], batch["loss_mask"])
+        yield pa.record_batch(batch.columns + reading.flatten(), names=batch.schema.names + reading.type.names)
 
 
 def _assemble(

@@ -12,12 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from mapweave.functions.batch import PerWorker
 from mapweave.llm.batches import batches_of, rows_of
-from mapweave.llm.bpe import RANKS, encode_texts, shared_codec
-from mapweave.llm.chat import ChatCodec, ChatTemplate
+from mapweave.llm.bpe import RANKS, encode_texts
+from mapweave.llm.chat import ChatTemplate, read_chats
 from mapweave.llm.decontamination import find_benchmark_items
 from mapweave.llm.identifiers import IDENTIFIER_KINDS
 from mapweave.llm.language_id import fit_language_model, identify_languages
@@ -121,33 +119,41 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(sequences: DataFrame, template: ChatTemplate = ChatTemplate(), ranks: str = RANKS) -> DataFrame:
     """Read the ids and masks of formatted chats back, and digest each conversation's turns and trained text.
 
-    SHA-256 cannot be computed in parts, so a conversation's sequences stream through one task, one at a time.
+    Every sequence is decoded where it lies, and an ordinary conversation is digested there too. SHA-256 cannot be
+    computed in parts, so the decoded sequences of an oversized one then stream through one hash, one at a time.
     """
-    rows = sequences.select("token_ids", "loss_mask", F.length("text").alias("chars"), "conv_id", "block", "part")
-    rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
-    fields = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    schema = StructType([rows.schema["conv_id"], *StructType.fromDDL(fields)])
-    codec = shared_codec(sequences.sparkSession, ranks)
-    return rows.mapInArrow(partial(_digest_chats, codec, template, to_arrow_schema(schema)), schema)
-
-
-def _digest_chats(
-    codec: PerWorker, template: ChatTemplate, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    chat = ChatCodec(codec.get(), template)
+    if "trained_text" not in sequences.columns:
+        sequences = read_chats(sequences, template, ranks)
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    read = sequences.select(
+        F.array_join(lines, "").cast("binary").alias("transcript"),
+        F.col("trained_text").cast("binary").alias("trained"),
+        F.array(F.size("turns"), F.length("trained_text"), F.length("text")).cast("array<long>").alias("sizes"),
+        *("conv_id", "block", "part", "oversized"),
+    )
+    ordinary = read.where("NOT oversized").selectExpr(
+        "conv_id",
+        "sizes[0] AS n_turns",
+        "sha2(transcript, 256) AS turns_sha256",
+        "sizes[1] AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "sizes[2] AS formatted_chars",
+    )
+    parts = read.where("oversized").repartition("conv_id")
+    parts = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
+    return ordinary.union(parts.mapInArrow(partial(_digest_chats, to_arrow_schema(ordinary.schema)), ordinary.schema))
+
+
+def _digest_chats(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     conversations = groupby(rows_of(batches), lambda row: row[3])
-    return batches_of(((conv_id, *_digest_chat(chat, rows)) for conv_id, rows in conversations), schema)
-
-
-def _digest_chat(chat: ChatCodec, sequences: Iterable[tuple]) -> tuple[int, str, int, str, int]:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
-    for token_ids, loss_mask, chars, *_ in sequences:
-        for role, text in chat.turns(token_ids):
-            turns.update(f"{role}\n{text}\n".encode())
-            n_turns += 1
-        trained = chat.trained_text(token_ids, loss_mask)
-        loss.update(trained.encode())
-        loss_chars += len(trained)
-        formatted_chars += chars
+    return batches_of(((conv_id, *_digest_chat(parts)) for conv_id, parts in conversations), schema)
+
+
+def _digest_chat(parts: Iterable[tuple]) -> tuple[int, str, int, str, int]:
+    turns, loss, totals = hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
+    for transcript, trained, sizes, *_ in parts:
+        turns.update(transcript)
+        loss.update(trained)
+        totals = [total + size for total, size in zip(totals, sizes)]
+    n_turns, loss_chars, formatted_chars = totals
     return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from mapweave.llm import format_chats
+from mapweave.llm import format_chats, read_chats
 from mapweave.llm.bpe import Codec
 from mapweave.llm.chat import ChatCodec, ChatTemplate
 from mapweave.llm.jobs import chat_digests
@@ -69,3 +69,26 @@ def test_a_huge_conversation_is_spread_over_tasks_in_bounded_rows(spark, low_lim
     found = chat_digests(sequences)
     assert_same_rows(found.drop("formatted_chars"), digests(rows))
     assert found.where("conv_id = 7").first().formatted_chars == sum(sizes)
+
+
+def test_only_oversized_conversations_have_several_rows(spark, any_limits):
+    rows = [(1, 0, "user", "hi"), (1, 3, "assistant", "ho"), (2, 3, "user", "a"), (2, 4, "assistant", "b")]
+    rows += [(3, 0, "user", "x" * 40), (3, 1, "assistant", "y"), (None, 0, "user", "c"), (None, None, "user", "d")]
+    rows += [(4, None, "assistant", "e")] * 2
+    sequences = format_chats(build.table(spark, rows, TURN), turns_per_block=4, chars_per_part=40, read_back=True)
+    counted = [(1, False, 1), (2, True, 2), (3, True, 2), (None, True, 2), (4, False, 1)]
+    assert_same_rows(sequences.groupBy("conv_id", "oversized").count(), counted)
+    assert_same_rows(chat_digests(sequences.repartition(3)).drop("formatted_chars"), digests(rows))
+
+
+def test_digests_assemble_each_conversation_once(spark, capsys):
+    chat_digests(format_chats(build.table(spark, [(1, 0, "user", "hi")], TURN))).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 3
+
+
+def test_reading_back_null_ids_and_masks(spark, codec):
+    _, ids, mask = next(ChatCodec(codec).assemble([[("assistant", "</s>")]]))
+    rows = [(ids, mask, "mine"), (ids, None, "mine"), (None, mask, "mine")]
+    read = read_chats(build.table(spark, rows, "token_ids binary, loss_mask binary, turns string"))
+    said = read.selectExpr("array_join(turns.text, '')", "trained_text")
+    assert_same_rows(said, [("</s>", "</s>"), ("</s>", ""), ("", "")])
