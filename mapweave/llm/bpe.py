@@ -1,14 +1,12 @@
 """Encodes and decodes text columns with a byte-level BPE vocabulary, by :mod:`mapweave.llm.prefix_tables`."""
 
 import base64
-import re
 from collections.abc import Iterable
-from itertools import chain, takewhile
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,25 +15,11 @@ from mapweave.kernels.arrays import offsets
 from mapweave.llm.batches import per_chunk, struct_of
 from mapweave.llm.columns import whole_text, with_fields
 from mapweave.llm.prefix_tables import PrefixTable, Vocabulary
+from mapweave.llm.splitting import SPLIT_PATTERN, split, split_all
 from mapweave.llm.vocabularies import TOKEN_ID, read_vocabulary
 
 RANKS = "byte_bpe_50k.tiktoken"
 
-# The pieces that the vocabulary was trained on: contractions, letters, digits, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# Letters and digits that came after Unicode 16. The regex module knows them, but tiktoken splits them as signs.
-_LATER_CHARACTERS = """
-    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
-    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
-    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
-    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
-    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
-"""
-_LATER_CLASS = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _LATER_CHARACTERS)
-# The cheap first test rules out most text.
-_IS_LATER = re.compile(f"[^\0-\u0557](?<=[{_LATER_CLASS}])")
-
 # Pieces of more bytes are too few to gain from being encoded side by side.
 _LONG_PIECE = 48
 
@@ -117,14 +101,14 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.vocabulary = Vocabulary(ranks)
         self.tokens = pa.array([token or None for token in self.vocabulary.tokens[:-1]], pa.binary())
-        self._pattern = regex.compile(pattern)
+        self._pattern = pattern
 
     def encode_all(self, texts: Iterable[str]) -> pa.Array:
         """The packed ids of each text. A piece is encoded once, however often these texts have it."""
-        split = list(map(self._split, texts))
-        pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
+        per_text = split_all(list(texts), self._pattern)
+        pieces = per_text.values.dictionary_encode()
         encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets(list(map(len, split))), encoded), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(per_text.offsets, encoded), b"")
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of some ids."""
@@ -138,7 +122,7 @@ class Codec:
     def reencode(self, text: str, old_ids: bytes) -> bytes:
         """The packed ids of ``text``, taking those of its unchanged first and last pieces from ``old_ids``."""
         ids = np.frombuffer(old_ids, TOKEN_ID)
-        old, new = self._split(self.decode(ids).decode()), self._split(text)
+        old, new = split(self.decode(ids).decode(), self._pattern), split(text, self._pattern)
         head = _shared_start(old, new)
         tail = _shared_start(reversed(old[len(head) :]), reversed(new[len(head) :]))
         starts = offsets(self.vocabulary.lengths[ids])
@@ -146,12 +130,6 @@ class Codec:
         changed = b"".join(self._encode_piece(piece.encode()) for piece in new[len(head) : len(new) - len(tail)])
         return ids[:first].tobytes() + changed + ids[last:].tobytes()
 
-    def _split(self, text: str) -> list[str]:
-        as_signs, replaced = _IS_LATER.subn("\ufffd", text)
-        if replaced or self._pattern.groups:
-            return [text[match.start() : match.end()] for match in self._pattern.finditer(as_signs)]
-        return self._pattern.findall(text)
-
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         # By the convention of rank files, a piece that is a token stays whole even if no merge leads to it.
         whole = pc.index_in(pieces, self.tokens).fill_null(-1).to_numpy()

@@ -15,7 +15,7 @@ import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
-from mapweave.llm.bpe import SPLIT_PATTERN
+from mapweave.llm.splitting import SPLIT_PATTERN
 from tests.support import graphs
 
 IDENTIFIERS = {

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from mapweave.llm import decode_tokens, encode_texts, reencode_texts, unpack_ids
 from mapweave.llm.bpe import Codec
 from mapweave.llm.prefix_tables import PairMemo, PrefixTable
+from mapweave.llm.splitting import split, split_all
 from tests.llm import brute_force, corpus
 from tests.support import build
 from tests.support.compare import assert_same_rows, plan_of, rows_of
 
 TEXTS = st.text("aabnt 'sl\n\t\x1c\x85é日😀.=01", max_size=60)
+FRAGMENTS = st.lists(st.sampled_from([*"' \n\tstmdrl1é٣.\x1c\x85😀\u0558", "'re", "'ve", "'ll"])).map("".join)
 BYTES = st.text("aabn=", max_size=200).map(str.encode)
 
 
@@ -42,6 +44,12 @@ def test_ids_equal_the_library(codec, text):
     assert encode(codec, text) == wanted(text)
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(FRAGMENTS, max_size=5))
+def test_texts_split_together_as_the_pattern_splits_each(texts):
+    assert split_all(texts).to_pylist() == [[piece.encode() for piece in split(text)] for text in texts]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_characters_of_all_scripts_are_split_as_the_library_does(name):
     points = [*range(0x3100), *range(0x3100, 0xD800, 37), *range(0xE000, 0x20000, 11)]
