@@ -1,5 +1,6 @@
 """Turns a function on Arrow arrays into a Spark column function."""
 
+import gc
 import sys
 from collections.abc import Callable
 from functools import lru_cache, partial, update_wrapper
@@ -50,6 +51,8 @@ class PerWorker:
         """The worker's object. It is kept beside the broadcast value, which outlives the task."""
         slot = self._shared.value
         if "built" not in slot:
+            # Array code seldom sets off the cycle collector, so the objects of earlier queries would pile up.
+            gc.collect()
             slot["built"] = self._build(slot["data"])
         return slot["built"]
 
