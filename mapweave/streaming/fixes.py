@@ -6,7 +6,7 @@ is a ledger in Parquet instead, partitioned by UTC day. A batch reads only the d
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mapweave.functions.sphere import is_on_earth
@@ -17,7 +17,7 @@ from mapweave.operators.ordering import with_sequence
 from mapweave.operators.spatial_join import Locator, shapes_by, spatial_join, with_points
 from mapweave.operators.summaries import stack
 from mapweave.storage import materialize
-from mapweave.streaming.tables import PartitionedTable, StreamedResult, partitions_of
+from mapweave.streaming.tables import MergedTable, PartitionedTable, StreamedResult, partitions_of
 
 _FIX = ["fix_id", "device_id", "observed_at", "day"]
 _DEVICE_DAY = ["device_id", "day"]
@@ -43,6 +43,33 @@ class _Ledger(PartitionedTable):
         return days
 
 
+class _Calendar(MergedTable):
+    """The days on which each device has fixes: one row per device and period of 64 days, with a bit for each day."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        def merge(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("device_id", "period").agg(F.bit_or("days").alias("days"))
+
+        super().__init__(spark, folder, "device_id bigint, period int, days bigint", merge, compact_every=16)
+
+    def mark(self, device_days: DataFrame, batch_id: int) -> None:
+        """Enter a batch's pairs of ``device_id`` and ``day``."""
+        bits = device_days.selectExpr("device_id", "shiftright(day, 6) AS period", "shiftleft(1L, day & 63) AS days")
+        self.add(bits, batch_id)
+
+    def around(self, device_days: DataFrame) -> DataFrame:
+        """Each of ``device_days`` and that device's days on either side. It and the later one are ``affected``."""
+        periods = measured_join(self.read(), device_days.select("device_id").distinct(), "device_id", "left_semi")
+        bits = periods.selectExpr("*", "explode(sequence(0, 63)) AS bit").where("getbit(days, bit) = 1")
+        known = bits.selectExpr("device_id", "64 * period + bit AS day", "false AS given")
+        days = stack(known, device_days.withColumn("given", F.lit(True)))
+        days = days.groupBy(*_DEVICE_DAY).agg(F.bool_or("given").alias("given"))
+        in_order = Window.partitionBy("device_id").orderBy("day")
+        affected = F.col("given") | F.lag("given", default=False).over(in_order)
+        marked = days.withColumns({"affected": affected, "precedes": F.lead("given").over(in_order)})
+        return marked.where("affected OR precedes").select(*_DEVICE_DAY, "affected")
+
+
 def _last_of_each_day(fixes: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy(*_DEVICE_DAY).orderBy(F.desc("observed_at"), F.desc("fix_id"))
     return fixes.withColumn("place", F.rank().over(latest_first)).where("place = 1").drop("place")
@@ -80,8 +107,8 @@ class HourlyActivity(StreamedResult):
 class ZoneTransitions(StreamedResult):
     """The fixes at which a device entered or left a zone, in order of observation.
 
-    A late fix changes its own day and perhaps the device's next day with fixes. Each device's last fix of
-    each day is kept in a small table, so just those days of just that device are worked out again. Only the
+    A late fix changes its own day and perhaps the device's next day with fixes. A compact calendar names
+    those days and the one before, so no other is read, and just that device is worked out again. Only the
     differences are written: new transitions, and null ones that withdraw earlier rows.
     """
 
@@ -93,16 +120,17 @@ class ZoneTransitions(StreamedResult):
         self.zone_key = zone_key
         # A fix has one row with a null zone, and one more for each zone that holds it.
         self.ledger = _Ledger(spark, f"{folder}/fixes", zone)
-        self.day_ends = PartitionedTable(spark, f"{folder}/day_ends", self.ledger.schema, "batch")
+        self.calendar = _Calendar(spark, f"{folder}/calendar")
         schema = f"transition string, {self.ledger.schema}"
         self.changes = PartitionedTable(spark, f"{folder}/transitions", schema, "day", "batch")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         tracked = batch.where("device_id IS NOT NULL")
         days = self.ledger.record(tracked, batch_id, lambda fixes: stack(fixes, spatial_join(fixes, self.zones)))
-        self.day_ends.replace(_last_of_each_day(self.ledger.read(days).where(F.col("batch") == batch_id)))
-        ends = materialize(self._day_ends_around(batch_id), "day-ends")
-        affected = ends.where("affected").select(*_DEVICE_DAY).distinct()
+        fresh = self.ledger.read(days).where(F.col("batch") == batch_id).select(*_DEVICE_DAY)
+        self.calendar.mark(fresh, batch_id)
+        nearby = materialize(self.calendar.around(fresh), "nearby-days")
+        affected = nearby.where("affected")
         if not (days := partitions_of(affected, "day")):
             return
         stored = stack(
@@ -111,7 +139,7 @@ class ZoneTransitions(StreamedResult):
         )
         stored = materialize(measured_join(stored, affected, _DEVICE_DAY, "left_semi"), "device-days")
         # The fix before an affected day only says where the device was. Without a day, it yields no transition.
-        lead_ins = ends.where("leads_in").drop("day")
+        lead_ins = materialize(self._last_fixes(nearby.where("NOT affected")).drop("day"), "lead-ins")
         found = self._transitions(stack(stored.where("is_fix"), lead_ins)).where("day IS NOT NULL")
         known = self._current(stored.where("NOT is_fix")).withColumnRenamed("transition", "was")
         both = stack(found, known).groupBy(*_FIX, self.zone_key)
@@ -126,18 +154,9 @@ class ZoneTransitions(StreamedResult):
         latest = changes.groupBy(*_FIX, self.zone_key).agg(F.max_by("transition", "batch").alias("transition"))
         return latest.where("transition IS NOT NULL")
 
-    def _day_ends_around(self, batch_id: int) -> DataFrame:
-        """For a batch's devices, the last fix of each day that it has ``affected`` or that ``leads_in`` to one."""
-        devices = self.day_ends.read([batch_id]).select("device_id").distinct()
-        ends = measured_join(self.day_ends.read(), devices, "device_id", "left_semi")
-        device = Window.partitionBy("device_id")
-        ends = ends.withColumn("number", F.dense_rank().over(device.orderBy("day")))
-
-        def touched(first: int, last: int) -> Column:
-            return F.bool_or(F.col("batch") == batch_id).over(device.orderBy("number").rangeBetween(first, last))
-
-        ends = ends.withColumn("affected", touched(-1, 0)).withColumn("leads_in", ~F.col("affected") & touched(0, 1))
-        return _last_of_each_day(ends.where("affected OR leads_in"))
+    def _last_fixes(self, device_days: DataFrame) -> DataFrame:
+        fixes = self.ledger.read(partitions_of(device_days, "day"))
+        return _last_of_each_day(measured_join(fixes, device_days, _DEVICE_DAY, "left_semi"))
 
     def _transitions(self, rows: DataFrame) -> DataFrame:
         """Count +1 for each zone of a fix and -1 for each zone of the fix before; what is left is a change."""

@@ -94,6 +94,25 @@ def test_a_batch_works_out_only_its_own_devices_and_leaves_no_scratch_tables(spa
     assert set(Path(spark.conf.get("spark.checkpoint.dir")).glob("mapweave/*")) == scratch
 
 
+def test_a_batch_reads_only_its_own_days_and_their_neighbours(spark, tmp_path, monkeypatch):
+    transitions = ZoneTransitions(str(tmp_path), build.features(spark, ZONES, "zone"), "zone")
+    transitions.calendar.compact_every = 1
+    start = int(at(0).timestamp()) // 86400
+
+    def on_days(days, lon):
+        return fixes(spark, *((day, 7, 24 * (day - start), lon) for day in days))
+
+    transitions.apply(on_days([-200, -65, -1, 0, 63, 128, 500], 1.0), 0)
+    opened, read = set(), transitions.ledger.read
+    monkeypatch.setattr(transitions.ledger, "read", lambda days: opened.update(days) or read(days))
+    transitions.apply(on_days([-64, 64], 9.0), 1)
+    assert opened == {-65, -64, -1, 63, 64, 128}
+    wanted = [(-200, "enter"), (-64, "exit"), (-1, "enter"), (64, "exit"), (128, "enter")]
+    assert_same_rows(transitions.read().select("fix_id", "transition"), wanted)
+    transitions.apply(fixes(spark), 2)
+    assert transitions.calendar.read().count() == 7
+
+
 def test_an_upsert_leaves_existing_files_alone_until_they_are_compacted(spark, tmp_path):
     shapes, files = CurrentShapes(spark, str(tmp_path), compact_every=2), []
     for batch_id in range(7):
