@@ -1,6 +1,7 @@
 """Allows or blocks URLs by explicit rules, and otherwise by logistic regression on character n-grams.
 
 Features and scores are built-in SQL expressions, so judging a table is one scan without a shuffle or Python.
+A whole blocklist can be given as a table of rules, which is joined instead.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapweave.llm.columns import ascii_lower, whole_text
+from mapweave.operators.balance import measured_join
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -58,23 +60,32 @@ def fit_url_model(labelled: DataFrame, *, buckets: int = 1 << 16, penalty: float
     return UrlModel(fitted.intercept, tuple(learnt.get(bucket, 0.0) for bucket in range(buckets)))
 
 
-def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] | DataFrame = (), threshold: float = 0.5
+) -> DataFrame:
     """Add the ``host``, ``path``, ``rule``, ``block_score`` and ``verdict`` of each ``url``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the path goes on
     up to ``?`` or ``#``. The longest rule that fits decides, ``block`` winning a tie. Without one, ``rule`` is
     null and the URL is blocked if its score, the model's probability, is above ``threshold``.
 
+    Every URL is tested against each rule of a sequence. Give more than a few dozen as a table with the fields of
+    :class:`UrlRule`, which may have any size. There a null path is empty, and a rule without a host or verdict is
+    ignored.
+
     A null URL or one without ``://`` has an empty host and path, and is scored like any other; one of any length
     is scored whole. Every row is kept, repeated ones too, and no rows give none. Other columns pass through unless
     they have the name of an output.
     """
     parsed = pages.withColumns(dict(zip(("host", "path"), _host_and_path())))
     host, path = F.col("host"), F.col("path")
-    rule = _longest_rule(host, path, rules)
-    scored = parsed.withColumns({"rule": rule["rule"], "block_score": _probability(host, path, model)})
+    if isinstance(rules, DataFrame):
+        ruled = measured_join(parsed.drop("rule"), _longest_listed_rules(parsed, rules), ["host", "path"], "left")
+    else:
+        ruled = parsed.withColumn("rule", _longest_rule(host, path, rules))
+    scored = ruled.withColumn("block_score", _probability(host, path, model))
     predicted = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
-    return scored.withColumn("verdict", F.coalesce(rule["verdict"], predicted))
+    return scored.withColumn("verdict", F.coalesce("rule.verdict", predicted)).withColumn("rule", F.col("rule.rule"))
 
 
 def _host_and_path() -> tuple[Column, Column]:
@@ -108,3 +119,20 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
 
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule.host))
     return F.coalesce(*map(if_fitting, ranked), F.lit(None).cast("struct<rule string, verdict string>"))
+
+
+def _longest_listed_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The deciding ``rule`` of each ``host`` and ``path`` that has one.
+
+    A path is looked up once for each length that its domain's rules have, however many rules that domain has.
+    """
+    rules = rules.select(F.col("host").alias("domain"), whole_text("path").alias("prefix"), "verdict").dropna()
+    most_labels = rules.agg(F.max(F.size(F.split("domain", "[.]")))).first()[0] or 1
+    domains = F.expr(f"transform(sequence(1, {most_labels}), labels -> substring_index(host, '.', -labels))")
+    nested = urls.select("host", "path", F.explode(F.array_distinct(domains)).alias("domain"))
+    lengths = rules.select("domain", F.length("prefix").alias("length")).distinct()
+    prefixes = measured_join(nested, lengths, "domain").where("length <= length(path)")
+    prefixes = prefixes.withColumn("prefix", F.left("path", "length"))
+    fitting, name = measured_join(prefixes, rules.distinct(), ["domain", "prefix"]), F.concat("domain", "prefix")
+    rank = F.struct(-F.length(name), F.col("verdict") != BLOCK, "domain")
+    return fitting.groupBy("host", "path").agg(F.min_by(F.struct(name.alias("rule"), "verdict"), rank).alias("rule"))
