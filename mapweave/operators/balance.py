@@ -122,11 +122,16 @@ def member_pairs(value_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Turn pairs of values into pairs ``a < b`` of the keys that have them, so that copies need no test of their own.
 
     ``members`` has a ``key`` and its ``value``. ``value_pairs`` has each ``value_a`` and ``value_b`` once, in either
-    order, and may pair a value with itself. Its other columns are kept.
+    order, and may pair a value with itself. Its other columns are kept. Both tables are computed once.
     """
     pairs = materialize(value_pairs, "value-pairs")
-    for side in "ab":
-        pairs = pair_join(pairs, members.selectExpr(f"key AS {side}", f"value AS value_{side}"), f"value_{side}")
+    # Each pair_join reads its sides twice, so it gets stored tables, and only the members that are in some pair.
+    # The hint lets all other members stream past unsorted, however many of them have the same value.
+    paired_values = pairs.selectExpr("explode(array(value_a, value_b)) AS value").hint("shuffle_hash")
+    paired = materialize(members.join(paired_values, "value", "left_semi"), "paired-members")
+    firsts, seconds = (paired.selectExpr(f"key AS {side}", f"value AS value_{side}") for side in "ab")
+    pairs = materialize(pair_join(pairs, firsts, "value_a"), "first-members")
+    pairs = pair_join(pairs, seconds, "value_b")
     once = pairs.where("value_a != value_b OR a < b").drop("value_a", "value_b")
     return once.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
 

@@ -54,7 +54,7 @@ def near_duplicates(features: DataFrame, key: str, least_overlap: float) -> Data
         .selectExpr("left_value AS value_a", "right_value AS value_b", "overlap")
     )
     copied = shapes.where(f"count > 1 AND {least_overlap} <= 1").selectExpr("value", "value", "1D")
-    members = features.select(F.col(key).alias("key"), value)
+    members = features.select(F.col(key).alias("key"), once(value).alias("value"))
     return member_pairs(similar.union(copied), members).select("a", "b", "overlap")
 
 

@@ -61,6 +61,18 @@ def plan_of(frame):
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def counted(frame):
+    """The same rows, and an accumulator that counts each of them every time it is read."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), reads
+
+
 def rows_scanned(frame):
     """How many rows the Parquet reader handed on when ``frame`` was collected."""
     scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()

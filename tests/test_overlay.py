@@ -1,13 +1,14 @@
 """Covered shares, near-duplicate footprints and touching groups."""
 
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from mapweave.operators.footprints import near_duplicates, touching_groups
 from mapweave.operators.overlay import covered_share
 from tests.support import build, plain
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, counted
 
 
 def test_deeply_piled_cover_counts_once(spark, jts, any_limits):
@@ -68,6 +69,30 @@ def test_near_duplicates(spark, any_limits):
     assert_same_rows(pairs, [(0, 1, 0.96), (0, 2, 1.0), (1, 2, 0.96), (1, 3, 0.5)])
 
 
+def test_near_duplicates_read_the_features_once_for_shapes_and_once_for_keys(spark, any_limits):
+    shapes = [build.rectangle(n, 0, n + 1, 1) for n in range(30)]
+    shapes += [shapes[0], build.rectangle(5, 0, 6, 0.75)]
+    features, reads = counted(build.features(spark, shapes))
+    assert_same_rows(near_duplicates(features, "id", 0.5), [(0, 30, 1.0), (5, 31, 0.75)])
+    assert reads.value == 2 * len(shapes)
+
+
+def test_near_duplicates_with_null_and_repeated_keys(spark, any_limits):
+    whole, most = ([build.rectangle(x, 0, x + 1, top) for x in (0, 2, 4, 6)] for top in (1, 0.75))
+    rows = [(1, whole[0]), (1, whole[0]), (2, whole[0]), (None, whole[0])]
+    rows += [(3, whole[1]), (None, most[1]), (4, whole[2]), (4, most[2]), (5, whole[3]), (5, whole[3]), (6, most[3])]
+    rows += [(7, None), (8, None), (None, None)]
+    pairs = near_duplicates(build.table(spark, rows, "id long, geometry binary"), "id", 0.5)
+    assert_same_rows(pairs, [(1, 2, 1.0), (1, 2, 1.0), (3, 3, 0.75), (4, 4, 0.75), (5, 6, 0.75), (5, 6, 0.75)])
+    assert near_duplicates(build.features(spark, []), "id", 0.5).isEmpty()
+
+
+def test_near_duplicates_with_piles_of_copies(spark, any_limits):
+    piles = [build.rectangle(0, 0, 1, 1)] * 40 + [build.rectangle(0, 0, 1, 0.75)] * 30
+    wanted = [(a, b, 1.0 if piles[a] == piles[b] else 0.75) for a, b in combinations(range(len(piles)), 2)]
+    assert_same_rows(near_duplicates(build.features(spark, piles + build.UNUSABLE * 100), "id", 0.5), wanted)
+
+
 def test_touching_groups_with_a_pile_of_copies(spark, any_limits):
     alone = [build.rectangle(4.5, 4.5, 5, 5), *build.UNUSABLE * 2]
     block = [build.rectangle(10, 10, 11, 11), build.rectangle(11, 10, 12, 11)] + [build.SQUARE_WITH_HOLE] * 3000
