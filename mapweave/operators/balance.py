@@ -69,13 +69,23 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: min(_shares(count, limit), most) for key, count in heavy}
 
 
-def hot_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> dict[int, tuple[int, int]]:
-    """The hashes of the join keys with too many rows or pairs for one task, each with the shares of both sides."""
+def hot_pairs(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], both: DataFrame | None = None
+) -> dict[int, tuple[int, int]]:
+    """The hashes of the join keys with too many rows or pairs for one task, each with the shares of both sides.
+
+    Sides that come from one table can be counted in one scan of ``both``: rows with the keys, and with the flags
+    ``in_left`` and ``in_right`` for the sides that have them.
+    """
     spark = left.sparkSession
     row_limit, pair_limit, most = ROWS_PER_TASK.get(spark), PAIRS_PER_TASK.get(spark), most_shares(spark)
     key = F.expr(_digest(left, keys)).alias("key")
-    both = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    counts = both.groupBy("key").agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+    if both is None:
+        yes, no = F.lit(True), F.lit(False)
+        flagged = left.select(key, yes.alias("in_left"), no.alias("in_right")).union(right.select(key, no, yes))
+    else:
+        flagged = both.select(key, "in_left", "in_right")
+    counts = flagged.groupBy("key").agg(F.expr("count_if(in_left) AS lefts"), F.expr("count_if(in_right) AS rights"))
     load = F.expr(f"greatest(lefts / {row_limit}, rights / {row_limit}, lefts / {pair_limit} * rights)")
 
     def shares(own: int, other: int) -> int:
@@ -109,10 +119,13 @@ def measured_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], ho
     return rows.join(F.broadcast(table), keys, how) if fits_broadcast(table) else lookup_join(rows, table, keys, how)
 
 
-def pair_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner join in which a key may be hot on either side, on both, or only by the number of its pairs."""
+def pair_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], both: DataFrame | None = None) -> DataFrame:
+    """Inner join in which a key may be hot on either side, on both, or only by the number of its pairs.
+
+    Finding those keys takes an extra scan of each side, or of ``both`` alone; see :func:`hot_pairs`.
+    """
     keys = [on] if isinstance(on, str) else list(on)
-    hot, digest = hot_pairs(left, right, keys), _digest(left, keys)
+    hot, digest = hot_pairs(left, right, keys, both), _digest(left, keys)
     left, right, left_salt = _salted(left, right, digest, {key: n for key, (n, _) in hot.items()}, "_left_salt")
     right, left, right_salt = _salted(right, left, digest, {key: n for key, (_, n) in hot.items()}, "_right_salt")
     return left.join(right, keys + left_salt + right_salt).drop(*left_salt, *right_salt)

@@ -38,6 +38,8 @@ _MATCH = """
     AND _left_ymin <= _right_ymax AND _right_ymin <= _left_ymax
 """
 
+_IS_VISITOR = "_cell_x IS NULL AND _level <= _serves"
+
 
 class ShapeIndex:
     """The right side of a join, cut and measured once for any number of left sides."""
@@ -79,7 +81,7 @@ def self_shape_pairs(features: DataFrame, key: str) -> DataFrame:
     lanes = [lane for lane in _lanes(left, right) if lane.host == "right"]
     # Rows of equal level visit each other, so their keys decide which of the two meetings counts.
     once = f"_left_mask < {_bit('_at')} OR {quoted('left_' + key)} < {quoted('right_' + key)}"
-    return _join(left, right, lanes, f"{_MATCH} AND ({once})")
+    return _join(left, right, lanes, f"{_MATCH} AND ({once})", same_parts=True)
 
 
 class _Lane(NamedTuple):
@@ -197,7 +199,7 @@ def _lightest(side: _Side, lanes: list[_Lane], budget: float) -> list[_Lane]:
     return chosen
 
 
-def _join(left: _Side, right: _Side, lanes: list[_Lane], condition: str) -> DataFrame:
+def _join(left: _Side, right: _Side, lanes: list[_Lane], condition: str, same_parts: bool = False) -> DataFrame:
     """Up to three joins: the lanes that either side can broadcast, and the rest."""
     budget = broadcast_budget(left.parts.sparkSession)
     small, large = sorted((right, left), key=lambda side: sum(map(side.bytes_in, lanes)))
@@ -216,8 +218,9 @@ def _join(left: _Side, right: _Side, lanes: list[_Lane], condition: str) -> Data
     if send_large:
         joins.append(on(send_large, few).join(F.broadcast(on(send_large, many)), "_cell"))
     if shuffled:
+        both = _cells_of_both(large, shuffled) if same_parts else None
         # The hint keeps Spark from broadcasting on a file-size estimate that ignores the copies per cell.
-        joins.append(pair_join(on(shuffled, many).hint("merge"), on(shuffled, few), "_cell"))
+        joins.append(pair_join(on(shuffled, many).hint("merge"), on(shuffled, few), "_cell", both))
     columns = *map(quoted, left.carried + right.carried), "left_shape", "right_shape"
     return reduce(DataFrame.unionByName, joins).where(condition).select(*columns)
 
@@ -227,35 +230,59 @@ def _bit(level: str | int) -> str:
     return f"shiftleft(4, {level} - {FINEST_LEVEL})"
 
 
-def _entries(side: _Side, other: _Side, lanes: list[_Lane]) -> DataFrame:
-    """One row for each part, lane and cell. Two rows of a cell are a pair if their masks share no bit.
+def _served() -> str:
+    """SQL for the bits of the levels whose visitors a part would host in a lane."""
+    return f"""CASE
+        WHEN _leaf THEN {_bit("IF(_cell_x IS NULL, _serves + 1, _level)")} - 4
+        WHEN _cell_x IS NOT NULL THEN {_bit("_level - 1")}
+        ELSE IF(_serves = _level, {_bit("_level")}, 0)
+    END"""
 
-    A visitor sets the bit of its level, and a host those of the levels it does not serve: a part that was cut
-    further serves one level and leaves finer ones to its pieces. Each also sets the bit of an axis along
-    which it began in an earlier cell. Pieces set both, so that only a visitor's first cell meets them.
-    """
+
+def _is_host(other: _Side) -> str:
+    """SQL for whether a part has any visitors from ``other`` to host in a lane."""
+    visitors = " + ".join(["0", *(_bit(level) for level, load in other.loads.items() if load.peer)])
+    return f"_level = _at AND {_served()} & ({visitors}) != 0"
+
+
+def _cells(side: _Side, lanes: list[_Lane], takes_part: str) -> DataFrame:
+    """One row for each part, each lane that it takes part in, and each ``_cell`` that it touches there."""
     choices = [
         f"struct({lane.number} AS _lane, {lane.host == side.name} AS _hosts, {lane.level} AS _at,"
         f" {4.0**-lane.level}D AS _scale, {lane.coarsest_visitor} AS _serves)"
         for lane in lanes or [_Lane("right", 0)]
     ]
-    served = f"""CASE
-        WHEN _leaf THEN {_bit("IF(_cell_x IS NULL, _serves + 1, _level)")} - 4
-        WHEN _cell_x IS NOT NULL THEN {_bit("_level - 1")}
-        ELSE IF(_serves = _level, {_bit("_level")}, 0)
-    END"""
-    visitors = " + ".join(["0", *(_bit(level) for level, load in other.loads.items() if load.peer)])
-    takes_part = f"IF(_hosts, _level = _at AND {served} & ({visitors}) != 0, _cell_x IS NULL AND _level <= _serves)"
-    entries = side.parts.selectExpr("*", f"inline(array({', '.join(choices)}))").where(takes_part)
+    cells = side.parts.selectExpr("*", f"inline(array({', '.join(choices)}))").where(takes_part)
     for axis in "xy":
         first, last = (f"coalesce(_cell_{axis}, floor(_{axis}{end} * _scale))" for end in ("min", "max"))
-        entries = entries.selectExpr("*", f"posexplode(sequence({first}, {last})) AS (_step_{axis}, _{axis})")
+        cells = cells.selectExpr("*", f"posexplode(sequence({first}, {last})) AS (_step_{axis}, _{axis})")
+    return cells.selectExpr("*", "xxhash64(_lane, _x, _y) AS _cell")
+
+
+def _cells_of_both(side: _Side, lanes: list[_Lane]) -> DataFrame:
+    """The cells of a self-join from one scan: ``in_left`` if ``side`` has the entry, ``in_right`` if its twin has."""
+    is_host = _is_host(side)
+    return _cells(side, lanes, f"{is_host} OR {_IS_VISITOR}").selectExpr(
+        "_cell",
+        f"IF(_hosts, {is_host}, {_IS_VISITOR}) AS in_left",
+        f"IF(_hosts, {_IS_VISITOR}, {is_host}) AS in_right",
+    )
+
+
+def _entries(side: _Side, other: _Side, lanes: list[_Lane]) -> DataFrame:
+    """One row for each part, lane and cell. Two rows of a cell are a pair if their masks share no bit.
+
+    A visitor sets the bit of its level, and a host those of the levels it does not serve: a part that was cut
+    further serves one level and leaves finer ones to its pieces. Each also sets the bit of an axis along
+    which it began in an earlier cell. Pieces set both, so that only a visitor's first cell meets them.
+    """
+    entries = _cells(side, lanes, f"IF(_hosts, {_is_host(other)}, {_IS_VISITOR})")
     began_earlier = "IF(_cell_x IS NULL, least(_step_x, 1) + 2 * least(_step_y, 1), 3)"
     return entries.selectExpr(
         "_lane",
         "_at",
-        "xxhash64(_lane, _x, _y) AS _cell",
-        f"IF(_hosts, ~({served} | 3), {_bit('_level')}) | {began_earlier} AS _{side.name}_mask",
+        "_cell",
+        f"IF(_hosts, ~({_served()} | 3), {_bit('_level')}) | {began_earlier} AS _{side.name}_mask",
         *(f"_{bound} AS _{side.name}_{bound}" for bound in BOUNDS),
         f"_shape AS {side.name}_shape",
         *map(quoted, side.carried),

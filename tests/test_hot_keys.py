@@ -39,6 +39,12 @@ def test_default_limits_split_a_key_that_is_hot_only_in_pairs(spark):
     assert min(shares) >= 8
 
 
+def test_sides_of_one_table_have_the_same_hot_keys_when_counted_together(skewed, low_limits):
+    both = skewed.selectExpr("key", "id < 300 AS in_left", "id % 30 = 0 AS in_right")
+    left, right = both.where("in_left"), both.where("in_right")
+    assert hot_pairs(left, right, ["key"], both) == hot_pairs(left, right, ["key"]) != {}
+
+
 @pytest.mark.parametrize(("budget", "broadcast"), [(100, False), (100_000, True)])
 def test_a_table_is_broadcast_only_within_the_budget(spark, skewed, configure, budget, broadcast):
     configure({"spark.mapweave.broadcastBytes": budget, "spark.sql.autoBroadcastJoinThreshold": -1})

@@ -1,11 +1,13 @@
 """Grid joins against brute force, on every route that the size of the inputs can select."""
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from mapweave import Locator, settings, spatial_join, spatial_self_join, with_crs
+from mapweave.operators import balance
 from mapweave.operators.grid import box_pairs, shape_pairs
 from tests.support import build, plain
 from tests.support.compare import assert_same_rows, plan_of
@@ -46,6 +48,16 @@ def test_self_join(spark, any_limits):
     assert_same_rows(pairs.select(F.least("left_id", "right_id"), F.greatest("left_id", "right_id")), wanted)
 
 
+def test_a_shuffled_self_join_counts_the_cells_of_both_sides_in_one_scan(spark, configure):
+    configure({settings.BROADCAST_BYTES.key: 0})
+    with mock.patch.object(balance, "hot_pairs", wraps=balance.hot_pairs) as hot_pairs:
+        spatial_self_join(build.features(spark, RIGHT + RIGHT[:10]), "id")
+    left, right, keys, both = hot_pairs.call_args.args
+    assert plan_of(both).count("ReadSchema") == 1
+    assert_same_rows(both.where("in_left").select(keys), left.select(keys))
+    assert_same_rows(both.where("in_right").select(keys), right.select(keys))
+
+
 def test_box_pairs(spark, any_limits):
     pairs = box_pairs(build.features(spark, LEFT), build.features(spark, RIGHT, "other"))
     wanted = [(a.id, b.id) for a, b in plain.candidates(build.numbered(LEFT), build.numbered(RIGHT))]
