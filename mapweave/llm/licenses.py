Cut texts into words more cheaply in the licence scan (op4)

Symptom: document_licenses used 205 CPU s a GB, 97 of its 104 s in the stage that searches the texts.
Evidence: Finding the words was among that stage's largest parts when timed alone: Java tests the ranges of a character class one after another, and extracting copies the state of every match.
Fix: List the separators singly, which Java turns into one table lookup, and split at them; the words are the same.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 482 -> 259 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3029 -> 931 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 6.23 GB, longest task 68 -> 26 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 264 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -16,8 +16,11 @@ from mapweave.llm.license_texts import TEMPLATES, LicenseTemplate
 from mapweave.operators.balance import literal_table, measured_join
 from mapweave.storage import materialize
 
-# A word of lower-cased text: a run of ASCII letters, digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# They are listed one by one because Java looks single characters up in a table, but tests ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+
+# A word: a run of ASCII letters, digits and any characters beyond ASCII.
+WORD = f"[^{_SEPARATORS}]+"
 
 _TEMPLATE_TYPE = "struct<number int, label string, length int, width int, slack int, needed double>"
 
@@ -72,13 +75,18 @@ def _template_grams(templates: Sequence[LicenseTemplate], gram_words: int, max_s
     return grams
 
 
+def _words(text: Column) -> Column:
+    """Every :data:`WORD` of a text. Splitting is cheaper than extracting each match."""
+    return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
+
+
 def _hits(docs: DataFrame, index: DataFrame, widths: list[int]) -> DataFrame:
     """Each gram that a ``row`` has ``at`` some word and a ``template`` at some ``offset``, compared word by word.
 
     A null word closes each text and hits no template. Its place is the text's length, so texts without any hit
     need no second scan.
     """
-    words = F.array_append(F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0), F.lit(None).cast("string"))
+    words = F.array_append(_words(ascii_lower(whole_text())), F.lit(None).cast("string"))
     worded = docs.select(row_key().alias("row"), words.alias("text_words"))
     places = worded.select("row", F.posexplode(word_windows(F.col("text_words"), widths[-1])).alias("at", "window"))
     window = window_words(F.col("window"), widths[-1])

@@ -1,12 +1,14 @@
 """Licence scans: exact phrases against brute force, and notices with edits."""
 
+from unittest import mock
+
 import pytest
 
-from mapweave.llm import scan_licenses
+from mapweave.llm import licenses, scan_licenses
 from mapweave.llm.license_texts import FAMILY_PHRASES, TEMPLATES, LicenseTemplate
 from tests.llm import brute_force, corpus
 from tests.support import build
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, plan_of, rows_of
 
 NOTICE = [f"w{n}" for n in range(40)]
 
@@ -16,6 +18,14 @@ def spans_of(spark, texts, *templates, **options):
     return [[(span["label"], span["start"], span["end"], span["coverage"]) for span in spans] for *_, spans in found]
 
 
+def hits_of(spark, folder, texts, *templates):
+    """The search for hits that a scan of stored texts runs."""
+    corpus.documents(spark, texts).write.parquet(f"{folder}/texts")
+    with mock.patch.object(licenses, "materialize", wraps=licenses.materialize) as materialize:
+        scan_licenses(spark.read.parquet(f"{folder}/texts"), *templates)
+    return materialize.call_args.args[0]
+
+
 def test_every_place_of_a_phrase_is_found_in_awkward_rows(spark, any_limits):
     rows = corpus.awkward_rows(
         "CC BY cc-by\nCC,BY. cc cc by by",
@@ -33,6 +43,14 @@ def test_every_place_of_a_phrase_is_found_in_awkward_rows(spark, any_limits):
     assert_same_rows(found, [(doc_id, *brute_force.licence_phrases(text)) for doc_id, text, _ in rows])
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark, tmp_path):
+    texts = [None, "", *(f"{chr(code)}CC{chr(code)}by{chr(code)}" for code in [*range(300), 0x2003, 0x1F600])]
+    scanned = scan_licenses(corpus.documents(spark, texts), FAMILY_PHRASES)
+    found = [(n_words, [(s["start"], s["label"]) for s in spans]) for _, n_words, spans in sorted(rows_of(scanned))]
+    assert found == [brute_force.licence_phrases(text) for text in texts]
+    assert r"-\x" not in plan_of(hits_of(spark, tmp_path, texts)), "ranges of characters are slow in Java"
+
+
 def test_every_template_finds_itself(spark):
     found = spans_of(spark, [f"{corpus.prose(n, 30)} {template.text} end" for n, template in enumerate(TEMPLATES)])
     for template, spans in zip(TEMPLATES, found, strict=True):
