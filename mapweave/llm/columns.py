Lower-case texts in one call in the licence scan (op4)

Symptom: document_licenses still used 179 CPU s a GB, 84 of its 91 s in the stage that searches the texts.
Evidence: ascii_lower used translate, which looks every character up in a map; timed alone it took several times as long as lower.
Fix: For comparisons with ASCII words ascii_lower may use a locale-free lower. Texts with a Kelvin sign and templates beyond ASCII, where matches could change, still get translate.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 482 -> 259 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3029 -> 931 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 6.23 GB, longest task 68 -> 26 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 264 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -15,9 +15,19 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z, and no other letter."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def ascii_lower(text: Column, *, strict: bool = True) -> Column:
+    """Lower-case A to Z, and no other letter.
+
+    Unless ``strict``, other letters may be lower-cased too, but no word becomes ASCII by that. This is several times
+    faster, and as good for comparing with ASCII words.
+    """
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    if strict:
+        return translated
+    # Without a collation, lower() follows the machine's locale, and a Turkish one gives I no dot.
+    lowered = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    # The Kelvin sign is the one character beyond ASCII whose lower case is wholly within it.
+    return F.when(text.contains("\N{KELVIN SIGN}"), translated).otherwise(lowered)
 
 
 def row_key() -> Column:

@@ -45,9 +45,8 @@ def scan_licenses(
     columns are ignored.
     """
     grams = _template_grams(templates, gram_words, max_shift, min_coverage)
-    index = literal_table(docs.sparkSession, grams, f"template {_TEMPLATE_TYPE}, offset int, words array<string>")
     widths = sorted({gram["template"]["width"] for gram in grams}) or [gram_words]
-    hits = materialize(_hits(docs, index, widths), "license-hits")
+    hits = materialize(_hits(docs, grams, widths), "license-hits")
     spans = _verified_spans(_merged(_votes(hits.where("template IS NOT NULL"))))
     found = measured_join(hits.where("template IS NULL").select("row", "at"), spans, "row", "left")
     return found.selectExpr("row.doc_id", "bigint(at) AS n_words", "coalesce(spans, array()) AS spans")
@@ -80,18 +79,20 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
 
 
-def _hits(docs: DataFrame, index: DataFrame, widths: list[int]) -> DataFrame:
+def _hits(docs: DataFrame, sought: list[dict], widths: list[int]) -> DataFrame:
     """Each gram that a ``row`` has ``at`` some word and a ``template`` at some ``offset``, compared word by word.
 
     A null word closes each text and hits no template. Its place is the text's length, so texts without any hit
     need no second scan.
     """
-    words = F.array_append(_words(ascii_lower(whole_text())), F.lit(None).cast("string"))
+    text = ascii_lower(whole_text(), strict=not all(word.isascii() for gram in sought for word in gram["words"]))
+    words = F.array_append(_words(text), F.lit(None).cast("string"))
     worded = docs.select(row_key().alias("row"), words.alias("text_words"))
     places = worded.select("row", F.posexplode(word_windows(F.col("text_words"), widths[-1])).alias("at", "window"))
     window = window_words(F.col("window"), widths[-1])
     hashes = F.array(*(F.xxhash64(F.lit(width), *window[:width]) for width in widths))
     grams = places.select("*", F.posexplode(hashes).alias("nth_width", "gram"))
+    index = literal_table(docs.sparkSession, sought, f"template {_TEMPLATE_TYPE}, offset int, words array<string>")
     hashed = index.withColumn("gram", F.xxhash64("template.width", *(F.get("words", n) for n in range(widths[-1]))))
     same_words = F.slice(F.array(*window), 1, F.col("template.width")) == F.col("words")
     is_end = window[0].isNull() & (F.col("nth_width") == 0)

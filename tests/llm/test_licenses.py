@@ -1,10 +1,13 @@
 """Licence scans: exact phrases against brute force, and notices with edits."""
 
+import sys
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from mapweave.llm import licenses, scan_licenses
+from mapweave.llm.columns import ascii_lower
 from mapweave.llm.license_texts import FAMILY_PHRASES, TEMPLATES, LicenseTemplate
 from tests.llm import brute_force, corpus
 from tests.support import build
@@ -51,6 +54,31 @@ def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark, t
     assert r"-\x" not in plan_of(hits_of(spark, tmp_path, texts)), "ranges of characters are slow in Java"
 
 
+def test_only_the_case_of_ascii_letters_is_ignored(spark):
+    texts = ["É KEEP IT", "\N{KELVIN SIGN}eep it", "KEEP İT", "\N{KELVIN SIGN} Keep It", None]
+    found = [("own", 1, 3, 1.0)]
+    assert spans_of(spark, texts, [LicenseTemplate("own", "keep it")]) == [found, [], [], found, []]
+    assert spans_of(spark, ["x ÉTÉ LIBRE", "x été libre"], [LicenseTemplate("own", "ÉtÉ Libre")]) == [found, []]
+
+
+def test_case_is_ignored_under_a_turkish_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    default = locale.getDefault()
+    locale.setDefault(locale("tr"))
+    try:
+        assert spans_of(spark, ["É MIT LICENSE"]) == [[("mit", 1, 3, 1.0)]]
+    finally:
+        locale.setDefault(default)
+
+
+def test_ascii_templates_take_the_fast_lower_casing_which_makes_no_word_ascii(spark, tmp_path):
+    assert "lower(" in plan_of(hits_of(spark, tmp_path, ["CC BY"]))
+    beyond_ascii = [chr(code) for code in range(128, sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    texts = corpus.documents(spark, [" ".join(beyond_ascii[n::100]) for n in range(100)])
+    words = " ".join(text for (text,) in rows_of(texts.select(ascii_lower(F.col("text"), strict=False)))).split(" ")
+    assert len(words) == len(beyond_ascii) and not any(word.isascii() for word in words)
+
+
 def test_every_template_finds_itself(spark):
     found = spans_of(spark, [f"{corpus.prose(n, 30)} {template.text} end" for n, template in enumerate(TEMPLATES)])
     for template, spans in zip(TEMPLATES, found, strict=True):
