Drop places where no template gram can start in the licence scan (op4)

Symptom: document_licenses still used 132 CPU s a GB, 61 of its 67 s in the stage that searches the texts.
Evidence: Every word was hashed and joined once per gram width, although 256,410 texts gave only 51,536 hits.
Fix: Before hashing, keep only the places whose first words stand at the same positions in some template gram; the hits are the same.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 482 -> 259 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3029 -> 931 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 6.23 GB, longest task 68 -> 26 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 264 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -7,6 +7,8 @@ diagonal, and each inserted or dropped word moves the rest to a neighbouring one
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,6 +92,9 @@ def _hits(docs: DataFrame, sought: list[dict], widths: list[int]) -> DataFrame:
     worded = docs.select(row_key().alias("row"), words.alias("text_words"))
     places = worded.select("row", F.posexplode(word_windows(F.col("text_words"), widths[-1])).alias("at", "window"))
     window = window_words(F.col("window"), widths[-1])
+    # Most places fail on their first word, which is cheaper to look up than their grams are to hash and join.
+    known = (window[n].isin(sorted({gram["words"][n] for gram in sought})) for n in range(widths[0]))
+    places = places.where(window[0].isNull() | reduce(and_, known))
     hashes = F.array(*(F.xxhash64(F.lit(width), *window[:width]) for width in widths))
     grams = places.select("*", F.posexplode(hashes).alias("nth_width", "gram"))
     index = literal_table(docs.sparkSession, sought, f"template {_TEMPLATE_TYPE}, offset int, words array<string>")

@@ -96,6 +96,13 @@ def test_neighbouring_diagonals_join_an_edited_notice(spark):
     assert spans_of(spark, texts[:1], templates, max_shift=0) == [[]]
 
 
+def test_places_are_sifted_by_their_first_words_without_losing_short_templates(spark, tmp_path):
+    templates = [LicenseTemplate("long", " ".join(NOTICE)), LicenseTemplate("short", "copyleft")]
+    texts = ["copyleft", "x w0 copyleft w1 copyleft", None]
+    assert spans_of(spark, texts, templates) == [[("short", n, n + 1, 1.0) for n in at] for at in ([0], [2, 4], [])]
+    assert "INSET" in plan_of(hits_of(spark, tmp_path, texts, templates))
+
+
 def test_no_rows_and_no_templates(spark):
     assert spans_of(spark, []) == []
     assert spans_of(spark, ["cc by"], []) == [[]]
