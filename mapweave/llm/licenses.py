Only count the words of texts that cannot hold a licence (op4)

Symptom: document_licenses still used 106 CPU s a GB, 49 of its 54 s in the stage that searches the texts.
Evidence: A window was built and looked up for every word of 256,410 texts, of which only 10,421 hold a span.
Fix: Derive from the templates a few keywords without which no span can reach its coverage, and build windows only for texts that have one; the spans and word counts are the same.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 482 -> 259 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3029 -> 931 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 6.23 GB, longest task 68 -> 26 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 264 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -8,6 +8,7 @@ diagonal, and each inserted or dropped word moves the rest to a neighbouring one
 import re
 from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -81,16 +82,39 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
 
 
+def _keywords(grams: list[dict]) -> list[str]:
+    """A few words of which every span holds at least one. Long ones are preferred, as they tend to be rare.
+
+    Each template gives words until its grams without any of them cover too little of it for a span.
+    """
+    keywords = set()
+    for template, own in groupby(grams, lambda gram: gram["template"]):
+        while own := [gram for gram in own if keywords.isdisjoint(gram["words"])]:
+            covered = {gram["offset"] + n for gram in own for n in range(template["width"])}
+            if len(covered) / template["length"] < template["needed"]:
+                break
+            keywords.add(max((word for gram in own for word in gram["words"]), key=len))
+    return sorted(keywords)
+
+
+def _worded(docs: DataFrame, sought: list[dict]) -> DataFrame:
+    """Each ``row`` with its ``n_words`` and ``text_words``. The words are left out where no span can be among them."""
+    text = ascii_lower(whole_text(), strict=not all(word.isascii() for gram in sought for word in gram["words"]))
+    worded = docs.select(row_key().alias("row"), _words(text).alias("words"))
+    has_keyword = F.arrays_overlap("words", F.lit(_keywords(sought)).cast("array<string>"))
+    searched = F.when(has_keyword, F.col("words")).otherwise(F.array())
+    return worded.select("row", F.size("words").alias("n_words"), searched.alias("text_words"))
+
+
 def _hits(docs: DataFrame, sought: list[dict], widths: list[int]) -> DataFrame:
     """Each gram that a ``row`` has ``at`` some word and a ``template`` at some ``offset``, compared word by word.
 
-    A null word closes each text and hits no template. Its place is the text's length, so texts without any hit
-    need no second scan.
+    Texts that cannot hold a span give no hits. A null word closes each text and hits no template. Its place is the
+    text's length, so texts without any hit need no second scan.
     """
-    text = ascii_lower(whole_text(), strict=not all(word.isascii() for gram in sought for word in gram["words"]))
-    words = F.array_append(_words(text), F.lit(None).cast("string"))
-    worded = docs.select(row_key().alias("row"), words.alias("text_words"))
-    places = worded.select("row", F.posexplode(word_windows(F.col("text_words"), widths[-1])).alias("at", "window"))
+    closed = _worded(docs, sought).withColumn("text_words", F.array_append("text_words", F.lit(None).cast("string")))
+    windows = word_windows(F.col("text_words"), widths[-1])
+    places = closed.select("row", "n_words", F.posexplode(windows).alias("at", "window"))
     window = window_words(F.col("window"), widths[-1])
     # Most places fail on their first word, which is cheaper to look up than their grams are to hash and join.
     known = (window[n].isin(sorted({gram["words"][n] for gram in sought})) for n in range(widths[0]))
@@ -103,7 +127,7 @@ def _hits(docs: DataFrame, sought: list[dict], widths: list[int]) -> DataFrame:
     is_end = window[0].isNull() & (F.col("nth_width") == 0)
     joined = measured_join(grams, hashed, "gram", "left")
     hits = joined.where(F.when(F.col("offset").isNull(), is_end).otherwise(same_words))
-    return hits.select("row", "at", "template", "offset")
+    return hits.selectExpr("row", "IF(offset IS NULL, n_words, at) AS at", "template", "offset")
 
 
 def _votes(hits: DataFrame) -> DataFrame:

@@ -103,6 +103,21 @@ def test_places_are_sifted_by_their_first_words_without_losing_short_templates(s
     assert "INSET" in plan_of(hits_of(spark, tmp_path, texts, templates))
 
 
+def test_a_text_that_cannot_hold_a_span_is_only_counted(spark, tmp_path):
+    texts = [" ".join(NOTICE[:9]), "nothing of the kind", "", None]
+    hits = hits_of(spark, tmp_path, texts, [LicenseTemplate("own", " ".join(NOTICE))])
+    assert_same_rows(hits.select("row.doc_id", "at"), [(0, 9), (1, 4), (2, 0), (3, 0)])
+    assert plan_of(hits).count("lower(") == 1
+
+
+@pytest.mark.parametrize("min_coverage", [0.0, 0.7, 0.75, 1.0])
+def test_a_notice_cut_at_either_end_is_found_down_to_the_least_coverage(spark, min_coverage):
+    parts = [words for size in range(4, 41) for words in (NOTICE[:size], NOTICE[-size:])]
+    wanted = [[("own", 0, len(words), len(words) / 40)] if len(words) / 40 >= min_coverage else [] for words in parts]
+    templates = [LicenseTemplate("own", " ".join(NOTICE))]
+    assert spans_of(spark, map(" ".join, parts), templates, min_coverage=min_coverage) == wanted
+
+
 def test_no_rows_and_no_templates(spark):
     assert spans_of(spark, []) == []
     assert spans_of(spark, ["cc by"], []) == [[]]
